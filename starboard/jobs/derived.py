@@ -22,7 +22,7 @@ def upsert(table: Table, source: DataFrame, key: str) -> DataFrame:
     ``inserted``, ``updated``, ``unchanged`` (delivered again as it was) or ``kept`` (not delivered).
     """
     values = F.struct(*(column for column in source.columns if column != key))
-    target = table.read() if table.version.segments else source.limit(0)
+    target = source.limit(0) if table.is_new else table.read()
     paired = target.select(key, values.alias("old")).join(source.select(key, values.alias("new")), key, "full")
     outcome = (
         F.when(F.isnull("old"), "inserted")
@@ -43,7 +43,7 @@ def refresh_summary(summary: Table, facts: DataFrame) -> DataFrame:
     ``outcome`` says whether this refresh ``inserted``, ``updated`` or ``kept`` a row.
     """
     parts = []
-    if summary.version.segments:
+    if not summary.is_new:
         stored = summary.read()
         parts.append(stored.withColumn("was_stored", F.lit(True)))
         latest, highest = stored.agg(F.max("last_insert_date").cast("string"), F.max("last_fact_id")).first()
@@ -73,8 +73,8 @@ def refresh_summary(summary: Table, facts: DataFrame) -> DataFrame:
     )
 
 
-def export_wide_applications(warehouse: Warehouse, name: str = "application_export") -> DataFrame:
-    """Replace the export table by every application fact with its names, in folders by year and month.
+def export_wide_applications(export: Table, warehouse: Warehouse) -> DataFrame:
+    """Replace ``export`` by every application fact with its names, in folders by year and month.
 
     Rebalancing gives each folder few, well-sized files, and splits a month that is too large for one task.
     """
@@ -85,4 +85,4 @@ def export_wide_applications(warehouse: Warehouse, name: str = "application_expo
         .select(fact.key, "load_id", *fact.labels, fact.measure, day.alias("fulldate"))
         .withColumns({"year": F.year("fulldate"), "month": F.month("fulldate")})
     )
-    return warehouse.table(name).replace(wide.hint("rebalance", "year", "month"), partition_by=["year", "month"])
+    return export.replace(wide.hint("rebalance", "year", "month"), partition_by=["year", "month"])

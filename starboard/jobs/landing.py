@@ -22,6 +22,7 @@ from starboard.jobs.validation import stage_validated
 from starboard.model import STAGING, STAR_TABLES, StarTable
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
+from starboard.sources.database import DatabaseTable
 from starboard.sources.documents import OK, accepted_documents, file_receipts, judge_files, split_files
 from starboard.sources.files import LISTING_COLUMNS, move_files, read_files
 from starboard.storage.table import Batch, Table
@@ -38,8 +39,11 @@ LOGGED_NAMES = 100
 class LoadSettings:
     """Where a file load finds its files, and what it calls the tables that it keeps beside the star.
 
-    With an ``overlong_table``, rows that exceed the declared text lengths go there instead of being loaded.
-    With ``null_safe``, a natural key that holds a null is stored once, not once per load.
+    Attributes:
+        overlong_table: if given, rows that exceed the declared text lengths go there instead of being loaded.
+        database: if given, this table of a SQL database is overwritten with the staged rows as well.
+        null_safe: store a natural key that holds a null once, not once per load.
+        replace_loads: a file takes the place of the facts of earlier files of its name, instead of adding to them.
     """
 
     landing: str
@@ -49,7 +53,9 @@ class LoadSettings:
     quarantine_table: str = "quarantined_files"
     log_table: str = "load_log"
     overlong_table: str | None = None
+    database: DatabaseTable | None = None
     null_safe: bool = False
+    replace_loads: bool = False
 
 
 def load_landing(
@@ -73,7 +79,7 @@ def quarantine_files(table: Table, receipts: DataFrame) -> None:
         log.warning("skipping %s file %r", file.verdict, file.file_name)
     if len(first) > LOGGED_NAMES:
         log.warning("skipping more files than are named here; %s lists them all", table.folder)
-    if table.version.segments:
+    if not table.is_new:
         refused = refused.join(table.read(), list(LISTING_COLUMNS), "left_anti")
     table.append(refused.hint("rebalance"))
 
@@ -118,7 +124,10 @@ class LoadRun:
         if staged.isEmpty():
             gained = {table: warehouse.table(table).read([]) for table in STAR_TABLES}
         else:
-            gained = StarLoader(warehouse, self.load_time, self.batch, settings.null_safe, before_step).load(staged)
+            loader = StarLoader(
+                warehouse, self.load_time, self.batch, settings.null_safe, settings.replace_loads, before_step
+            )
+            gained = loader.load(staged)
 
         before_step(ARCHIVE_STEP)
         receipts = file_receipts(self.received).drop("content")
@@ -136,6 +145,8 @@ class LoadRun:
             self._replace_staging,
             lambda: quarantine_files(quarantine, file_receipts(self.received)),
         )
+        if self.settings.database:
+            self.settings.database.overwrite(staged)
         return staged
 
     def _replace_staging(self) -> DataFrame:

@@ -35,14 +35,13 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
         return rows.selectExpr(f"member_key AS {dimension.key}", f"kept_key AS kept_{dimension.key}")
 
     def repoint(fact: Fact) -> None:
-        table = warehouse.table(fact)
         lookups = [Lookup(merges_of(dimension), [dimension.key]) for dimension in fact.dimensions]
         kept = {dimension.key: f"kept_{dimension.key}" for dimension in fact.dimensions}
-        is_affected = F.isnotnull(F.coalesce(*kept.values()))
-        if segments := table.segments_with(lambda rows: lookup_all(rows, lookups).filter(is_affected)):
-            rows = lookup_all(table.read(segments), lookups)
-            repointed = rows.withColumns({key: F.coalesce(new, key) for key, new in kept.items()})
-            table.swap(segments, repointed.drop(*kept.values()))
+        repointed = {key: F.coalesce(kept_key, key) for key, kept_key in kept.items()}
+        warehouse.table(fact).rewrite(
+            where=lambda rows: lookup_all(rows, lookups).dropna("all", subset=list(kept.values())),
+            change=lambda rows: lookup_all(rows, lookups).withColumns(repointed).drop(*kept.values()),
+        )
 
     def remove_copies(dimension: Dimension) -> None:
         _remove_keys(warehouse.table(dimension), merges_of(dimension))
@@ -76,5 +75,7 @@ def remove_reloaded_facts(warehouse: Warehouse) -> DataFrame:
 
 def _remove_keys(table: Table, keys: DataFrame) -> None:
     """Surrogate keys are unique, so these joins cannot be skewed."""
-    if segments := table.segments_with(lambda rows: rows.join(keys, table.key, "left_semi")):
-        table.swap(segments, table.read(segments).join(keys, table.key, "left_anti"))
+    table.rewrite(
+        where=lambda rows: rows.join(keys, table.key, "left_semi"),
+        change=lambda rows: rows.join(keys, table.key, "left_anti"),
+    )

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,8 @@ from starboard.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Target = TypeVar("Target", Dimension, Fact)
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -34,12 +37,13 @@ def log_step(step: str) -> None:
 
 @dataclass(frozen=True)
 class StarLoader:
-    """One run of a load. However many loads are staged, each table gets one write.
+    """One run of a load. However many loads are staged, each table gets one append.
 
     Attributes:
         load_time: the ``insert_date`` of every new row, in UTC.
         batch: makes the run repeatable: a table that already holds the batch is left as it is.
         null_safe: store a natural key that holds a null once, not once per load.
+        replace_loads: a staged load takes the place of the facts stored under its ``load_id``.
         before_step: told the name of each step before it starts; it can stop the run by raising.
     """
 
@@ -47,59 +51,57 @@ class StarLoader:
     load_time: datetime = field(default_factory=utc_now)
     batch: Batch | None = None
     null_safe: bool = False
+    replace_loads: bool = False
     before_step: Callable[[str], None] = log_step
 
     def create_star(self) -> None:
         """Fill the calendar, unless that has been done. The other tables are declared, and start empty."""
         table = self.warehouse.table(CALENDAR)
-        if not table.version.segments:
+        if table.is_new:
             table.append(self._dated(calendar(self.warehouse.spark)))
 
     def load(self, staged: DataFrame, facts: Sequence[Fact] = FACTS) -> dict[StarTable, DataFrame]:
         """Bring the dimensions of ``facts`` up to date, then append the facts. Returns what each table gained."""
         needed = [dimension for dimension in DIMENSIONS if any(dimension in fact.dimensions for fact in facts)]
         members = self.load_dimensions(staged, needed)
-        return members | self._append_each(facts, lambda fact, _: self._fact_rows(staged, fact))
+        replaced = materialize(staged.select("load_id").distinct()) if self.replace_loads else None
+
+        def append_facts(fact: Fact, table: Table) -> DataFrame:
+            rows = self._keyed(fact_rows(staged, fact, self.warehouse.members(fact.dimensions)), table)
+            if replaced is None:
+                return table.append(rows, self.batch)
+            # Only segments with facts of these loads are rewritten, and old and new change places in one step.
+            with table.one_step():
+                table.rewrite(
+                    where=lambda stored: lookup(stored, replaced, ["load_id"], "left_semi"),
+                    change=lambda stored: lookup(stored, replaced, ["load_id"], "left_anti"),
+                )
+                return table.append(rows, self.batch)
+
+        return members | self._write_each(facts, append_facts)
 
     def load_dimensions(
         self, staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
     ) -> dict[Dimension, DataFrame]:
         """Append the natural keys that are not known yet. Returns the new members."""
-        return self._append_each(
-            dimensions, lambda dimension, table: new_members(staged, table.read(), dimension, self.null_safe)
-        )
-
-    def reload(self, staged: DataFrame) -> None:
-        """Load, replacing whatever facts are stored under the staged ``load_id`` values.
-
-        Only the segments that hold such facts are rewritten, and old and new change places in one step.
-        """
-        self.load_dimensions(staged)
-        loads = materialize(staged.select("load_id").distinct())
-
-        def replace_loads(fact: Fact) -> None:
-            self.before_step(fact.name)
-            table = self.warehouse.table(fact)
-            stale = table.segments_with(lambda rows: lookup(rows, loads, ["load_id"], "left_semi"))
-            others = lookup(table.read(stale), loads, ["load_id"], "left_anti")
-            table.swap(stale, others.unionByName(self._keyed(self._fact_rows(staged, fact), table)))
-
-        for_each(self.warehouse.spark, FACTS, replace_loads)
-
-    def _append_each(
-        self, targets: Sequence[StarTable], new_rows: Callable[[StarTable, Table], DataFrame]
-    ) -> dict[StarTable, DataFrame]:
-        def append(target: StarTable) -> DataFrame:
+
+        def append_members(dimension: Dimension, table: Table) -> DataFrame:
+            rows = new_members(staged, table.read(), dimension, self.null_safe)
+            return table.append(self._keyed(rows, table), self.batch)
+
+        return self._write_each(dimensions, append_members)
+
+    def _write_each(
+        self, targets: Sequence[Target], write: Callable[[Target, Table], DataFrame]
+    ) -> dict[Target, DataFrame]:
+        def step(target: Target) -> DataFrame:
             table = self.warehouse.table(target)
             if table.holds(self.batch):
                 return table.read_batch(self.batch)
             self.before_step(target.name)
-            return table.append(self._keyed(new_rows(target, table), table), self.batch)
-
-        return for_each(self.warehouse.spark, targets, append)
+            return write(target, table)
 
-    def _fact_rows(self, staged: DataFrame, fact: Fact) -> DataFrame:
-        return fact_rows(staged, fact, self.warehouse.members(fact.dimensions))
+        return for_each(self.warehouse.spark, targets, step)
 
     def _keyed(self, rows: DataFrame, table: Table) -> DataFrame:
         return self._dated(with_unique_keys(rows, table.key, above=table.highest_key()))

@@ -92,7 +92,7 @@ def star_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     before = facts(is_after=False)
-    StarLoader(warehouse, LOAD_TIME, null_safe=True).reload(warehouse.read(STAGING))
+    StarLoader(warehouse, LOAD_TIME, null_safe=True, replace_loads=True).load(warehouse.read(STAGING))
     return (
         before.union(facts(is_after=True))
         .groupBy("fact_table", "load_id")

@@ -8,16 +8,16 @@ vanish like that, so those few are fetched through Arrow.
 
 from __future__ import annotations
 
-import re
 from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starboard.sources import file_tasks
-from starboard.storage.paths import StorePath
+from starboard.storage.paths import StorePath, escape_globs
 from starboard.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -79,13 +79,13 @@ def _dealt(listing: DataFrame) -> DataFrame:
     return listing.select(*LISTING_COLUMNS).repartition(tasks, "file_name")
 
 
-def _binary_files(reader, folder: StorePath, recursive: bool) -> DataFrame:
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: StorePath, recursive: bool) -> DataFrame:
     # Recursive lookup also stops Spark from taking a subfolder named like "a=b" for a partition.
     scan = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
-        .load(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)))
+        .load(escape_globs(str(folder)))
     )
     # A filter on the file metadata is applied to the list of files, before any of them is opened.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def escape_globs(path: str) -> str:
+    """Make Spark's readers take a path literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class StorePath:
     """One file or folder. Its ``str`` is the fully qualified path, without a trailing slash."""
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starboard.storage.paths import StorePath
+from starboard.storage.paths import StorePath, escape_globs
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _SEGMENT_NAME = "segment-[0-9a-f]{32}"
 
@@ -57,12 +60,12 @@ class Table:
     ``initial`` is its content until the first write. ``key`` names its surrogate key, if it has one.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, initial: Version = Version(), key: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, initial: Version | None = None, key: str | None = None):
         self.spark, self.folder, self.key = spark, folder, key
-        latest = StorePath(spark, f"{folder}/_versions").count_children()
-        self.version = Version(**json.loads(self._version_file(latest).read_text())) if latest else initial
+        self.version = initial or Version()
+        self._is_deferring = False
+        if latest := StorePath(spark, f"{folder}/_versions").count_children():
+            self.version = Version(**json.loads(self._version_file(latest).read_text()))
 
     @property
     def schema(self) -> StructType:
@@ -70,27 +73,20 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return StructType.fromJson(self.version.schema)
 
-    def declare(self, schema: StructType) -> None:
-        """Make the table exist, empty, unless it does already."""
-        if self.version.schema is None:
-            self._publish(Version(schema.toNullable().jsonValue(), number=1))
+    @property
+    def is_new(self) -> bool:
+        """Whether it has neither been written to nor adopted any files."""
+        return not self.version.segments
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some segments."""
         paths = self.version.segments if segments is None else segments
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(escape_globs, paths))
 
     def read_since(self, earlier: Version) -> DataFrame:
         """The rows written after an earlier version, without scanning the others."""
         return self.read([path for path in self.version.segments if path not in earlier.segments])
 
-    def next_batch(self, job: str) -> Batch:
-        """The first batch of a job that the table has not taken yet."""
-        return Batch(job, self.version.last_batches.get(job, {"number": -1})["number"] + 1)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number < self.next_batch(batch.job).number
-
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that a job's latest batch wrote."""
         last = self.version.last_batches[batch.job]
@@ -98,13 +94,26 @@ class Table:
             raise LookupError(f"{self.folder} is at batch {last['number']}, not at {batch}")
         return self.read([last["segment"]])
 
+    def next_batch(self, job: str) -> Batch:
+        """The first batch of a job that the table has not taken yet."""
+        return Batch(job, self.version.last_batches.get(job, {"number": -1})["number"] + 1)
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number < self.next_batch(batch.job).number
+
     def highest_key(self) -> int:
         """The highest surrogate key ever stored, 0 if none. Only adopted files are scanned for it, once."""
         if self.version.highest_key is None:
-            stored = self.read().agg(F.max(self.key)).first()[0] if self.version.segments else None
+            stored = None if self.is_new else self.read().agg(F.max(self.key)).first()[0]
             self.version = replace(self.version, highest_key=stored or 0)
         return self.version.highest_key
 
+    def declare(self, schema: StructType) -> None:
+        """Make the table exist, empty, unless it does already."""
+        if self.version.schema is None:
+            with self.one_step():
+                self.version = replace(self.version, schema=schema.toNullable().jsonValue())
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, unless the table holds ``batch`` already. Returns the rows as written."""
         return self._write(rows, self.version.segments, batch)
@@ -119,16 +128,27 @@ class Table:
         """Make ``rows`` the whole content. ``notes`` are saved in the same step. Returns the rows as written."""
         return self._write(rows, [], batch, notes, partition_by)
 
-    def segments_with(self, find: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The segments in which the filter ``find`` keeps a row."""
+    def rewrite(self, where: Transform, change: Transform) -> None:
+        """Pass the segments in which the filter ``where`` finds a row through ``change``, and leave the others."""
         name = F.regexp_extract("_metadata.file_path", _SEGMENT_NAME, 0)
-        found = find(self.read().withColumn("_segment", name)).select("_segment").distinct()
+        found = where(self.read().withColumn("_segment", name)).select("_segment").distinct()
         names = {row[0] for row in found.collect()}
-        return [path for path in self.version.segments if _segment_name(path) in names]
-
-    def swap(self, segments: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of some segments, without touching the others."""
-        return self._write(rows, [path for path in self.version.segments if path not in segments])
+        affected = [path for path in self.version.segments if _segment_name(path) in names]
+        if affected:
+            self._write(change(self.read(affected)), [path for path in self.version.segments if path not in affected])
+
+    @contextmanager
+    def one_step(self) -> Iterator[None]:
+        """Make the writes within the block visible together at its end, or not at all."""
+        if self._is_deferring:
+            yield
+            return
+        published, self._is_deferring = self.version, True
+        try:
+            yield
+            published = self._publish(replace(self.version, number=published.number + 1))
+        finally:
+            self.version, self._is_deferring = published, False
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned segments, for a retention policy to expire while no job is running."""
@@ -152,15 +172,15 @@ class Table:
         segment = f"{self.folder}/segment-{uuid4().hex}"
         highest_key = self._save(rows, segment, partition_by)
         progress = {batch.job: {"number": batch.number, "segment": segment}} if batch else {}
-        version = Version(
-            schema=rows.schema.toNullable().jsonValue(),
-            segments=[*kept, segment],
-            number=self.version.number + 1,
-            highest_key=highest_key,
-            last_batches={**self.version.last_batches, **progress},
-            notes={**self.version.notes, **(notes or {})},
-        )
-        self._publish(version)
+        with self.one_step():
+            self.version = replace(
+                self.version,
+                schema=rows.schema.toNullable().jsonValue(),
+                segments=[*kept, segment],
+                highest_key=highest_key,
+                last_batches={**self.version.last_batches, **progress},
+                notes={**self.version.notes, **(notes or {})},
+            )
         return self.read([segment])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -177,14 +197,14 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(segment, compression="zstd")
         return seen.get["key"] if self.key else None
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, version: Version) -> Version:
         draft = StorePath(self.spark, f"{self.folder}/_draft-{uuid4().hex}.json")
         draft.write_text(json.dumps(asdict(version), indent=1))
         try:
             draft.publish_as(self._version_file(version.number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.folder} was changed by another run") from error
-        self.version = version
+        return version
 
     def _version_file(self, number: int) -> StorePath:
         return StorePath(self.spark, f"{self.folder}/_versions/{number:010d}.json")

@@ -23,10 +23,11 @@ from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.runner import drain
 
+FILES_PER_BATCH = 10_000
 SAVE_PROGRESS_STEP = "save progress"
 
 
-def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch: int = 10_000) -> None:
+def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Load and archive the waiting files in batches of bounded size, until no new one is left.
 
     Each batch is a run of the file load, and is resumed like one. Spark's file source never offers a path
@@ -43,7 +44,7 @@ def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch:
 
     overlooked = list_files(spark, settings.landing)
     quarantine = warehouse.table(settings.quarantine_table)
-    if quarantine.version.segments:
+    if not quarantine.is_new:
         overlooked = overlooked.join(quarantine.read(), list(LISTING_COLUMNS), "left_anti")
     if not overlooked.isEmpty():
         load(fetch_files(overlooked, settings.landing))
