@@ -16,7 +16,8 @@ from starboard.storage.scratch import materialize, materialize_measuring
 # A word's sectors are smoothed towards the overall mix, which counts as this many rows.
 PRIOR_ROWS = 10.0
 
-# Evidence is kept in whole millionths, so that its sum does not depend on the order of rows.
+# Evidence is kept in whole millionths, so that its sum does not depend on the order of rows. It is rounded
+# up, so that a tie goes to the sector that the words point to.
 _UNIT = 1_000_000
 # Every title has this word, and it stands for the commonest sector, the answer if no other word is known.
 _FALLBACK_WORD = ""
@@ -34,7 +35,7 @@ def train_sector_model(labelled: DataFrame) -> DataFrame:
     )
     evidence = F.log1p(F.col("count") / (PRIOR_ROWS * F.col("prior"))) * _UNIT
     seen = lookup(sightings, priors, ["sector"]).select(
-        "word", "sector", "prior", evidence.cast("long").alias("evidence")
+        "word", "sector", "prior", F.ceil(evidence).alias("evidence")
     )
     commonest = priors.orderBy(F.desc("prior"), "sector").limit(1)
     fallback = commonest.withColumns({"word": F.lit(_FALLBACK_WORD), "evidence": F.lit(0)})

@@ -5,13 +5,17 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starboard.model import SCHEMAS, STAGING, STAR_TABLES
 
@@ -29,6 +33,40 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable, schema: str | StructType) -> DataFrame:
+    """A DataFrame from tuples, or from mappings in which missing columns are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def posting(job: str = "j1", applicants: Sequence[str] = ("Ada",), **fields) -> dict:
+    """A complete made-up document, with one applicant per first name."""
+    advert = {
+        "activeDays": 30,
+        "applyUrl": f"https://jobs.example/{job}",
+        "id": f"advert-{job}",
+        "publicationDateTime": 1_500_000_000,
+        "status": "Active",
+    }
+    people = [
+        {"age": 30, "applicationDate": 1_500_086_400, "firstName": name, "lastName": "Lane"} for name in applicants
+    ]
+    job_fields = {"id": job, "title": "Baker", "company": "Acme", "sector": "Food", "city": "Lyon"}
+    return {**job_fields, "adverts": advert, "applicants": people, **fields}
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition_share(result: DataFrame) -> float:
+    sizes = Counter(rows_of(result.select(F.spark_partition_id(), *result.columns).toArrow().select([0])))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
