@@ -36,10 +36,10 @@ class Lookup:
     how: str = "left"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast limit. Runs no job."""
+def is_small(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether Spark's size estimate, cut into ``pieces``, is within the session's broadcast limit. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * pieces
 
 
 def lookup(
@@ -53,24 +53,32 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | No
     """Apply several lookups, all on columns of ``rows``, with one sampling pass between them.
 
     If ``rows`` is costly to compute, give as ``probe`` a cheap DataFrame with the same hot keys, such as
-    the scan that it was derived from. Rows are dealt by a hash of all their columns, which is the same
-    after a task is retried; rows that repeat exactly should be merged or told apart by a column first.
+    the scan that it was derived from.
     """
+    # A broadcast join that adds text waits until after the shuffles. Any other can only lighten them.
+    early, shuffled, late = [], [], []
     for step in lookups:
         _check_key_types(rows, step)
-    small = [is_small(step.table) for step in lookups]
-    shuffled = [step for step, fits in zip(lookups, small) if not fits]
-    if shuffled:
-        fan_outs = _find_hot_keys(rows if probe is None else probe, [step.on for step in shuffled])
-        rows = rows.withColumn("_deal", F.xxhash64(*rows.columns))
-        for step, fan_out in zip(shuffled, fan_outs):
-            rows = _salted_join(rows, step, fan_out)
-        rows = rows.drop("_deal")
-    # Broadcast joins go last, so that the columns they add are not carried through the shuffles.
-    for step, fits in zip(lookups, small):
-        if fits:
-            rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
-    return rows
+        adds_text = any("string" in kind for name, kind in step.table.dtypes if name not in step.on)
+        (shuffled if not is_small(step.table) else late if adds_text else early).append(step)
+
+    fan_outs = _find_hot_keys(rows if probe is None else probe, [step.on for step in shuffled])
+    if any(fan_outs):
+        rows = rows.withColumn("_deal", _row_hash(rows))
+    for step in early:
+        rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
+    for step, fan_out in zip(shuffled, fan_outs):
+        rows = _shuffled_join(rows, step, fan_out)
+    for step in late:
+        rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
+    return rows.drop("_deal")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that a retried task computes again. Equal rows of a file differ by their place in it."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    is_file_scan = hidden.size() == 1 and hidden.head().name() == "_metadata"
+    return F.xxhash64(*rows.columns, *(["_metadata.row_index"] if is_file_scan else []))
 
 
 def _check_key_types(rows: DataFrame, step: Lookup) -> None:
@@ -84,7 +92,7 @@ def _check_key_types(rows: DataFrame, step: Lookup) -> None:
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOut]:
     """For each key, the values that would fill more than half of an average shuffle partition."""
     fan_outs: list[FanOut] = [defaultdict(list) for _ in keys]
-    if is_small(rows):
+    if not keys or is_small(rows):
         return fan_outs
     # Each sampled row also counts towards a marker in front of the keys, which gives the sample's size.
     hashes = F.array(F.lit(0).cast("long"), *(F.xxhash64(*key) for key in keys))
@@ -105,13 +113,17 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
     return fan_outs
 
 
-def _salted_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
-    if not fan_out:
-        return rows.join(step.table, list(step.on), step.how)
-    ways = _ways(step.on, fan_out)
-    dealt = rows.withColumn("_salt", F.pmod("_deal", ways).cast("int"))
-    copied = step.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*step.on, "_salt"], step.how).drop("_salt")
+def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
+    table, on = step.table, list(step.on)
+    if fan_out:
+        ways = _ways(step.on, fan_out)
+        rows = rows.withColumn("_salt", F.pmod("_deal", ways).cast("int"))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        on.append("_salt")
+    # Hashing spares sorting the many rows, but is safe only if a task's piece of the table fits in memory.
+    if is_small(step.table, pieces=shuffle_width(rows.sparkSession)):
+        table = table.hint("shuffle_hash")
+    return rows.join(table, on, step.how).drop("_salt")
 
 
 def _ways(key: Sequence[str], fan_out: FanOut) -> Column:

@@ -109,15 +109,15 @@ class SlicedWindow:
         return places
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Adds ``_slice``, the number of posts that sort before the row, by binary search."""
-        strides = F.lit([2**bit for bit in range(max(self.n_posts.bit_length(), 1))][::-1])
+        """Adds ``_slice``, the number of posts that sort before the row.
 
-        def advance(found: Column, stride: Column) -> Column:
-            is_before = F.get(self.posts, found + stride - 1) < F.col("_position")
-            return F.when(is_before, found + stride).otherwise(found)
-
-        positioned = rows.withColumn("_position", _position(self.group, self.order))
-        return positioned.withColumn("_slice", F.aggregate(strides, F.lit(0), advance)).drop("_position")
+        The binary search is unrolled into one projection per step, which keeps it inside generated code.
+        """
+        rows = rows.withColumns({"_position": _position(self.group, self.order), "_slice": F.lit(0)})
+        for bit in reversed(range(self.n_posts.bit_length())):
+            is_before = F.get(self.posts, F.col("_slice") + (2**bit - 1)) < F.col("_position")
+            rows = rows.withColumn("_slice", F.col("_slice") + F.when(is_before, 2**bit).otherwise(0))
+        return rows.drop("_position")
 
     def _in_group_of_post(self, index: Column) -> Column:
         return _group_value(self.group).eqNullSafe(F.get(self.posts, index)["group"])
