@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An accent is either part of its letter, whose Unicode name then gives the base letter, or a character of its own.
+_BASE_LETTERS = {
+    letter: found[1].lower()
+    for letter in map(chr, range(0x2000))
+    if (found := re.match(r"LATIN SMALL LETTER (\w) WITH", unicodedata.name(letter, "")))
+}
+_COMBINING_ACCENT = r"\p{InCombiningDiacriticalMarks}"
+
 
 def tidy_name(name: Column) -> Column:
     """Lower case, without outer spaces, and with each run of spaces made one. Accents still count."""
@@ -18,9 +29,6 @@ def words(text: Column) -> Column:
 
 
 def folded_name(name: Column) -> Column:
-    """Only the letters and digits, in lower case and without accents; null if there are none.
-
-    Spark has no function for Unicode decomposition, so this calls the one in a library that it ships with.
-    """
-    plain = F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), F.coalesce(name, F.lit("")))
-    return F.nullif(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{M}\p{N}]", ""), F.lit(""))
+    """Only the letters and digits, in lower case and without Latin accents; null if there are none."""
+    plain = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.nullif(F.regexp_replace(plain, rf"[^\p{{L}}\p{{M}}\p{{N}}]|{_COMBINING_ACCENT}", ""), F.lit(""))

@@ -1,67 +1,88 @@
-"""Ridge regression from what an advert says to the number of applicants that it draws."""
+"""From what an advert says to the number of applicants that it draws.
+
+The model is fitted to ``ln(1 + n_applicants)``, so that a few very popular adverts do not dominate, and has two
+parts. A ridge regression, solved in one pass, weighs the common terms: title words, sector, status and running
+time. Companies and cities are too many for a weight vector, so each gets a row in a table instead: the mean
+error that its adverts are left with, shrunk towards 0.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.text import tidy_name, words
 from starboard.model import PLAUSIBLE_ACTIVE_DAYS
-from starboard.storage.scratch import materialize_measuring
+from starboard.operators.lookup import Lookup, lookup_all
+from starboard.storage.scratch import materialize, materialize_measuring
 
-# A term seen on this many adverts is believed by half, so rare companies and cities stay near the mean.
+# A term, company or city seen on this many adverts is believed by half.
 PRIOR_ADVERTS = 15.0
-# Terms are hashed into a number of weights that grows with the training set, within these bounds.
-MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 12, 20
+# The regression's matrix has the square of this size, however many adverts there are.
+VOCABULARY_SIZE = 1024
+
+_GROUPS = ("company", "city")
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Fitted to ``ln(1 + n_applicants)``, so that a few very popular adverts do not dominate."""
-
-    fitted: PipelineModel
+    regression: PipelineModel
     highest_label: float
+    effects: tuple[Lookup, ...] = ()
 
     @classmethod
     def train(cls, adverts: DataFrame) -> DemandModel | None:
         """Learn from adverts with a known ``n_applicants``. There is no model without any."""
         examples, seen = materialize_measuring(
-            adverts.select(_terms().alias("_terms"), F.log1p("n_applicants").alias("_label")),
+            adverts.select(*_features(), F.log1p("n_applicants").alias("_label")),
             F.struct(F.count("*").alias("n_adverts"), F.max("_label").alias("highest")),
         )
         if not seen.n_adverts:
             return None
-        bits = min(max(seen.n_adverts.bit_length() + 1, MIN_WEIGHT_BITS), MAX_WEIGHT_BITS)
-        regression = LinearRegression(
-            featuresCol="_features",
+        vectorizer = CountVectorizer(inputCol="_terms", outputCol="_vector", vocabSize=VOCABULARY_SIZE)
+        ridge = LinearRegression(
+            featuresCol="_vector",
             labelCol="_label",
-            predictionCol="_prediction",
+            predictionCol="_estimate",
             regParam=PRIOR_ADVERTS / seen.n_adverts,
             standardization=False,
-            solver="l-bfgs",
-            tol=1e-4,
+            solver="normal",
         )
-        hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=2**bits)
-        return cls(Pipeline(stages=[hashing, regression]).fit(examples), seen.highest)
+        model = cls(Pipeline(stages=[vectorizer, ridge]).fit(examples), seen.highest)
+
+        effect = F.sum(F.col("_label") - F.col("_estimate")) / (F.count("*") + PRIOR_ADVERTS)
+        for group in _GROUPS:
+            table = model._estimated(examples).groupBy(f"_{group}").agg(effect.alias(f"_{group}_effect"))
+            model = replace(model, effects=(*model.effects, Lookup(materialize(table), [f"_{group}"])))
+        return model
 
     def predict(self, adverts: DataFrame) -> DataFrame:
         """Add ``predicted_applicants``, which stays within the range seen in training."""
-        scored = self.fitted.transform(adverts.withColumn("_terms", _terms()))
-        bounded = F.least(F.greatest("_prediction", F.lit(0.0)), F.lit(self.highest_label))
+        scored = self._estimated(adverts.select("*", *_features()))
+        bounded = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(self.highest_label))
         return scored.select(*adverts.columns, F.expm1(bounded).alias("predicted_applicants"))
 
+    def _estimated(self, examples: DataFrame) -> DataFrame:
+        """Adds ``_estimate``. A company or city that was not seen in training has no effect."""
+        scored = self.regression.transform(examples).drop("_terms", "_vector")
+        effects = (F.coalesce(f"{step.on[0]}_effect", F.lit(0.0)) for step in self.effects)
+        joined = lookup_all(scored, self.effects, probe=examples)
+        return joined.withColumn("_estimate", sum(effects, start=F.col("_estimate")))
+
+
+def _features() -> list[Column]:
+    """The tidied company and city, and the terms: one of them for each length of time that the advert runs at least."""
+
+    def tidied(column: str) -> Column:
+        return F.coalesce(tidy_name(F.col(column)), F.lit(""))
 
-def _terms() -> Column:
-    """An advert as a bag of terms: title words, tidied names, and each length of time that it runs for at least."""
-    names = [
-        F.concat(F.lit(f"{column}="), F.coalesce(tidy_name(F.col(column)), F.lit("")))
-        for column in ("company", "sector", "city", "status")
-    ]
+    labels = [F.concat(F.lit(f"{column}="), tidied(column)) for column in ("sector", "status")]
     days = F.when(F.col("active_days").between(*PLAUSIBLE_ACTIVE_DAYS), F.col("active_days"))
     lengths = [F.when(days >= length, f"days>={length}") for length in (1, 5, 10, 20, 28, 40, 60, 90)]
-    return F.concat(words(F.col("title")), F.array_compact(F.array(*names, *lengths)))
+    terms = F.concat(words(F.col("title")), F.array_compact(F.array(*labels, *lengths)))
+    return [terms.alias("_terms"), *(tidied(group).alias(f"_{group}") for group in _GROUPS)]

@@ -26,7 +26,7 @@ _RANKS_PER_BLOCK = 4096
 
 
 def recommend(pairs: DataFrame, places: int) -> DataFrame:
-    """For each ``applicant`` of the pairs, the best ``company`` values they have no pair with, by ``place`` and ``score``."""
+    """For each ``applicant``, the best ``company`` values that they have no pair with, by ``place`` and ``score``."""
     pairs, n_pairs = materialize_measuring(pairs.select("applicant", "company").distinct(), F.count("*"))
     popularity = materialize(pairs.groupBy("company").agg((F.count("*") / max(n_pairs, 1)).alias("popularity")))
     profiles = materialize(
@@ -75,7 +75,10 @@ def _ranked(companies: DataFrame, group: list[str], by: str) -> DataFrame:
 
 
 def _ranks_to_depth(rows: DataFrame, key: str) -> DataFrame:
-    """Repeat each row for ``rank`` 1 to its ``depth``, in blocks, so that no task expands a deep one alone."""
+    """Repeat each row for ``rank`` 1 to its ``depth``, in blocks, so that no task expands a deep one alone.
+
+    The result is written out, because Spark would take it to be no larger than ``rows`` and might broadcast it.
+    """
     blocks = rows.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_BLOCK})) AS _first")
     ranks = F.expr(f"explode(sequence(_first, least(_first + {_RANKS_PER_BLOCK - 1}, depth)))")
-    return blocks.repartition(key, "_first").withColumn("rank", ranks).drop("_first")
+    return materialize(blocks.repartition(key, "_first").withColumn("rank", ranks).drop("depth", "_first"))

@@ -39,9 +39,13 @@ def staged_name(parent: str, field: str) -> str:
     return f"{parent}_{field.lower()}"
 
 
-STAGED_COLUMNS: dict[str, DataType] = {
+# A staged row is one applicant, beside the columns of the document that lists them.
+DOCUMENT_COLUMNS: dict[str, DataType] = {
     **dict.fromkeys(JOB_FIELDS, TEXT),
     **{staged_name("adverts", field.name): field.dataType for field in ADVERT},
+}
+STAGED_COLUMNS: dict[str, DataType] = {
+    **DOCUMENT_COLUMNS,
     **{staged_name("applicants", field.name): field.dataType for field in APPLICANT},
 }
 
@@ -109,6 +113,12 @@ class Fact:
         by_key = {dimension.key: dimension for dimension in DIMENSIONS}
         return tuple(by_key[key] for key in self.foreign_keys if key != self.date_key)
 
+    @property
+    def staged(self) -> tuple[str, ...]:
+        """The staged columns that it is made from."""
+        natural_keys = (column for dimension in self.dimensions for column in dimension.staged)
+        return (*natural_keys, self.staged_epoch, self.staged_measure)
+
     @property
     def labels(self) -> tuple[str, ...]:
         return tuple(label for dimension in self.dimensions for label in dimension.labels)
@@ -183,6 +193,7 @@ CALENDAR = "dim_date"
 STAGING = "staged_rows"
 STAGED_LINES = "staged_lines"
 QUARANTINED_LINES = "quarantined_lines"
+REJECTED_LINES = "rejected_lines"
 
 # Tables whose schema is declared, so that reading them needs no inference and works while they are empty.
 SCHEMAS: dict[str, StructType] = {
@@ -192,6 +203,7 @@ SCHEMAS: dict[str, StructType] = {
     STAGING: record(load_id=TEXT, **STAGED_COLUMNS),
     STAGED_LINES: record(load_id=TEXT, line_no=LONG, **STAGED_COLUMNS),
     QUARANTINED_LINES: record(load_id=TEXT, line_no=LONG, corrupt_record=TEXT),
+    REJECTED_LINES: record(load_id=TEXT, corrupt_record=TEXT),
     CALENDAR: record(
         dim_date_id=LONG,
         fulldate=DATE,

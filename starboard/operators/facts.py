@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import is_complete, renamed
+from starboard.functions.columns import renamed
 from starboard.functions.dates import date_key, date_of_key
 from starboard.model import Dimension, Fact
 from starboard.operators.grouping import union_all
@@ -33,13 +33,13 @@ READABLE_COLUMNS = (
 )
 
 
-def with_member_keys(staged: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
+def with_member_keys(staged: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member."""
     lookups = [
         Lookup(rows.select(dimension.key, *renamed(dimension.natural_key, dimension.staged)), dimension.staged)
         for dimension, rows in members.items()
     ]
-    return lookup_all(staged, lookups, probe)
+    return lookup_all(staged, lookups)
 
 
 def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
@@ -54,23 +54,11 @@ def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | Non
 def fact_rows(staged: DataFrame, fact: Fact, members: Members) -> DataFrame:
     """Per load, the distinct combinations of a fact's keys and measure.
 
-    The dimensions must already hold every complete natural key of ``staged``. Different complete keys
-    then lead to different members, and all incomplete ones to null. So once incomplete keys are blanked,
-    repeats can be removed before the joins instead of after them.
+    Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed.
     """
-    natural_keys = [
-        F.when(is_complete(dimension.staged), F.col(column)).alias(column)
-        for dimension in fact.dimensions
-        for column in dimension.staged
-    ]
-    grain = staged.select(
-        "load_id",
-        *natural_keys,
-        date_key(F.col(fact.staged_epoch)).alias(fact.date_key),
-        F.col(fact.staged_measure).alias(fact.measure),
-    )
-    resolved = with_member_keys(grain.distinct(), _members_of(fact, members), probe=grain)
-    return resolved.select(*fact.grain, "load_id")
+    resolved = with_member_keys(staged.select("load_id", *fact.staged), _members_of(fact, members))
+    computed = {fact.date_key: date_key(F.col(fact.staged_epoch)), fact.measure: F.col(fact.staged_measure)}
+    return resolved.withColumns(computed).select(*fact.grain, "load_id").distinct()
 
 
 def readable_facts(facts: Mapping[Fact, DataFrame], members: Members) -> DataFrame:

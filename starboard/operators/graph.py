@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.operators.grouping import union_all
-from starboard.operators.lookup import Lookup, is_small, lookup, lookup_all
+from starboard.operators.lookup import Lookup, lookup, lookup_all
+from starboard.operators.sizes import is_small
 from starboard.storage.scratch import materialize, materialize_measuring
 
 EDGES_PER_SHARD = 50_000
@@ -48,7 +48,8 @@ def _component_labels(links: DataFrame) -> DataFrame:
 
     In each pass a node merges into whichever of itself and its neighbours has the least hash. The graph
     shrinks by a constant factor in expectation, so a chain of n nodes takes O(log n) passes rather than n
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The first pass goes
+    by the nodes' own order instead, which folds each star of ``links_by_shared_value`` into its centre at once.
     """
     merges: list[DataFrame] = []
     edges, n_edges = _distinct_edges(links)
@@ -56,7 +57,8 @@ def _component_labels(links: DataFrame) -> DataFrame:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         hash_a, hash_b = (F.xxhash64(end, F.lit(len(merges))) for end in "ab")
         first_end = F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b"))
-        merged = materialize(ends.groupBy("node").agg(F.min_by(first_end, F.least(hash_a, hash_b)).alias("label")))
+        label = F.min_by(first_end, F.least(hash_a, hash_b)) if merges else F.min("a")
+        merged = materialize(ends.groupBy("node").agg(label.alias("label")))
         merges.append(merged)
         relabelled = lookup_all(edges, [Lookup(merged.toDF(end, f"new_{end}"), [end]) for end in "ab"])
         edges, n_edges = _distinct_edges(relabelled.selectExpr("new_a AS a", "new_b AS b"))
@@ -101,7 +103,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     # Unless scores can be broadcast, the edges are shuffled once here and only the scores move afterwards.
     shares = materialize(shares)
-    shares = (shares if is_small(state) else shares.repartition("source", "shard")).persist(StorageLevel.MEMORY_AND_DISK)
+    shares = (shares if is_small(state) else shares.repartition("source", "shard")).persist()
     try:
         for _ in range(iterations):
             senders = state.select(

@@ -1,9 +1,11 @@
 """Equi-joins from many rows to a table with few rows per key, safe when a few keys dominate.
 
-A table is broadcast only if its size is within the session's broadcast limit. Otherwise both sides are
-shuffled, and the hot keys found in a sample are salted: their rows are dealt over several tasks and
-their table rows are copied to each. Null keys, which all hash alike, are treated the same way. The
-sample affects only where rows are joined, never the result.
+The sizes of the two sides decide how they meet, and never what comes out:
+
+* A small table is broadcast.
+* A large table that few rows ask about, as in a daily load, is narrowed to their keys while it is scanned.
+* Otherwise both sides are shuffled, and the hot keys found in a sample are salted: their rows are dealt over
+  several tasks and their table rows are copied to each. Null keys, which all hash alike, are among them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import hash_is_among
+from starboard.functions.columns import hash_is_among, renamed
+from starboard.operators.sizes import is_small
 from starboard.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
@@ -36,12 +39,6 @@ class Lookup:
     how: str = "left"
 
 
-def is_small(rows: DataFrame, pieces: int = 1) -> bool:
-    """Whether Spark's size estimate, cut into ``pieces``, is within the session's broadcast limit. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * pieces
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
@@ -50,35 +47,34 @@ def lookup(
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | None = None) -> DataFrame:
-    """Apply several lookups, all on columns of ``rows``, with one sampling pass between them.
+    """Apply several lookups, all on columns of ``rows``, with at most one sampling pass between them.
 
-    If ``rows`` is costly to compute, give as ``probe`` a cheap DataFrame with the same hot keys, such as
+    If ``rows`` is costly to compute, give as ``probe`` a cheap DataFrame that has all of its keys, such as
     the scan that it was derived from.
     """
     # A broadcast join that adds text waits until after the shuffles. Any other can only lighten them.
-    early, shuffled, late = [], [], []
+    early, large, late = [], [], []
     for step in lookups:
         _check_key_types(rows, step)
         adds_text = any("string" in kind for name, kind in step.table.dtypes if name not in step.on)
-        (shuffled if not is_small(step.table) else late if adds_text else early).append(step)
+        (large if not is_small(step.table) else late if adds_text else early).append(step)
 
-    fan_outs = _find_hot_keys(rows if probe is None else probe, [step.on for step in shuffled])
-    if any(fan_outs):
-        rows = rows.withColumn("_deal", _row_hash(rows))
-    for step in early:
-        rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
-    for step, fan_out in zip(shuffled, fan_outs):
-        rows = _shuffled_join(rows, step, fan_out)
-    for step in late:
-        rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
-    return rows.drop("_deal")
+    joined = _join_small_tables(rows, early)
+    if large:
+        joined = _join_large_tables(joined, large, rows if probe is None else probe)
+    return _join_small_tables(joined, late)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A number that a retried task computes again. Equal rows of a file differ by their place in it."""
-    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
-    is_file_scan = hidden.size() == 1 and hidden.head().name() == "_metadata"
-    return F.xxhash64(*rows.columns, *(["_metadata.row_index"] if is_file_scan else []))
+def narrowed(table: DataFrame, asked: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that equal a row of ``asked`` in its columns, nulls being equal.
+
+    Spark shuffles the whole of a large table to outer-join or anti-join a few rows with it. If ``asked`` is
+    small enough to broadcast, this leaves only the matching rows to be shuffled.
+    """
+    if is_small(table) or not is_small(asked):
+        return table
+    keys = asked.distinct().select(renamed(asked.columns, [f"_asked_{name}" for name in asked.columns]))
+    return table.join(F.broadcast(keys), [F.equal_null(name, f"_asked_{name}") for name in asked.columns], "left_semi")
 
 
 def _check_key_types(rows: DataFrame, step: Lookup) -> None:
@@ -89,11 +85,29 @@ def _check_key_types(rows: DataFrame, step: Lookup) -> None:
             raise TypeError(f"join column {column} is {left[column]} here and {right[column]} in the table")
 
 
+def _join_small_tables(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame:
+    for step in steps:
+        rows = rows.join(F.broadcast(step.table), list(step.on), step.how)
+    return rows
+
+
+def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFrame) -> DataFrame:
+    if is_small(probe):
+        for step in steps:
+            rows = rows.join(narrowed(step.table, probe.select(*step.on)), list(step.on), step.how)
+        return rows
+
+    fan_outs = _find_hot_keys(probe, [step.on for step in steps])
+    if any(fan_outs):
+        # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
+        rows = rows.withColumn("_deal", F.hash(*rows.columns).cast("long") + F.spark_partition_id())
+    for step, fan_out in zip(steps, fan_outs):
+        rows = _shuffled_join(rows, step, fan_out)
+    return rows.drop("_deal")
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOut]:
     """For each key, the values that would fill more than half of an average shuffle partition."""
-    fan_outs: list[FanOut] = [defaultdict(list) for _ in keys]
-    if not keys or is_small(rows):
-        return fan_outs
     # Each sampled row also counts towards a marker in front of the keys, which gives the sample's size.
     hashes = F.array(F.lit(0).cast("long"), *(F.xxhash64(*key) for key in keys))
     counts = (
@@ -106,6 +120,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
         .take(MAX_HOT_KEYS)
     )
     half_partitions = 2 * shuffle_width(rows.sparkSession)
+    fan_outs: list[FanOut] = [defaultdict(list) for _ in keys]
     for value in counts[1:]:
         needed = half_partitions * value.sightings / counts[0].sightings
         if needed > 1:

@@ -10,30 +10,30 @@ from pyspark.sql import functions as F
 from starboard.functions.columns import as_value_pair, is_complete, renamed
 from starboard.model import Dimension
 from starboard.operators.grouping import union_all
+from starboard.operators.lookup import narrowed
 
 
-def new_members(
-    staged: DataFrame, stored: DataFrame, dimension: Dimension, null_safe: bool = False
-) -> DataFrame:
+def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null_safe: bool = False) -> DataFrame:
     """The natural keys to append, each with the ``load_id`` that brings it.
 
     All loads are handled in one pass, with the result of taking them one by one in name order: a
     complete key belongs to the first load that has it, and a key holding a null matches nothing, so every
     load that has it adds it again. With ``null_safe``, null matches null and no key is ever added twice.
 
-    Staged rows are reduced to their keys before the shuffle, so frequent keys cost no more than rare ones.
+    Staged and stored keys meet in one aggregation rather than a join. That takes a single shuffle, before
+    which repeats on either side are merged, so frequent keys cost no more than rare ones.
     """
     keys = dimension.natural_key
-    repeats_in = F.lit(None) if null_safe else F.when(~is_complete(keys), F.col("load_id"))
-    candidates = (
-        staged.select("load_id", *renamed(dimension.staged, keys))
-        .groupBy(*keys, repeats_in.cast("string").alias("_repeats_in"))
-        .agg(F.min("load_id").alias("load_id"))
+    delivered = staged.select(*renamed(dimension.staged, keys), "load_id", F.lit(False).alias("is_stored"))
+    known = narrowed(stored, delivered.select(*keys)).select(*keys, F.lit(True).alias("is_stored"))
+    apart_per_load = [] if null_safe else [F.when(~is_complete(keys), F.col("load_id"))]
+    return (
+        union_all([delivered, known])
+        .groupBy(*keys, *apart_per_load)
+        .agg(F.min("load_id").alias("load_id"), F.bool_or("is_stored").alias("is_stored"))
+        .filter(~F.col("is_stored"))
+        .select(*keys, "load_id")
     )
-    known = stored.select(renamed(keys, [f"_stored_{key}" for key in keys]))
-    equal = "<=>" if null_safe else "="
-    matches = [F.expr(f"{key} {equal} _stored_{key}") for key in keys]
-    return candidates.join(known, matches, "left_anti").select(*keys, "load_id")
 
 
 def stack_members(members: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -152,7 +152,7 @@ def _unresolved_keys_of(warehouse: Warehouse, fact: Fact) -> DataFrame:
         Lookup(rows.selectExpr(dimension.key, f"true AS has_{dimension.key}"), [dimension.key])
         for dimension, rows in warehouse.members(fact.dimensions).items()
     ]
-    checked = lookup_all(warehouse.read(fact).select("load_id", *fact.foreign_keys), lookups)
+    checked = lookup_all(warehouse.read(fact).select(fact.key, "load_id", *fact.foreign_keys), lookups)
     per_load = (
         checked.withColumn(f"has_{fact.date_key}", is_date_key(F.col(fact.date_key)))
         .groupBy("load_id")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import as_value_pair, hash_is_among, is_complete
 from starboard.functions.dates import date_of_key, in_calendar, is_date_key
-from starboard.model import DIM_COMPANY, DIMENSIONS, FACT_APPLICANT, STAGING
+from starboard.model import DIM_COMPANY, DIMENSIONS, FACT_APPLICANT, STAGING, Dimension
 from starboard.operators.facts import with_member_names
 from starboard.operators.grouping import rollup_with_depth
 from starboard.plans.rehearsal import working_copy
@@ -17,6 +18,8 @@ from starboard.storage.warehouse import Warehouse
 SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
+# With this many counters for each key that can be hot, a hot key's count is less than 4% too high.
+COUNTERS_PER_HOT_KEY = 100
 
 
 def approx_applicant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,28 +68,33 @@ def approx_apply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """The members that at least ``min_share`` of the staged rows refer to.
+    """The members that at least ``min_share`` of the staged rows refer to, from a single scan.
 
-    A first scan keeps a fixed number of counters per dimension, which can name too many keys but never miss
-    a frequent one. A second counts just those candidates, so nothing that grows with the data is shuffled.
+    Each dimension gets a fixed number of counters, so nothing that grows with the data is shuffled. A count can
+    be slightly too high but never too low, so no frequent member is missed.
     """
-    staged = Warehouse(spark, data_dir).read(STAGING)
-    hashes = staged.select(*(F.xxhash64(*dimension.staged).alias(dimension.name) for dimension in DIMENSIONS))
-    candidates = hashes.freqItems(hashes.columns, support=min_share / 2).first()
-    total_rows = staged.count()
+    places = math.ceil(1 / min_share)
 
-    sightings = [
-        F.when(
-            is_complete(dimension.staged) & hash_is_among(dimension.staged, frequent),
-            F.struct(F.lit(dimension.name).alias("dim_table"), *as_value_pair(dimension.staged)),
-        )
-        for dimension, frequent in zip(DIMENSIONS, candidates)
-    ]
+    def frequent(dimension: Dimension) -> Column:
+        # The sketch counts single texts. Led by the length of its first part, a key can be taken apart again.
+        key = F.concat(F.length(dimension.staged[0]).cast("string"), F.lit(":"), *dimension.staged)
+        sizes = F.lit(2 * places), F.lit(COUNTERS_PER_HOT_KEY * places)
+        return F.call_function("approx_top_k", key, *sizes).alias(dimension.name)
+
+    has_two_parts = F.col("dim_table").isin([dimension.name for dimension in DIMENSIONS if len(dimension.staged) > 1])
     return (
-        staged.select(F.inline(F.array(*sightings)))
-        .filter("dim_table IS NOT NULL")
-        .groupBy("dim_table", "value_1", "value_2")
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", F.lit(total_rows).cast("long"))
-        .filter(F.try_divide("approx_rows", "total_rows") >= min_share)
+        Warehouse(spark, data_dir)
+        .read(STAGING)
+        .agg(F.count("*").alias("total_rows"), *map(frequent, DIMENSIONS))
+        .unpivot("total_rows", None, "dim_table", "found")
+        .select("dim_table", "total_rows", F.inline("found").alias("key", "approx_rows"))
+        .filter(F.isnotnull("key") & (F.col("approx_rows") / F.col("total_rows") >= min_share))
+        .selectExpr("*", "int(split(key, ':', 2)[0]) AS length", "split(key, ':', 2)[1] AS parts")
+        .select(
+            "dim_table",
+            F.left("parts", "length").alias("value_1"),
+            F.when(has_two_parts, F.substr("parts", F.col("length") + 1)).alias("value_2"),
+            "approx_rows",
+            "total_rows",
+        )
     )

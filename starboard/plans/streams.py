@@ -42,7 +42,8 @@ def star_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the landing folder as a stream. Returns where each file ended up and how many facts it gave."""
     warehouse, settings = file_load_setup(spark, data_dir)
     before = {fact: warehouse.table(fact).version for fact in FACTS}
-    arriving, n_files = materialize_measuring(list_files(spark, settings.landing), F.count("*"))
+    # Files in subfolders are never loaded, but Spark counts them towards the size of a batch.
+    found, n_files = materialize_measuring(list_files(spark, settings.landing, recursive=True), F.count("*"))
     watch_landing(warehouse, settings, files_per_batch=max(1, math.ceil(n_files / DELIVERIES)))
 
     gained = {
@@ -51,7 +52,7 @@ def star_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_each(
         "file_name",
         {
-            "arrived": arriving,
+            "arrived": found.filter(~F.col("file_name").contains("/")),
             "left": list_files(spark, settings.landing),
             "n_advert_facts": gained[FACT_ADVERT],
             "n_applicant_facts": gained[FACT_APPLICANT],

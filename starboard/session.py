@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -59,6 +59,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``configured``, but a setting that the session has made itself stays as it is."""
+    return configured(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> tuple[Result, ...]:
     """Submit the Spark jobs of independent actions together, so that small ones fill idle executors.
 
@@ -70,8 +75,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> tuple[R
     return tuple(future.result() for future in futures)
 
 
-def for_each(
-    spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
-) -> dict[Item, Result]:
+def for_each(spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
     """``{item: action(item)}``, with the actions run side by side."""
     return dict(zip(items, side_by_side(spark, *(partial(action, item) for item in items))))

@@ -14,6 +14,7 @@ from starboard.storage import scratch
 from starboard.storage.paths import StorePath
 
 SETTINGS_PREFIX = "spark.starboard.jdbc."
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,23 @@ class DatabaseTable:
         return cls(url, options.pop("table", default_name), options, connections)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content. An existing table is emptied, not dropped, so it keeps its declared types."""
+        """Replace the content. An existing table is emptied, not dropped, so it keeps its declared types.
+
+        Each task is one transaction. If its executor is lost just after the commit, Spark runs it again and its
+        rows arrive twice. The rows are therefore counted afterwards, and a write that does not add up is redone.
+        """
         options = {"truncate": "true", "batchsize": "10000", **self.options}
-        rows.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", options)
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            rows.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", options)
+            if self.count(rows.sparkSession) == expected:
+                return
+        raise RuntimeError(f"{self.name} does not hold the {expected} rows that were written to it")
+
+    def count(self, spark: SparkSession) -> int:
+        """The number of rows, counted by the database."""
+        query = f"(SELECT COUNT(*) AS n_rows FROM {self.name}) counted"
+        return int(spark.read.jdbc(self.url, query, properties=dict(self.options)).first()[0])
 
     def read(self, spark: SparkSession, split_by: str | None = None, cuts: Sequence[int] = ()) -> DataFrame:
         """The whole table, read in parallel: one range of the integer column ``split_by`` per connection."""

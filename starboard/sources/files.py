@@ -8,6 +8,7 @@ vanish like that, so those few are fetched through Arrow.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starboard.session import with_defaults
 from starboard.sources import file_tasks
 from starboard.storage.paths import StorePath, escape_globs
 from starboard.storage.scratch import materialize
@@ -28,6 +30,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _AWKWARD_NAME = r"(^|/)[_.]|:|\._COPYING_(/|\z)"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that reads landed files.
+
+    Left alone, Spark gives a task only 32 of them however small they are, and in a stream it first spends a
+    whole task on looking up each one.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return with_defaults(spark, defaults)
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The listing of the files directly inside a folder, or of all below it. A missing folder has none."""
     task = partial(file_tasks.list_folder, StorePath(spark, folder).uri, recursive)
@@ -41,6 +56,12 @@ def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     return scan.unionByName(fetch_files(list_files(spark, folder, recursive).filter(is_passed_over), folder))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_text`` of a text file, folder or glob, with the name of its file as ``load_id``."""
+    name = _unescaped(F.col("_metadata.file_name"))
+    return spark.read.text(path).select(name.alias("load_id"), F.col("value").alias("line_text"))
+
+
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files arriving directly inside a folder, as far as Spark's file source sees them."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -88,8 +109,7 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: StorePath,
         .load(escape_globs(str(folder)))
     )
     # A filter on the file metadata is applied to the list of files, before any of them is opened.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.lit(len(str(folder).rstrip("/")) + 2))
+    name = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(str(folder).rstrip("/")) + 2))
     is_wanted = ~name.rlike(_AWKWARD_NAME if recursive else f"/|{_AWKWARD_NAME}")
     return scan.filter(is_wanted & (F.col("_metadata.file_size") > 0)).select(
         name.alias("file_name"),
@@ -97,3 +117,8 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: StorePath,
         F.unix_seconds("modificationTime").alias("modified_second"),
         "content",
     )
+
+
+def _unescaped(uri: Column) -> Column:
+    """In a path, unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from starboard.session import configured
+from starboard.session import with_defaults
 from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 
@@ -47,8 +47,7 @@ def drain(
             failures.append(failure)
             raise
 
-    settings = {setting: spark.conf.get(setting, default) for setting, default in STATE_DEFAULTS.items()}
-    with configured(spark, settings):
+    with with_defaults(spark, STATE_DEFAULTS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(handle_batch)
