@@ -9,17 +9,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from starboard.jobs import repairs
 from starboard.jobs.derived import export_wide_applications, refresh_summary
 from starboard.jobs.landing import LoadSettings, load_landing
-from starboard.jobs.repairs import merge_members, remove_reloaded_facts
-from starboard.jobs.star import StarLoader
-from starboard.model import FACT_APPLICANT, STAGING
+from starboard.jobs.lines import load_lines
+from starboard.jobs.star import StarLoader, utc_now
+from starboard.model import CALENDAR, FACT_APPLICANT, STAGING, STAR_TABLES
 from starboard.plans.catalog import QUERIES
-from starboard.session import build_session
-from starboard.sources.database import DatabaseTable
+from starboard.session import build_session, for_each
+from starboard.sources.database import SETTINGS_PREFIX, DatabaseTable
+from starboard.sources.files import read_lines
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.loads import FILES_PER_BATCH, watch_landing
 
@@ -45,11 +48,37 @@ def watch(arguments: Arguments) -> None:
     watch_landing(*_file_load(arguments), files_per_batch=arguments.files_per_batch)
 
 
+def lines(arguments: Arguments) -> None:
+    """Load files with one document per line. They stay where they are, and loading one again replaces its facts."""
+    loader = StarLoader(_created_star(arguments), null_safe=True, replace_loads=True)
+    load_lines(read_lines(loader.warehouse.spark, arguments.path), loader)
+
+
 def repair(arguments: Arguments) -> None:
-    """Merge members that were stored twice, then remove the facts that are there twice."""
+    """Merge members stored twice, remove facts loaded twice, and add placeholders for deleted members."""
+    warehouse = _warehouse(arguments)
+    log.info("merged away %d members", repairs.merge_members(warehouse).count())
+    log.info("removed %d facts", repairs.remove_reloaded_facts(warehouse).count())
+    log.info("added %d placeholders", repairs.add_placeholder_members(warehouse, utc_now()).count())
+
+
+def rollback(arguments: Arguments) -> None:
+    """Remove the loads that reached only one of the fact tables, and name them."""
+    _deliver(repairs.remove_unfinished_loads(_warehouse(arguments)), arguments)
+
+
+def compact(arguments: Arguments) -> None:
+    """Merge the small files that frequent loads leave in each table."""
+    warehouse = _warehouse(arguments)
+    for_each(warehouse.spark, warehouse.table_names(), lambda name: warehouse.table(name).compact())
+
+
+def publish(arguments: Arguments) -> None:
+    """Copy tables into the SQL database at spark.starboard.jdbc.url, replacing what they held there."""
     warehouse = _warehouse(arguments)
-    log.info("merged away %d members", merge_members(warehouse).count())
-    log.info("removed %d facts", remove_reloaded_facts(warehouse).count())
+    for name in arguments.tables:
+        target = replace(_database(warehouse, name), name=f"{arguments.schema}.{name}" if arguments.schema else name)
+        target.overwrite(warehouse.read(name))
 
 
 def summarize(arguments: Arguments) -> None:
@@ -96,16 +125,28 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
 
-def _file_load(arguments: Arguments) -> tuple[Warehouse, LoadSettings]:
-    spark = build_session()
-    warehouse = Warehouse.create(spark, arguments.warehouse)
+def _created_star(arguments: Arguments) -> Warehouse:
+    warehouse = Warehouse.create(build_session(), arguments.warehouse)
     StarLoader(warehouse).create_star()
+    return warehouse
+
+
+def _database(warehouse: Warehouse, default_name: str) -> DatabaseTable:
+    """A real load must not fall back on the throwaway database."""
+    if not warehouse.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database to write to")
+    return DatabaseTable.from_session(warehouse.spark, default_name)
+
+
+def _file_load(arguments: Arguments) -> tuple[Warehouse, LoadSettings]:
+    warehouse = _created_star(arguments)
     return warehouse, LoadSettings(
         arguments.landing,
         arguments.history,
         staging_table=arguments.staging_table,
         overlong_table=arguments.overlong_table,
-        database=DatabaseTable.from_session(spark, arguments.staging_table) if arguments.to_database else None,
+        database=_database(warehouse, arguments.staging_table) if arguments.to_database else None,
+        rescale_times=arguments.rescale_times,
         null_safe=arguments.null_safe,
         replace_loads=arguments.replace_loads,
     )
@@ -131,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--history", required=True, help="folder that loaded files move to")
     loading.add_argument("--staging-table", default=STAGING, help="table for the flat rows of a run")
     loading.add_argument("--overlong-table", help="enforce the text lengths, and put rejected rows in this table")
+    loading.add_argument("--rescale-times", action="store_true", help="convert milliseconds and finer to seconds")
     loading.add_argument("--null-safe", action="store_true", help="store an incomplete member only once")
     loading.add_argument("--replace-loads", action="store_true", help="let a file replace the facts of its name")
     loading.add_argument("--to-database", action="store_true", help="copy staging to spark.starboard.jdbc.url too")
@@ -149,8 +191,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, loading)
     add(watch, loading).add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    for command in (repair, summarize, export, unused):
+    add(lines, stored).add_argument("path", help="file, folder or glob of JSON lines")
+    for command in (repair, compact, summarize, export, unused):
         add(command, stored)
+    add(rollback, reading)
+    publishing = add(publish, stored)
+    publishing.add_argument("--schema", help="schema of the tables in the database")
+    publishing.add_argument("tables", nargs="*", default=[CALENDAR, *(table.name for table in STAR_TABLES)])
     add(query, reading).add_argument("name", choices=QUERIES, metavar="NAME")
     add(sql, reading).add_argument("statement")
     add(queries)

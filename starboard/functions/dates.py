@@ -33,6 +33,18 @@ def in_calendar(epoch: Column, ticks_per_second: int = 1) -> Column:
     return epoch.between(FIRST_SECOND * ticks_per_second, (LAST_SECOND + 1) * ticks_per_second - 1)
 
 
+def in_seconds(epoch: Column) -> Column:
+    """Seconds from a time that falls in the calendar as milli-, micro- or nanoseconds. Other values stay.
+
+    The calendar is so short that no number falls in it under two units.
+    """
+    guesses = (
+        F.when(in_calendar(epoch, ticks), F.call_function("div", epoch, F.lit(ticks)))
+        for ticks in (10**3, 10**6, 10**9)
+    )
+    return F.coalesce(*guesses, epoch)
+
+
 def date_key(epoch: Column) -> Column:
     """The date key of epoch seconds, or null outside the calendar."""
     return F.when(in_calendar(epoch), F.floor((epoch - FIRST_SECOND) / DAY_SECONDS) + 1)

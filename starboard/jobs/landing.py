@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
 from starboard.jobs.star import StarLoader, log_step, utc_now
-from starboard.jobs.validation import stage_validated
+from starboard.jobs.validation import stage_validated, with_rescaled_times
 from starboard.model import STAGING, STAR_TABLES, StarTable
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
 from starboard.sources.database import DatabaseTable
 from starboard.sources.documents import OK, accepted_documents, file_receipts, judge_files, split_files
-from starboard.sources.files import LISTING_COLUMNS, move_files, read_files
+from starboard.sources.files import LISTING_COLUMNS, many_small_files, move_files, read_files
 from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 
@@ -42,6 +42,7 @@ class LoadSettings:
     Attributes:
         overlong_table: if given, rows that exceed the declared text lengths go there instead of being loaded.
         database: if given, this table of a SQL database is overwritten with the staged rows as well.
+        rescale_times: convert times that were exported in milliseconds or finer to seconds.
         null_safe: store a natural key that holds a null once, not once per load.
         replace_loads: a file takes the place of the facts of earlier files of its name, instead of adding to them.
     """
@@ -54,6 +55,7 @@ class LoadSettings:
     log_table: str = "load_log"
     overlong_table: str | None = None
     database: DatabaseTable | None = None
+    rescale_times: bool = False
     null_safe: bool = False
     replace_loads: bool = False
 
@@ -114,7 +116,8 @@ class LoadRun:
         if table.holds(batch):
             raise RuntimeError(f"run {batch.number} of the file load has not been completed")
         load_time = load_time or utc_now()
-        received = table.replace(split_files(judge_files(files)), batch, {"load_time": load_time.isoformat()})
+        with many_small_files(warehouse.spark):
+            received = table.replace(split_files(judge_files(files)), batch, {"load_time": load_time.isoformat()})
         return cls(warehouse, settings, batch, load_time, received)
 
     def complete(self, before_step: Callable[[str], None] = log_step) -> dict[StarTable, DataFrame]:
@@ -151,6 +154,8 @@ class LoadRun:
 
     def _replace_staging(self) -> DataFrame:
         rows = flatten_documents(accepted_documents(self.received))
+        if self.settings.rescale_times:
+            rows = with_rescaled_times(rows)
         staging, overlong = self.settings.staging_table, self.settings.overlong_table
         if overlong is None:
             return self.warehouse.table(staging).replace(rows, self.batch)

@@ -1,18 +1,22 @@
-"""Repairs of a star that overlapping or repeated loads have damaged.
+"""Repairs of a star that overlapping, repeated or stopped loads, or deleted members, have damaged.
 
 Only the segments that hold affected rows are rewritten, so a repair with nothing to do writes nothing.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starboard.functions.dates import time_literal
+from starboard.jobs.star import remove_loads
 from starboard.model import DIMENSIONS, FACTS, Dimension, Fact
 from starboard.operators.copies import find_copies
 from starboard.operators.facts import stack_member_keys
-from starboard.operators.grouping import union_all
-from starboard.operators.lookup import Lookup, lookup_all
+from starboard.operators.grouping import count_each, union_all
+from starboard.operators.lookup import Lookup, lookup_all, narrowed
 from starboard.operators.members import stack_members
 from starboard.session import for_each
 from starboard.storage.scratch import materialize
@@ -49,7 +53,7 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     for_each(warehouse.spark, FACTS, repoint)
     for_each(warehouse.spark, DIMENSIONS, remove_copies)
 
-    counts = uses.groupBy("dim_table", "member_key").count()
+    counts = narrowed(uses, merges.select("dim_table", "member_key")).groupBy("dim_table", "member_key").count()
     return merges.join(counts, ["dim_table", "member_key"], "left").selectExpr(
         "dim_table", "member_key AS removed_key", "kept_key", "coalesce(count, 0) AS facts_repointed"
     )
@@ -73,6 +77,48 @@ def remove_reloaded_facts(warehouse: Warehouse) -> DataFrame:
     return union_all(for_each(warehouse.spark, FACTS, repair).values())
 
 
+def remove_unfinished_loads(warehouse: Warehouse) -> DataFrame:
+    """Remove the facts of the loads that reached only one fact table, so that their files can be loaded afresh.
+
+    Returns ``fact_table``, ``load_id`` and ``rows_removed``. A stopped run that can still be resumed is refused,
+    because resuming it would not write the removed facts again.
+    """
+    tables = {fact: warehouse.table(fact) for fact in FACTS}
+    for job in {job for table in tables.values() for job in table.version.last_batches}:
+        if len({table.next_batch(job) for table in tables.values()}) > 1:
+            raise RuntimeError(f"{job} stopped between the fact tables; run it again to finish it")
+
+    counts = count_each("load_id", {fact.name: table.read() for fact, table in tables.items()})
+    one_sided = counts.filter(F.least(*(fact.name for fact in FACTS)) == 0)
+    removed = materialize(one_sided.unpivot("load_id", None, "fact_table", "rows_removed").filter("rows_removed > 0"))
+    for_each(warehouse.spark, FACTS, lambda fact: remove_loads(tables[fact], removed))
+    return removed.select("fact_table", "load_id", "rows_removed")
+
+
+def add_placeholder_members(warehouse: Warehouse, insert_date: datetime) -> DataFrame:
+    """Give every key that facts refer to and no member has a stand-in, named like ``(unknown 42)``.
+
+    Inner joins then lose no facts, and no later load can hand the key to a stranger. Returns ``dim_table``,
+    ``member_key`` and ``n_facts``.
+    """
+    uses = stack_member_keys({fact: warehouse.read(fact) for fact in FACTS})
+    counts = uses.groupBy("dim_table", "member_key").agg(F.count("*").alias("n_facts"))
+    dangling = materialize(counts.join(stack_members(warehouse.members()), ["dim_table", "member_key"], "left_anti"))
+
+    def add(dimension: Dimension) -> None:
+        placeholders = dangling.filter(F.col("dim_table") == dimension.name).select(
+            F.col("member_key").alias(dimension.key),
+            *(F.format_string("(unknown %d)", "member_key").alias(column) for column in dimension.natural_key),
+            time_literal(insert_date).alias("insert_date"),
+            F.lit(None).cast("string").alias("load_id"),
+        )
+        if not placeholders.isEmpty():
+            warehouse.table(dimension).append(placeholders)
+
+    for_each(warehouse.spark, DIMENSIONS, add)
+    return dangling
+
+
 def _remove_keys(table: Table, keys: DataFrame) -> None:
     """Surrogate keys are unique, so these joins cannot be skewed."""
     table.rewrite(

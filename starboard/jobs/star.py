@@ -6,17 +6,17 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from starboard.functions.dates import time_literal
-from starboard.model import CALENDAR, DIMENSIONS, FACTS, Dimension, Fact, StarTable
+from starboard.model import CALENDAR, DIMENSIONS, DOCUMENT_COLUMNS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.operators.calendar import calendar
 from starboard.operators.facts import fact_rows
 from starboard.operators.keys import with_unique_keys
 from starboard.operators.lookup import lookup
 from starboard.operators.members import new_members
+from starboard.operators.sizes import is_small
 from starboard.session import for_each
 from starboard.storage.scratch import materialize
 from starboard.storage.table import Batch, Table
@@ -24,8 +24,6 @@ from starboard.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Target = TypeVar("Target", Dimension, Fact)
-
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -60,51 +58,65 @@ class StarLoader:
         if table.is_new:
             table.append(self._dated(calendar(self.warehouse.spark)))
 
-    def load(self, staged: DataFrame, facts: Sequence[Fact] = FACTS) -> dict[StarTable, DataFrame]:
-        """Bring the dimensions of ``facts`` up to date, then append the facts. Returns what each table gained."""
-        needed = [dimension for dimension in DIMENSIONS if any(dimension in fact.dimensions for fact in facts)]
-        members = self.load_dimensions(staged, needed)
-        replaced = materialize(staged.select("load_id").distinct()) if self.replace_loads else None
-
-        def append_facts(fact: Fact, table: Table) -> DataFrame:
-            rows = self._keyed(fact_rows(staged, fact, self.warehouse.members(fact.dimensions)), table)
-            if replaced is None:
-                return table.append(rows, self.batch)
-            # Only segments with facts of these loads are rewritten, and old and new change places in one step.
-            with table.one_step():
-                table.rewrite(
-                    where=lambda stored: lookup(stored, replaced, ["load_id"], "left_semi"),
-                    change=lambda stored: lookup(stored, replaced, ["load_id"], "left_anti"),
-                )
-                return table.append(rows, self.batch)
-
-        return members | self._write_each(facts, append_facts)
-
-    def load_dimensions(
-        self, staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
-    ) -> dict[Dimension, DataFrame]:
-        """Append the natural keys that are not known yet. Returns the new members."""
-
-        def append_members(dimension: Dimension, table: Table) -> DataFrame:
-            rows = new_members(staged, table.read(), dimension, self.null_safe)
-            return table.append(self._keyed(rows, table), self.batch)
-
-        return self._write_each(dimensions, append_members)
-
-    def _write_each(
-        self, targets: Sequence[Target], write: Callable[[Target, Table], DataFrame]
-    ) -> dict[Target, DataFrame]:
-        def step(target: Target) -> DataFrame:
+    def load(self, staged: DataFrame, targets: Sequence[StarTable] = STAR_TABLES) -> dict[StarTable, DataFrame]:
+        """Load ``targets``, and the dimensions that the facts among them refer to. Returns what each table gained.
+
+        The dimensions are written side by side, and the facts only once all of them have succeeded.
+        """
+        facts = [fact for fact in FACTS if fact in targets]
+        wanted = {*targets, *(dimension for fact in facts for dimension in fact.dimensions)}
+        dimensions = [dimension for dimension in DIMENSIONS if dimension in wanted]
+        sources = _sources(staged, [*dimensions, *facts])
+
+        def step(target: StarTable) -> DataFrame:
             table = self.warehouse.table(target)
             if table.holds(self.batch):
                 return table.read_batch(self.batch)
             self.before_step(target.name)
-            return write(target, table)
+            append = self._append_facts if target in facts else self._append_members
+            return append(sources[target], target, table)
 
-        return for_each(self.warehouse.spark, targets, step)
+        return for_each(self.warehouse.spark, dimensions, step) | for_each(self.warehouse.spark, facts, step)
+
+    def _append_members(self, staged: DataFrame, dimension: Dimension, table: Table) -> DataFrame:
+        rows = new_members(staged, table.read(), dimension, self.null_safe)
+        return table.append(self._keyed(rows, table), self.batch)
+
+    def _append_facts(self, staged: DataFrame, fact: Fact, table: Table) -> DataFrame:
+        rows = self._keyed(fact_rows(staged, fact, self.warehouse.members(fact.dimensions)), table)
+        # A reader sees either the old facts of a load or its new ones, never both or neither.
+        with table.one_step():
+            if self.replace_loads:
+                remove_loads(table, staged)
+            return table.append(rows, self.batch)
 
     def _keyed(self, rows: DataFrame, table: Table) -> DataFrame:
         return self._dated(with_unique_keys(rows, table.key, above=table.highest_key()))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("insert_date", time_literal(self.load_time))
+
+
+def remove_loads(table: Table, named_in: DataFrame) -> None:
+    """Remove the rows of every ``load_id`` that ``named_in`` has. Only segments that hold any are rewritten."""
+    if table.is_new:
+        return
+    loads = materialize(named_in.select("load_id").distinct())
+    table.rewrite(
+        where=lambda stored: lookup(stored, loads, ["load_id"], "left_semi"),
+        change=lambda stored: lookup(stored, loads, ["load_id"], "left_anti"),
+    )
+
+
+def _sources(staged: DataFrame, targets: Sequence[StarTable]) -> dict[StarTable, DataFrame]:
+    """The rows that each table is loaded from.
+
+    Staging repeats a document for each of its applicants. In a large load those repeats are removed once, for
+    all the tables that say nothing about applicants, instead of being read again by each of them.
+    """
+    sources = dict.fromkeys(targets, staged)
+    per_document = [target for target in targets if set(target.staged) <= DOCUMENT_COLUMNS.keys()]
+    if len(per_document) > 1 and not is_small(staged):
+        columns = dict.fromkeys(column for target in per_document for column in target.staged)
+        sources |= dict.fromkeys(per_document, materialize(staged.select("load_id", *columns).distinct()))
+    return sources

@@ -1,4 +1,4 @@
-"""Enforcing the declared text lengths, which Parquet does not, on the way into staging."""
+"""Optional steps on the way into staging: enforcing the declared text lengths, and putting times right."""
 
 from __future__ import annotations
 
@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import is_overlong
-from starboard.model import STAGING, TEXT_LIMITS
+from starboard.functions.dates import in_seconds
+from starboard.model import FACTS, STAGING, TEXT_LIMITS
 from starboard.session import side_by_side
 from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 
 
+def with_rescaled_times(staged: DataFrame) -> DataFrame:
+    """Convert the times that were exported in a finer unit than seconds, which would cost a fact its date."""
+    return staged.withColumns({fact.staged_epoch: in_seconds(F.col(fact.staged_epoch)) for fact in FACTS})
+
+
 def split_overlong(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose texts all fit, and the others with the names of their ``offending_columns``."""
     overlong = {column: is_overlong(column) for column in TEXT_LIMITS}

@@ -8,10 +8,12 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import date_key
+from starboard.functions.columns import renamed
+from starboard.functions.dates import date_key, in_seconds
 from starboard.jobs.landing import ARCHIVE_STEP, load_landing
+from starboard.jobs.lines import load_lines
 from starboard.jobs.star import StarLoader
-from starboard.jobs.validation import stage_validated
+from starboard.jobs.validation import stage_validated, with_rescaled_times
 from starboard.model import (
     DIM_ADVERT,
     DIM_APPLICANT,
@@ -23,6 +25,7 @@ from starboard.model import (
     FACT_ADVERT,
     FACT_APPLICANT,
     FACTS,
+    REJECTED_LINES,
     STAGING,
     STAR_TABLES,
     Dimension,
@@ -33,7 +36,7 @@ from starboard.operators.facts import readable_facts, with_member_keys, with_mem
 from starboard.operators.flatten import flatten_documents
 from starboard.operators.grouping import count_each, union_all
 from starboard.operators.keys import with_dense_keys
-from starboard.operators.members import new_members, stack_members
+from starboard.operators.members import stack_members
 from starboard.plans.rehearsal import LOAD_TIME, PlannedStop, file_load_setup, stop_before, working_copy
 from starboard.storage.warehouse import Warehouse
 
@@ -122,6 +125,43 @@ def star_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def star_load_rescaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging with times in milliseconds or finer converted to seconds, so that their facts keep a date.
+
+    Returns, per fact table and load, the staged rows converted, the facts appended and those still without a date.
+    """
+    warehouse = working_copy(spark, data_dir)
+    staged = warehouse.read(STAGING)
+    gained = StarLoader(warehouse, LOAD_TIME).load(with_rescaled_times(staged))
+
+    def totals(fact: Fact) -> DataFrame:
+        epoch = F.col(fact.staged_epoch)
+        parts = {
+            "n_rescaled": staged.filter(in_seconds(epoch) != epoch),
+            "n_facts": gained[fact],
+            "n_undated": gained[fact].filter(F.isnull(fact.date_key)),
+        }
+        return count_each("load_id", parts).select(F.lit(fact.name).alias("fact_table"), "*")
+
+    return union_all(map(totals, FACTS))
+
+
+def star_load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed of JSON lines into the star, setting corrupt lines aside. Returns totals per load."""
+    warehouse = working_copy(spark, data_dir)
+    lines = warehouse.read("posting_lines")
+    gained = load_lines(lines, StarLoader(warehouse, LOAD_TIME))
+    return count_each(
+        "load_id",
+        {
+            "n_lines": lines,
+            "n_corrupt": warehouse.read(REJECTED_LINES),
+            "n_advert_facts": gained[FACT_ADVERT],
+            "n_applicant_facts": gained[FACT_APPLICANT],
+        },
+    )
+
+
 def star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new star from the whole backlog of postings in one run. Returns all its facts, with names."""
     warehouse = Warehouse.temporary(spark)
@@ -164,7 +204,7 @@ def load_dim_applicant(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dims_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all dimensions with null matching null, so that incomplete members do not pile up."""
     warehouse = working_copy(spark, data_dir)
-    gained = StarLoader(warehouse, LOAD_TIME, null_safe=True).load_dimensions(warehouse.read(STAGING))
+    gained = StarLoader(warehouse, LOAD_TIME, null_safe=True).load(warehouse.read(STAGING), DIMENSIONS)
     return stack_members(gained).select("dim_table", "value_1", "value_2")
 
 
@@ -182,8 +222,8 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicant dimension with the staged names added under dense keys, in name order."""
     warehouse = Warehouse(spark, data_dir)
     table, names = warehouse.table(DIM_APPLICANT), DIM_APPLICANT.natural_key
-    as_one_load = warehouse.read(STAGING).withColumn("load_id", F.lit(""))
-    unknown = new_members(as_one_load, table.read(), DIM_APPLICANT).select(*names)
+    staged = warehouse.read(STAGING).select(renamed(DIM_APPLICANT.staged, names))
+    unknown = staged.distinct().join(table.read().select(*names).distinct(), list(names), "left_anti")
     added = with_dense_keys(unknown, DIM_APPLICANT.key, table.highest_key(), order=names)
     stored = table.read().select(DIM_APPLICANT.key, *names, F.lit(False).alias("is_new"))
     return stored.unionByName(added.withColumn("is_new", F.lit(True)))
@@ -203,7 +243,7 @@ def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
-    gained = StarLoader(warehouse, LOAD_TIME).load_dimensions(warehouse.read(STAGING), [dimension])
+    gained = StarLoader(warehouse, LOAD_TIME).load(warehouse.read(STAGING), [dimension])
     return gained[dimension].drop("load_id")
 
 

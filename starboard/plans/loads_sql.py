@@ -8,6 +8,7 @@ from starboard.plans.shared_sql import (
     CALENDAR,
     STAGED_FILES,
     STAGED_KEYS,
+    STAGED_LINES,
     STAGED_POSTINGS,
     STAGED_TABLE,
 )
@@ -134,6 +135,37 @@ SELECT load_id, count(*) AS n_documents,
 FROM postings
 GROUP BY load_id"""
 
+_IN_SECONDS = """coalesce(
+    [{0} // ticks FOR ticks IN [1000, 1000000, 1000000000] IF {0} // ticks BETWEEN 1230768000 AND 2176847999][1], {0}
+) AS {0}"""
+
+STAR_LOAD_RESCALED = f"""
+WITH staged AS (
+    SELECT * REPLACE (
+            {_IN_SECONDS.format("adverts_publicationdatetime")}, {_IN_SECONDS.format("applicants_applicationdate")}
+        ),
+        staged_rows.adverts_publicationdatetime AS given_publication,
+        staged_rows.applicants_applicationdate AS given_application
+    FROM staged_rows
+), {INTO_STORED_STAR},
+rescaled AS (
+    SELECT 'fact_job_advert' AS fact_table, load_id FROM staged WHERE given_publication != adverts_publicationdatetime
+    UNION ALL SELECT 'fact_job_applicant', load_id FROM staged WHERE given_application != applicants_applicationdate
+)
+SELECT fact_table, load_id, coalesce(n, 0) AS n_rescaled, count(*) AS n_facts, count(*) - count(date_key) AS n_undated
+FROM (FROM advert_facts UNION ALL BY NAME FROM applicant_facts)
+LEFT JOIN (SELECT fact_table, load_id, count(*) AS n FROM rescaled GROUP BY ALL) USING (fact_table, load_id)
+GROUP BY ALL"""
+
+STAR_LOAD_LINES = f"""
+WITH {STAGED_LINES}, {INTO_STORED_STAR}
+SELECT load_id, count(*) AS n_lines,
+    (SELECT count(*) FROM checked WHERE load_id = posting_lines.load_id AND NOT fits) AS n_corrupt,
+    (SELECT count(*) FROM advert_facts WHERE load_id = posting_lines.load_id) AS n_advert_facts,
+    (SELECT count(*) FROM applicant_facts WHERE load_id = posting_lines.load_id) AS n_applicant_facts
+FROM posting_lines
+GROUP BY load_id"""
+
 _LOAD_TIME = "TIMESTAMP '2025-01-01 00:00:00' AS insert_date"
 
 

@@ -95,8 +95,10 @@ staged AS (
     FROM (SELECT *, unnest(applicants) AS one FROM documents)
 )"""
 
-# Three sources of ``staged`` rows.
+# Four sources of ``staged`` rows.
 STAGED_FILES = f"{FILE_DOCUMENTS}, {_FLATTENED}"
+STAGED_LINES = f"""{LINE_ITEMS}, {CHECKED_ITEMS},
+documents AS (SELECT load_id, unnest(doc) FROM checked WHERE fits), {_FLATTENED}"""
 STAGED_POSTINGS = f"documents AS (FROM postings), {_FLATTENED}"
 STAGED_TABLE = "staged AS (FROM staged_rows)"
 

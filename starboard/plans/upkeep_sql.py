@@ -31,6 +31,23 @@ SELECT * FROM (
 )
 WHERE removed_id != kept_id"""
 
+ROLL_BACK_UNFINISHED_LOADS = """
+SELECT 'fact_job_advert' AS fact_table, load_id, count(*) AS rows_removed
+FROM fact_job_advert ANTI JOIN fact_job_applicant USING (load_id)
+GROUP BY load_id
+UNION ALL
+SELECT 'fact_job_applicant', load_id, count(*)
+FROM fact_job_applicant ANTI JOIN fact_job_advert USING (load_id)
+GROUP BY load_id"""
+
+FILL_DANGLING_KEYS = f"""
+WITH {ALL_MEMBERS}, {FACT_KEYS}
+SELECT dim_table, member_key, count(*) AS n_facts
+FROM (SELECT key_column[:-4] AS dim_table, member_key FROM fact_keys WHERE key_column LIKE 'dim%')
+ANTI JOIN members USING (dim_table, member_key)
+WHERE member_key IS NOT NULL
+GROUP BY ALL"""
+
 JOB_TITLE_HISTORY = """
 WITH starts AS (
     FROM dim_job

@@ -32,6 +32,10 @@ class StorePath:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def count_children(self) -> int:
         return len(self._store.listStatus(self._path)) if self.exists() else 0
 

@@ -28,6 +28,8 @@ from starboard.storage.paths import StorePath, escape_globs
 
 Transform = Callable[[DataFrame], DataFrame]
 
+SMALL_SEGMENT_BYTES = 128 * 2**20
+
 _SEGMENT_NAME = "segment-[0-9a-f]{32}"
 
 
@@ -133,9 +135,14 @@ class Table:
         name = F.regexp_extract("_metadata.file_path", _SEGMENT_NAME, 0)
         found = where(self.read().withColumn("_segment", name)).select("_segment").distinct()
         names = {row[0] for row in found.collect()}
-        affected = [path for path in self.version.segments if _segment_name(path) in names]
-        if affected:
-            self._write(change(self.read(affected)), [path for path in self.version.segments if path not in affected])
+        if names:
+            self._rewrite_segments([path for path in self.version.segments if _segment_name(path) in names], change)
+
+    def compact(self, below_bytes: int = SMALL_SEGMENT_BYTES) -> None:
+        """Merge the small segments that frequent appends leave behind. Large ones are not read."""
+        small = [path for path in self.version.segments if StorePath(self.spark, path).size() < below_bytes]
+        if len(small) > 1:
+            self._rewrite_segments(small, lambda rows: rows.hint("rebalance"))
 
     @contextmanager
     def one_step(self) -> Iterator[None]:
@@ -157,6 +164,9 @@ class Table:
         names = filter(_segment_name, StorePath(self.spark, self.folder).child_names())
         return [f"{self.folder}/{name}" for name in names if name not in used]
 
+    def _rewrite_segments(self, segments: Sequence[str], change: Transform) -> None:
+        self._write(change(self.read(segments)), [path for path in self.version.segments if path not in segments])
+
     def _write(
         self,
         rows: DataFrame,

@@ -18,7 +18,7 @@ from starboard.model import DIMENSIONS, QUARANTINED_LINES, STAGED_LINES, STAGING
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
 from starboard.sources.documents import parse_lines
-from starboard.sources.files import LISTING_COLUMNS, fetch_files, list_files, stream_files
+from starboard.sources.files import LISTING_COLUMNS, fetch_files, list_files, many_small_files, stream_files
 from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.runner import drain
@@ -40,7 +40,8 @@ def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch:
     def load(files: DataFrame, _: Batch | None = None) -> None:
         LoadRun.start(warehouse, settings, files).complete()
 
-    drain(stream_files(spark, settings.landing, files_per_batch), warehouse, "landing", load)
+    with many_small_files(spark):
+        drain(stream_files(spark, settings.landing, files_per_batch), warehouse, "landing", load)
 
     overlooked = list_files(spark, settings.landing)
     quarantine = warehouse.table(settings.quarantine_table)
@@ -69,7 +70,7 @@ def load_member_stream(
     """Keep dimensions up to date from a stream of staged rows. The tables themselves are the only state."""
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        StarLoader(warehouse, batch=batch, null_safe=True).load_dimensions(rows, dimensions)
+        StarLoader(warehouse, batch=batch, null_safe=True).load(rows, dimensions)
 
     drain(staged, warehouse, "members", load)
 
