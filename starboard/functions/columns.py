@@ -22,12 +22,6 @@ def is_complete(columns: Iterable[str]) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
-def hash_is_among(columns: Sequence[str], hashes: Sequence[int]) -> Column:
-    """``xxhash64(*columns).isin(hashes)``, sent to the JVM as one text instead of one call per value."""
-    quoted, listed = ", ".join(f"`{name}`" for name in columns), ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({quoted}) IN ({listed})") if hashes else F.lit(False)
-
-
 def renamed(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
     return [F.col(column).alias(name) for column, name in zip(columns, names, strict=True)]
 

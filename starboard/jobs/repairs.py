@@ -1,6 +1,6 @@
 """Repairs of a star that overlapping, repeated or stopped loads, or deleted members, have damaged.
 
-Only the segments that hold affected rows are rewritten, so a repair with nothing to do writes nothing.
+Only the files that hold affected rows are rewritten, so a repair with nothing to do writes nothing.
 """
 
 from __future__ import annotations

@@ -98,7 +98,7 @@ class StarLoader:
 
 
 def remove_loads(table: Table, named_in: DataFrame) -> None:
-    """Remove the rows of every ``load_id`` that ``named_in`` has. Only segments that hold any are rewritten."""
+    """Remove the rows of every ``load_id`` that ``named_in`` has. Only files that hold any are rewritten."""
     if table.is_new:
         return
     loads = materialize(named_in.select("load_id").distinct())

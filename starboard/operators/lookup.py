@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import hash_is_among, renamed
+from starboard.functions.columns import renamed
 from starboard.operators.sizes import is_small
 from starboard.session import shuffle_width
 
@@ -142,7 +142,9 @@ def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
 
 
 def _ways(key: Sequence[str], fan_out: FanOut) -> Column:
-    ways = F.lit(1)
+    """The number of tasks for a row's key. The hashes go to the JVM as one text, not as one call each."""
+    ways, columns = F.lit(1), ", ".join(f"`{name}`" for name in key)
     for tasks, hashes in fan_out.items():
-        ways = F.when(hash_is_among(key, hashes), tasks).otherwise(ways)
+        listed = ", ".join(f"{value}L" for value in hashes)
+        ways = F.when(F.expr(f"xxhash64({columns}) IN ({listed})"), tasks).otherwise(ways)
     return ways

@@ -20,8 +20,11 @@ from pyspark.sql.window import WindowSpec
 
 from starboard.session import shuffle_width
 
-SLICES_PER_PARTITION = 8
-MAX_POSTS = 32_767
+# Slices are hashed to partitions, which evens out only if each partition gets many.
+SLICES_PER_PARTITION = 32
+MAX_SLICES = 30_000
+# The gaps between random rows differ widely. Those between every eighth of them, in order, are much alike.
+DRAWS_PER_POST = 8
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -51,12 +54,13 @@ class SlicedWindow:
 
         ``rows`` is read several times, so materialize it first unless it is a plain scan.
         """
-        wanted = min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_POSTS // 2)
+        n_draws = DRAWS_PER_POST * min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
+        in_order = F.sort_array(F.collect_list("draw"))
         drawn = (
-            rows.select(_position(group, order).alias("post"))
-            .sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-            .limit(MAX_POSTS)
-            .agg(F.sort_array(F.collect_list("post")).alias("posts"))
+            rows.select(_position(group, order).alias("draw"))
+            .sample(min(1.0, n_draws / max(rows.count(), 1)), seed=0)
+            .limit(2 * n_draws)
+            .agg(F.filter(in_order, lambda _, place: place % DRAWS_PER_POST == 0).alias("posts"))
         )
         # Travelling as one JSON text, the posts become a single constant of the plan, with their exact types.
         text, n_posts = drawn.select(F.to_json("posts", _EXACT_TIMES), F.size("posts")).first()
@@ -113,11 +117,12 @@ class SlicedWindow:
 
         The binary search is unrolled into one projection per step, which keeps it inside generated code.
         """
-        rows = rows.withColumns({"_position": _position(self.group, self.order), "_slice": F.lit(0)})
+        position = _position(self.group, self.order)
+        rows = rows.withColumns({"_posts": self.posts, "_position": position, "_slice": F.lit(0)})
         for bit in reversed(range(self.n_posts.bit_length())):
-            is_before = F.get(self.posts, F.col("_slice") + (2**bit - 1)) < F.col("_position")
-            rows = rows.withColumn("_slice", F.col("_slice") + F.when(is_before, 2**bit).otherwise(0))
-        return rows.drop("_position")
+            leap = f"if(get(_posts, _slice + {2**bit - 1}) < _position, {2**bit}, 0)"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + {leap}"))
+        return rows.drop("_posts", "_position")
 
     def _in_group_of_post(self, index: Column) -> Column:
         return _group_value(self.group).eqNullSafe(F.get(self.posts, index)["group"])

@@ -115,7 +115,9 @@ FROM verdicts"""
 
 ARCHIVE_PROCESSED_FILES = f"""
 WITH {FILE_DOCUMENTS},
-moves AS (SELECT 'landing/' || file_name AS old, 'processed/' || file_name AS new, body FROM verdicts WHERE verdict = 'ok')
+moves AS (
+    SELECT 'landing/' || file_name AS old, 'processed/' || file_name AS new, body FROM verdicts WHERE verdict = 'ok'
+)
 SELECT file_path, strlen(body) AS size_bytes, sha256(body) AS sha256, moved
 FROM (
     SELECT new AS file_path, body, true AS moved FROM moves

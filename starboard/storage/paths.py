@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ def escape_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of_uri(uri: str) -> str:
+    """A file as Spark reports it, in the form that ``StorePath`` prints: unescaped, and without an empty host."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 class StorePath:
     """One file or folder. Its ``str`` is the fully qualified path, without a trailing slash."""
 

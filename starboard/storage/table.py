@@ -13,7 +13,6 @@ No file is ever changed or removed, so a DataFrame read before a write stays val
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -24,14 +23,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starboard.storage.paths import StorePath, escape_globs
+from starboard.storage.paths import StorePath, escape_globs, path_of_uri
 
 Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_SEGMENT_BYTES = 128 * 2**20
 
-_SEGMENT_NAME = "segment-[0-9a-f]{32}"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table since it was opened. Nothing of the refused write is visible."""
@@ -131,18 +128,29 @@ class Table:
         return self._write(rows, [], batch, notes, partition_by)
 
     def rewrite(self, where: Transform, change: Transform) -> None:
-        """Pass the segments in which the filter ``where`` finds a row through ``change``, and leave the others."""
-        name = F.regexp_extract("_metadata.file_path", _SEGMENT_NAME, 0)
-        found = where(self.read().withColumn("_segment", name)).select("_segment").distinct()
-        names = {row[0] for row in found.collect()}
-        if names:
-            self._rewrite_segments([path for path in self.version.segments if _segment_name(path) in names], change)
+        """Pass the files in which the filter ``where`` finds a row through ``change``, and leave the others.
+
+        A segment that loses some of its files is listed by the remaining ones from then on.
+        """
+        found = where(self.read().withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        affected = {path_of_uri(row[0]) for row in found.collect()}
+        if not affected:
+            return
+        folders = {file.rpartition("/")[0] for file in affected}
+        kept: list[str] = []
+        for path in self.version.segments:
+            is_split = any(f"{folder}/".startswith(f"{path}/") for folder in folders)
+            kept += sorted(map(path_of_uri, self.read([path]).inputFiles())) if is_split else [path]
+        if not affected <= set(kept):
+            raise RuntimeError(f"{self.folder} was read from files that it does not list")
+        self._write(change(self.read(sorted(affected))), [path for path in kept if path not in affected])
 
     def compact(self, below_bytes: int = SMALL_SEGMENT_BYTES) -> None:
         """Merge the small segments that frequent appends leave behind. Large ones are not read."""
-        small = [path for path in self.version.segments if StorePath(self.spark, path).size() < below_bytes]
+        small = {path for path in self.version.segments if StorePath(self.spark, path).size() < below_bytes}
         if len(small) > 1:
-            self._rewrite_segments(small, lambda rows: rows.hint("rebalance"))
+            large = [path for path in self.version.segments if path not in small]
+            self._write(self.read(sorted(small)).hint("rebalance"), large)
 
     @contextmanager
     def one_step(self) -> Iterator[None]:
@@ -160,12 +168,9 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned segments, for a retention policy to expire while no job is running."""
         resumable = [batch["segment"] for batch in self.version.last_batches.values()]
-        used = {_segment_name(path) for path in (*self.version.segments, *resumable)}
-        names = filter(_segment_name, StorePath(self.spark, self.folder).child_names())
-        return [f"{self.folder}/{name}" for name in names if name not in used]
-
-    def _rewrite_segments(self, segments: Sequence[str], change: Transform) -> None:
-        self._write(change(self.read(segments)), [path for path in self.version.segments if path not in segments])
+        used = {part for path in (*self.version.segments, *resumable) for part in path.split("/")}
+        names = StorePath(self.spark, self.folder).child_names()
+        return [f"{self.folder}/{name}" for name in names if name.startswith("segment-") and name not in used]
 
     def _write(
         self,
@@ -218,9 +223,3 @@ class Table:
 
     def _version_file(self, number: int) -> StorePath:
         return StorePath(self.spark, f"{self.folder}/_versions/{number:010d}.json")
-
-
-def _segment_name(path: str) -> str:
-    """The segment folder within a path, or '' for adopted files."""
-    found = re.search(_SEGMENT_NAME, path)
-    return found.group() if found else ""

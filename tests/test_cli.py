@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from starboard.cli import main
+from starboard.model import REJECTED_LINES
 from starboard.plans.catalog import QUERIES
+from starboard.session import configured
+from starboard.sources.database import DatabaseTable
+from starboard.storage.warehouse import Warehouse
 from tests.support import posting, rows_of
 
 
@@ -17,7 +23,7 @@ def test_load_then_look_after_and_query_a_warehouse(spark, tmp_path, capsys):
     main(["load", f"@{tmp_path}/settings"])
     assert (tmp_path / "done" / "a.json").exists()
 
-    for command in ("repair", "summarize", "export"):
+    for command in ("repair", "compact", "summarize", "export"):
         main([command, warehouse])
     assert spark.read.parquet(capsys.readouterr().out.strip()).filter("year = 2017 AND month = 7").count() == 2
 
@@ -29,6 +35,25 @@ def test_load_then_look_after_and_query_a_warehouse(spark, tmp_path, capsys):
     assert "Acme" in capsys.readouterr().out
 
 
+def test_lines_loaded_twice_count_once_and_reach_the_database(spark, tmp_path):
+    # The second line is cut off on purpose.
+    (tmp_path / "feed 1+1.jsonl").write_text(json.dumps(posting(applicants=["Ada", "Bo"])) + '\n{"id"\n\n')
+    warehouse = f"--warehouse={tmp_path}/star"
+    for _ in range(2):
+        main(["lines", f"{tmp_path}/*.jsonl", warehouse])
+    assert rows_of(Warehouse(spark, f"{tmp_path}/star").read(REJECTED_LINES)) == [("feed 1+1.jsonl", '{"id"')]
+
+    main(["rollback", warehouse, f"--output={tmp_path}/removed"])
+    assert spark.read.parquet(f"{tmp_path}/removed").isEmpty()
+
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        main(["publish", warehouse])
+    facts = DatabaseTable.from_session(spark, "analytics.fact_job_applicant")
+    with configured(spark, {"spark.starboard.jdbc.url": facts.url}):
+        main(["publish", warehouse, "--schema=analytics"])
+    assert rows_of(facts.read(spark).select("load_id", "age")) == [("feed 1+1.jsonl", 30)] * 2
+
+
 def test_every_query_is_listed_with_what_it_does(capsys):
     main(["queries"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -12,11 +12,13 @@ import pytest
 from starboard.jobs.landing import ARCHIVE_STEP, LoadRun, LoadSettings, load_landing
 from starboard.model import DIM_COMPANY, DIM_JOB, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
 from starboard.operators.facts import readable_facts
+from starboard.plans.ingest import list_landing_files
 from starboard.plans.rehearsal import PlannedStop, stop_before
 from starboard.sources.database import DatabaseTable
 from starboard.sources.files import list_files, move_files, write_files
+from starboard.storage.scratch import materialize
 from starboard.streaming.loads import watch_landing
-from tests.support import assert_same_rows, frame, posting, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
 
 
 @pytest.fixture
@@ -110,6 +112,12 @@ def test_overlong_rows_are_set_aside_and_the_rest_reach_the_database(spark, ware
     assert rows_of(warehouse.read(DIM_JOB).select("id")) == rows_of(database.read(spark).select("id")) == [("j2",)]
 
 
+def test_a_time_in_milliseconds_keeps_its_date_if_rescaled(warehouse, settings):
+    land(settings, "a.json", posting(adverts={"publicationDateTime": 1_230_768_000_999}))
+    gained = load_landing(warehouse, replace(settings, rescale_times=True))
+    assert rows_of(gained[FACT_ADVERT].select(FACT_ADVERT.date_key)) == [(1,)]
+
+
 def test_watching_survives_a_crash_and_takes_a_name_that_it_has_seen(warehouse, settings, monkeypatch):
     land(settings, "a.json", posting("j1", sector=None))
     land(settings, "b.json", posting("j2", sector=None))
@@ -137,3 +145,15 @@ def test_files_are_never_written_outside_their_folder(spark, tmp_path):
 def test_files_are_never_moved_onto_themselves(spark, settings):
     with pytest.raises(ValueError, match="different folders"):
         move_files(list_files(spark, settings.landing), settings.landing, f"{settings.landing}/")
+
+
+def test_a_repeated_move_reports_what_the_first_did(spark, settings):
+    land(settings, "a.json", posting())
+    listing = materialize(list_files(spark, settings.landing))
+    for _ in range(2):
+        assert rows_of(move_files(listing, settings.landing, settings.history)) == [("a.json", True)]
+    assert (names_in(settings.landing), names_in(settings.history)) == ([], ["a.json"])
+
+
+def test_a_listing_of_unknown_length_is_not_broadcast(spark, awkward_dir):
+    assert "Broadcast" not in physical_plan(list_landing_files(spark, awkward_dir))

@@ -161,7 +161,8 @@ def test_identities_of_a_crowd_with_many_namesakes(spark):
     truth, applications = [], []
     for person in range(600):
         name, home = (f"Name{dice.randrange(15)}", f"Surname{dice.randrange(15)}"), f"City{dice.randrange(30)}"
-        born, start = (date(year, 1, 1) + timedelta(dice.randrange(span)) for year, span in ((1955, 15_000), (2015, 3000)))
+        born = date(1955, 1, 1) + timedelta(dice.randrange(15_000))
+        start = date(2015, 1, 1) + timedelta(dice.randrange(3000))
         for _ in range(dice.randint(1, 12)):
             day = start + timedelta(dice.randrange(500))
             age = day.year - born.year - ((day.month, day.day) < (born.month, born.day))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 
@@ -11,13 +12,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import date_key, date_of_key
+from starboard.functions.dates import date_key, date_of_key, in_seconds
+from starboard.functions.text import folded_name
 from starboard.operators import graph
 from starboard.operators.calendar import calendar
 from starboard.operators.copies import find_copies
 from starboard.operators.gaps import key_ranges
 from starboard.operators.keys import with_dense_keys, with_unique_keys
-from starboard.operators.lookup import lookup
+from starboard.operators.lookup import lookup, narrowed
 from starboard.operators.ordering import SlicedWindow
 from tests.support import assert_same_rows, frame, largest_partition_share, physical_plan, rows_of
 
@@ -34,7 +36,8 @@ def skewed(spark):
 
 @pytest.fixture
 def names(spark):
-    return frame(spark, [(7, "again"), (None, "nobody"), *((key, str(key)) for key in range(500))], "key long, name string")
+    rows = [(7, "again"), (None, "nobody"), *((key, str(key)) for key in range(500))]
+    return frame(spark, rows, "key long, name string")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -49,9 +52,31 @@ def test_lookup_spreads_hot_and_null_keys(skewed, names, without_broadcast, unco
     assert largest_partition_share(lookup(skewed, names, ["key"])) < BALANCED
 
 
+def test_lookup_spreads_rows_that_are_exact_copies(spark, names, without_broadcast, uncoalesced):
+    copies = spark.range(30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 8, id) AS key")
+    assert largest_partition_share(lookup(copies, names, ["key"])) < BALANCED
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_large_table_is_narrowed_to_the_keys_of_few_rows(spark, names, how):
+    table = spark.range(3_000_000).selectExpr("2 * id AS key", "id AS half")
+    found = lookup(names, table, ["key"], how)
+    assert "_asked_key" in physical_plan(found)
+    expected = names.join(spark.range(250).selectExpr("2 * id AS key", "id AS half"), "key", how)
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def test_narrowing_keeps_the_null_keys_that_are_asked_for(spark):
+    table = spark.range(3_000_000).selectExpr("nullif(id, 5) AS key")
+    assert_same_rows(rows_of(narrowed(table, frame(spark, [(None,), (5,), (6,), (6,)], "key long"))), [(None,), (6,)])
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed, names):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, names, ["key"]))
-    assert "Broadcast" not in physical_plan(lookup(skewed, spark.range(10**9).toDF("key"), ["key"]))
+    many, large = spark.range(3_000_000).toDF("key"), spark.range(10**9).toDF("key")
+    assert "Broadcast" not in physical_plan(lookup(many, large, ["key"]))
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)#", physical_plan(lookup(skewed, large, ["key"])))
+    assert broadcast == ["_asked_key"]
 
 
 def test_lookup_refuses_keys_that_would_hash_differently(skewed, names):
@@ -148,7 +173,8 @@ def test_page_rank_equals_the_matrix_form_when_a_hub_is_sharded(spark, without_b
         scores = 0.15 / 30 + 0.85 * scores @ moves
 
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in np.argwhere(weights)]
-    ranked = graph.page_rank(spark.range(30).toDF("node"), frame(spark, edges, "source long, target long, weight long"), 3)
+    nodes = spark.range(30).toDF("node")
+    ranked = graph.page_rank(nodes, frame(spark, edges, "source long, target long, weight long"), 3)
     assert_same_rows(rows_of(ranked), enumerate(scores.tolist()))
 
 
@@ -165,3 +191,18 @@ def test_calendar_counts_weekdays_from_sunday_and_weeks_by_iso(spark):
         (1, date(2010, 1, 3), 1, 3, 3, 53, 1, 2010),
         (2, date(2010, 1, 4), 2, 4, 4, 1, 1, 2010),
     ]
+
+
+def test_only_times_that_fit_the_calendar_in_a_finer_unit_are_rescaled(spark):
+    last = 2_176_847_999
+    finer = {(last + 1) * ticks - 1: last for ticks in (10**3, 10**6, 10**9)}
+    expected = finer | {epoch: epoch for epoch in (None, -1, 0, last, (last + 1) * 1000, 2**63 - 1)}
+    epochs = frame(spark, zip(expected), "epoch long")
+    assert dict(rows_of(epochs.select("epoch", in_seconds(F.col("epoch"))))) == expected
+
+
+def test_folding_drops_accents_in_either_form_and_keeps_other_scripts(spark):
+    expected = {"Zoé": "zoe", "ZOE\u0301 ": "zoe", "Łø-Đ'ệ": "lode", " -": None, None: None}
+    expected |= {name: name for name in ("किरण", "李")}
+    names = frame(spark, zip(expected), "name string")
+    assert dict(rows_of(names.select("name", folded_name(F.col("name"))))) == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from starboard.plans import (
     upkeep_sql,
 )
 from starboard.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -57,7 +59,9 @@ def assert_new_keys(result, table, data_dir):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)

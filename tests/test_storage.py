@@ -74,6 +74,31 @@ def test_rewrite_touches_only_affected_segments_and_never_frees_a_key(spark, war
     assert reopened.highest_key() == 9
 
 
+def test_rewrite_leaves_the_unaffected_files_of_an_adopted_folder_in_place(spark, warehouse):
+    for keys in ((1, 2), (3, 4), (5, 6)):
+        cities(spark, *keys).coalesce(1).write.mode("append").parquet(f"{warehouse.root}/dim_location.parquet")
+    adopted = set(warehouse.read(DIM_LOCATION).inputFiles())
+    warehouse.table(DIM_LOCATION).rewrite(
+        lambda rows: rows.filter("dim_location_id = 3"), lambda rows: rows.filter("dim_location_id != 3")
+    )
+    assert ids(warehouse.read(DIM_LOCATION)) == [1, 2, 4, 5, 6]
+    assert len(adopted & set(warehouse.read(DIM_LOCATION).inputFiles())) == 2
+
+
+def test_compaction_merges_small_segments_and_still_knows_its_batches(spark, warehouse):
+    table = warehouse.table("t")
+    table.append(spark.range(3, 100_000))
+    for number in range(3):
+        table.append(spark.range(number, number + 1), Batch("job", number))
+    large = table.version.segments[0]
+    table.compact(below_bytes=20_000)
+
+    reopened = warehouse.table("t")
+    assert len(reopened.version.segments) == 2 and large in reopened.version.segments
+    assert ids(reopened.append(spark.range(2, 3), Batch("job", 2))) == [2]
+    assert ids(reopened.read()) == list(range(100_000))
+
+
 def test_a_working_copy_leaves_the_original_alone(spark, tmp_path):
     stored = Warehouse(spark, write_tables(tmp_path, dim_location=[{"dim_location_id": 4}]))
     files = {path: path.read_bytes() for path in Path(tmp_path).iterdir()}

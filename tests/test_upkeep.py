@@ -5,13 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starboard.jobs.derived import export_wide_applications, refresh_summary, upsert
-from starboard.jobs.repairs import merge_members, remove_reloaded_facts
+from starboard.jobs.repairs import (
+    add_placeholder_members,
+    merge_members,
+    remove_reloaded_facts,
+    remove_unfinished_loads,
+)
 from starboard.jobs.star import StarLoader
-from starboard.model import DIMENSIONS, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
+from starboard.model import DIMENSIONS, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
 from starboard.sources.database import DatabaseTable
 from starboard.session import configured
+from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -34,7 +41,8 @@ def test_merging_removes_the_copies_and_repoints_only_their_facts(star):
     expected = contents(star)
     kept = {(name, removed): kept for name, removed, kept, _ in rows_of(merge_members(star))}
     for dimension in DIMENSIONS:
-        expected[dimension] = {key: row for key, row in expected[dimension].items() if (dimension.name, key) not in kept}
+        members = expected[dimension].items()
+        expected[dimension] = {key: row for key, row in members if (dimension.name, key) not in kept}
     for fact in FACTS:
         for row in expected[fact].values():
             row.update({each.key: kept.get((each.name, row[each.key]), row[each.key]) for each in fact.dimensions})
@@ -55,6 +63,36 @@ def test_removing_reloaded_facts_keeps_the_others_unchanged(star):
     assert remove_reloaded_facts(star).isEmpty() and versions(star) == before
 
 
+def test_rolling_back_removes_only_the_loads_that_one_fact_table_lacks(star):
+    expected = contents(star)
+    for fact in FACTS:
+        expected[fact] = {key: row for key, row in expected[fact].items() if row["load_id"] != f"only {fact.name}"}
+    assert remove_unfinished_loads(star).count() == 2 and contents(star) == expected
+
+    before = versions(star)
+    assert remove_unfinished_loads(star).isEmpty() and versions(star) == before
+
+
+def test_a_run_that_can_be_resumed_is_not_rolled_back(star):
+    star.table(FACT_ADVERT).append(star.read(FACT_ADVERT).limit(0), Batch("nightly", 0))
+    with pytest.raises(RuntimeError, match="nightly stopped between the fact tables"):
+        remove_unfinished_loads(star)
+
+
+def test_placeholders_leave_no_key_dangling_and_no_row_changed(star):
+    stored = contents(star)
+    n_added = add_placeholder_members(star, datetime(2025, 1, 1)).count()
+    repaired = contents(star)
+    assert sum(len(repaired[table]) - len(stored[table]) for table in STAR_TABLES) == n_added > 0
+    assert all(stored[table].items() <= repaired[table].items() for table in STAR_TABLES)
+    for fact in FACTS:
+        for dimension in fact.dimensions:
+            assert {row[dimension.key] for row in repaired[fact].values()} <= {None, *repaired[dimension]}
+
+    before = versions(star)
+    assert add_placeholder_members(star, datetime(2025, 1, 2)).isEmpty() and versions(star) == before
+
+
 def test_replacing_loads_twice_keeps_other_loads_and_unique_keys(star):
     staged, facts = star.read(STAGING), FACT_APPLICANT
     others = rows_of(star.read(facts).join(staged, "load_id", "left_anti"))
@@ -75,7 +113,8 @@ def test_upsert_replaces_rows_whole(spark, warehouse):
 
     merge(("a", 1), ("b", 2), ("c", None))
     delivery = [("b", None), ("c", None), ("d", 4)]
-    assert merge(*delivery) == [("a", 1, "kept"), ("b", None, "updated"), ("c", None, "unchanged"), ("d", 4, "inserted")]
+    merged = [("a", 1, "kept"), ("b", None, "updated"), ("c", None, "unchanged"), ("d", 4, "inserted")]
+    assert merge(*delivery) == merged
     assert merge(*delivery) == [("a", 1, "kept"), *((*row, "unchanged") for row in delivery)]
 
 
@@ -111,3 +150,17 @@ def test_a_database_table_gives_back_exactly_what_was_last_written(spark, star):
     stored = table.read(spark, split_by, table.even_cuts(staged, split_by))
     assert stored.rdd.getNumPartitions() > 1
     assert_same_rows(rows_of(stored), rows_of(staged))
+
+
+def test_a_database_write_that_a_retried_task_doubled_is_redone(spark, monkeypatch):
+    write, is_first = DataFrameWriter.jdbc, iter([True])
+
+    def write_twice_at_first(writer, url, name, mode, options):
+        write(writer, url, name, mode, options)
+        if next(is_first, False):
+            write(writer, url, name, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    table = DatabaseTable.from_session(spark, "numbers")
+    table.overwrite(spark.range(3))
+    assert sorted(rows_of(table.read(spark))) == [(0,), (1,), (2,)]
