@@ -66,7 +66,7 @@ def _scores(pairs: DataFrame, profiles: DataFrame, popularity: DataFrame) -> Dat
     totals = entries.groupBy("anchor").agg(F.sum("weight").alias("total"))
     score = (F.col("weight") + PRIOR_LINKS * F.col("popularity")) / (F.col("total") + PRIOR_LINKS)
     scored = lookup_all(entries, [Lookup(totals, ["anchor"]), Lookup(popularity, ["company"])])
-    return materialize(scored.select("anchor", "company", score.alias("score")))
+    return scored.select("anchor", "company", score.alias("score"))
 
 
 def _ranked(companies: DataFrame, group: list[str], by: str) -> DataFrame:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.operators.ordering import SlicedWindow
+from starboard.operators.ordering import with_position
 from starboard.session import shuffle_width
-from starboard.storage.scratch import materialize
 
 LANES_PER_PARTITION = 16
 
@@ -29,7 +28,6 @@ def with_unique_keys(rows: DataFrame, name: str, above: int) -> DataFrame:
 def with_dense_keys(rows: DataFrame, name: str, above: int, order: Sequence[str]) -> DataFrame:
     """Add the keys ``above + 1``, ``above + 2``, ... in the given order, which must tell all rows apart.
 
-    The keys depend on nothing but the rows, at the price of writing them out once to count them.
+    The keys depend on nothing but the rows, at the price of sorting them and writing them out once.
     """
-    numbered = SlicedWindow.over(materialize(rows), [], order).row_number(name).rows
-    return numbered.select((F.col(name) + above).alias(name), *rows.columns)
+    return with_position(rows, order, name).select((F.col(name) + above).alias(name), *rows.columns)

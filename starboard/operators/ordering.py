@@ -1,35 +1,43 @@
 """``lag``, ``lead`` and ``row_number`` over groups of any size, or over a whole table.
 
-A plain window sorts each group in one task. Here a bounded sample of rows serves as fence posts that cut
-the sorted data into slices of similar size, right through large groups, and the window runs per slice.
-Results are exact wherever the posts fall:
+A plain window sorts each group in one task. Here the whole table is sorted by group and order, which Spark does
+in even ranges that cut right through large groups, and every row is given its position. Then:
 
-* A post is the last row of its slice and is lent to the next slice, so both its neighbours can see it.
-* Row numbers are shifted by the rows that the group has in earlier slices, which is one count per post.
+* A neighbour is found by a window over a short slice of positions, which borrows one row from the slice beside it.
+* A row number is the distance from the group's first position.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from starboard.session import shuffle_width
+from starboard.operators.lookup import lookup
+from starboard.storage.scratch import materialize
 
-# Slices are hashed to partitions, which evens out only if each partition gets many.
-SLICES_PER_PARTITION = 32
-MAX_SLICES = 30_000
-# The gaps between random rows differ widely. Those between every eighth of them, in order, are much alike.
-DRAWS_PER_POST = 8
+ROWS_PER_SLICE = 256
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# ``monotonically_increasing_id`` holds a row's place in its partition in this many bits, and the partition above.
+_PLACE_BITS = 33
+
+
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place, from 1, in an ascending order that tells all rows apart.
+
+    The sorted rows are written out, so that the ranges cannot shift between being counted and being read. Only
+    one count per range is collected.
+    """
+    ranged = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, _PLACE_BITS).cast("int")
+    sizes = dict(ranged.groupBy(part).count().collect())
+    firsts = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1))
+    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), part)
+    return ranged.withColumn(name, first + F.col(name) % 2**_PLACE_BITS)
 
 
 @dataclass(frozen=True)
@@ -41,99 +49,48 @@ class SlicedWindow:
         SlicedWindow.over(df, ["job"], ["time"]).lag("title", "earlier").row_number("n").rows
     """
 
-    rows: DataFrame
     group: tuple[str, ...]
-    order: tuple[str, ...]
-    source: DataFrame
-    posts: Column
-    n_posts: int
+    ordered: DataFrame
+    extended: DataFrame
 
     @classmethod
     def over(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> SlicedWindow:
-        """Draw the posts. ``order`` must tell the rows of a group apart.
-
-        ``rows`` is read several times, so materialize it first unless it is a plain scan.
-        """
-        n_draws = DRAWS_PER_POST * min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
-        in_order = F.sort_array(F.collect_list("draw"))
-        drawn = (
-            rows.select(_position(group, order).alias("draw"))
-            .sample(min(1.0, n_draws / max(rows.count(), 1)), seed=0)
-            .limit(2 * n_draws)
-            .agg(F.filter(in_order, lambda _, place: place % DRAWS_PER_POST == 0).alias("posts"))
-        )
-        # Travelling as one JSON text, the posts become a single constant of the plan, with their exact types.
-        text, n_posts = drawn.select(F.to_json("posts", _EXACT_TIMES), F.size("posts")).first()
-        posts = F.from_json(F.lit(text), drawn.schema["posts"].dataType, _EXACT_TIMES)
-        return cls(rows, tuple(group), tuple(order), rows, posts, n_posts)
+        """Sort the rows. ``order`` must tell those of a group apart."""
+        ordered = with_position(rows, [*group, *order], "_position")
+        return cls(tuple(group), ordered, ordered)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.extended.drop("_position")
 
     def lag(self, column: str, name: str) -> SlicedWindow:
         """The column's value in the row before, null for a group's first row."""
-        return self._neighbour(F.lag, column, name, keep_lent=False)
+        return self._neighbour(column, name, back=1)
 
     def lead(self, column: str, name: str) -> SlicedWindow:
         """The column's value in the row after, null for a group's last row."""
-        return self._neighbour(F.lead, column, name, keep_lent=True)
+        return self._neighbour(column, name, back=-1)
 
     def row_number(self, name: str) -> SlicedWindow:
         """Each row's place in its group, from 1, as a bigint."""
-        before = F.col("_slice") - 1
-        post_places = F.from_json(F.lit(json.dumps(self._post_places())), "array<bigint>")
-        offset = F.when(self._in_group_of_post(before), F.get(post_places, before)).otherwise(0)
-        place = offset + F.row_number().over(self._window("_slice"))
-        return replace(self, rows=self._sliced(self.rows).withColumn(name, place).drop("_slice"))
-
-    def _neighbour(
-        self, shift: Callable[[str], Column], column: str, name: str, keep_lent: bool
-    ) -> SlicedWindow:
-        home = F.col("_slice")
-        is_post = _position(self.group, self.order).eqNullSafe(F.get(self.posts, home))
+        if not self.group:
+            return replace(self, extended=self.extended.withColumn(name, F.col("_position")))
+        positions = self.ordered.select(self._group_value().alias("_group"), "_position")
+        firsts = positions.groupBy("_group").agg(F.min("_position").alias("_first"))
+        rows = lookup(self.extended.withColumn("_group", self._group_value()), firsts, ["_group"], probe=positions)
+        return replace(self, extended=rows.withColumn(name, F.expr("_position - _first + 1")).drop("_group", "_first"))
+
+    def _neighbour(self, column: str, name: str, back: int) -> SlicedWindow:
+        home, needed_in = f"_position div {ROWS_PER_SLICE}", f"(_position + {back}) div {ROWS_PER_SLICE}"
+        in_slice = Window.partitionBy("_slice").orderBy("_position")
+        is_same_group = F.lag(self._group_value(), back).over(in_slice) == self._group_value()
         rows = (
-            self._sliced(self.rows)
-            .withColumn("_last", home + is_post.cast("int"))
-            .withColumn("_seen_in", F.explode(F.sequence("_slice", "_last")))
-            .withColumn(name, shift(column).over(self._window("_seen_in")))
-            .filter(F.col("_seen_in") == F.col("_last" if keep_lent else "_slice"))
-        )
-        return replace(self, rows=rows.drop("_slice", "_last", "_seen_in"))
-
-    def _post_places(self) -> list[int]:
-        """Each post's place in its own group."""
-        tails = (
-            self._sliced(self.source)
-            .groupBy("_slice")
-            .agg(F.count_if(self._in_group_of_post(F.col("_slice"))).alias("n_rows"))
-            .withColumn("group", F.get(self.posts, "_slice")["group"])
+            self.extended.selectExpr("*", f"explode(sequence({home}, {needed_in})) AS _slice")
+            .withColumn(name, F.when(is_same_group, F.lag(column, back).over(in_slice)))
+            .filter(f"_slice = {home}")
         )
-        places: list[int] = []
-        earlier_group = None
-        for tail in sorted(tails.collect(), key=lambda row: row["_slice"])[: self.n_posts]:
-            places.append(tail.n_rows + (places[-1] if tail.group == earlier_group else 0))
-            earlier_group = tail.group
-        return places
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Adds ``_slice``, the number of posts that sort before the row.
-
-        The binary search is unrolled into one projection per step, which keeps it inside generated code.
-        """
-        position = _position(self.group, self.order)
-        rows = rows.withColumns({"_posts": self.posts, "_position": position, "_slice": F.lit(0)})
-        for bit in reversed(range(self.n_posts.bit_length())):
-            leap = f"if(get(_posts, _slice + {2**bit - 1}) < _position, {2**bit}, 0)"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + {leap}"))
-        return rows.drop("_posts", "_position")
-
-    def _in_group_of_post(self, index: Column) -> Column:
-        return _group_value(self.group).eqNullSafe(F.get(self.posts, index)["group"])
-
-    def _window(self, slice_column: str) -> WindowSpec:
-        return Window.partitionBy(slice_column, *self.group).orderBy(*self.order)
-
-
-def _group_value(group: Sequence[str]) -> Column:
-    return F.struct(*group) if group else F.lit(0)
-
+        return replace(self, extended=rows.drop("_slice"))
 
-def _position(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_group_value(group).alias("group"), *order)
+    def _group_value(self) -> Column:
+        """Within a struct, null equals null."""
+        return F.struct(*self.group)

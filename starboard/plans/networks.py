@@ -38,18 +38,17 @@ def job_repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Rank companies by PageRank over the steps that applicants take from one company to the next."""
-    visits = materialize(
+    visits = (
         Warehouse(spark, data_dir)
         .read(FACT_APPLICANT)
         .selectExpr("dim_applicant_id AS applicant", "application_date_id AS day", "dim_company_id AS target")
         .filter(F.isnotnull("applicant") & F.isnotnull("target") & is_date_key(F.col("day")))
         .distinct()
     )
-    steps = SlicedWindow.over(visits, ["applicant"], ["day", "target"]).lag("target", "source").rows
-    edges = materialize(
-        steps.filter("source != target").groupBy("source", "target").agg(F.count("*").alias("weight"))
-    )
-    scores = page_rank(visits.selectExpr("target AS node").distinct(), edges, iterations)
+    journeys = SlicedWindow.over(visits, ["applicant"], ["day", "target"])
+    steps = journeys.lag("target", "source").rows.filter("source != target")
+    edges = materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    scores = page_rank(journeys.rows.selectExpr("target AS node").distinct(), edges, iterations)
     inflows = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inflow"))
     return scores.join(inflows, "node", "left").selectExpr(
         "node AS dim_company_id", "coalesce(inflow, 0) AS inflow", "score"

@@ -20,7 +20,7 @@ from starboard.operators.copies import find_copies
 from starboard.operators.gaps import key_ranges
 from starboard.operators.keys import with_dense_keys, with_unique_keys
 from starboard.operators.lookup import lookup, narrowed
-from starboard.operators.ordering import SlicedWindow
+from starboard.operators.ordering import ROWS_PER_SLICE, SlicedWindow
 from tests.support import assert_same_rows, frame, largest_partition_share, physical_plan, rows_of
 
 # With eight shuffle partitions an even share is 0.125, and an unsplit hot key would give over 0.33.
@@ -92,8 +92,8 @@ def test_copies_of_a_hot_row_are_spread(skewed, without_broadcast, uncoalesced):
     assert largest_partition_share(copies) < BALANCED
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 40, 3000])
-def test_sliced_window_equals_a_plain_window(spark, n_rows):
+@pytest.mark.parametrize("n_rows", [0, 1, 40, ROWS_PER_SLICE, 3000])
+def test_sliced_window_equals_a_plain_window(spark, uncoalesced, n_rows):
     dice = random.Random(n_rows)
     groups = ["hot"] * 6 + [None, "", "é", '"\\', "\U0001f600", "Ａ"]
     times = [None, datetime(1, 1, 1), *(datetime(2024, 9, 29, 2, 30) + timedelta(microseconds=n) for n in range(9))]
