@@ -7,33 +7,32 @@ deliveries of any size, and a corrupt line costs only itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starboard.jobs.star import StarLoader, remove_loads
-from starboard.model import REJECTED_LINES, STAGING, StarTable
+from starboard.model import QUARANTINED_LINES, STAGING, StarTable
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
-from starboard.sources.documents import parse_lines
+from starboard.sources.documents import corrupt_lines, parse_lines
 from starboard.storage.scratch import materialize
 
 
 def load_lines(lines: DataFrame, loader: StarLoader) -> dict[StarTable, DataFrame]:
-    """Stage and load rows of ``load_id`` and ``line_text``. Returns what each table of the star gained.
+    """Stage and load rows of ``load_id``, ``line_no`` and ``line_text``. Returns what each table of the star gained.
 
-    Corrupt lines go to ``rejected_lines``. With a loader that replaces loads, a repeated run doubles nothing.
+    Corrupt lines go to ``quarantined_lines``. With a loader that replaces loads, a repeated run doubles nothing.
     """
     warehouse = loader.warehouse
-    parsed = materialize(parse_lines(lines.select("load_id", "line_text")))
+    parsed = materialize(parse_lines(lines.select("load_id", "line_no", "line_text")))
 
     def stage() -> DataFrame:
         return warehouse.table(STAGING).replace(flatten_documents(parsed))
 
     def set_corrupt_aside() -> DataFrame:
-        table = warehouse.table(REJECTED_LINES)
+        table = warehouse.table(QUARANTINED_LINES)
         with table.one_step():
             if loader.replace_loads:
                 remove_loads(table, parsed)
-            return table.append(parsed.filter(F.isnotnull("corrupt_record")).select("load_id", "corrupt_record"))
+            return table.append(corrupt_lines(parsed))
 
     staged, _ = side_by_side(warehouse.spark, stage, set_corrupt_aside)
     return loader.load(staged)

@@ -193,7 +193,6 @@ CALENDAR = "dim_date"
 STAGING = "staged_rows"
 STAGED_LINES = "staged_lines"
 QUARANTINED_LINES = "quarantined_lines"
-REJECTED_LINES = "rejected_lines"
 
 # Tables whose schema is declared, so that reading them needs no inference and works while they are empty.
 SCHEMAS: dict[str, StructType] = {
@@ -203,7 +202,6 @@ SCHEMAS: dict[str, StructType] = {
     STAGING: record(load_id=TEXT, **STAGED_COLUMNS),
     STAGED_LINES: record(load_id=TEXT, line_no=LONG, **STAGED_COLUMNS),
     QUARANTINED_LINES: record(load_id=TEXT, line_no=LONG, corrupt_record=TEXT),
-    REJECTED_LINES: record(load_id=TEXT, corrupt_record=TEXT),
     CALENDAR: record(
         dim_date_id=LONG,
         fulldate=DATE,

@@ -25,7 +25,7 @@ from starboard.model import (
     FACT_ADVERT,
     FACT_APPLICANT,
     FACTS,
-    REJECTED_LINES,
+    QUARANTINED_LINES,
     STAGING,
     STAR_TABLES,
     Dimension,
@@ -38,6 +38,7 @@ from starboard.operators.grouping import count_each, union_all
 from starboard.operators.keys import with_dense_keys
 from starboard.operators.members import stack_members
 from starboard.plans.rehearsal import LOAD_TIME, PlannedStop, file_load_setup, stop_before, working_copy
+from starboard.storage.scratch import materialize
 from starboard.storage.warehouse import Warehouse
 
 
@@ -155,7 +156,7 @@ def star_load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_id",
         {
             "n_lines": lines,
-            "n_corrupt": warehouse.read(REJECTED_LINES),
+            "n_corrupt": warehouse.read(QUARANTINED_LINES),
             "n_advert_facts": gained[FACT_ADVERT],
             "n_applicant_facts": gained[FACT_APPLICANT],
         },
@@ -223,7 +224,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     table, names = warehouse.table(DIM_APPLICANT), DIM_APPLICANT.natural_key
     staged = warehouse.read(STAGING).select(renamed(DIM_APPLICANT.staged, names))
-    unknown = staged.distinct().join(table.read().select(*names).distinct(), list(names), "left_anti")
+    unknown = materialize(staged.distinct().join(table.read().select(*names).distinct(), list(names), "left_anti"))
     added = with_dense_keys(unknown, DIM_APPLICANT.key, table.highest_key(), order=names)
     stored = table.read().select(DIM_APPLICANT.key, *names, F.lit(False).alias("is_new"))
     return stored.unionByName(added.withColumn("is_new", F.lit(True)))

@@ -118,25 +118,20 @@ def job_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_ages_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quartiles of the plausible ages in each sector, from a histogram of ages."""
     age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-    histogram = _applications(Warehouse(spark, data_dir), DIM_COMPANY).groupBy("company_sector", age.alias("age"))
-    sums = (
-        histogram.count()
-        .groupBy("company_sector")
-        .agg(
-            F.sum("count").alias("n_applications"),
-            F.expr("sum(if(age IS NULL, 0, count))").alias("n_aged"),
-            F.expr("sum(age * count)").alias("total"),
-            F.expr("collect_list(struct(age, count)) FILTER (WHERE age IS NOT NULL)").alias("bars"),
-            F.percentile("age", [0.25, 0.5, 0.75], frequency=F.col("count")).alias("quartiles"),
-        )
+    histogram = (
+        _applications(Warehouse(spark, data_dir), DIM_COMPANY).groupBy("company_sector", age.alias("age")).count()
+    )
+    n_aged = F.expr("sum(if(age IS NULL, 0, count))")
+    moments = histogram.groupBy("company_sector").agg(
+        F.sum("count").alias("n_applications"),
+        n_aged.alias("n_aged"),
+        F.try_divide(F.expr("sum(age * count)"), n_aged).alias("mean_age"),
+        F.try_divide(F.expr("sum(age * age * count)"), n_aged).alias("mean_square"),
+        F.percentile("age", [0.25, 0.5, 0.75], frequency=F.col("count")).alias("quartiles"),
     )
-    return sums.withColumn("mean_age", F.try_divide("total", "n_aged")).selectExpr(
-        "company_sector",
-        "n_applications",
-        "n_aged",
-        "mean_age",
-        "sqrt(try_divide(reduce(bars, 0D, (sum, bar) -> sum + bar.count * pow(bar.age - mean_age, 2)), n_aged))"
-        " AS stddev_age",
+    return moments.selectExpr(
+        "* EXCEPT (mean_square, quartiles)",
+        "sqrt(abs(mean_square - mean_age * mean_age)) AS stddev_age",
         "quartiles[0] AS p25",
         "quartiles[1] AS p50",
         "quartiles[2] AS p75",

@@ -75,6 +75,11 @@ def parse_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return parsed.select(*(column for column in lines.columns if column != text), "_document.*", corrupt_record)
 
 
+def corrupt_lines(parsed: DataFrame) -> DataFrame:
+    """Where each corrupt line came from, and its text."""
+    return parsed.filter(F.isnotnull("corrupt_record")).select("load_id", "line_no", "corrupt_record")
+
+
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value. Catalyst copies projections into later filters, but not generators."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -57,9 +57,12 @@ def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of a text file, folder or glob, with the name of its file as ``load_id``."""
-    name = _unescaped(F.col("_metadata.file_name"))
-    return spark.read.text(path).select(name.alias("load_id"), F.col("value").alias("line_text"))
+    """The lines of a text file, folder or glob. Files are read in pieces, so ``line_no`` is not known."""
+    return spark.read.text(path).select(
+        _unescaped(F.col("_metadata.file_name")).alias("load_id"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

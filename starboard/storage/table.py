@@ -27,7 +27,7 @@ from starboard.storage.paths import StorePath, escape_globs, path_of_uri
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SMALL_SEGMENT_BYTES = 128 * 2**20
+SMALL_SEGMENT_BYTES = 32 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -17,7 +17,7 @@ from starboard.jobs.star import StarLoader, log_step
 from starboard.model import DIMENSIONS, QUARANTINED_LINES, STAGED_LINES, STAGING, Dimension
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
-from starboard.sources.documents import parse_lines
+from starboard.sources.documents import corrupt_lines, parse_lines
 from starboard.sources.files import LISTING_COLUMNS, fetch_files, list_files, many_small_files, stream_files
 from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
@@ -77,17 +77,16 @@ def load_member_stream(
 
 def stage_line_stream(lines: DataFrame, warehouse: Warehouse) -> None:
     """Flatten a stream of JSON lines into ``staged_lines``, and put corrupt ones into ``quarantined_lines``."""
-    origin = ["load_id", "line_no"]
 
     def write(parsed: DataFrame, batch: Batch) -> None:
-        corrupt = parsed.filter(F.isnotnull("corrupt_record")).select(*origin, "corrupt_record")
         # Both tables are fed from one parse. A corrupt line has no applicants, so it gives no staged row.
         parsed.persist()
+        staged = flatten_documents(parsed, carry=["load_id", "line_no"])
         try:
             side_by_side(
                 warehouse.spark,
-                lambda: warehouse.table(STAGED_LINES).append(flatten_documents(parsed, origin), batch),
-                lambda: warehouse.table(QUARANTINED_LINES).append(corrupt, batch),
+                lambda: warehouse.table(STAGED_LINES).append(staged, batch),
+                lambda: warehouse.table(QUARANTINED_LINES).append(corrupt_lines(parsed), batch),
             )
         finally:
             parsed.unpersist()

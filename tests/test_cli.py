@@ -7,7 +7,7 @@ import json
 import pytest
 
 from starboard.cli import main
-from starboard.model import REJECTED_LINES
+from starboard.model import QUARANTINED_LINES
 from starboard.plans.catalog import QUERIES
 from starboard.session import configured
 from starboard.sources.database import DatabaseTable
@@ -41,7 +41,8 @@ def test_lines_loaded_twice_count_once_and_reach_the_database(spark, tmp_path):
     warehouse = f"--warehouse={tmp_path}/star"
     for _ in range(2):
         main(["lines", f"{tmp_path}/*.jsonl", warehouse])
-    assert rows_of(Warehouse(spark, f"{tmp_path}/star").read(REJECTED_LINES)) == [("feed 1+1.jsonl", '{"id"')]
+    quarantined = Warehouse(spark, f"{tmp_path}/star").read(QUARANTINED_LINES)
+    assert rows_of(quarantined) == [("feed 1+1.jsonl", None, '{"id"')]
 
     main(["rollback", warehouse, f"--output={tmp_path}/removed"])
     assert spark.read.parquet(f"{tmp_path}/removed").isEmpty()
