@@ -14,7 +14,7 @@ from starboard.functions.dates import time_literal
 from starboard.jobs.star import remove_loads
 from starboard.model import DIMENSIONS, FACTS, Dimension, Fact
 from starboard.operators.copies import find_copies
-from starboard.operators.facts import stack_member_keys
+from starboard.operators.facts import member_usage, stack_member_keys
 from starboard.operators.grouping import count_each, union_all
 from starboard.operators.lookup import Lookup, lookup_all, narrowed
 from starboard.operators.members import stack_members
@@ -32,7 +32,7 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     """
     copies = find_copies(stack_members(warehouse.members()), ["dim_table", "value_1", "value_2"], "member_key")
     merges = materialize(copies.selectExpr("dim_table", "member_key", "original AS kept_key"))
-    uses = stack_member_keys({fact: warehouse.read(fact) for fact in FACTS})
+    uses = stack_member_keys(warehouse.facts())
 
     def merges_of(dimension: Dimension) -> DataFrame:
         rows = merges.filter(F.col("dim_table") == dimension.name)
@@ -101,9 +101,8 @@ def add_placeholder_members(warehouse: Warehouse, insert_date: datetime) -> Data
     Inner joins then lose no facts, and no later load can hand the key to a stranger. Returns ``dim_table``,
     ``member_key`` and ``n_facts``.
     """
-    uses = stack_member_keys({fact: warehouse.read(fact) for fact in FACTS})
-    counts = uses.groupBy("dim_table", "member_key").agg(F.count("*").alias("n_facts"))
-    dangling = materialize(counts.join(stack_members(warehouse.members()), ["dim_table", "member_key"], "left_anti"))
+    usage = member_usage(warehouse.members(), warehouse.facts())
+    dangling = materialize(usage.filter(F.isnull("is_complete")).select("dim_table", "member_key", "n_facts"))
 
     def add(dimension: Dimension) -> None:
         placeholders = dangling.filter(F.col("dim_table") == dimension.name).select(

@@ -12,6 +12,7 @@ from starboard.functions.dates import date_key, date_of_key
 from starboard.model import Dimension, Fact
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup_all
+from starboard.operators.members import stack_members
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -87,5 +88,21 @@ def stack_member_keys(facts: Mapping[Fact, DataFrame]) -> DataFrame:
     return union_all(parts).filter(F.isnotnull("member_key"))
 
 
+def member_usage(members: Members, facts: Mapping[Fact, DataFrame]) -> DataFrame:
+    """``n_facts`` for each ``dim_table`` and ``member_key`` that is stored or referred to, from one scan of each table.
+
+    ``insert_date`` and ``is_complete`` are the member's, and null for a key that has none.
+    """
+    return (
+        union_all([stack_members(members), stack_member_keys(facts)])
+        .groupBy("dim_table", "member_key")
+        .agg(
+            F.max("insert_date").alias("insert_date"),
+            F.max("is_complete").alias("is_complete"),
+            F.count_if(F.isnull("is_complete")).alias("n_facts"),
+        )
+    )
+
+
 def _members_of(fact: Fact, members: Members) -> Members:
     return {dimension: members[dimension] for dimension in fact.dimensions}

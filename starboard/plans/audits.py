@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starboard.functions.columns import is_overlong
 from starboard.functions.dates import FIRST_SECOND, date_of_epoch, in_calendar, is_date_key
 from starboard.model import FACT_ADVERT, FACTS, STAGED_COLUMNS, STAGING, STAR_TABLES, TEXT_LIMITS, Fact
-from starboard.operators.facts import stack_member_keys
+from starboard.operators.facts import member_usage
 from starboard.operators.gaps import key_ranges
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup_all
@@ -111,9 +111,7 @@ def unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that no fact refers to, as left behind by incomplete natural keys and stopped loads."""
     warehouse = Warehouse(spark, data_dir)
-    used = stack_member_keys({fact: warehouse.read(fact) for fact in FACTS}).distinct()
-    unused = stack_members(warehouse.members()).join(used, ["dim_table", "member_key"], "left_anti")
-    return unused.select("dim_table", "member_key", "insert_date", "is_complete")
+    return member_usage(warehouse.members(), warehouse.facts()).filter("n_facts = 0").drop("n_facts")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

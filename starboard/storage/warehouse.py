@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starboard.model import DIMENSIONS, SCHEMAS, STAR_TABLES, Dimension, StarTable
+from starboard.model import DIMENSIONS, FACTS, SCHEMAS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.storage import scratch
 from starboard.storage.paths import StorePath
 from starboard.storage.table import Table, Version
@@ -53,6 +53,9 @@ class Warehouse:
     def members(self, dimensions: Iterable[Dimension] = DIMENSIONS) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension) for dimension in dimensions}
 
+    def facts(self) -> dict[Fact, DataFrame]:
+        return {fact: self.read(fact) for fact in FACTS}
+
     def table_names(self) -> list[str]:
         """The declared tables and all others that have been written."""
         children = StorePath(self.spark, self.root).child_names()

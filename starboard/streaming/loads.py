@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.jobs.star import StarLoader, log_step
