@@ -116,8 +116,10 @@ class LoadRun:
         if table.holds(batch):
             raise RuntimeError(f"run {batch.number} of the file load has not been completed")
         load_time = load_time or utc_now()
+        # One task has to parse a huge file, but from here on its documents are shared out.
+        documents = split_files(judge_files(files)).hint("rebalance")
         with many_small_files(warehouse.spark):
-            received = table.replace(split_files(judge_files(files)), batch, {"load_time": load_time.isoformat()})
+            received = table.replace(documents, batch, {"load_time": load_time.isoformat()})
         return cls(warehouse, settings, batch, load_time, received)
 
     def complete(self, before_step: Callable[[str], None] = log_step) -> dict[StarTable, DataFrame]:
