@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,21 +15,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def is_complete(columns: Iterable[str]) -> Column:
-    """True if none of the columns is null."""
-    return reduce(and_, map(F.isnotnull, columns))
+def quoted(columns: Iterable[str]) -> str:
+    """Column names as a list for a SQL expression, which costs one call to the JVM however long it is."""
+    return ", ".join(f"`{column}`" for column in columns)
 
 
-def renamed(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
-    return [F.col(column).alias(name) for column, name in zip(columns, names, strict=True)]
+def is_complete(columns: Iterable[str]) -> Column:
+    """True if none of the columns is null."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def as_value_pair(columns: Sequence[str]) -> list[Column]:
-    """A natural key as ``value_1`` and ``value_2``, so that all dimensions fit into one result."""
-    second = F.col(columns[1]) if len(columns) > 1 else F.lit(None).cast("string")
-    return [F.col(columns[0]).alias("value_1"), second.alias("value_2")]
+def renamed(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    """Expressions for ``selectExpr``."""
+    return [f"`{column}` AS `{name}`" for column, name in zip(columns, names, strict=True)]
 
 
 def is_overlong(column: str) -> Column:
     """Whether a staged text exceeds its declared length. Null never does."""
-    return F.isnotnull(column) & (F.octet_length(column) > TEXT_LIMITS[column])
+    return F.expr(f"{column} IS NOT NULL AND octet_length({column}) > {TEXT_LIMITS[column]}")

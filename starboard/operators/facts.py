@@ -37,7 +37,7 @@ READABLE_COLUMNS = (
 def with_member_keys(staged: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member."""
     lookups = [
-        Lookup(rows.select(dimension.key, *renamed(dimension.natural_key, dimension.staged)), dimension.staged)
+        Lookup(rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged)), dimension.staged)
         for dimension, rows in members.items()
     ]
     return lookup_all(staged, lookups)
@@ -46,7 +46,7 @@ def with_member_keys(staged: DataFrame, members: Members) -> DataFrame:
 def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
     """Add each dimension's natural key under its labels: null where the key is null or has no member."""
     lookups = [
-        Lookup(rows.select(dimension.key, *renamed(dimension.natural_key, dimension.labels)), [dimension.key])
+        Lookup(rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.labels)), [dimension.key])
         for dimension, rows in members.items()
     ]
     return lookup_all(facts, lookups, probe)
@@ -57,9 +57,9 @@ def fact_rows(staged: DataFrame, fact: Fact, members: Members) -> DataFrame:
 
     Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed.
     """
-    resolved = with_member_keys(staged.select("load_id", *fact.staged), _members_of(fact, members))
+    resolved = with_member_keys(staged.selectExpr("load_id", *fact.staged), _members_of(fact, members))
     computed = {fact.date_key: date_key(F.col(fact.staged_epoch)), fact.measure: F.col(fact.staged_measure)}
-    return resolved.withColumns(computed).select(*fact.grain, "load_id").distinct()
+    return resolved.withColumns(computed).selectExpr(*fact.grain, "load_id").distinct()
 
 
 def readable_facts(facts: Mapping[Fact, DataFrame], members: Members) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starboard.functions.columns import quoted
 from starboard.operators.ordering import with_position
 from starboard.session import shuffle_width
 
@@ -19,10 +20,10 @@ def with_unique_keys(rows: DataFrame, name: str, above: int) -> DataFrame:
     Rows are hashed into lanes, and lane ``i`` of ``n`` hands out ``i``, ``i + n``, ``i + 2n`` and so on. No
     lane needs to know the length of another, and as lanes are about equally long few keys go unused.
     """
-    lanes = LANES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*rows.columns)).cast("long")
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes))
-    return laned.select(((place - 1) * lanes + F.col("_lane") + (above + 1)).alias(name), *rows.columns)
+    lanes, columns = LANES_PER_PARTITION * shuffle_width(rows.sparkSession), quoted(rows.columns)
+    laned = rows.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) + 1 AS _lane")
+    earlier_in_lane = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1L"
+    return laned.selectExpr(f"{above}L + _lane + {lanes} * ({earlier_in_lane}) AS {name}", "* EXCEPT (_lane)")
 
 
 def with_dense_keys(rows: DataFrame, name: str, above: int, order: Sequence[str]) -> DataFrame:

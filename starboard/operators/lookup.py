@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import renamed
+from starboard.functions.columns import quoted, renamed
 from starboard.operators.sizes import is_small
 from starboard.session import shuffle_width
 
@@ -73,7 +73,7 @@ def narrowed(table: DataFrame, asked: DataFrame) -> DataFrame:
     """
     if is_small(table) or not is_small(asked):
         return table
-    keys = asked.distinct().select(renamed(asked.columns, [f"_asked_{name}" for name in asked.columns]))
+    keys = asked.distinct().selectExpr(*renamed(asked.columns, [f"_asked_{name}" for name in asked.columns]))
     return table.join(F.broadcast(keys), [F.equal_null(name, f"_asked_{name}") for name in asked.columns], "left_semi")
 
 
@@ -143,8 +143,8 @@ def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
 
 def _ways(key: Sequence[str], fan_out: FanOut) -> Column:
     """The number of tasks for a row's key. The hashes go to the JVM as one text, not as one call each."""
-    ways, columns = F.lit(1), ", ".join(f"`{name}`" for name in key)
+    ways = F.lit(1)
     for tasks, hashes in fan_out.items():
         listed = ", ".join(f"{value}L" for value in hashes)
-        ways = F.when(F.expr(f"xxhash64({columns}) IN ({listed})"), tasks).otherwise(ways)
+        ways = F.when(F.expr(f"xxhash64({quoted(key)}) IN ({listed})"), tasks).otherwise(ways)
     return ways

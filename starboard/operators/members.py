@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import as_value_pair, is_complete, renamed
+from starboard.functions.columns import is_complete, renamed
 from starboard.model import Dimension
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import narrowed
@@ -24,27 +24,27 @@ def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null
     which repeats on either side are merged, so frequent keys cost no more than rare ones.
     """
     keys = dimension.natural_key
-    delivered = staged.select(*renamed(dimension.staged, keys), "load_id", F.lit(False).alias("is_stored"))
-    known = narrowed(stored, delivered.select(*keys)).select(*keys, F.lit(True).alias("is_stored"))
+    delivered = staged.selectExpr(*renamed(dimension.staged, keys), "load_id", "false AS is_stored")
+    known = narrowed(stored, delivered.selectExpr(*keys)).selectExpr(*keys, "true AS is_stored")
     apart_per_load = [] if null_safe else [F.when(~is_complete(keys), F.col("load_id"))]
     return (
         union_all([delivered, known])
         .groupBy(*keys, *apart_per_load)
-        .agg(F.min("load_id").alias("load_id"), F.bool_or("is_stored").alias("is_stored"))
-        .filter(~F.col("is_stored"))
-        .select(*keys, "load_id")
+        .agg(F.expr("min(load_id) AS load_id"), F.expr("bool_or(is_stored) AS is_stored"))
+        .filter("NOT is_stored")
+        .selectExpr(*keys, "load_id")
     )
 
 
 def stack_members(members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Several dimensions in one shape, so that a single job can examine them all."""
+    """Several dimensions in one shape, with the natural key as ``value_1`` and ``value_2``, for one job to examine."""
     return union_all(
-        rows.select(
-            F.lit(dimension.name).alias("dim_table"),
-            F.col(dimension.key).alias("member_key"),
-            *as_value_pair(dimension.natural_key),
+        rows.withColumn("is_complete", is_complete(dimension.natural_key)).selectExpr(
+            f"'{dimension.name}' AS dim_table",
+            f"{dimension.key} AS member_key",
+            *(f"{value} AS value_{place}" for place, value in zip((1, 2), (*dimension.natural_key, "string(NULL)"))),
             "insert_date",
-            is_complete(dimension.natural_key).alias("is_complete"),
+            "is_complete",
         )
         for dimension, rows in members.items()
     )

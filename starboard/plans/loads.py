@@ -223,7 +223,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicant dimension with the staged names added under dense keys, in name order."""
     warehouse = Warehouse(spark, data_dir)
     table, names = warehouse.table(DIM_APPLICANT), DIM_APPLICANT.natural_key
-    staged = warehouse.read(STAGING).select(renamed(DIM_APPLICANT.staged, names))
+    staged = warehouse.read(STAGING).selectExpr(*renamed(DIM_APPLICANT.staged, names))
     unknown = materialize(staged.distinct().join(table.read().select(*names).distinct(), list(names), "left_anti"))
     added = with_dense_keys(unknown, DIM_APPLICANT.key, table.highest_key(), order=names)
     stored = table.read().select(DIM_APPLICANT.key, *names, F.lit(False).alias("is_new"))

@@ -56,15 +56,14 @@ class Version:
 class Table:
     """A table as it stood when opened, plus the writes made through this object.
 
-    ``initial`` is its content until the first write. ``key`` names its surrogate key, if it has one.
+    ``initial`` gives its content until the first write. ``key`` names its surrogate key, if it has one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, initial: Version | None = None, key: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, initial: Callable[[], Version], key: str | None = None):
         self.spark, self.folder, self.key = spark, folder, key
-        self.version = initial or Version()
         self._is_deferring = False
-        if latest := StorePath(spark, f"{folder}/_versions").count_children():
-            self.version = Version(**json.loads(self._version_file(latest).read_text()))
+        latest = StorePath(spark, f"{folder}/_versions").count_children()
+        self.version = Version(**json.loads(self._version_file(latest).read_text())) if latest else initial()
 
     @property
     def schema(self) -> StructType:
@@ -202,13 +201,13 @@ class Table:
         expected = {column.name: column.dataType.simpleString() for column in self.schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.folder} takes the columns {expected}, not {dict(rows.dtypes)}")
-        return rows.select(*expected)
+        return rows.to(self.schema)
 
     def _save(self, rows: DataFrame, segment: str, partition_by: Sequence[str]) -> int | None:
         """Write a segment, and return the table's highest key with it."""
         seen = Observation()
         if self.key:
-            rows = rows.observe(seen, F.greatest(F.max(self.key), F.lit(self.highest_key())).alias("key"))
+            rows = rows.observe(seen, F.expr(f"greatest(max({self.key}), {self.highest_key()}L) AS key"))
         rows.write.partitionBy(*partition_by).parquet(segment, compression="zstd")
         return seen.get["key"] if self.key else None
 

@@ -45,7 +45,7 @@ class Warehouse:
 
     def table(self, table: str | StarTable) -> Table:
         name = table if isinstance(table, str) else table.name
-        return Table(self.spark, f"{self.root}/{name}", self._initial(name), _SURROGATE_KEYS.get(name))
+        return Table(self.spark, f"{self.root}/{name}", lambda: self._initial(name), _SURROGATE_KEYS.get(name))
 
     def read(self, table: str | StarTable) -> DataFrame:
         return self.table(table).read()
@@ -71,7 +71,7 @@ class Warehouse:
         if self.base:
             stored = self.base.table(name).version
             return Version(stored.schema, stored.segments, highest_key=stored.highest_key, notes=stored.notes)
-        unload = f"{self.root}/{name}.parquet"
         if name not in SCHEMAS:
             return Version()
+        unload = f"{self.root}/{name}.parquet"
         return Version(SCHEMAS[name].jsonValue(), [unload] if StorePath(self.spark, unload).exists() else [])
