@@ -59,6 +59,10 @@ class StorePath:
         self.make_folder()
         self._store.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete a scratch folder that this application made. Not for any other path."""
+        self._store.delete(self._path, True)
+
     def read_text(self) -> str:
         with closing(self._store.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -6,15 +6,22 @@ They outlive any executor. Each application makes a folder of its own there, rem
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starboard.session import is_single_process
+from starboard.session import is_single_process, with_defaults
 from starboard.storage.paths import StorePath
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders that ``materialize`` has written for the innermost running ``self_cleaning`` step.
+_step_copies: ContextVar[list[str]] = ContextVar("step_copies")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a scratch folder that nothing has used yet."""
@@ -30,6 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
+    _step_copies.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -40,6 +48,26 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return written, observation.get["value"]
 
 
+def self_cleaning(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame write out its result, then remove the copies and shuffles that led to it."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        spark, copies = rows.sparkSession, []
+        with with_defaults(spark, _DROP_FINISHED_SHUFFLES):
+            outer_step = _step_copies.set(copies)
+            try:
+                result = step(rows, *args, **kwargs)
+            finally:
+                _step_copies.reset(outer_step)
+            result = materialize(result)
+        for folder in copies:
+            StorePath(spark, folder).remove()
+        return result
+
+    return run
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
