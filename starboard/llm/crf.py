@@ -16,6 +16,7 @@ from starboard.llm.arrays import Adam, runs
 TOKENS_PER_STEP = 30_000
 
 _TOLERANCE = 1e-10
+_PRIOR_TAG_RATE = 0.001
 
 
 class Chain:
@@ -69,7 +70,7 @@ def fit_crf(
     """Maximise the likelihood of ``tags``. Token ``i`` has the feature numbers ``features[kinds[i]]``."""
     n_features, has_features = features.max(initial=-1) + 1, (features >= 0).any(axis=1)
     values = np.zeros(n_features + 2)
-    values[-2] = np.log((tags.sum() + 0.5) / (len(tags) + 1))
+    values[-2] = np.log((tags.sum() + 1) / (len(tags) + 1 / _PRIOR_TAG_RATE))
     optimizer = Adam(values, rate=0.2)
     batches = [bounds[rows.start : rows.stop + 1] for rows in runs(bounds[:-1] // TOKENS_PER_STEP)]
     for batch in islice(cycle(batches), max(steps, 2 * len(batches))):

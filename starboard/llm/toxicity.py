@@ -28,6 +28,8 @@ DEFAULT_THRESHOLD = 0.3
 CUE_PRECISION = 0.8
 # A toxic document is accounted for once cues mark this many different words in it.
 WORDS_TO_EXPLAIN = 3
+# Marginals up to this are no evidence. Added up, they would condemn any text that is long enough.
+NOISE = 0.05
 
 _RESULT = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
@@ -55,7 +57,7 @@ def train_tagger(
     """Fit a tagger on a sample of the labelled documents, which both bounds limit.
 
     ``labels`` has a ``doc_id`` and either ``spans``, an array of the toxic stretches' ``start`` and ``end`` in code
-    points, or just ``toxic``, 0 or 1. With nothing to learn from, every text gets about the share of toxic labels.
+    points, or just ``toxic``, 0 or 1. Without a toxic example, no text is found toxic.
     """
     has_spans = "spans" in labels.columns
     sample = labelled_sample(docs, labels, "spans" if has_spans else "toxic", max_documents)
@@ -186,7 +188,7 @@ def _telling_features(
 def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: 1, and on a log scale its expected number of toxic tokens, in all and per hundred."""
     counts = np.diff(bounds)
-    expected = np.bincount(np.repeat(np.arange(len(counts)), counts), marginals, len(counts))
+    expected = np.bincount(np.repeat(np.arange(len(counts)), counts), marginals * (marginals > NOISE), len(counts))
     return np.column_stack([np.ones(len(counts)), np.log1p(expected), np.log1p(100 * expected / np.maximum(counts, 1))])
 
 
