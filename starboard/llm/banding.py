@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.operators.lookup import lookup
 from starboard.storage.scratch import materialize
 
 
-def shared_buckets(nodes: DataFrame, buckets: Column) -> DataFrame:
-    """``(node, band, bucket, size)`` for the members of each bucket that has several.
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Turn each ``node``'s ``buckets``, one per band, into rows of ``band``, ``bucket`` and ``size`` if shared.
 
-    ``buckets`` is an array with a node's bucket in each band. Similar nodes meet in band after band, so of the
-    buckets with the very same members only that of the earliest band is kept. No bucket is ever gathered in one
-    place: they are counted before the shuffle, and large ones are salted.
+    Similar nodes meet in band after band, so of the buckets with the very same members only that of the earliest
+    band is kept. No bucket is ever gathered in one place: they are counted before the shuffle, and large ones are
+    salted.
     """
-    entries = nodes.select("node", F.posexplode(buckets).alias("band", "bucket"))
+    entries = nodes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("node")).alias("members"))

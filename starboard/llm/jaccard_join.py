@@ -140,7 +140,7 @@ def _verified(docs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame
     width = join.band_size * _VALUE.itemsize
     buckets = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(join.bands))
     tiled = (
-        shared_buckets(texts, F.expr(f"array({', '.join(buckets)})"))
+        shared_buckets(texts.selectExpr("node", f"array({', '.join(buckets)}) AS buckets"))
         .join(texts.select("node", "signature"), "node")
         .selectExpr("*", f"ceil(size / {join.block_size}) AS n_blocks")
         .selectExpr("*", "pmod(hash(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS facing")

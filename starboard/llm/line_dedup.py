@@ -5,7 +5,7 @@ banding proposes which distinct lines to compare, their shingles decide, union-f
 and only the first occurrence in each component stays.
 
 A bucket is not expanded into pairs. Its members are compared with one pivot, which settles most of them, and only
-those that are unlike the pivot are tried against the rest.
+the *strays* that this leaves outside the pivot's component are tried against the rest.
 """
 
 from __future__ import annotations
@@ -13,21 +13,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from random import Random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm.banding import shared_buckets
 from starboard.llm.documents import boxed, document_key, unboxed
-from starboard.llm.union_find import find_roots
-from starboard.operators.lookup import lookup
+from starboard.llm.union_find import compressed, find_roots
+from starboard.operators.grouping import union_all
+from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.session import shuffle_width
 from starboard.storage.scratch import materialize, self_cleaning
 
 SHINGLES_PER_BLOCK = 16
-LINES_PER_TILE_SIDE = 128
+LINES_PER_TILE_SIDE = 256
+SKETCH_WORDS = 16
 
 _DIGEST = ("hash", "check")
 _BLOCK = [f"shingle_{place}" for place in range(SHINGLES_PER_BLOCK)]
+_SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 _UNIT_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
 
 
@@ -83,47 +86,52 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .filter(_has_content(F.col("line")))
         .withColumns({"hash": F.xxhash64("line"), "check": F.crc32("line")})
     )
-    lines = materialize(_signed_lines(occurrences, similarity))
-    candidates = materialize(_candidates(lines, docs))
-    compared = materialize(_compared_with_pivots(candidates, similarity))
-    pivot_links = compared.filter("is_linked").selectExpr("node AS a", "pivot AS b")
-    roots = find_roots(pivot_links.unionByName(_links_of_strays(compared, similarity.threshold)))
-
-    near = candidates.join(roots, "node", "left").select(*_DIGEST, F.coalesce("root", "node").alias("node"))
-    exact = lines.filter("n_copies > 1").select(*_DIGEST, "node")
-    components = near.unionByName(exact).groupBy(*_DIGEST).agg(F.min("node").alias("component"))
-    places = materialize(occurrences.select(*_DIGEST, F.struct("doc_key", "line_no").alias("place")))
-    repeats = materialize(lookup(places, components, _DIGEST, "inner").drop(*_DIGEST))
-    firsts = repeats.groupBy("component").agg(F.min("place").alias("first"))
+    suspects = _suspects(occurrences, similarity)
+    # A line that is everywhere makes a skewed partition here, which adaptive execution splits.
+    repeats = materialize(
+        occurrences.join(suspects.selectExpr(*_DIGEST, "node", "company > 0 AS is_wanted"), list(_DIGEST)).selectExpr(
+            "node", "doc_key.*", "line_no", "if(is_wanted, line, NULL) AS line"
+        )
+    )
+    texts = repeats.filter("line IS NOT NULL").select("node", "line").dropDuplicates(["node"])
+    places = lookup(repeats.drop("line"), _components(suspects, texts, similarity), ["node"])
+    places = materialize(places.selectExpr("coalesce(root, node) AS root", "struct(doc_id, text_hash, line_no) place"))
     return (
-        lookup(repeats, firsts, ["component"], "inner")
+        lookup(places, places.groupBy("root").agg(F.min("place").alias("first")), ["root"], "inner")
         .filter("place != first")
-        .groupBy(F.col("place.doc_key").alias("doc_key"))
+        .groupBy(F.col("place").dropFields("line_no").alias("doc_key"))
         .agg(F.collect_set("place.line_no").alias("removed"))
     )
 
 
+@self_cleaning
+def _suspects(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One ``node`` per distinct line that occurs twice or shares ``buckets``. ``company`` adds up their sizes."""
+    lines = materialize(_signed_lines(occurrences.select(*_DIGEST, "line"), similarity))
+    nodes = lines.selectExpr("hash AS node", "check", f"array({', '.join(lines.columns[3:])}) AS buckets")
+    members = shared_buckets(nodes).selectExpr("node AS hash", "check", "struct(bucket, size) AS shared")
+    return (
+        union_all([members, lines.filter("n_copies > 1").select(*_DIGEST)])
+        .groupBy(*_DIGEST)
+        .agg(F.collect_list("shared").alias("buckets"), F.sum("shared.size").alias("company"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _signed_lines(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One ``node`` per distinct line, with its ``buckets``, its ``n_copies`` and one place where it can be read."""
+    """The digest of each distinct line, its ``n_copies``, and its bucket in each band."""
     # A shift and a random mask reorder the shingles' hashes in one machine instruction.
-    masks = Random(0)
-    minima = []
+    masks, minima = Random(0), []
     for row in range(similarity.bands * similarity.band_size):
         order = f"shiftleft({{}}, {row % 32}) ^ {masks.getrandbits(63)}L"
         minima.append(f"min(least({', '.join(map(order.format, _BLOCK))}))")
-    bands = [f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands)]
-    # UTF-16 halves the bytes to hash. It shortens the rare shingles with astral characters, which verification does not.
-    blocks = _shingle_blocks(occurrences.select("doc_key.*", "*").drop("doc_key"), similarity, "UTF-16LE")
-    return (
-        blocks.groupBy(*_DIGEST)
-        .agg(
-            F.expr(f"array({', '.join(bands)}) AS buckets"),
-            F.expr("count_if(block_start = 1) AS n_copies"),
-            F.expr("struct(first(doc_id) AS doc_id, first(text_hash) AS text_hash) AS doc_key"),
-            F.expr("first(line_no) AS line_no"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    buckets = (
+        F.expr(f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])}) AS bucket_{band}")
+        for band in range(similarity.bands)
     )
+    # UTF-16 halves the bytes to hash. Unlike the verification, it counts an astral character as two.
+    blocks = _shingle_blocks(occurrences, similarity, "UTF-16LE")
+    return blocks.groupBy(*_DIGEST).agg(F.expr("count_if(block_start = 1) AS n_copies"), *buckets)
 
 
 def _shingle_blocks(rows: DataFrame, similarity: LineSimilarity, encoding: str) -> DataFrame:
@@ -146,92 +154,112 @@ def _shingle_blocks(rows: DataFrame, similarity: LineSimilarity, encoding: str)
     )
 
 
-def _candidates(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The lines that share ``buckets``, with their text and a ``rank`` that is highest for the most central."""
-    members = shared_buckets(lines, F.col("buckets")).groupBy("node")
-    wanted = (
-        members.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("company"))
-        .join(lines.select("node", *_DIGEST, "doc_key", "line_no"), "node")
-        .groupBy("doc_key")
-        .agg(F.collect_list(F.struct("node", *_DIGEST, "buckets", "company", "line_no")).alias("wanted"))
-    )
-    return (
-        docs.join(wanted, "doc_key")
-        .select("wanted", _split(F.col("text")).alias("lines"))
-        .select(F.inline("wanted"), "lines")
-        .selectExpr("node", *_DIGEST, "buckets", "struct(company, hash, node) AS rank", "lines[line_no] AS line")
-        .dropDuplicates(["node"])
-    )
+@self_cleaning
+def _components(suspects: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``root`` of each ``node`` that is not one itself."""
+    pairs = materialize(_pivot_pairs(suspects))
+    compared = materialize(_compared(pairs, texts, similarity))
+    settled = find_roots(compared.filter("is_linked").selectExpr("node AS a", "pivot AS b"))
+    rest = _links_of_strays(_sketched_members(pairs, compared, settled), compared, similarity.threshold)
+    return compressed(settled.unionByName(find_roots(rest)))
 
 
-def _compared_with_pivots(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Whether each ``node`` ``is_linked`` to the ``pivot`` of each of its buckets.
+def _pivot_pairs(suspects: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of each of its buckets: the member with most company, so the most central.
 
-    For buckets with further members, ``crowds``, the row also has the ``difference`` of the two sets of shingles.
+    ``crowds`` are those of the buckets that have further members.
     """
-    members = candidates.select("node", "rank", F.inline("buckets"))
-    pivots = members.groupBy("bucket").agg(F.max("rank").alias("pivot_rank"))
-    pairs = materialize(
-        lookup(members, pivots, ["bucket"], "inner")
-        .filter("rank != pivot_rank")
-        .groupBy("node", F.col("pivot_rank.node").alias("pivot"), "rank", "pivot_rank")
+    members = suspects.select("node", F.struct("company", "hash", "node").alias("rank"), F.inline("buckets"))
+    pivots = members.groupBy("bucket").agg(F.max("rank")["node"].alias("pivot"))
+    return (
+        lookup(members.drop("rank"), pivots, ["bucket"], "inner")
+        .filter("node != pivot")
+        .groupBy("node", "pivot")
         .agg(F.collect_list(F.when(F.col("size") > 2, F.struct("bucket", "size"))).alias("crowds"))
     )
-    texts = candidates.selectExpr("node AS source", "line")
-    sides = pairs.selectExpr("node", "pivot", "explode(array(node, pivot)) AS source")
-    sides = lookup(sides, texts, ["source"], "inner").repartition(shuffle_width(pairs.sparkSession), "node", "pivot")
-    blocks = _shingle_blocks(sides, similarity, "UTF-32").withColumn("block", F.array(*_BLOCK))
-    own, theirs = (
-        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("source") == F.col(side), F.col("block")))))
-        for side in ("node", "pivot")
-    )
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Whether each pair ``is_linked``, and within crowds the symmetric ``difference`` of its sets of shingles."""
+    pair = ["node", "pivot", "in_crowd"]
+    sides = pairs.selectExpr("node", "pivot", "size(crowds) > 0 AS in_crowd", "explode(array(node, pivot)) AS side")
+    sides = lookup(sides, texts.toDF("side", "line"), ["side"], "inner")
+    blocks = _shingle_blocks(sides.repartition(shuffle_width(pairs.sparkSession), *pair), similarity, "UTF-32")
+    own, theirs = (f"flatten(collect_list(block) FILTER (WHERE side = {side}))" for side in ("node", "pivot"))
+    n_shared = F.expr("n_shingles - size(extra)")
     return (
-        blocks.groupBy("node", "pivot")
-        .agg(own.alias("own"), theirs.alias("theirs"))
+        blocks.withColumn("block", F.array(*_BLOCK))
+        .groupBy(*pair)
+        .agg(F.expr(own).alias("own"), F.expr(theirs).alias("theirs"))
         .selectExpr(
+            *pair,
+            "size(array_distinct(own)) AS n_shingles",
+            "array_except(own, theirs) AS extra",
+            "array_except(theirs, own) AS lacking",
+        )
+        .select(
             "node",
             "pivot",
-            "size(own) AS n_shingles",
-            "size(own) + size(theirs) AS n_both",
-            "concat(array_except(own, theirs), array_except(theirs, own)) AS difference",
+            "n_shingles",
+            (n_shared / F.expr("n_shingles + size(lacking)") >= similarity.threshold).alias("is_linked"),
+            F.expr("if(in_crowd, concat(extra, lacking), NULL) AS difference"),
         )
-        .join(pairs, ["node", "pivot"])
-        .withColumn("is_linked", _jaccard(F.col("n_both"), F.size("difference")) >= similarity.threshold)
-        .withColumn("difference", F.when(F.size("crowds") > 0, F.col("difference")))
     )
 
 
-def _links_of_strays(compared: DataFrame, threshold: float) -> DataFrame:
-    """Links ``(a, b)`` from the members of a bucket that are unlike its pivot to its other members.
+def _sketched_members(pairs: DataFrame, compared: DataFrame, settled: DataFrame) -> DataFrame:
+    """The members of each crowd, with their ``root`` so far and a bitmap of their difference from the pivot."""
+    words = (
+        F.expr(f"bit_or(if(shiftright(shingle, 6) & {SKETCH_WORDS - 1} = {word}, shiftleft(1L, bit), 0L)) AS {name}")
+        for word, name in enumerate(_SKETCH)
+    )
+    sketches = (
+        compared.filter("difference IS NOT NULL")
+        .selectExpr("node", "pivot", "n_shingles", "explode_outer(difference) AS shingle")
+        .selectExpr("*", "int(shingle & 63) AS bit")
+        .groupBy("node", "pivot", "n_shingles")
+        .agg(*words)
+    )
+    roots = [Lookup(settled.toDF(end, f"{end}_root"), [end]) for end in ("node", "pivot")]
+    return materialize(
+        lookup_all(pairs.join(sketches, ["node", "pivot"]), roots, probe=pairs).selectExpr(
+            "inline(crowds)",
+            "coalesce(node_root, node) != coalesce(pivot_root, pivot) AS is_stray",
+            f"struct(node, pivot, coalesce(node_root, node) AS root, n_shingles, {', '.join(_SKETCH)}) AS line",
+        )
+    )
 
-    Lines with the same ``anchor`` are connected already. Two others differ by exactly the shingles in which their
-    differences from the pivot differ, and the sizes of those rule out most pairs unseen. The work of a large bucket
+
+def _links_of_strays(members: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between the roots of strays and of the other members of their buckets.
+
+    Two lines differ by exactly the shingles in which their differences from the pivot differ. Every bit in which
+    their bitmaps differ proves one of those, which rules out nearly all pairs without reading them. A large bucket
     is cut into tiles with a bounded number of lines on each side.
     """
-    anchor = F.max(F.when(F.col("is_linked"), F.col("pivot_rank")).otherwise(F.col("rank")))
-    members = compared.filter("size(crowds) > 0").withColumn("anchor", anchor.over(Window.partitionBy("node")).node)
-    members = members.select("node", "anchor", "is_linked", "n_shingles", "difference", F.inline("crowds"))
-    plain = compared.select("is_linked", F.inline("crowds"))
-    grids = (
-        plain.filter("NOT is_linked")
-        .groupBy("bucket")
-        .agg(*(F.ceil(n / LINES_PER_TILE_SIDE) for n in (F.count("*"), F.max("size"))))
-        .toDF("bucket", "height", "width")
-    )
-    members = materialize(lookup(members, grids, ["bucket"], "inner", probe=plain))
-    line = "struct(node, anchor, is_linked, n_shingles, difference)"
-    strays = members.filter("NOT is_linked").selectExpr(
-        "bucket", "pmod(hash(node), height) AS y", "explode(sequence(0, width - 1)) AS x", f"{line} AS a"
+    sides = (F.ceil(count / LINES_PER_TILE_SIDE) for count in (F.count("*"), F.max("size")))
+    grids = members.filter("is_stray").groupBy("bucket").agg(*sides).toDF("bucket", "height", "width")
+    members = lookup(members, materialize(grids), ["bucket"], "inner")
+    strays = members.filter("is_stray").selectExpr(
+        "bucket", "pmod(hash(line.node), height) AS y", "explode(sequence(0, width - 1)) AS x", "line AS a"
     )
     others = members.selectExpr(
-        "bucket", "explode(sequence(0, height - 1)) AS y", "pmod(hash(node), width) AS x", f"{line} AS b"
+        "bucket", "explode(sequence(0, height - 1)) AS y", "pmod(hash(line.node), width) AS x", "line AS b", "is_stray"
     )
     n_both = F.expr("a.n_shingles + b.n_shingles")
-    at_least = F.expr("abs(size(a.difference) - size(b.difference))")
-    exactly = F.expr("size(a.difference) + size(b.difference) - 2 * size(array_intersect(a.difference, b.difference))")
-    is_open = F.expr("a.anchor != b.anchor AND (b.is_linked OR a.node < b.node)")
-    is_similar = F.when(is_open & (_jaccard(n_both, at_least) >= threshold), _jaccard(n_both, exactly) >= threshold)
-    return strays.join(others, ["bucket", "y", "x"]).filter(is_similar).selectExpr("a.node AS a", "b.node AS b")
+    at_least = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH))
+    close = materialize(
+        strays.join(others, ["bucket", "y", "x"])
+        .filter("a.root != b.root AND (NOT is_stray OR a.node < b.node)")
+        .filter(_jaccard(n_both, at_least) >= threshold)
+        .select("a.pivot", "a.node", "b.node", "a.root", "b.root", n_both)
+        .toDF("pivot", "node_a", "node_b", "a", "b", "n_both")
+        .dropDuplicates(["node_a", "node_b"])
+    )
+    differences = compared.filter("difference IS NOT NULL").select("pivot", "node", "difference")
+    ends = [Lookup(differences.toDF("pivot", f"node_{end}", f"of_{end}"), ["pivot", f"node_{end}"]) for end in "ab"]
+    exactly = F.expr("size(of_a) + size(of_b) - 2 * size(array_intersect(of_a, of_b))")
+    return lookup_all(close, ends).filter(_jaccard(F.col("n_both"), exactly) >= threshold).select("a", "b")
 
 
 def _jaccard(n_both: Column, n_different: Column) -> Column:

@@ -20,12 +20,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     forests = []
     edges, n_edges = _open_edges(links)
     while n_edges:
-        forest = _compressed(materialize(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))))
+        forest = compressed(materialize(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))))
         forests.append(forest)
         ends = lookup_all(edges, [Lookup(forest.toDF(end, f"root_{end}"), [end]) for end in "ab"])
         edges, n_edges = _open_edges(ends.selectExpr("coalesce(root_a, a) AS a", "coalesce(root_b, b) AS b"))
     if len(forests) > 1:
-        return _compressed(union_all(forests))
+        return compressed(union_all(forests))
     return forests[0] if forests else edges.toDF("node", "root")
 
 
@@ -34,7 +34,8 @@ def _open_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(edges, F.count("*"))
 
 
-def _compressed(forest: DataFrame) -> DataFrame:
+def compressed(forest: DataFrame) -> DataFrame:
+    """Point each ``node`` straight at the ``root`` of its tree, halving all paths at a time."""
     n_moved = True
     while n_moved:
         jumped = lookup(forest, forest.toDF("root", "above"), ["root"])
