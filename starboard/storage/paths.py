@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
-from urllib.parse import unquote
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -14,17 +16,19 @@ def escape_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def path_of_uri(uri: str) -> str:
-    """A file as Spark reports it, in the form that ``StorePath`` prints: unescaped, and without an empty host."""
-    return unquote(uri.replace(":///", ":/", 1))
+def storage_settings(spark: SparkSession) -> Any:
+    """The Hadoop configuration that the session's own readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 class StorePath:
     """One file or folder. Its ``str`` is the fully qualified path, without a trailing slash."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
+        is_local = path.startswith("file:")
+        self._store = given.getFileSystem(spark._jsc.hadoopConfiguration() if is_local else storage_settings(spark))
         self._path = self._store.makeQualified(given)
 
     def __str__(self) -> str:
@@ -35,15 +39,44 @@ class StorePath:
         """The path with special characters escaped."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def physical_uri(self) -> str:
+        """``uri``, followed through a mount table to the store that holds it."""
+        if self._path.toUri().getScheme() != "viewfs":
+            return self.uri
+        existing, rest = self._path, ""
+        while not self._store.exists(existing):
+            existing, rest = existing.getParent(), f"/{quote(existing.getName())}{rest}"
+        return self._store.resolvePath(existing).toUri().toASCIIString().rstrip("/") + rest
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._store.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._store.getContentSummary(self._path).getLength()
 
-    def count_children(self) -> int:
-        return len(self._store.listStatus(self._path)) if self.exists() else 0
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob. Only that one leaves the JVM."""
+        matches = self._store.globStatus(self._new_path(f"{escape_globs(str(self))}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
+    def file_names(self, recursive: bool) -> Iterator[str]:
+        """The relative names of the files inside the folder, or below it, fetched a page at a time."""
+
+        def inside(folder: Any, prefix: str) -> Iterator[str]:
+            children = self._store.listStatusIterator(folder)
+            while children.hasNext():
+                child = children.next()
+                if not child.isDirectory():
+                    yield prefix + child.getPath().getName()
+                elif recursive:
+                    yield from inside(child.getPath(), f"{prefix}{child.getPath().getName()}/")
+
+        return inside(self._path, "") if self.exists() else iter(())
 
     def child_names(self) -> list[str]:
         children = self._store.listStatus(self._path) if self.exists() else []

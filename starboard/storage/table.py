@@ -13,9 +13,11 @@ No file is ever changed or removed, so a DataFrame read before a write stays val
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -23,12 +25,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starboard.storage.paths import StorePath, escape_globs, path_of_uri
+from starboard.storage.paths import StorePath, escape_globs
 
 Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_SEGMENT_BYTES = 32 * 2**20
 
+# The files of a segment are known by the hash of their name alone, so that no list of them is ever collected or kept.
+_FILE_SLOT = "crc32(_metadata.file_name) % 65536"
+_SEGMENT_NAME = r"(?s).*/(segment-[0-9a-f]{32})(?:/|$)"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table since it was opened. Nothing of the refused write is visible."""
@@ -43,7 +49,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds at one time."""
+    """What a table holds at one time.
+
+    ``retired`` has the slots of each segment whose files were rewritten. ``generation`` counts the writes that
+    changed or removed rows.
+    """
 
     schema: dict | None = None
     segments: list[str] = field(default_factory=list)
@@ -51,6 +61,8 @@ class Version:
     highest_key: int | None = None
     last_batches: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    retired: dict[str, list[int]] = field(default_factory=dict)
+    generation: int = 0
 
 
 class Table:
@@ -62,8 +74,9 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, initial: Callable[[], Version], key: str | None = None):
         self.spark, self.folder, self.key = spark, folder, key
         self._is_deferring = False
-        latest = StorePath(spark, f"{folder}/_versions").count_children()
-        self.version = Version(**json.loads(self._version_file(latest).read_text())) if latest else initial()
+        latest = StorePath(spark, f"{folder}/_versions").last_match(f"{'[0-9]' * 10}.json")
+        saved = latest and StorePath(spark, f"{folder}/_versions/{latest}").read_text()
+        self.version = Version(**json.loads(saved)) if latest else initial()
 
     @property
     def schema(self) -> StructType:
@@ -78,8 +91,7 @@ class Table:
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some segments."""
-        paths = self.version.segments if segments is None else segments
-        return self.spark.read.schema(self.schema).parquet(*map(escape_globs, paths))
+        return reduce(_union, self._scans(self.version.segments if segments is None else segments))
 
     def read_since(self, earlier: Version) -> DataFrame:
         """The rows written after an earlier version, without scanning the others."""
@@ -107,10 +119,16 @@ class Table:
         return self.version.highest_key
 
     def declare(self, schema: StructType) -> None:
-        """Make the table exist, empty, unless it does already."""
-        if self.version.schema is None:
+        """Make the table exist and have these columns. In stored rows, new ones are null."""
+        known = StructType() if self.version.schema is None else self.schema
+        if added := [column for column in schema.toNullable() if column.name not in known.names]:
             with self.one_step():
-                self.version = replace(self.version, schema=schema.toNullable().jsonValue())
+                self.version = replace(self.version, schema=StructType([*known, *added]).jsonValue())
+
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Save some small JSON values with the table."""
+        with self.one_step():
+            self.version = replace(self.version, notes={**self.version.notes, **notes})
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, unless the table holds ``batch`` already. Returns the rows as written."""
@@ -124,25 +142,33 @@ class Table:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the whole content. ``notes`` are saved in the same step. Returns the rows as written."""
-        return self._write(rows, [], batch, notes, partition_by)
+        if self.holds(batch):
+            return self.read_batch(batch)
+        with self.one_step():
+            self.version = replace(self.version, generation=self.version.generation + 1)
+            self.note(notes or {})
+            return self._write(rows, [], batch, partition_by)
 
     def rewrite(self, where: Transform, change: Transform) -> None:
         """Pass the files in which the filter ``where`` finds a row through ``change``, and leave the others.
 
-        A segment that loses some of its files is listed by the remaining ones from then on.
+        In a segment of very many files, the few that share a slot with those pass through ``change`` too.
         """
-        found = where(self.read().withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        affected = {path_of_uri(row[0]) for row in found.collect()}
+        affected = self._slots_with_rows(self.version.segments, where)
         if not affected:
             return
-        folders = {file.rpartition("/")[0] for file in affected}
-        kept: list[str] = []
-        for path in self.version.segments:
-            is_split = any(f"{folder}/".startswith(f"{path}/") for folder in folders)
-            kept += sorted(map(path_of_uri, self.read([path]).inputFiles())) if is_split else [path]
-        if not affected <= set(kept):
-            raise RuntimeError(f"{self.folder} was read from files that it does not list")
-        self._write(change(self.read(sorted(affected))), [path for path in kept if path not in affected])
+        rows = (
+            self.read([path]).filter(f"{_FILE_SLOT} IN ({', '.join(map(str, slots))})")
+            for path, slots in affected.items()
+        )
+        changed, earlier = change(reduce(_union, rows)), self.version.retired
+        retired = earlier | {path: sorted([*earlier.get(path, ()), *slots]) for path, slots in affected.items()}
+        with self.one_step():
+            if self.key:
+                self.highest_key()
+            self.version = replace(self.version, retired=retired, generation=self.version.generation + 1)
+            spent = {path for path in affected if self.read([path]).isEmpty()}
+            self._write(changed, [path for path in self.version.segments if path not in spent])
 
     def compact(self, below_bytes: int = SMALL_SEGMENT_BYTES) -> None:
         """Merge the small segments that frequent appends leave behind. Large ones are not read."""
@@ -171,13 +197,28 @@ class Table:
         names = StorePath(self.spark, self.folder).child_names()
         return [f"{self.folder}/{name}" for name in names if name.startswith("segment-") and name not in used]
 
+    def _scans(self, segments: Sequence[str]) -> list[DataFrame]:
+        """One for all the whole segments, and one for each other, whose retired files Spark drops before reading."""
+        reader, retired = self.spark.read.schema(self.schema), self.version.retired
+        scans = [
+            reader.parquet(escape_globs(path)).filter(f"{_FILE_SLOT} NOT IN ({', '.join(map(str, retired[path]))})")
+            for path in segments
+            if path in retired
+        ]
+        whole = [escape_globs(path) for path in segments if path not in retired]
+        return [reader.parquet(*whole), *scans] if whole or not scans else scans
+
+    def _slots_with_rows(self, segments: Sequence[str], where: Transform) -> dict[str, list[int]]:
+        place = "_metadata.file_path AS _file", f"{_FILE_SLOT} AS _slot"
+        rows = where(reduce(_union, (scan.selectExpr("*", *place) for scan in self._scans(segments))))
+        files = rows.select("_file", "_slot").distinct()
+        slots = dict(files.groupBy(F.regexp_extract("_file", _SEGMENT_NAME, 1)).agg(F.collect_set("_slot")).collect())
+        # Adopted files are the one segment without a name.
+        names = {path: named[1] if (named := re.match(_SEGMENT_NAME, path)) else "" for path in segments}
+        return {path: slots[name] for path, name in names.items() if name in slots}
+
     def _write(
-        self,
-        rows: DataFrame,
-        kept: Sequence[str],
-        batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, kept: Sequence[str], batch: Batch | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         if self.holds(batch):
             return self.read_batch(batch)
@@ -193,7 +234,7 @@ class Table:
                 segments=[*kept, segment],
                 highest_key=highest_key,
                 last_batches={**self.version.last_batches, **progress},
-                notes={**self.version.notes, **(notes or {})},
+                retired={path: slots for path, slots in self.version.retired.items() if path in kept},
             )
         return self.read([segment])
 
@@ -222,3 +263,7 @@ class Table:
 
     def _version_file(self, number: int) -> StorePath:
         return StorePath(self.spark, f"{self.folder}/_versions/{number:010d}.json")
+
+
+def _union(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.union(second)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,8 +70,7 @@ class Warehouse:
 
     def _initial(self, name: str) -> Version:
         if self.base:
-            stored = self.base.table(name).version
-            return Version(stored.schema, stored.segments, highest_key=stored.highest_key, notes=stored.notes)
+            return replace(self.base.table(name).version, number=0, last_batches={})
         if name not in SCHEMAS:
             return Version()
         unload = f"{self.root}/{name}.parquet"

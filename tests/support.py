@@ -62,6 +62,11 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def files_read(result: DataFrame) -> set[str]:
+    """The files that a scan's rows come from."""
+    return {file for (file,) in rows_of(result.select(F.input_file_name()))}
+
+
 def largest_partition_share(result: DataFrame) -> float:
     sizes = Counter(rows_of(result.select(F.spark_partition_id(), *result.columns).toArrow().select([0])))
     return max(sizes.values()) / sizes.total()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starboard.model import DIM_LOCATION
 from starboard.storage import scratch
+from starboard.storage.paths import StorePath
 from starboard.storage.table import Batch, ConcurrentWriteError
 from starboard.storage.warehouse import Warehouse
-from tests.support import frame, rows_of, write_tables
+from tests.support import files_read, frame, rows_of, write_tables
 
 
 def ids(rows) -> list[int]:
@@ -64,7 +65,7 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
 def test_rewrite_touches_only_affected_segments_and_never_frees_a_key(spark, warehouse):
     table = warehouse.table(DIM_LOCATION)
     table.append(cities(spark, 1, 2))
-    table.append(cities(spark, 3, 9))
+    table.append(cities(spark, 3, 9).coalesce(1))
     untouched, affected = table.version.segments
     table.rewrite(lambda rows: rows.filter("dim_location_id = 9"), lambda rows: rows.filter("dim_location_id != 9"))
 
@@ -77,12 +78,29 @@ def test_rewrite_touches_only_affected_segments_and_never_frees_a_key(spark, war
 def test_rewrite_leaves_the_unaffected_files_of_an_adopted_folder_in_place(spark, warehouse):
     for keys in ((1, 2), (3, 4), (5, 6)):
         cities(spark, *keys).coalesce(1).write.mode("append").parquet(f"{warehouse.root}/dim_location.parquet")
-    adopted = set(warehouse.read(DIM_LOCATION).inputFiles())
+    adopted = files_read(warehouse.read(DIM_LOCATION))
     warehouse.table(DIM_LOCATION).rewrite(
         lambda rows: rows.filter("dim_location_id = 3"), lambda rows: rows.filter("dim_location_id != 3")
     )
     assert ids(warehouse.read(DIM_LOCATION)) == [1, 2, 4, 5, 6]
-    assert len(adopted & set(warehouse.read(DIM_LOCATION).inputFiles())) == 2
+    assert len(adopted & files_read(warehouse.read(DIM_LOCATION))) == 2
+    assert "part-" not in repr(warehouse.table(DIM_LOCATION).version)
+
+    copy = warehouse.working_copy().table(DIM_LOCATION)
+    copy.rewrite(lambda rows: rows.filter("dim_location_id = 5"), lambda rows: rows.filter("dim_location_id != 5"))
+    copy.compact()
+    assert ids(copy.read()) == [1, 2, 4, 6]
+
+
+def test_stray_and_expired_version_files_do_not_matter(spark, warehouse, tmp_path):
+    for number in range(3):
+        warehouse.table("t").append(spark.range(number, number + 1))
+    [first] = tmp_path.glob("*/t/_versions/0000000001.json")
+    first.unlink()
+    assert ids(warehouse.read("t")) == [0, 1, 2]
+    for stray in (".keep", "notes.json", "9.json.bak"):
+        first.with_name(stray).touch()
+    assert ids(warehouse.read("t")) == [0, 1, 2]
 
 
 def test_compaction_merges_small_segments_and_still_knows_its_batches(spark, warehouse):
@@ -117,3 +135,16 @@ def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
 def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
     folder = scratch.new_folder(spark, "test")
     assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in folder
+
+
+def test_a_self_cleaning_step_removes_its_own_copies_and_no_others(spark):
+    given, copies = scratch.materialize(spark.range(3)), []
+
+    @scratch.self_cleaning
+    def doubled(rows):
+        rows = scratch.materialize(rows.selectExpr("2 * id AS id"))
+        copies.extend(rows.inputFiles())
+        return rows
+
+    assert ids(doubled(given)) == [0, 2, 4] and ids(given) == [0, 1, 2]
+    assert copies and not any(StorePath(spark, file).exists() for file in copies)
