@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import quoted, renamed
-from starboard.operators.sizes import is_small
+from starboard.operators.sizes import is_small, looks_small
 from starboard.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 8
-MAX_HOT_KEYS = 4096
 
 # Number of tasks -> hashes of the keys to deal over that many.
 FanOut = dict[int, list[int]]
@@ -94,7 +93,7 @@ def _join_small_tables(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame:
 def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFrame) -> DataFrame:
     if is_small(probe):
         for step in steps:
-            rows = rows.join(narrowed(step.table, probe.select(*step.on)), list(step.on), step.how)
+            rows = rows.join(_never_broadcast(narrowed(step.table, probe.select(*step.on))), list(step.on), step.how)
         return rows
 
     fan_outs = _find_hot_keys(probe, [step.on for step in steps])
@@ -110,6 +109,8 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
     """For each key, the values that would fill more than half of an average shuffle partition."""
     # Each sampled row also counts towards a marker in front of the keys, which gives the sample's size.
     hashes = F.array(F.lit(0).cast("long"), *(F.xxhash64(*key) for key in keys))
+    # No key can have more hot values than this.
+    half_partitions = 2 * shuffle_width(rows.sparkSession)
     counts = (
         rows.sample(SAMPLE_FRACTION, seed=0)
         .select(F.posexplode(hashes).alias("place", "hash"))
@@ -117,9 +118,8 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
         .agg(F.count("*").alias("sightings"))
         .filter(F.col("sightings") >= MIN_SIGHTINGS)
         .orderBy(F.desc("sightings"), "place")
-        .take(MAX_HOT_KEYS)
+        .take(1 + len(keys) * half_partitions)
     )
-    half_partitions = 2 * shuffle_width(rows.sparkSession)
     fan_outs: list[FanOut] = [defaultdict(list) for _ in keys]
     for value in counts[1:]:
         needed = half_partitions * value.sightings / counts[0].sightings
@@ -136,9 +136,13 @@ def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         on.append("_salt")
     # Hashing spares sorting the many rows, but is safe only if a task's piece of the table fits in memory.
-    if is_small(step.table, pieces=shuffle_width(rows.sparkSession)):
-        table = table.hint("shuffle_hash")
-    return rows.join(table, on, step.how).drop("_salt")
+    fits = is_small(step.table, pieces=shuffle_width(rows.sparkSession))
+    return rows.join(table.hint("shuffle_hash") if fits else _never_broadcast(table), on, step.how).drop("_salt")
+
+
+def _never_broadcast(table: DataFrame) -> DataFrame:
+    """Left alone, Spark would broadcast a large table that its compressed size makes look small."""
+    return table.hint("merge") if looks_small(table) else table
 
 
 def _ways(key: Sequence[str], fan_out: FanOut) -> Column:

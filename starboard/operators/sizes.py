@@ -1,16 +1,51 @@
-"""Size checks, so that nothing is broadcast or hashed in memory on trust. None of them runs a job."""
+"""Size checks, so that nothing is broadcast or hashed in memory on trust."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+# Files up to this size are taken at their word. Larger ones can hide gigabytes of repetitive values.
+TRUSTED_BYTES = 2**20
+# How much larger than its files a table may be in memory and still count as small.
+USUAL_EXPANSION = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It rests on the sizes of the files read, and errs high after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """The size of the values themselves, measured by a job."""
+    sizes = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in _variable_columns(rows)]
+    row_size = " + ".join([f"{8 * len(rows.columns)}L", *sizes])
+    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's planner, which goes by compressed files, would broadcast the rows."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def is_small(rows: DataFrame, pieces: int = 1) -> bool:
-    """Whether the rows, cut into ``pieces``, are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit * pieces
+    """Whether the rows, cut into ``pieces``, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    What seems so by its compressed files is measured, which is cheap as those are small. What would only be so in
+    pieces is too large for that, and passes only if it has no text or list that could unpack to any size.
+    """
+    limit, estimate = _broadcast_limit(rows), estimated_bytes(rows)
+    if estimate <= min(limit, TRUSTED_BYTES):
+        return True
+    if pieces > 1:
+        return estimate <= limit * pieces and not _variable_columns(rows)
+    return estimate <= limit and decoded_bytes(rows) <= USUAL_EXPANSION * limit
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _variable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if re.search("string|binary|array|map", kind)]
