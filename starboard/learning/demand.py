@@ -2,8 +2,8 @@
 
 The model is fitted to ``ln(1 + n_applicants)``, so that a few very popular adverts do not dominate, and has two
 parts. A ridge regression, solved in one pass, weighs the common terms: title words, sector, status and running
-time. Companies and cities are too many for a weight vector, so each gets a row in a table instead: the mean
-error that its adverts are left with, shrunk towards 0.
+time. All other terms, the companies and the cities are too many for a weight vector, so each gets a row in a table
+instead: the mean error that its adverts are left with, shrunk towards 0.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from starboard.functions.text import tidy_name, words
 from starboard.model import PLAUSIBLE_ACTIVE_DAYS
-from starboard.operators.lookup import Lookup, lookup_all
+from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.storage.scratch import materialize, materialize_measuring
 
 # A term, company or city seen on this many adverts is believed by half.
 PRIOR_ADVERTS = 15.0
-# The regression's matrix has the square of this size, however many adverts there are.
-VOCABULARY_SIZE = 1024
+# This many terms are weighed jointly, in a matrix of the square of that size. The rest are weighed in a table.
+JOINT_TERMS = 1024
 
 _GROUPS = ("company", "city")
 
@@ -33,6 +33,7 @@ _GROUPS = ("company", "city")
 class DemandModel:
     regression: PipelineModel
     highest_label: float
+    term_weights: DataFrame | None = None
     effects: tuple[Lookup, ...] = ()
 
     @classmethod
@@ -44,7 +45,7 @@ class DemandModel:
         )
         if not seen.n_adverts:
             return None
-        vectorizer = CountVectorizer(inputCol="_terms", outputCol="_vector", vocabSize=VOCABULARY_SIZE)
+        vectorizer = CountVectorizer(inputCol="_terms", outputCol="_vector", vocabSize=JOINT_TERMS)
         ridge = LinearRegression(
             featuresCol="_vector",
             labelCol="_label",
@@ -55,6 +56,13 @@ class DemandModel:
         )
         model = cls(Pipeline(stages=[vectorizer, ridge]).fit(examples), seen.highest)
 
+        if len(model._joint_terms) == JOINT_TERMS:
+            # The rare terms of one advert share its error.
+            weight = F.expr("sum(_label - _estimate)") / (F.sum(F.size("_rare_terms")) + PRIOR_ADVERTS)
+            errors = model.regression.transform(model._with_rare_terms(examples))
+            weights = errors.withColumn("_term", F.explode("_rare_terms")).groupBy("_term").agg(weight.alias("_weight"))
+            model = replace(model, term_weights=materialize(weights))
+
         effect = F.sum(F.col("_label") - F.col("_estimate")) / (F.count("*") + PRIOR_ADVERTS)
         for group in _GROUPS:
             table = model._estimated(examples).groupBy(f"_{group}").agg(effect.alias(f"_{group}_effect"))
@@ -67,11 +75,24 @@ class DemandModel:
         bounded = F.least(F.greatest("_estimate", F.lit(0.0)), F.lit(self.highest_label))
         return scored.select(*adverts.columns, F.expm1(bounded).alias("predicted_applicants"))
 
+    @property
+    def _joint_terms(self) -> list[str]:
+        return self.regression.stages[0].vocabulary
+
+    def _with_rare_terms(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("_rare_terms", F.filter("_terms", lambda term: ~term.isin(self._joint_terms)))
+
     def _estimated(self, examples: DataFrame) -> DataFrame:
-        """Adds ``_estimate``. A company or city that was not seen in training has no effect."""
+        """Adds ``_estimate``. A term, company or city that was not seen in training has no effect."""
+        steps = self.effects
+        if self.term_weights is not None:
+            examples = self._with_rare_terms(examples)
+            mentions = examples.select("_rare_terms").distinct().withColumn("_term", F.explode("_rare_terms"))
+            weighed = lookup(mentions, self.term_weights, ["_term"], "inner").groupBy("_rare_terms")
+            steps = (*steps, Lookup(weighed.agg(F.sum("_weight").alias("_rare_terms_effect")), ["_rare_terms"]))
         scored = self.regression.transform(examples).drop("_terms", "_vector")
-        effects = (F.coalesce(f"{step.on[0]}_effect", F.lit(0.0)) for step in self.effects)
-        joined = lookup_all(scored, self.effects, probe=examples)
+        effects = (F.coalesce(f"{step.on[0]}_effect", F.lit(0.0)) for step in steps)
+        joined = lookup_all(scored, steps, probe=examples)
         return joined.withColumn("_estimate", sum(effects, start=F.col("_estimate")))
 
 

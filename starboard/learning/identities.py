@@ -1,20 +1,22 @@
 """Working out which applications come from the same person.
 
 The applicant dimension holds names, so one person can be several members and one member several people.
-No two applications are ever compared. Each rule is a grouping, or a sweep over years or months, of which
+No two applications are ever compared. Each rule is a grouping, or a sweep over years, months or places, of which
 even the commonest name has a bounded number.
 
 1. Spellings that differ in case, accents, spacing or punctuation are one name.
 2. Namesakes part by year of birth. Year minus age gives one year before a birthday and another after it,
    so two neighbouring years are joined if a single birthday explains both.
 3. Namesakes of one age part at a long silence, unless some place is applied to on both sides of it.
-4. An application without a usable age or date goes to the namesake most often seen in its place, failing
+4. They also part if they have different homes at the same time. A home is a place applied to about as often as any
+   other, and more than once. One home after another is a move.
+5. An application without a usable age or date goes to the namesake most often seen in its place, failing
    that in its quarter, failing that at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import date_of_key
@@ -24,8 +26,9 @@ from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.storage.scratch import materialize
 
-LONG_SILENCE_MONTHS = 24
+LONG_SILENCE_MONTHS = 12
 
+_SPELL = ("name", "birth_year", "spell")
 # For applications without an age: what they must share with a person, from the strongest hint to the weakest.
 _HINTS = {"place": ["name", "place"], "time": ["name", "quarter"], "name": ["name"]}
 
@@ -46,16 +49,17 @@ def resolve_people(facts: DataFrame, applicants: DataFrame, locations: DataFrame
             F.min("fact_id").alias("first_fact"),
             F.min("day_of_year").alias("earliest_day"),
             F.max("day_of_year").alias("latest_day"),
+            F.expr("bit_count(bit_or(shiftleft(1L, day_of_year % 100))) AS n_days"),
         )
     )
     identified = materialize(_with_person(traces))
 
-    by_age = ["name", "born", "month"]
-    exact = identified.filter("born IS NOT NULL").select(*by_age, F.col("person").alias("by_age")).distinct()
+    trace = F.struct("name", "born", "month", "place").alias("trace")
+    exact = Lookup(identified.filter("born IS NOT NULL").select(trace, F.col("person").alias("by_age")), ["trace"])
     guesses = [Lookup(_likeliest(identified, shared, f"by_{hint}"), shared) for hint, shared in _HINTS.items()]
     evidence = ["age", *_HINTS]
     person = F.coalesce(*(f"by_{kind}" for kind in evidence))
-    return lookup_all(sightings, [Lookup(exact, by_age), *guesses]).select(
+    return lookup_all(sightings.select("*", trace), [exact, *guesses]).select(
         F.col("fact_id").alias("fact_job_applicant_id"),
         "dim_applicant_id",
         person["id"].alias("person_id"),
@@ -86,8 +90,9 @@ def _with_person(traces: DataFrame) -> DataFrame:
     """Add ``person``, a struct of ``id`` and ``birth_year``, to the traces that have an age."""
     aged = traces.filter("born IS NOT NULL")
     dated = materialize(lookup(traces, _birth_years(aged), ["name", "born"]))
-    people = _people_by_month(dated.filter("born IS NOT NULL"))
-    return lookup(dated, people, ["name", "birth_year", "month"])
+    spells = _spells_by_month(dated.filter("born IS NOT NULL"))
+    timed = materialize(lookup(dated, spells, ["name", "birth_year", "month"]).withColumn("site", F.struct("place")))
+    return lookup(timed, _people_by_site(timed.filter("born IS NOT NULL")), [*_SPELL, "site"])
 
 
 def _birth_years(aged: DataFrame) -> DataFrame:
@@ -105,8 +110,8 @@ def _birth_years(aged: DataFrame) -> DataFrame:
     )
 
 
-def _people_by_month(aged: DataFrame) -> DataFrame:
-    """The ``person`` for each ``name``, ``birth_year`` and ``month``."""
+def _spells_by_month(aged: DataFrame) -> DataFrame:
+    """The ``spell``, a stretch without a long silence, of each ``name``, ``birth_year`` and ``month``."""
     peers = ["name", "birth_year"]
     stays = (
         aged.filter("place IS NOT NULL")
@@ -116,18 +121,53 @@ def _people_by_month(aged: DataFrame) -> DataFrame:
     months = (
         union_all([aged.withColumn("until", F.col("month")), stays])
         .groupBy(*peers, "month")
-        .agg(F.max("until").alias("until"), F.min("first_fact").alias("first_fact"))
+        .agg(F.max("until").alias("until"))
     )
     by_month = Window.partitionBy(*peers).orderBy("month")
     covered_until = F.max("until").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
-    first_fact = F.min("first_fact").over(Window.partitionBy(*peers, "spell"))
     return (
         months.withColumn("follows_silence", F.col("month") > F.add_months(covered_until, LONG_SILENCE_MONTHS))
-        .withColumn("spell", F.count_if("follows_silence").over(by_month))
-        .select(*peers, "month", F.struct(first_fact.alias("id"), "birth_year").alias("person"))
+        .select(*peers, "month", F.count_if("follows_silence").over(by_month).alias("spell"))
     )
 
 
+def _people_by_site(aged: DataFrame) -> DataFrame:
+    """The ``person`` at each place of a spell. Places that are nobody's home go to the first resident."""
+    year = F.year("month") * 10_000
+    stays = aged.groupBy(*_SPELL, "site").agg(
+        F.min(year + F.col("earliest_day")).alias("since"),
+        F.max(year + F.col("latest_day")).alias("until"),
+        F.sum("n_days").alias("n_days"),
+        F.min("first_fact").alias("first_fact"),
+    )
+    busiest = F.max(F.when(F.isnotnull("site.place"), F.col("n_days"))).over(Window.partitionBy(*_SPELL))
+    is_home = F.isnotnull("site.place") & (F.col("n_days") > 1) & (2 * F.col("n_days") >= busiest)
+    spells = (
+        stays.withColumn("is_home", is_home)
+        .groupBy(*_SPELL)
+        .agg(F.sort_array(F.collect_list(F.struct("since", "until", "site", "is_home", "first_fact"))).alias("stays"))
+    )
+    settled = spells.select(*_SPELL, F.inline(F.arrays_zip("stays", _residents(F.col("stays")).alias("resident"))))
+    first_fact = F.min("stays.first_fact").over(Window.partitionBy(*_SPELL, "resident"))
+    return settled.select(*_SPELL, "stays.site", F.struct(first_fact.alias("id"), "birth_year").alias("person"))
+
+
+def _residents(stays: Column) -> Column:
+    """A resident's number for each stay in turn: the first who has left their last home by then, or a new one."""
+
+    def settled(state: Column, stay: Column) -> Column:
+        with_newcomer = F.array_append(state["until"], 0)
+        free = F.array_position(F.transform(with_newcomer, lambda until: until < stay["since"]), True).cast("int")
+        moved_in = F.transform(with_newcomer, lambda until, n: F.when(n + 1 == free, stay["until"]).otherwise(until))
+        return F.struct(
+            F.when(stay["is_home"], F.array_remove(moved_in, 0)).otherwise(state["until"]).alias("until"),
+            F.array_append(state["residents"], F.when(stay["is_home"], free).otherwise(1)).alias("residents"),
+        )
+
+    nobody = F.struct(F.array(), F.array()).cast("struct<until: array<int>, residents: array<int>>")
+    return F.aggregate(stays, nobody, settled)["residents"]
+
+
 def _likeliest(identified: DataFrame, shared: list[str], result: str) -> DataFrame:
     """Per value of the ``shared`` columns, the person with the most facts there.
 

@@ -6,7 +6,7 @@ of the word and sector pairs that were seen, not a dense matrix that one machine
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.text import words
@@ -15,12 +15,16 @@ from starboard.storage.scratch import materialize, materialize_measuring
 
 # A word's sectors are smoothed towards the overall mix, which counts as this many rows.
 PRIOR_ROWS = 10.0
+# A word seen with more sectors than this is broad. No answer depends on the number.
+BROAD_SECTORS = 64
 
 # Evidence is kept in whole millionths, so that its sum does not depend on the order of rows. It is rounded
 # up, so that a tie goes to the sector that the words point to.
 _UNIT = 1_000_000
 # Every title has this word, and it stands for the commonest sector, the answer if no other word is known.
 _FALLBACK_WORD = ""
+# Odds are added up within levels of their logarithm that are this wide, so that no title is too long for a double.
+_LEVEL = 500
 
 
 def train_sector_model(labelled: DataFrame) -> DataFrame:
@@ -43,26 +47,55 @@ def train_sector_model(labelled: DataFrame) -> DataFrame:
 
 
 def with_predicted_sector(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_sector`` and its posterior probability, ``confidence``. Each distinct title is scored once."""
+    """Add ``predicted_sector`` and its posterior probability, ``confidence``.
+
+    The many sectors of broad words are scored once for each combination of such words, however many titles have
+    it. A title then only corrects the few sectors that its other words point to.
+    """
     titled = rows.withColumn("_title", F.lower(F.coalesce("title", F.lit(""))))
     title_words = F.explode(F.array_append(words(F.col("_title")), _FALLBACK_WORD)).alias("word")
+    is_broad = (F.count("*") > BROAD_SECTORS) | (F.col("word") == _FALLBACK_WORD)
+    breadths = model.groupBy("word").agg(is_broad.alias("is_broad"))
     mentions = titled.select("_title").distinct().select("_title", title_words)
-    candidates = (
-        lookup(mentions, model, ["word"], "inner", probe=titled.select(title_words))
-        .groupBy("_title", "sector", "prior")
-        .agg((F.sum("evidence") / _UNIT).alias("evidence"))
-        .withColumn("log_odds", F.log("prior") + F.col("evidence"))
+    titles = materialize(
+        lookup(mentions, breadths, ["word"], "inner", probe=titled.select(title_words))
+        .groupBy("_title")
+        .agg(
+            F.expr("sort_array(collect_list(word) FILTER (WHERE is_broad)) AS broad"),
+            F.expr("collect_list(word) FILTER (WHERE NOT is_broad) AS narrow"),
+        )
     )
-    # The sectors that share no word with the title keep their prior.
-    others = F.greatest(1 - F.sum("prior"), F.lit(0.0))
-    odds = _exp(F.col("log_odds"))
-    predictions = candidates.groupBy("_title").agg(
-        F.max_by("sector", F.struct("log_odds", "sector")).alias("predicted_sector"),
-        F.round(F.max(odds) / (F.sum(odds) + others), 6).alias("confidence"),
+    shared = materialize(_evidence(titles.select("broad").distinct(), "broad", model))
+    earlier = shared.selectExpr("broad", "sector", "evidence AS earlier")
+    own = lookup(materialize(_evidence(titles, "narrow", model)), earlier, ["broad", "sector"]).fillna({"earlier": 0})
+    inherited = lookup(titles.drop("narrow"), _gains(shared.withColumn("earlier", F.lit(0)), "broad"), ["broad"])
+
+    # The priors add up to 1, and each gain is what some evidence adds to that. All is relative to the best odds.
+    total = "aggregate(gains, exp(-best.log_odds), (sum, each) -> sum + each.gain * exp(each.level - best.log_odds))"
+    predictions = (
+        inherited.drop("broad")
+        .unionByName(_gains(own, "_title"))
+        .groupBy("_title")
+        .agg(F.max("best").alias("best"), F.collect_list(F.struct("level", "gain")).alias("gains"))
+        .selectExpr("_title", "best.sector AS predicted_sector", f"round(1 / {total}, 6) AS confidence")
     )
     return lookup(titled, materialize(predictions), ["_title"]).drop("_title")
 
 
-def _exp(exponent: Column) -> Column:
-    """Stops short of infinity, which a title of hundreds of telling words would reach."""
-    return F.exp(F.least(exponent, F.lit(600.0)))
+def _evidence(holders: DataFrame, word_list: str, model: DataFrame) -> DataFrame:
+    """For each row and ``sector``, the summed ``evidence`` of a list of words."""
+    mentions = lookup(holders.withColumn("word", F.explode(word_list)), model, ["word"], "inner")
+    return mentions.groupBy(*holders.columns, "sector", "prior").agg(F.sum("evidence").alias("evidence"))
+
+
+def _gains(candidates: DataFrame, key: str) -> DataFrame:
+    """Per ``level``: the ``best`` sector, and the odds that ``evidence`` adds to those after ``earlier`` evidence."""
+    return (
+        candidates.selectExpr("*", f"ln(prior) + (earlier + evidence) / {_UNIT} AS log_odds")
+        .selectExpr("*", f"{_LEVEL} * floor(log_odds / {_LEVEL} + 0.5) AS level")
+        .groupBy(key, "level")
+        .agg(
+            F.max(F.struct("log_odds", "sector")).alias("best"),
+            F.expr(f"sum(-expm1(-evidence / {_UNIT}) * exp(log_odds - level)) AS gain"),
+        )
+    )

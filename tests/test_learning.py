@@ -10,6 +10,8 @@ from statistics import fmean
 
 import pytest
 
+from starboard.learning import sectors
+from starboard.learning.demand import JOINT_TERMS, DemandModel
 from starboard.learning.identities import resolve_people
 from starboard.learning.recommender import PRIOR_LINKS, recommend
 from starboard.model import DIM_APPLICANT, DIM_LOCATION, FACT_APPLICANT
@@ -46,6 +48,39 @@ def test_sector_model_learns_from_early_labels_only(spark, tmp_path):
     assert answers == [nurse, unknown, *[nurse] * 9, unknown, unknown]
 
 
+@pytest.mark.parametrize("broad_sectors", [2, 64])
+def test_sector_posteriors_equal_plain_naive_bayes_even_for_very_long_titles(spark, monkeypatch, broad_sectors):
+    monkeypatch.setattr(sectors, "BROAD_SECTORS", broad_sectors)
+    dice, telling = random.Random(1), " ".join(f"t{number}" for number in range(900))
+    titles = [" ".join({f"w{int(dice.paretovariate(0.6))}" for _ in range(3)}) for _ in range(150)]
+    labelled = [(title, f"s{dice.randrange(7)}") for title in titles[:100]] + [(telling, "x"), (f"{telling} w1", "y")]
+    sizes = Counter(sector for _, sector in labelled)
+    sightings = Counter((word, sector) for title, sector in labelled for word in title.split())
+
+    def posteriors(title: str) -> dict[str, float]:
+        logs = {sector: math.log(size / len(labelled)) for sector, size in sizes.items()}
+        for sector, log_prior in logs.items():
+            scale = sectors.PRIOR_ROWS * math.exp(log_prior)
+            logs[sector] += sum(math.log1p(sightings[word, sector] / scale) for word in title.split())
+        odds = {sector: math.exp(log - max(logs.values())) for sector, log in logs.items()}
+        return {sector: own / sum(odds.values()) for sector, own in odds.items()}
+
+    model = sectors.train_sector_model(frame(spark, labelled, "title string, sector string"))
+    asked = frame(spark, [(title,) for title in (*titles, "", f"{telling} w1")], "title string")
+    for title, sector, confidence in rows_of(sectors.with_predicted_sector(asked, model)):
+        expected = posteriors(title)
+        assert [confidence, confidence] == pytest.approx([expected[sector], max(expected.values())], abs=1e-5)
+
+
+def test_a_rare_term_beyond_the_jointly_weighed_ones_still_counts(spark):
+    common = [" ".join(f"w{word}" for word in range(start, start + 20)) for start in range(0, JOINT_TERMS + 40, 20)]
+    schema = "title string, n_applicants int, company string, sector string, city string, status string, active_days int"
+    model = DemandModel.train(frame(spark, [(title, 2) for title in common] * 5 + [("astronaut", 500)] * 4, schema))
+    predicted = model.predict(frame(spark, [("astronaut",), ("unseen",)], schema))
+    expectations = dict(rows_of(predicted.select("title", "predicted_applicants")))
+    assert expectations["astronaut"] > 2 * expectations["unseen"]
+
+
 def test_demand_model_beats_the_mean(spark, sample_dir):
     adverts = f"WITH {LAST_DELIVERIES} SELECT adverts.id, n_applicants, landed_at < '2024-10-01' FROM last_deliveries"
     adverts = rows_of(run_sql(adverts, sample_dir))
@@ -155,6 +190,22 @@ def test_each_identity_rule(spark, without_broadcast):
     assert tuple((row.person_id, row.matched_by) for row in resolve(spark, applications)) == expected
 
 
+def test_namesakes_with_separate_homes_are_parted_and_someone_who_moves_is_not(spark):
+    def applications(name: str, city: str, year: int, *months: int) -> list[tuple]:
+        return [(name, "Lane", date(year, month, 5), year - 1990, city) for month in months]
+
+    people = [
+        applications("Ada", "Lyon", 2021, 1, 3, 5, 7) + applications("Ada", "Nice", 2021, 4),
+        applications("Ada", "Oslo", 2021, 2, 4, 6),
+        applications("Bo", "Lyon", 2021, 1, 3, 5) + applications("Bo", "Oslo", 2021, 8, 10, 12),
+        applications("Cy", "Lyon", 2021, 1, 2),
+        applications("Cy", "Oslo", 2023, 1, 2),
+    ]
+    found = iter(resolve(spark, [application for person in people for application in person]))
+    ids = [{next(found).person_id for _ in person} for person in people]
+    assert all(len(own) == 1 for own in ids) and len(set.union(*ids)) == len(people)
+
+
 def test_identities_of_a_crowd_with_many_namesakes(spark):
     dice = random.Random(6)
     spellings = [str, str, str.upper, str.lower, lambda name: f"{name} ", lambda name: name.replace("e", "é")]
