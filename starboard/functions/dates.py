@@ -1,4 +1,4 @@
-"""Date keys. A date key is a day's place in the calendar, from 1, so no lookup needs a join.
+"""The keys of the standard calendar. Each is a day's place in it, from 1, so no lookup needs a join.
 
 Everything here is integer arithmetic on UTC days: the session's time zone has no effect, and no input
 is large enough to overflow.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import date_of_key
+from starboard.functions.dates import time_literal
+from starboard.jobs.calendar import custom_calendar
 from starboard.model import FACT_APPLICANT
+from starboard.operators.calendar import with_fulldate
 from starboard.operators.facts import with_member_names
 from starboard.operators.grouping import union_all
 from starboard.storage.table import Table
@@ -34,16 +38,19 @@ def upsert(table: Table, source: DataFrame, key: str) -> DataFrame:
     return table.replace(merged.select(key, "row.*", "outcome"))
 
 
-def refresh_summary(summary: Table, facts: DataFrame) -> DataFrame:
+def refresh_summary(summary: Table, applications: Table, before: datetime | None = None) -> DataFrame:
     """Bring the company-by-day summary of application facts up to date, reading only the new facts.
 
     Each row records the latest insert date and the highest key among its facts, so progress is saved in
     the very write that uses it and no fact can be counted twice. A fact is new if it is beyond either
     mark; both tests are pushed down to Parquet, which skips the old files by their statistics.
-    ``outcome`` says whether this refresh ``inserted``, ``updated`` or ``kept`` a row.
+    ``outcome`` says whether this refresh ``inserted``, ``updated`` or ``kept`` a row. If a replay or repair has
+    changed stored facts since the last refresh, the summary is built anew. ``before`` holds back later facts.
     """
-    parts = []
-    if not summary.is_new:
+    facts, parts, seen = applications.read(), [], {"fact_generation": applications.version.generation}
+    if before:
+        facts = facts.filter(F.col("insert_date") < time_literal(before))
+    if seen.items() <= summary.version.notes.items():
         stored = summary.read()
         parts.append(stored.withColumn("was_stored", F.lit(True)))
         latest, highest = stored.agg(F.max("last_insert_date").cast("string"), F.max("last_fact_id")).first()
@@ -69,7 +76,8 @@ def refresh_summary(summary: Table, facts: DataFrame) -> DataFrame:
             *(F.sum(column).alias(column) for column in ("n_facts", "n_aged", "age_sum")),
             *(F.max(column).alias(column) for column in ("last_insert_date", "last_fact_id")),
             outcome.otherwise("inserted").alias("outcome"),
-        )
+        ),
+        notes=seen,
     )
 
 
@@ -79,10 +87,10 @@ def export_wide_applications(export: Table, warehouse: Warehouse) -> DataFrame:
     Rebalancing gives each folder few, well-sized files, and splits a month that is too large for one task.
     """
     fact = FACT_APPLICANT
-    day = date_of_key(F.col(fact.date_key))
+    named = with_member_names(warehouse.read(fact).drop("insert_date"), warehouse.members(fact.dimensions))
     wide = (
-        with_member_names(warehouse.read(fact).drop("insert_date"), warehouse.members(fact.dimensions))
-        .select(fact.key, "load_id", *fact.labels, fact.measure, day.alias("fulldate"))
+        with_fulldate(named, fact.date_key, custom_calendar(warehouse))
+        .select(fact.key, "load_id", *fact.labels, fact.measure, "fulldate")
         .withColumns({"year": F.year("fulldate"), "month": F.month("fulldate")})
     )
     return export.replace(wide.hint("rebalance", "year", "month"), partition_by=["year", "month"])

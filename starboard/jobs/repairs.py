@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
 from starboard.jobs.star import remove_loads
-from starboard.model import DIMENSIONS, FACTS, Dimension, Fact
+from starboard.model import DIMENSIONS, FACTS, PLACEHOLDER, Dimension, Fact
 from starboard.operators.copies import find_copies
 from starboard.operators.facts import member_usage, stack_member_keys
 from starboard.operators.grouping import count_each, union_all
 from starboard.operators.lookup import Lookup, lookup_all, narrowed
-from starboard.operators.members import stack_members
+from starboard.operators.members import stack_members, without_placeholders
 from starboard.session import for_each
 from starboard.storage.scratch import materialize
 from starboard.storage.table import Table
@@ -30,7 +30,8 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     Facts are repointed before any member is removed, so a stop in between leaves no key dangling.
     Returns ``dim_table``, ``removed_key``, ``kept_key`` and ``facts_repointed``.
     """
-    copies = find_copies(stack_members(warehouse.members()), ["dim_table", "value_1", "value_2"], "member_key")
+    members = stack_members(without_placeholders(warehouse.members()))
+    copies = find_copies(members, ["dim_table", "value_1", "value_2"], "member_key")
     merges = materialize(copies.selectExpr("dim_table", "member_key", "original AS kept_key"))
     uses = stack_member_keys(warehouse.facts())
 
@@ -96,10 +97,10 @@ def remove_unfinished_loads(warehouse: Warehouse) -> DataFrame:
 
 
 def add_placeholder_members(warehouse: Warehouse, insert_date: datetime) -> DataFrame:
-    """Give every key that facts refer to and no member has a stand-in, named like ``(unknown 42)``.
+    """Give every key that facts refer to and no member has a stand-in: a marked member with a null natural key.
 
-    Inner joins then lose no facts, and no later load can hand the key to a stranger. Returns ``dim_table``,
-    ``member_key`` and ``n_facts``.
+    Inner joins then lose no facts, no later load can hand the key to a stranger, and no report changes. Returns
+    ``dim_table``, ``member_key`` and ``n_facts``.
     """
     usage = member_usage(warehouse.members(), warehouse.facts())
     dangling = materialize(usage.filter(F.isnull("is_complete")).select("dim_table", "member_key", "n_facts"))
@@ -107,9 +108,9 @@ def add_placeholder_members(warehouse: Warehouse, insert_date: datetime) -> Data
     def add(dimension: Dimension) -> None:
         placeholders = dangling.filter(F.col("dim_table") == dimension.name).select(
             F.col("member_key").alias(dimension.key),
-            *(F.format_string("(unknown %d)", "member_key").alias(column) for column in dimension.natural_key),
+            *(F.lit(None).cast("string").alias(column) for column in dimension.natural_key),
             time_literal(insert_date).alias("insert_date"),
-            F.lit(None).cast("string").alias("load_id"),
+            F.lit(PLACEHOLDER).alias("load_id"),
         )
         if not placeholders.isEmpty():
             warehouse.table(dimension).append(placeholders)

@@ -8,17 +8,18 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
-from starboard.model import CALENDAR, DIMENSIONS, DOCUMENT_COLUMNS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
-from starboard.operators.calendar import calendar
+from starboard.jobs.calendar import create_calendar, custom_calendar
+from starboard.model import DIMENSIONS, DOCUMENT_COLUMNS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.operators.facts import fact_rows
-from starboard.operators.keys import with_unique_keys
+from starboard.operators.keys import clustered, with_unique_keys
 from starboard.operators.lookup import lookup
 from starboard.operators.members import new_members
 from starboard.operators.sizes import is_small
 from starboard.session import for_each
-from starboard.storage.scratch import materialize
+from starboard.storage.scratch import materialize, materialize_measuring
 from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 
@@ -54,9 +55,7 @@ class StarLoader:
 
     def create_star(self) -> None:
         """Fill the calendar, unless that has been done. The other tables are declared, and start empty."""
-        table = self.warehouse.table(CALENDAR)
-        if table.is_new:
-            table.append(self._dated(calendar(self.warehouse.spark)))
+        create_calendar(self.warehouse, self.load_time)
 
     def load(self, staged: DataFrame, targets: Sequence[StarTable] = STAR_TABLES) -> dict[StarTable, DataFrame]:
         """Load ``targets``, and the dimensions that the facts among them refer to. Returns what each table gained.
@@ -83,7 +82,8 @@ class StarLoader:
         return table.append(self._keyed(rows, table), self.batch)
 
     def _append_facts(self, staged: DataFrame, fact: Fact, table: Table) -> DataFrame:
-        rows = self._keyed(fact_rows(staged, fact, self.warehouse.members(fact.dimensions)), table)
+        rows = fact_rows(staged, fact, self.warehouse.members(fact.dimensions), custom_calendar(self.warehouse))
+        rows = self._keyed(clustered(rows, "load_id"), table)
         # A reader sees either the old facts of a load or its new ones, never both or neither.
         with table.one_step():
             if self.replace_loads:
@@ -91,19 +91,19 @@ class StarLoader:
             return table.append(rows, self.batch)
 
     def _keyed(self, rows: DataFrame, table: Table) -> DataFrame:
-        return self._dated(with_unique_keys(rows, table.key, above=table.highest_key()))
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("insert_date", time_literal(self.load_time))
+        keyed = with_unique_keys(rows, table.key, above=table.highest_key())
+        return keyed.withColumn("insert_date", time_literal(self.load_time))
 
 
 def remove_loads(table: Table, named_in: DataFrame) -> None:
     """Remove the rows of every ``load_id`` that ``named_in`` has. Only files that hold any are rewritten."""
     if table.is_new:
         return
-    loads = materialize(named_in.select("load_id").distinct())
+    span = F.struct(F.min("load_id"), F.max("load_id"))
+    loads, (first, last) = materialize_measuring(named_in.select("load_id").distinct(), span)
     table.rewrite(
-        where=lambda stored: lookup(stored, loads, ["load_id"], "left_semi"),
+        # Facts are clustered by load, so Parquet skips most files by their statistics.
+        where=lambda stored: lookup(stored.filter(F.col("load_id").between(first, last)), loads, ["load_id"], "left_semi"),
         change=lambda stored: lookup(stored, loads, ["load_id"], "left_anti"),
     )
 

@@ -189,6 +189,9 @@ FACTS = (FACT_ADVERT, FACT_APPLICANT)
 StarTable = Dimension | Fact
 STAR_TABLES: tuple[StarTable, ...] = (*DIMENSIONS, *FACTS)
 
+# The ``load_id`` of a member that stands in for a deleted one. No file name has a slash.
+PLACEHOLDER = "/placeholder"
+
 CALENDAR = "dim_date"
 STAGING = "staged_rows"
 STAGED_LINES = "staged_lines"

@@ -1,4 +1,7 @@
-"""The calendar dimension."""
+"""The calendar dimension, and the way between its days and keys.
+
+Where no calendar is given the standard one is meant, whose keys are computed without a join.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.functions.dates import CALENDAR_DAYS, CALENDAR_START
+from starboard.functions.dates import CALENDAR_DAYS, CALENDAR_START, DAY_SECONDS, date_key, date_of_key
+from starboard.operators.lookup import lookup
 
 
 def calendar(spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
@@ -23,3 +27,18 @@ def calendar(spark: SparkSession, start: date = CALENDAR_START, days: int = CALE
         F.month(day).alias("month"),
         F.year(day).alias("year"),
     )
+
+
+def with_date_key(rows: DataFrame, epoch: str, key: str, days: DataFrame | None = None) -> DataFrame:
+    """Add the ``key`` of the UTC day of epoch seconds, or null if the calendar lacks that day."""
+    if days is None:
+        return rows.withColumn(key, date_key(F.col(epoch)))
+    keys = days.selectExpr("bigint(unix_date(fulldate)) AS _day", f"dim_date_id AS {key}")
+    return lookup(rows.withColumn("_day", F.floor(F.col(epoch) / DAY_SECONDS)), keys, ["_day"]).drop("_day")
+
+
+def with_fulldate(rows: DataFrame, key: str, days: DataFrame | None = None) -> DataFrame:
+    """Add the ``fulldate`` that a date key stands for, or null if the calendar lacks that key."""
+    if days is None:
+        return rows.withColumn("fulldate", date_of_key(F.col(key)))
+    return lookup(rows, days.selectExpr(f"dim_date_id AS {key}", "fulldate"), [key])

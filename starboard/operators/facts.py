@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import renamed
-from starboard.functions.dates import date_key, date_of_key
 from starboard.model import Dimension, Fact
+from starboard.operators.calendar import with_date_key, with_fulldate
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup_all
 from starboard.operators.members import stack_members
@@ -52,25 +52,21 @@ def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | Non
     return lookup_all(facts, lookups, probe)
 
 
-def fact_rows(staged: DataFrame, fact: Fact, members: Members) -> DataFrame:
-    """Per load, the distinct combinations of a fact's keys and measure.
+def fact_rows(staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None = None) -> DataFrame:
+    """Per load, the distinct combinations of a fact's keys and measure, with date keys from the calendar ``days``.
 
     Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed.
     """
     resolved = with_member_keys(staged.selectExpr("load_id", *fact.staged), _members_of(fact, members))
-    computed = {fact.date_key: date_key(F.col(fact.staged_epoch)), fact.measure: F.col(fact.staged_measure)}
-    return resolved.withColumns(computed).selectExpr(*fact.grain, "load_id").distinct()
+    dated = with_date_key(resolved, fact.staged_epoch, fact.date_key, days)
+    return dated.selectExpr(*fact.foreign_keys, f"{fact.staged_measure} AS {fact.measure}", "load_id").distinct()
 
 
-def readable_facts(facts: Mapping[Fact, DataFrame], members: Members) -> DataFrame:
+def readable_facts(facts: Mapping[Fact, DataFrame], members: Members, days: DataFrame | None = None) -> DataFrame:
     """The rows of both fact tables in one shape, with names and dates in the place of keys."""
     parts = (
-        with_member_names(rows, _members_of(fact, members)).withColumns(
-            {
-                "fact_table": F.lit(fact.name),
-                "fulldate": date_of_key(F.col(fact.date_key)),
-                "measure": F.col(fact.measure),
-            }
+        with_fulldate(with_member_names(rows, _members_of(fact, members)), fact.date_key, days).selectExpr(
+            "*", f"'{fact.name}' AS fact_table", f"{fact.measure} AS measure"
         )
         for fact, rows in facts.items()
     )

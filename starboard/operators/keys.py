@@ -1,4 +1,4 @@
-"""Surrogate keys without a central counter. Both schemes give a retried task the same keys again."""
+"""Surrogate keys without a central counter. Under both schemes a retried task hands out the same set of keys."""
 
 from __future__ import annotations
 
@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import quoted
-from starboard.operators.ordering import with_position
+from starboard.operators.ordering import PLACE_BITS, with_position
 from starboard.session import shuffle_width
 
-LANES_PER_PARTITION = 16
-
 
 def with_unique_keys(rows: DataFrame, name: str, above: int) -> DataFrame:
-    """Add unique keys greater than ``above``, in a single pass.
+    """Add unique keys greater than ``above`` to rows that come out of a shuffle, without moving them again.
 
-    Rows are hashed into lanes, and lane ``i`` of ``n`` hands out ``i``, ``i + n``, ``i + 2n`` and so on. No
-    lane needs to know the length of another, and as lanes are about equally long few keys go unused.
+    Partition ``i`` of ``n`` hands out ``i``, ``i + n``, ``i + 2n`` and so on. None needs to know the length of
+    another, and as long as they are about equally long few keys go unused.
     """
-    lanes, columns = LANES_PER_PARTITION * shuffle_width(rows.sparkSession), quoted(rows.columns)
-    laned = rows.selectExpr("*", f"pmod(xxhash64({columns}), {lanes}) + 1 AS _lane")
-    earlier_in_lane = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns}) - 1L"
-    return laned.selectExpr(f"{above}L + _lane + {lanes} * ({earlier_in_lane}) AS {name}", "* EXCEPT (_lane)")
+    lanes = shuffle_width(rows.sparkSession)
+    lane = f"if(spark_partition_id() < {lanes}, spark_partition_id(), raise_error('rows must be shuffled to get keys'))"
+    earlier_in_lane = f"monotonically_increasing_id() % {2**PLACE_BITS}"
+    return rows.selectExpr(f"{above}L + 1 + {lane} + {lanes} * ({earlier_in_lane}) AS {name}", "*")
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in even ranges of a column, so that each value lands in few files and a hot one is still split."""
+    return rows.repartitionByRange(column, F.expr(f"xxhash64({quoted(rows.columns)})")).sortWithinPartitions(
+        column, *rows.columns
+    )
 
 
 def with_dense_keys(rows: DataFrame, name: str, above: int, order: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import is_complete, renamed
-from starboard.model import Dimension
+from starboard.model import PLACEHOLDER, Dimension
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import narrowed
 
@@ -20,15 +20,15 @@ def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null
     complete key belongs to the first load that has it, and a key holding a null matches nothing, so every
     load that has it adds it again. With ``null_safe``, null matches null and no key is ever added twice.
 
-    Staged and stored keys meet in one aggregation rather than a join. That takes a single shuffle, before
-    which repeats on either side are merged, so frequent keys cost no more than rare ones.
+    Staged and stored keys meet in one aggregation rather than a join, so frequent keys cost no more than rare
+    ones. Finding the first load takes a sort, which is spared the staged rows' repeats by hashing them away first.
     """
     keys = dimension.natural_key
     delivered = staged.selectExpr(*renamed(dimension.staged, keys), "load_id", "false AS is_stored")
     known = narrowed(stored, delivered.selectExpr(*keys)).selectExpr(*keys, "true AS is_stored")
     apart_per_load = [] if null_safe else [F.when(~is_complete(keys), F.col("load_id"))]
     return (
-        union_all([delivered, known])
+        union_all([delivered.distinct(), known])
         .groupBy(*keys, *apart_per_load)
         .agg(F.expr("min(load_id) AS load_id"), F.expr("bool_or(is_stored) AS is_stored"))
         .filter("NOT is_stored")
@@ -36,6 +36,11 @@ def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null
     )
 
 
+def without_placeholders(members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+    """Placeholders all have a null natural key, and yet each stands for another member."""
+    return {name: rows.filter(f"load_id IS DISTINCT FROM '{PLACEHOLDER}'") for name, rows in members.items()}
+
+
 def stack_members(members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Several dimensions in one shape, with the natural key as ``value_1`` and ``value_2``, for one job to examine."""
     return union_all(

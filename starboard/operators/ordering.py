@@ -23,7 +23,7 @@ from starboard.storage.scratch import materialize
 ROWS_PER_SLICE = 256
 
 # ``monotonically_increasing_id`` holds a row's place in its partition in this many bits, and the partition above.
-_PLACE_BITS = 33
+PLACE_BITS = 33
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -33,11 +33,11 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     one count per range is collected.
     """
     ranged = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, _PLACE_BITS).cast("int")
+    part = F.shiftright(name, PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())
     firsts = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1))
     first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), part)
-    return ranged.withColumn(name, first + F.col(name) % 2**_PLACE_BITS)
+    return ranged.withColumn(name, first + F.col(name) % 2**PLACE_BITS)
 
 
 @dataclass(frozen=True)

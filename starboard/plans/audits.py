@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import is_overlong
-from starboard.functions.dates import FIRST_SECOND, date_of_epoch, in_calendar, is_date_key
+from starboard.functions.dates import FIRST_SECOND, date_of_epoch, in_calendar
+from starboard.jobs.calendar import custom_calendar
 from starboard.model import FACT_ADVERT, FACTS, STAGED_COLUMNS, STAGING, STAR_TABLES, TEXT_LIMITS, Fact
+from starboard.operators.calendar import with_fulldate
 from starboard.operators.facts import member_usage
 from starboard.operators.gaps import key_ranges
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup_all
-from starboard.operators.members import stack_members
+from starboard.operators.members import stack_members, without_placeholders
 from starboard.storage.warehouse import Warehouse
 
 
@@ -79,7 +81,7 @@ def calendar_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys stored more than once. Complete ones among them double every fact loaded for them."""
     return (
-        stack_members(Warehouse(spark, data_dir).members())
+        stack_members(without_placeholders(Warehouse(spark, data_dir).members()))
         .groupBy("dim_table", "value_1", "value_2")
         .agg(
             F.count("*").alias("n_rows"),
@@ -152,7 +154,8 @@ def _unresolved_keys_of(warehouse: Warehouse, fact: Fact) -> DataFrame:
     ]
     checked = lookup_all(warehouse.read(fact).select(fact.key, "load_id", *fact.foreign_keys), lookups)
     per_load = (
-        checked.withColumn(f"has_{fact.date_key}", is_date_key(F.col(fact.date_key)))
+        with_fulldate(checked, fact.date_key, custom_calendar(warehouse))
+        .withColumn(f"has_{fact.date_key}", F.isnotnull("fulldate"))
         .groupBy("load_id")
         .agg(
             F.count("*").alias("n_rows"),

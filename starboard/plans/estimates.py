@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import date_of_key, in_calendar, is_date_key
+from starboard.jobs.calendar import with_standard_dates
 from starboard.model import DIM_COMPANY, DIMENSIONS, FACT_APPLICANT, STAGING, Dimension
 from starboard.operators.facts import with_member_names
 from starboard.operators.grouping import rollup_with_depth
@@ -52,7 +53,7 @@ def approx_apply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """How many seconds after publication people apply, per sector: exact extremes and estimated quantiles."""
     published, applied = F.col("adverts_publicationdatetime"), F.col("applicants_applicationdate")
     return (
-        Warehouse(spark, data_dir)
+        with_standard_dates(spark, data_dir)
         .read(STAGING)
         .filter(in_calendar(published) & in_calendar(applied))
         .select("sector", (applied - published).alias("delay"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import renamed
-from starboard.functions.dates import date_key, in_seconds
+from starboard.functions.dates import in_seconds
+from starboard.jobs.calendar import custom_calendar
 from starboard.jobs.landing import ARCHIVE_STEP, load_landing
 from starboard.jobs.lines import load_lines
 from starboard.jobs.star import StarLoader
@@ -32,6 +33,7 @@ from starboard.model import (
     Fact,
     StarTable,
 )
+from starboard.operators.calendar import with_date_key
 from starboard.operators.facts import readable_facts, with_member_keys, with_member_names
 from starboard.operators.flatten import flatten_documents
 from starboard.operators.grouping import count_each, union_all
@@ -235,11 +237,10 @@ def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     # Staged rows repeat. Their place in the file tells them apart, so that repeats are spread over tasks too.
     staged = warehouse.read(STAGING).withColumn("_place", F.col("_metadata.row_index"))
-    return with_member_keys(staged, warehouse.members()).select(
-        "load_id",
-        *(dimension.key for dimension in DIMENSIONS),
-        *(date_key(F.col(fact.staged_epoch)).alias(fact.date_key) for fact in FACTS),
-    )
+    keyed, days = with_member_keys(staged, warehouse.members()), custom_calendar(warehouse)
+    for fact in FACTS:
+        keyed = with_date_key(keyed, fact.staged_epoch, fact.date_key, days)
+    return keyed.select("load_id", *(dimension.key for dimension in DIMENSIONS), *(fact.date_key for fact in FACTS))
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
@@ -256,4 +257,4 @@ def _load_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
 
 
 def _new_facts(warehouse: Warehouse, gained: Mapping[StarTable, DataFrame]) -> DataFrame:
-    return readable_facts({fact: gained[fact] for fact in FACTS}, warehouse.members())
+    return readable_facts({fact: gained[fact] for fact in FACTS}, warehouse.members(), custom_calendar(warehouse))

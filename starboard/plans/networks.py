@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import is_date_key
 from starboard.functions.text import tidy_name
+from starboard.jobs.calendar import with_standard_dates
 from starboard.model import DIM_ADVERT, DIM_JOB, FACT_ADVERT, FACT_APPLICANT, STAGING
 from starboard.operators.facts import with_member_names
 from starboard.operators.graph import connected_groups, links_by_shared_value, page_rank
@@ -39,7 +40,7 @@ def job_repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Rank companies by PageRank over the steps that applicants take from one company to the next."""
     visits = (
-        Warehouse(spark, data_dir)
+        with_standard_dates(spark, data_dir)
         .read(FACT_APPLICANT)
         .selectExpr("dim_applicant_id AS applicant", "application_date_id AS day", "dim_company_id AS target")
         .filter(F.isnotnull("applicant") & F.isnotnull("target") & is_date_key(F.col("day")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
+from starboard.jobs.calendar import with_standard_dates
 from starboard.learning.demand import DemandModel
 from starboard.learning.identities import resolve_people
 from starboard.learning.recommender import recommend
@@ -62,5 +63,5 @@ def recommend_companies(
 
 def resolve_applicant_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each application fact: spellings joined, and namesakes parted by age, place and time."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = with_standard_dates(spark, data_dir)
     return resolve_people(warehouse.read(FACT_APPLICANT), warehouse.read(DIM_APPLICANT), warehouse.read(DIM_LOCATION))

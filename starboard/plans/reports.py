@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import CALENDAR_DAYS, date_of_key, is_date_key
+from starboard.jobs.calendar import with_standard_dates
 from starboard.model import (
     DELIVERY_ORDER,
     DIM_COMPANY,
@@ -38,7 +39,7 @@ def applications_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = date_of_key(F.col("application_date_id"))
     levels = ["company_sector", "year", "month"]
-    dated = _applications(Warehouse(spark, data_dir), DIM_COMPANY).withColumns(
+    dated = _applications(with_standard_dates(spark, data_dir), DIM_COMPANY).withColumns(
         {"year": F.year(day), "month": F.month(day)}
     )
     return rollup_with_depth(
@@ -58,7 +59,7 @@ def advert_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.when(F.col("active_days").between(*PLAUSIBLE_ACTIVE_DAYS), F.col("active_days"))
     year = F.year(date_of_key(F.col("publication_date_id")))
     cells = (
-        _adverts(Warehouse(spark, data_dir), DIM_STATUS, DIM_LOCATION)
+        _adverts(with_standard_dates(spark, data_dir), DIM_STATUS, DIM_LOCATION)
         .groupBy("status", "city", year.alias("year"))
         .agg(F.count("*").alias("n_adverts"), F.count(days).alias("n_timed"), F.sum(days).alias("days"))
     )
@@ -90,7 +91,7 @@ def top_companies_per_city(spark: SparkSession, data_dir: str, places: int = 3)
 
 def job_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, whatever its titles: adverts placed, applications received, and days until the first."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = with_standard_dates(spark, data_dir)
 
     def by_job(facts: DataFrame, date_key: str, item: Column, count: str, first: str) -> DataFrame:
         return (
@@ -145,7 +146,7 @@ def daily_open_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     and only the sector's running total is filled in between those changes.
     """
     changes = (
-        _adverts(Warehouse(spark, data_dir), DIM_COMPANY)
+        _adverts(with_standard_dates(spark, data_dir), DIM_COMPANY)
         .filter(is_date_key(F.col("publication_date_id")) & (F.col("active_days") >= 1))
         .selectExpr(
             "company_sector",
@@ -174,7 +175,7 @@ def weekly_application_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     week = F.trunc(date_of_key(F.col("application_date_id")), "week")
     by_week = Window.partitionBy("company_sector").orderBy("week_start")
     busy_weeks = (
-        _applications(Warehouse(spark, data_dir), DIM_COMPANY)
+        _applications(with_standard_dates(spark, data_dir), DIM_COMPANY)
         .filter(is_date_key(F.col("application_date_id")))
         .groupBy("company_sector", week.alias("week_start"))
         .count()
@@ -196,7 +197,7 @@ def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the base for seasonal figures by weekday, week number, month or day of the year.
     """
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = with_standard_dates(spark, data_dir)
     counts = count_each(
         "dim_date_id",
         {
@@ -209,7 +210,7 @@ def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each application fact, which names no advert, to its job's latest advert published by then."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = with_standard_dates(spark, data_dir)
     adverts = warehouse.read(FACT_ADVERT).filter("dim_advert_id IS NOT NULL")
     latest_of_day = last_per_group(
         adverts, ["dim_job_id", "publication_date_id"], [FACT_ADVERT.key], ["dim_advert_id", "active_days"]
@@ -230,7 +231,7 @@ def applicant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.col("application_date_id")
     # An applicant has at most 360 months, however many applications they made.
     active_months = (
-        Warehouse(spark, data_dir)
+        with_standard_dates(spark, data_dir)
         .read(FACT_APPLICANT)
         .filter(F.isnotnull("dim_applicant_id") & is_date_key(day))
         .groupBy("dim_applicant_id")

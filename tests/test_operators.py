@@ -18,9 +18,11 @@ from starboard.operators import graph
 from starboard.operators.calendar import calendar
 from starboard.operators.copies import find_copies
 from starboard.operators.gaps import key_ranges
-from starboard.operators.keys import with_dense_keys, with_unique_keys
+from starboard.operators.keys import clustered, with_dense_keys, with_unique_keys
 from starboard.operators.lookup import lookup, narrowed
 from starboard.operators.ordering import ROWS_PER_SLICE, SlicedWindow
+from starboard.operators.sizes import estimated_bytes
+from starboard.storage.scratch import materialize
 from tests.support import assert_same_rows, frame, largest_partition_share, physical_plan, rows_of
 
 # With eight shuffle partitions an even share is 0.125, and an unsplit hot key would give over 0.33.
@@ -79,6 +81,13 @@ def test_lookup_broadcasts_only_within_the_limit(spark, skewed, names):
     assert broadcast == ["_asked_key"]
 
 
+def test_a_table_that_only_compression_makes_small_is_not_broadcast(spark):
+    table = materialize(spark.range(300_000).selectExpr("xxhash64(id) AS key", "repeat('x', 400) AS address"))
+    assert estimated_bytes(table) < 5 * 2**20
+    plan = physical_plan(lookup(spark.range(3_000_000).toDF("key"), table, ["key"]))
+    assert "Broadcast" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(skewed, names):
     with pytest.raises(TypeError):
         lookup(skewed, names.withColumn("key", F.col("key").cast("int")), ["key"])
@@ -112,12 +121,17 @@ def test_sliced_window_splits_a_hot_group(skewed, uncoalesced):
     assert largest_partition_share(window.row_number("place").rows) < BALANCED
 
 
-def test_unique_keys_are_compact_and_independent_of_the_layout(skewed):
-    keyed = rows_of(with_unique_keys(skewed, "new_key", above=2**40))
-    keys = {row[0] for row in keyed}
+def test_unique_keys_are_compact_and_a_hot_cluster_is_split(skewed, uncoalesced):
+    keyed = with_unique_keys(clustered(skewed, "key"), "new_key", above=2**40)
+    keys = {row[0] for row in rows_of(keyed)}
     assert len(keys) == 30_000
     assert 2**40 < min(keys) and max(keys) < 2**40 + 45_000
-    assert_same_rows(rows_of(with_unique_keys(skewed.repartition(5), "new_key", above=2**40)), keyed)
+    assert largest_partition_share(keyed) < BALANCED
+
+
+def test_unique_keys_refuse_more_partitions_than_lanes(skewed):
+    with pytest.raises(Exception, match="must be shuffled"):
+        rows_of(with_unique_keys(skewed.repartition(9), "new_key", above=0))
 
 
 def test_dense_keys_follow_the_order_without_a_single_partition(skewed):

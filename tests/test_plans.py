@@ -8,6 +8,7 @@ import pytest
 
 from starboard.model import DIM_JOB, FACT_APPLICANT, STAGING
 from starboard.operators.facts import fact_rows
+from starboard.operators.keys import with_unique_keys
 from starboard.operators.members import new_members
 from starboard.plans.catalog import QUERIES
 from starboard.storage.warehouse import Warehouse
@@ -43,11 +44,12 @@ def test_each_table_is_scanned_once_and_shuffled_no_more_than_needed(spark, awkw
     assert (count_steps(plan, "Scan parquet"), count_steps(plan, "Exchange")) == (scans, shuffles)
 
 
-def test_new_members_take_one_shuffle_of_their_own_columns(spark, awkward_dir, without_broadcast):
+def test_new_members_are_hashed_before_any_sort_and_keyed_in_place(spark, awkward_dir, without_broadcast):
     star = Warehouse(spark, awkward_dir)
-    plan = physical_plan(new_members(star.read(STAGING), star.read(DIM_JOB), DIM_JOB))
+    plan = physical_plan(with_unique_keys(new_members(star.read(STAGING), star.read(DIM_JOB), DIM_JOB), "key", 0))
     assert read_schemas(plan) == ["load_id:string,id:string,title:string", "id:string,title:string"]
-    assert count_steps(plan, "Exchange") == 1
+    assert re.search(r"^\(\d+\) (HashAggregate|Sort|Exchange)", plan, re.MULTILINE)[1] == "HashAggregate"
+    assert count_steps(plan, "Exchange") == 2
 
 
 def test_facts_read_only_their_own_columns_and_lose_their_repeats_by_hashing(spark, awkward_dir, without_broadcast):

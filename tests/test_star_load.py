@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from starboard.jobs.calendar import add_days, custom_calendar
 from starboard.jobs.star import StarLoader
-from starboard.model import DIMENSIONS, FACTS, STAGING
+from starboard.model import CALENDAR, DIMENSIONS, FACT_ADVERT, FACT_APPLICANT, FACTS, SCHEMAS, STAGING
 from starboard.operators import lookup
+from starboard.operators.calendar import calendar
 from starboard.operators.facts import readable_facts
+from starboard.plans.reports import advert_cube
 from starboard.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, files_read, frame, rows_of
 
 LOADS = ["load 1.json", "load 2.json", "load 7.json"]
 
@@ -36,3 +39,32 @@ def test_a_small_load_gives_the_same_star_when_the_dimensions_are_large(spark, a
     surrogate_keys = {dimension.key for dimension in DIMENSIONS}
     monkeypatch.setattr(lookup, "is_small", lambda rows, pieces=1: rows.columns[0] not in surrogate_keys)
     assert_same_rows(loaded(spark, awkward_dir, [LOADS], null_safe=null_safe), expected)
+
+
+def test_replaying_one_load_of_many_leaves_most_files_alone(spark, warehouse, uncoalesced):
+    rows = [{"load_id": f"load {n % 37 if n % 3 else 'hot'}", "applicants_age": n} for n in range(6000)]
+    staged, fact = frame(spark, rows, SCHEMAS[STAGING]), FACT_APPLICANT
+    StarLoader(warehouse).load(staged, [fact])
+    files = files_read(warehouse.read(fact))
+    assert len(files) == 8 and len(files_read(warehouse.read(fact).filter("load_id = 'load hot'"))) >= 3
+
+    StarLoader(warehouse, replace_loads=True).load(staged.filter("load_id = 'load 20'"), [fact])
+    assert len(files & files_read(warehouse.read(fact))) >= 6
+    assert sorted(rows_of(warehouse.read(fact).select("age"))) == [(n,) for n in range(6000)]
+
+
+def test_date_keys_come_from_the_stored_calendar(spark, warehouse):
+    now, epochs = datetime(2025, 1, 1), [1_500_000_000, -1, 86_400, 2**63 - 1]
+    own = calendar(spark, date(2000, 1, 1)).selectExpr("*", "cast(NULL AS timestamp_ntz) AS insert_date")
+    warehouse.table(CALENDAR).append(own)
+    for _ in range(2):
+        add_days(warehouse, date(1969, 12, 30), date(1970, 1, 1), now)
+    assert warehouse.read(CALENDAR).count() == 10_953
+
+    staged = frame(spark, [{"load_id": "a", FACT_ADVERT.staged_epoch: epoch} for epoch in epochs], SCHEMAS[STAGING])
+    facts = StarLoader(warehouse, now).load(staged, [FACT_ADVERT])[FACT_ADVERT]
+    assert_same_rows(rows_of(facts.select(FACT_ADVERT.date_key)), [(6405,), (10_952,), (None,)])
+    named = readable_facts(warehouse.facts(), warehouse.members(), custom_calendar(warehouse))
+    assert_same_rows(rows_of(named.select("fulldate")), [(date(2017, 7, 14),), (date(1969, 12, 31),), (None,)])
+    with pytest.raises(ValueError, match="count from 2009-01-01"):
+        advert_cube(spark, warehouse.root)
