@@ -117,3 +117,51 @@ LEFT JOIN dim_job USING (dim_job_id)
 LEFT JOIN dim_location USING (dim_location_id)
 LEFT JOIN dim_applicant USING (dim_applicant_id)
 LEFT JOIN calendar ON date_key = application_date_id"""
+
+EXPIRE_APPLICANT_DATA = """
+SELECT dim_applicant_id, greatest(max(member.insert_date), max(fact.insert_date)) AS last_loaded_at,
+    count(fact_job_applicant_id) AS facts_cleared, count(age) AS ages_cleared
+FROM dim_applicant AS member LEFT JOIN fact_job_applicant AS fact USING (dim_applicant_id)
+GROUP BY dim_applicant_id
+HAVING last_loaded_at < '2022-01-01'"""
+
+EXTEND_CALENDAR = f"""
+WITH {CALENDAR},
+days AS (
+    FROM calendar
+    UNION ALL
+    SELECT 10950 + row_number() OVER (ORDER BY range), range::DATE
+    FROM range(DATE '2000-01-01', DATE '2050-01-01', INTERVAL 1 DAY)
+    WHERE range::DATE NOT IN (SELECT fulldate FROM calendar)
+),
+times AS (
+    SELECT load_id, 'adverts_publicationdatetime' AS column_name, adverts_publicationdatetime AS secs FROM staged_rows
+    UNION ALL SELECT load_id, 'applicants_applicationdate', applicants_applicationdate FROM staged_rows
+)
+SELECT load_id, column_name, date_key AS dim_date_id, count(*) AS n_rows, fulldate,
+    (dayofweek(fulldate) + 1)::INT AS day_of_week, day(fulldate)::INT AS day_of_month,
+    dayofyear(fulldate)::INT AS day_of_year, week(fulldate)::INT AS week_of_year,
+    month(fulldate)::INT AS month, year(fulldate)::INT AS year
+FROM times LEFT JOIN days ON floor(secs / 86400) = fulldate - DATE '1970-01-01'
+GROUP BY load_id, column_name, date_key, fulldate"""
+
+STAR_TO_DATABASE = f"""
+WITH {ALL_MEMBERS}, {CALENDAR},
+offered (table_name, row_key, is_early, n_bytes, fits) AS (
+    SELECT dim_table, member_key, insert_date < '2023-01-01', strlen(concat(value_1, value_2)),
+        strlen(concat(value_1))
+            <= CASE dim_table WHEN 'dim_job' THEN 36 WHEN 'dim_advert' THEN 36 WHEN 'dim_status' THEN 8 ELSE 255 END
+        AND strlen(concat(value_2)) <= CASE dim_table WHEN 'dim_advert' THEN 2500 ELSE 255 END
+    FROM members
+    UNION ALL SELECT 'dim_date', date_key, true, 0, true FROM calendar
+    UNION ALL SELECT 'fact_job_advert', fact_job_advert_id, insert_date < '2023-01-01', strlen(load_id), true
+    FROM fact_job_advert
+    UNION ALL SELECT 'fact_job_applicant', fact_job_applicant_id, insert_date < '2023-01-01', strlen(load_id), true
+    FROM fact_job_applicant
+)
+SELECT table_name, count(*) FILTER (fits AND is_early) AS rows_first,
+    count(*) FILTER (fits AND NOT is_early) AS rows_second, count(*) FILTER (NOT fits) AS n_rejected,
+    count(*) FILTER (fits) AS n_rows, coalesce(max(row_key) FILTER (fits), 0) AS highest_key,
+    coalesce(sum(n_bytes) FILTER (fits), 0)::BIGINT AS text_bytes
+FROM offered
+GROUP BY table_name"""

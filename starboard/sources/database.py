@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from typing import Any
 from urllib.parse import unquote, urlsplit
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starboard.session import is_single_process
 from starboard.storage import scratch
@@ -16,6 +21,9 @@ from starboard.storage.paths import StorePath
 SETTINGS_PREFIX = "spark.starboard.jdbc."
 WRITE_ATTEMPTS = 3
 
+# Longer than any declared text, so that the target refuses an overlong value rather than the cast cutting it.
+_ANY_TEXT = "VARCHAR(32000)"
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -45,19 +53,41 @@ class DatabaseTable:
         connections = int(options.pop("connections", cls.connections))
         return cls(url, options.pop("table", default_name), options, connections)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content. An existing table is emptied, not dropped, so it keeps its declared types.
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        """Make a schema in the table's database, unless it exists."""
+        with self._transaction(spark) as statement:
+            with closing(statement.getConnection().getMetaData().getSchemas()) as found:
+                existing = [found.getString(1).lower() for _ in iter(found.next, False)]
+            if schema.lower() not in existing:
+                statement.executeUpdate(f"CREATE SCHEMA {schema}")
+
+    def create(self, spark: SparkSession, types: Mapping[str, str], key: str) -> None:
+        """Make the table with these SQL types and primary key, unless it exists."""
+        if not self._column_types(spark):
+            columns = ", ".join(f'"{name}" {kind}{" NOT NULL" * (name == key)}' for name, kind in types.items())
+            self._execute(spark, f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("{key}"))')
 
-        Each task is one transaction. If its executor is lost just after the commit, Spark runs it again and its
-        rows arrive twice. The rows are therefore counted afterwards, and a write that does not add up is redone.
+    def overwrite(self, rows: DataFrame, index: str | None = None) -> DataFrame:
+        """Replace the content in one transaction, so that a failure leaves the old rows. Returns the rows as sent.
+
+        An existing table keeps its declared types. A new one gets an index on the column ``index``.
         """
-        options = {"truncate": "true", "batchsize": "10000", **self.options}
-        expected = rows.count()
-        for _ in range(WRITE_ATTEMPTS):
-            rows.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", options)
-            if self.count(rows.sparkSession) == expected:
-                return
-        raise RuntimeError(f"{self.name} does not hold the {expected} rows that were written to it")
+        spark = rows.sparkSession
+        if not self._column_types(spark):
+            rows.limit(0).write.jdbc(self.url, self.name, properties=dict(self.options))
+            if index:
+                self._execute(spark, f'CREATE INDEX by_{uuid4().hex[:12]} ON {self.name} ("{index}")')
+        rows, n_rows = scratch.materialize_measuring(rows, F.count("*"))
+        self._insert(rows, n_rows, f"DELETE FROM {self.name}")
+        return rows
+
+    def append_missing(self, rows: DataFrame, key: str) -> int:
+        """Add, in one transaction, the rows whose unique integer ``key`` the table lacks. Returns their number."""
+        missing = rows.join(self.read_by_key(rows, key).select(key), key, "left_anti")
+        missing, n_rows = scratch.materialize_measuring(missing, F.count("*"))
+        if n_rows:
+            self._insert(missing, n_rows)
+        return n_rows
 
     def count(self, spark: SparkSession) -> int:
         """The number of rows, counted by the database."""
@@ -76,6 +106,72 @@ class DatabaseTable:
         cuts = rows.approxQuantile(split_by, shares, 0.01) if shares else []
         return [int(cut) for cut in cuts if abs(cut) < 2**63]
 
+    def read_by_key(self, similar_rows: DataFrame, key: str) -> DataFrame:
+        """``read`` in even ranges of a key whose values are spread like those of ``similar_rows``."""
+        return self.read(similar_rows.sparkSession, key, self.even_cuts(similar_rows, key))
+
+    def _insert(self, rows: DataFrame, n_rows: int, *first: str) -> None:
+        """Fill a side table from the executors, then run ``first`` and copy it over in one transaction.
+
+        If an executor is lost just after its commit, Spark runs its task again and those rows arrive twice. The side
+        table is therefore counted, and filled anew if it does not add up.
+        """
+        spark, side = rows.sparkSession, replace(self, name=f"{self.name}_{uuid4().hex[:8]}")
+        options = {"batchsize": "10000", **self.options}
+        try:
+            for _ in range(WRITE_ATTEMPTS):
+                rows.repartition(self.connections).write.jdbc(self.url, side.name, "overwrite", options)
+                if side.count(spark) == n_rows:
+                    break
+            else:
+                raise RuntimeError(f"{side.name} does not hold the {n_rows} rows that were written to it")
+            sent, declared = side._column_types(spark), self._column_types(spark)
+            spellings = {name.lower(): name for name in declared}
+            targets = [spellings.get(name.lower(), name) for name in sent]
+            names = ", ".join(f'"{target}"' for target in targets)
+            values = ", ".join(
+                f'CAST("{name}" AS {_ANY_TEXT})' if kind == "CLOB" and declared.get(target) != kind else f'"{name}"'
+                for (name, kind), target in zip(sent.items(), targets)
+            )
+            self._execute(spark, *first, f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {side.name}")
+        finally:
+            if side._column_types(spark):
+                self._execute(spark, f"DROP TABLE {side.name}")
+
+    def _column_types(self, spark: SparkSession) -> dict[str, str]:
+        """Empty if there is no such table, which databases report in no common way but by refusing the query."""
+        with closing(self._connect(spark)) as connection:
+            try:
+                columns = connection.createStatement().executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return {}
+            described = columns.getMetaData()
+            places = range(1, described.getColumnCount() + 1)
+            return {described.getColumnName(place): described.getColumnTypeName(place) for place in places}
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as statement:
+            for text in statements:
+                statement.executeUpdate(text)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Any]:
+        """A JDBC statement, whose work is committed at the end of the block or not at all."""
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self, spark: SparkSession) -> Any:
+        """A connection made as Spark's JDBC source makes its own."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.name, settings)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
 
 def _ranges(column: str | None, cuts: Sequence[int]) -> list[str] | None:
     if not cuts:

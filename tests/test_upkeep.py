@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starboard.jobs.derived import export_wide_applications, refresh_summary, upsert
+from starboard.jobs.publishing import publish_star, published_table
 from starboard.jobs.repairs import (
     add_placeholder_members,
     merge_members,
     remove_reloaded_facts,
     remove_unfinished_loads,
 )
+from starboard.jobs.retention import erase_expired_applicants
 from starboard.jobs.star import StarLoader
-from starboard.model import DIMENSIONS, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
-from starboard.sources.database import DatabaseTable
+from starboard.model import DIM_APPLICANT, DIM_STATUS, DIMENSIONS, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
+from starboard.plans.reports import applicant_ages_by_sector
 from starboard.session import configured
+from starboard.sources.database import DatabaseTable
 from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of
@@ -93,6 +97,36 @@ def test_placeholders_leave_no_key_dangling_and_no_row_changed(star):
     assert add_placeholder_members(star, datetime(2025, 1, 2)).isEmpty() and versions(star) == before
 
 
+def test_placeholders_change_no_report_and_are_never_merged(spark, awkward_dir, tmp_path):
+    star = Warehouse(spark, shutil.copytree(awkward_dir, f"{tmp_path}/star"))
+    report = rows_of(applicant_ages_by_sector(spark, star.root))
+    added = {row[:2] for row in rows_of(add_placeholder_members(star, datetime(2025, 1, 1)))}
+    assert_same_rows(rows_of(applicant_ages_by_sector(spark, star.root)), report)
+    merged = {(table, key) for table, *keys, _ in rows_of(merge_members(star)) for key in keys}
+    assert added and merged and not added & merged
+
+
+def test_expiry_erases_only_the_expired_and_leaves_them_in_no_file(star):
+    stored, cutoff = contents(star), datetime(2023, 10, 1)
+    stale = {DIM_APPLICANT.key: 777_777, "first_name": "Stale", "insert_date": datetime(2020, 1, 1)}
+    fact = {FACT_APPLICANT.key: 888_888, "age": 41, "load_id": "old", **stale}
+    for table, row in ((DIM_APPLICANT, stale), (FACT_APPLICANT, fact)):
+        star.table(table).append(frame(star.spark, [row], table.schema))
+    erased = rows_of(erase_expired_applicants(star, cutoff))
+    expired, after = {row[0] for row in erased}, contents(star)
+
+    assert (777_777, datetime(2020, 1, 1), 1, 1) in erased
+    assert after[DIM_APPLICANT] == {key: row for key, row in stored[DIM_APPLICANT].items() if key not in expired}
+    cleared = {DIM_APPLICANT.key: None, "age": None}
+    assert after[FACT_APPLICANT].pop(888_888).items() >= cleared.items()
+    assert after[FACT_APPLICANT] == {
+        key: row | cleared if row[DIM_APPLICANT.key] in expired else row for key, row in stored[FACT_APPLICANT].items()
+    }
+    assert star.spark.read.parquet(*star.read(DIM_APPLICANT).inputFiles()).filter("first_name = 'Stale'").isEmpty()
+    before = versions(star)
+    assert erase_expired_applicants(star, cutoff).isEmpty() and versions(star) == before
+
+
 def test_replacing_loads_twice_keeps_other_loads_and_unique_keys(star):
     staged, facts = star.read(STAGING), FACT_APPLICANT
     others = rows_of(star.read(facts).join(staged, "load_id", "left_anti"))
@@ -122,7 +156,7 @@ def test_a_refresh_counts_each_fact_once_even_if_loads_share_their_time(spark, w
     def refresh(*new_keys):
         rows = [{FACT_APPLICANT.key: key, "age": 20, "insert_date": datetime(2024, 1, 1)} for key in new_keys]
         warehouse.table(FACT_APPLICANT).append(frame(spark, rows, FACT_APPLICANT.schema))
-        summary = refresh_summary(warehouse.table("summary"), warehouse.read(FACT_APPLICANT))
+        summary = refresh_summary(warehouse.table("summary"), warehouse.table(FACT_APPLICANT))
         return rows_of(summary.select("n_facts", "age_sum", "outcome"))
 
     assert refresh(1, 2) == [(2, 40, "inserted")]
@@ -130,6 +164,20 @@ def test_a_refresh_counts_each_fact_once_even_if_loads_share_their_time(spark, w
     assert refresh(3) == [(3, 60, "updated")]
 
 
+def test_the_summary_equals_a_fresh_one_after_replay_repairs_and_rollback(star):
+    def summary(name: str) -> list[tuple]:
+        return rows_of(refresh_summary(star.table(name), star.table(FACT_APPLICANT)).drop("outcome"))
+
+    def replay(star: Warehouse) -> None:
+        StarLoader(star, replace_loads=True).load(star.read(STAGING).filter("load_id = 'load 5.json'"))
+
+    earlier = summary("running")
+    for change in (replay, merge_members, remove_reloaded_facts, remove_unfinished_loads):
+        change(star)
+        assert set(refreshed := summary("running")) != set(earlier)
+        assert_same_rows(earlier := refreshed, summary(change.__name__))
+
+
 def test_exporting_again_replaces_the_folders_by_year_and_month(star):
     for _ in range(2):
         export_wide_applications(star.table("export"), star)
@@ -155,12 +203,37 @@ def test_a_database_table_gives_back_exactly_what_was_last_written(spark, star):
 def test_a_database_write_that_a_retried_task_doubled_is_redone(spark, monkeypatch):
     write, is_first = DataFrameWriter.jdbc, iter([True])
 
-    def write_twice_at_first(writer, url, name, mode, options):
-        write(writer, url, name, mode, options)
-        if next(is_first, False):
-            write(writer, url, name, "append", options)
+    def write_twice_at_first(writer, url, name, mode=None, properties=None):
+        write(writer, url, name, mode, properties)
+        if mode == "overwrite" and next(is_first, False):
+            write(writer, url, name, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     table = DatabaseTable.from_session(spark, "numbers")
     table.overwrite(spark.range(3))
     assert sorted(rows_of(table.read(spark))) == [(0,), (1,), (2,)]
+
+
+def test_a_failed_overwrite_leaves_the_old_rows_and_the_declared_lengths(spark):
+    table = DatabaseTable.from_session(spark, "statuses")
+    table.create(spark, {"ID": "BIGINT", "STATUS": "VARCHAR(8)"}, "ID")
+    table.overwrite(frame(spark, [(1, "Active  "), (2, None)], "id long, status string"))
+    with pytest.raises(Exception, match="truncation"):
+        table.overwrite(frame(spark, [(3, "Open"), (4, "Suspended")], "id long, status string"))
+    assert sorted(rows_of(table.read(spark))) == [(1, "Active  "), (2, None)]
+
+
+def test_publishing_appends_only_missing_keys_and_stops_before_the_facts(spark, warehouse):
+    def publish(*statuses) -> dict:
+        members = frame(spark, statuses, DIM_STATUS.schema)
+        facts = frame(spark, [{FACT_ADVERT.key: 1, "load_id": "a"}], FACT_ADVERT.schema)
+        return publish_star({FACT_ADVERT.name: facts, DIM_STATUS.name: members}, database, warehouse, "board")
+
+    database = DatabaseTable.from_session(spark, "unused")
+    with pytest.raises(Exception, match="duplicate key"):
+        publish((5, "Active"), (5, "Again"))
+    assert publish((5, "Active"), (6, "Clôturée")) == {DIM_STATUS.name: 1, FACT_ADVERT.name: 1}
+    assert publish((2, ""), (5, "Changed"), (6, "Clôturée")) == {DIM_STATUS.name: 1, FACT_ADVERT.name: 0}
+    stored = published_table(database, "board", DIM_STATUS.name).read(spark)
+    assert sorted(row[:2] for row in rows_of(stored)) == [(2, ""), (5, "Active")]
+    assert [row[:2] for row in rows_of(warehouse.read("overlong_dim_status"))] == [(6, "Clôturée")]
