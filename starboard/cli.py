@@ -9,20 +9,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from starboard.jobs import repairs
+from starboard.jobs.calendar import add_days
 from starboard.jobs.derived import export_wide_applications, refresh_summary
 from starboard.jobs.landing import LoadSettings, load_landing
 from starboard.jobs.lines import load_lines
+from starboard.jobs.publishing import DEFAULT_SCHEMA, PUBLISHED_TABLES, publish_star
+from starboard.jobs.refusals import find_faults, refused_files, salvage_files
+from starboard.jobs.retention import erase_expired_applicants
 from starboard.jobs.star import StarLoader, utc_now
-from starboard.model import CALENDAR, FACT_APPLICANT, STAGING, STAR_TABLES
+from starboard.model import FACT_APPLICANT, STAGING
 from starboard.plans.catalog import QUERIES
 from starboard.session import build_session, for_each
 from starboard.sources.database import SETTINGS_PREFIX, DatabaseTable
-from starboard.sources.files import read_lines
+from starboard.sources.lines import read_lines
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.loads import FILES_PER_BATCH, watch_landing
 
@@ -49,11 +53,31 @@ def watch(arguments: Arguments) -> None:
 
 
 def lines(arguments: Arguments) -> None:
-    """Load files with one document per line. They stay where they are, and loading one again replaces its facts."""
-    loader = StarLoader(_created_star(arguments), null_safe=True, replace_loads=True)
+    """Load files with one document per line. They stay where they are, and each is known by its full path."""
+    loader = StarLoader(_created_star(arguments), null_safe=True, replace_loads=arguments.replace_loads)
     load_lines(read_lines(loader.warehouse.spark, arguments.path), loader)
 
 
+def explain(arguments: Arguments) -> None:
+    """List every fault of the files that a load would refuse."""
+    _deliver(find_faults(refused_files(build_session(), arguments.landing), arguments.landing), arguments)
+
+
+def salvage(arguments: Arguments) -> None:
+    """Move the refused files aside, and leave their sound documents for the next load."""
+    _deliver(salvage_files(build_session(), arguments.landing, arguments.rejected), arguments)
+
+
+def extend(arguments: Arguments) -> None:
+    """Add the days of a range that the calendar lacks. Later loads take their date keys from it."""
+    add_days(_warehouse(arguments), arguments.first, arguments.last, utc_now())
+
+
+def expire(arguments: Arguments) -> None:
+    """Erase the names and ages of the applicants last loaded before a time, keeping their facts."""
+    log.info("erased %d applicants", erase_expired_applicants(_warehouse(arguments), arguments.before).count())
+
+
 def repair(arguments: Arguments) -> None:
     """Merge members stored twice, remove facts loaded twice, and add placeholders for deleted members."""
     warehouse = _warehouse(arguments)
@@ -74,17 +98,18 @@ def compact(arguments: Arguments) -> None:
 
 
 def publish(arguments: Arguments) -> None:
-    """Copy tables into the SQL database at spark.starboard.jdbc.url, replacing what they held there."""
+    """Create the star's tables in the SQL database at spark.starboard.jdbc.url, and append the rows they lack."""
     warehouse = _warehouse(arguments)
-    for name in arguments.tables:
-        target = replace(_database(warehouse, name), name=f"{arguments.schema}.{name}" if arguments.schema else name)
-        target.overwrite(warehouse.read(name))
+    tables = {name: warehouse.read(name) for name in arguments.table or PUBLISHED_TABLES}
+    database = _database(warehouse, arguments.schema)
+    for name, n_rows in publish_star(tables, database, warehouse, arguments.schema, arguments.replace).items():
+        log.info("wrote %d rows to %s", n_rows, name)
 
 
 def summarize(arguments: Arguments) -> None:
     """Merge the newly loaded application facts into the daily_summary table."""
     warehouse = _warehouse(arguments)
-    refresh_summary(warehouse.table("daily_summary"), warehouse.read(FACT_APPLICANT))
+    refresh_summary(warehouse.table("daily_summary"), warehouse.table(FACT_APPLICANT))
 
 
 def export(arguments: Arguments) -> None:
@@ -167,17 +192,21 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the tables")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
-    loading.add_argument("--landing", required=True, help="folder in which files arrive")
+    landed = argparse.ArgumentParser(add_help=False)
+    landed.add_argument("--landing", required=True, help="folder in which files arrive")
+
+    replacing = argparse.ArgumentParser(add_help=False)
+    replacing.add_argument("--replace-loads", action="store_true", help="let a file replace the facts of its name")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[stored, landed, replacing])
     loading.add_argument("--history", required=True, help="folder that loaded files move to")
     loading.add_argument("--staging-table", default=STAGING, help="table for the flat rows of a run")
     loading.add_argument("--overlong-table", help="enforce the text lengths, and put rejected rows in this table")
     loading.add_argument("--rescale-times", action="store_true", help="convert milliseconds and finer to seconds")
     loading.add_argument("--null-safe", action="store_true", help="store an incomplete member only once")
-    loading.add_argument("--replace-loads", action="store_true", help="let a file replace the facts of its name")
     loading.add_argument("--to-database", action="store_true", help="copy staging to spark.starboard.jdbc.url too")
 
-    reading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--output", help="new folder to write the result to, as Parquet")
     reading.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
 
@@ -191,14 +220,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, loading)
     add(watch, loading).add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    add(lines, stored).add_argument("path", help="file, folder or glob of JSON lines")
+    add(lines, stored, replacing).add_argument("path", help="file, folder or glob of JSON lines")
     for command in (repair, compact, summarize, export, unused):
         add(command, stored)
-    add(rollback, reading)
+    add(explain, landed, reading)
+    add(salvage, landed, reading).add_argument("--rejected", required=True, help="folder that refused files move to")
+    extending = add(extend, stored)
+    for end in ("first", "last"):
+        extending.add_argument(end, type=date.fromisoformat, help=f"{end} day, as YYYY-MM-DD")
+    add(expire, stored).add_argument("before", type=datetime.fromisoformat, help="UTC time, as YYYY-MM-DD[THH:MM]")
+    add(rollback, stored, reading)
     publishing = add(publish, stored)
-    publishing.add_argument("--schema", help="schema of the tables in the database")
-    publishing.add_argument("tables", nargs="*", default=[CALENDAR, *(table.name for table in STAR_TABLES)])
-    add(query, reading).add_argument("name", choices=QUERIES, metavar="NAME")
-    add(sql, reading).add_argument("statement")
+    publishing.add_argument("--schema", default=DEFAULT_SCHEMA, help="schema of the tables in the database")
+    publishing.add_argument("--table", action="append", choices=PUBLISHED_TABLES, help="only this one; repeatable")
+    publishing.add_argument("--replace", action="store_true", help="rewrite the tables, as is needed after a repair")
+    add(query, stored, reading).add_argument("name", choices=QUERIES, metavar="NAME")
+    add(sql, stored, reading).add_argument("statement")
     add(queries)
     return parser

@@ -3,21 +3,25 @@
 ``from_json`` alone is too forgiving to decide whether a delivery is sound: it stops at the end of the
 first value and ignores whatever follows, so two exports glued together would lose the second one
 silently. The text is therefore parsed inside an envelope, with a seal straight after it. The seal is
-found in its place only if the text was one value and nothing else.
+found in its place only if the text was one value and nothing else, and is random so that no text can forge it.
 """
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from starboard.functions.columns import let
 from starboard.model import TEXT, record
 
 WHITE_SPACE = " \t\r\n"
 
-_ENVELOPE, _VALUE, _SEAL, _ERROR = "_envelope_", "_value_", "_end_of_value_", "_error_"
+_ENVELOPE, _VALUE, _SEAL, _ERROR = "_envelope_", "_value_", secrets.token_hex(12), "_error_"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,9 +39,19 @@ def parse_strictly(text: Column, kind: DataType) -> Column:
     return let(_opened(text, kind), lambda parsed: F.when(_is_intact(parsed), parsed[_ENVELOPE][_VALUE]))
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one standard JSON value, of any type."""
-    return let(_opened(text, TEXT), _is_intact)
+def may_be_rewritten(text: Column, kind: DataType) -> Column:
+    """Whether parsing might change a value, as it turns ``1.10`` into ``1.1`` if a string is declared.
+
+    Strings, booleans and integers other than ``-0`` come through as written. A name could hide behind an escape.
+    """
+    names = "|".join(map(re.escape, dict.fromkeys(_string_fields(kind))))
+    return text.rlike(rf'"(?:{names})"\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE])') | text.rlike(r"\\u00[4-7]")
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """Whether a text might have a longer name or number, or deeper nesting, than Spark's parser accepts."""
+    n_brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    return (F.octet_length(text) > 50_000) | (n_brackets > 500) | text.rlike(r"(?<!\d)\d{300}")
 
 
 def parse_untyped(text: Column) -> Column:
@@ -50,6 +64,13 @@ def parse_untyped(text: Column) -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unsealed)
 
 
+def _string_fields(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _string_fields(kind.elementType)
+    for field in kind if isinstance(kind, StructType) else ():
+        yield from [field.name] if field.dataType == TEXT else _string_fields(field.dataType)
+
+
 def _opened(text: Column, kind: DataType) -> Column:
     sealed = F.concat(F.lit(f'{{"{_ENVELOPE}":{{"{_VALUE}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     return F.from_json(sealed, record(**{_ENVELOPE: MapType(TEXT, kind), _ERROR: TEXT}), _STANDARD_JSON)

@@ -23,8 +23,8 @@ from starboard.model import STAGING, STAR_TABLES, StarTable
 from starboard.operators.flatten import flatten_documents
 from starboard.session import side_by_side
 from starboard.sources.database import DatabaseTable
-from starboard.sources.documents import OK, accepted_documents, file_receipts, judge_files, split_files
-from starboard.sources.files import LISTING_COLUMNS, many_small_files, move_files, read_files
+from starboard.sources.documents import OK, accepted_documents, file_receipts, read_deliveries, split_files
+from starboard.sources.files import LISTING_COLUMNS, list_files, move_files
 from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 
@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "file-load"
 ARCHIVE_STEP = "archive"
-LOGGED_NAMES = 100
 
 
 @dataclass(frozen=True)
@@ -68,22 +67,26 @@ def load_landing(
 ) -> dict[StarTable, DataFrame]:
     """Finish the run that was stopped, or else load every waiting file. Returns what each table gained."""
     run = LoadRun.unfinished(warehouse, settings) or LoadRun.start(
-        warehouse, settings, read_files(warehouse.spark, settings.landing), load_time
+        warehouse, settings, list_files(warehouse.spark, settings.landing), load_time
     )
     return run.complete(before_step)
 
 
 def quarantine_files(table: Table, receipts: DataFrame) -> None:
-    """Log the bad files, and record those not recorded yet with their verdict and content."""
-    refused = receipts.filter(F.col("verdict") != OK).select(*LISTING_COLUMNS, "verdict", "content")
-    first = refused.select("file_name", "verdict").orderBy("file_name").take(LOGGED_NAMES + 1)
-    for file in first[:LOGGED_NAMES]:
-        log.warning("skipping %s file %r", file.verdict, file.file_name)
-    if len(first) > LOGGED_NAMES:
-        log.warning("skipping more files than are named here; %s lists them all", table.folder)
+    """Log every bad file, and record those not recorded yet with their verdict, reason and content."""
+    refused = receipts.filter(F.col("verdict") != OK).select(*LISTING_COLUMNS, "verdict", "reason", "content")
+    n_refused = 0
+    for file in refused.select("verdict", "file_name", "reason").hint("rebalance").toLocalIterator():
+        log.warning("skipping %s file %r: %s", *file)
+        n_refused += 1
+    if not n_refused:
+        table.declare(refused.schema)
+        return
     if not table.is_new:
         refused = refused.join(table.read(), list(LISTING_COLUMNS), "left_anti")
-    table.append(refused.hint("rebalance"))
+    with table.one_step():
+        table.declare(refused.schema)
+        table.append(refused)
 
 
 @dataclass(frozen=True)
@@ -108,18 +111,17 @@ class LoadRun:
 
     @classmethod
     def start(
-        cls, warehouse: Warehouse, settings: LoadSettings, files: DataFrame, load_time: datetime | None = None
+        cls, warehouse: Warehouse, settings: LoadSettings, listing: DataFrame, load_time: datetime | None = None
     ) -> LoadRun:
-        """Parse ``files`` and record them as the next run. The one before must be complete."""
+        """Parse the listed files of the landing folder and record them as the next run, if none is open."""
         batch = warehouse.table(settings.log_table).next_batch(JOB_NAME)
         table = warehouse.table(settings.received_table)
         if table.holds(batch):
             raise RuntimeError(f"run {batch.number} of the file load has not been completed")
         load_time = load_time or utc_now()
-        # One task has to parse a huge file, but from here on its documents are shared out.
-        documents = split_files(judge_files(files)).hint("rebalance")
-        with many_small_files(warehouse.spark):
-            received = table.replace(documents, batch, {"load_time": load_time.isoformat()})
+        # One task has to stream through a huge file, but from here on its documents are shared out.
+        documents = split_files(read_deliveries(listing, settings.landing)).hint("rebalance")
+        received = table.replace(documents, batch, {"load_time": load_time.isoformat()})
         return cls(warehouse, settings, batch, load_time, received)
 
     def complete(self, before_step: Callable[[str], None] = log_step) -> dict[StarTable, DataFrame]:
@@ -135,7 +137,7 @@ class LoadRun:
             gained = loader.load(staged)
 
         before_step(ARCHIVE_STEP)
-        receipts = file_receipts(self.received).drop("content")
+        receipts = file_receipts(self.received).drop("reason", "content")
         moves = move_files(receipts.filter(F.col("verdict") == OK), settings.landing, settings.history)
         entries = receipts.join(moves, "file_name", "left").fillna({"moved": False})
         entries = entries.withColumn("insert_date", time_literal(self.load_time))

@@ -8,6 +8,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starboard.functions.dates import date_of_key
 from starboard.model import (
@@ -19,16 +20,17 @@ from starboard.model import (
     QUARANTINED_LINES,
     STAGED_LINES,
     STAGING,
+    TEXT,
+    record,
 )
 from starboard.operators.facts import with_member_names
 from starboard.operators.grouping import count_each, union_all
 from starboard.plans.rehearsal import PlannedStop, file_load_setup, stop_before, working_copy
 from starboard.sources.bucket import HISTORY, LANDING
-from starboard.sources.files import list_files
-from starboard.storage.scratch import materialize_measuring
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.feed import DELIVERIES, deliveries
 from starboard.streaming.loads import (
+    FILES_PER_BATCH,
     SAVE_PROGRESS_STEP,
     load_member_stream,
     load_posting_stream,
@@ -42,23 +44,25 @@ def star_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the landing folder as a stream. Returns where each file ended up and how many facts it gave."""
     warehouse, settings = file_load_setup(spark, data_dir)
     before = {fact: warehouse.table(fact).version for fact in FACTS}
-    # Files in subfolders are never loaded, but Spark counts them towards the size of a batch.
-    found, n_files = materialize_measuring(list_files(spark, settings.landing, recursive=True), F.count("*"))
-    watch_landing(warehouse, settings, files_per_batch=max(1, math.ceil(n_files / DELIVERIES)))
+    # Even a small folder is drained in several batches.
+    n_files = Warehouse(spark, data_dir).read("bucket_files").filter(f"file_path LIKE '{LANDING}/%'").count()
+    watch_landing(warehouse, settings, min(FILES_PER_BATCH, max(1, math.ceil(n_files / DELIVERIES))))
 
     gained = {
         fact: warehouse.table(fact).read_since(before[fact]).selectExpr("load_id AS file_name") for fact in FACTS
     }
+    load_log = warehouse.table(settings.log_table)
+    load_log.declare(record(file_name=TEXT, moved=BooleanType()))
     counts = count_each(
         "file_name",
         {
-            "arrived": found.filter(~F.col("file_name").contains("/")),
-            "left": list_files(spark, settings.landing),
+            "arrived": load_log.read().select("file_name"),
+            "archived": load_log.read().filter("moved").select("file_name"),
             "n_advert_facts": gained[FACT_ADVERT],
             "n_applicant_facts": gained[FACT_APPLICANT],
         },
     )
-    folder = F.when(F.col("left") > 0, LANDING).otherwise(HISTORY)
+    folder = F.when(F.col("archived") > 0, HISTORY).otherwise(LANDING)
     return counts.select("file_name", folder.alias("folder"), "n_advert_facts", "n_applicant_facts")
 
 

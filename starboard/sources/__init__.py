@@ -1 +1,10 @@
-"""Getting data in and out: landed files, JSON lines and SQL databases."""
+"""Getting data in and out: landed files, JSON lines and SQL databases.
+
+The code of this package is sent along with each task, so executors need not have it installed.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,7 +11,7 @@ from starboard.sources.files import write_files
 from starboard.storage import scratch
 from starboard.storage.paths import StorePath
 
-LANDING, HISTORY = "landing", "processed"
+LANDING, HISTORY, REJECTED = "landing", "processed", "rejected"
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,10 @@ class Bucket:
     def history(self) -> str:
         return f"{self.root}/{HISTORY}"
 
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/{REJECTED}"
+
     @classmethod
     def restore(cls, bucket_files: DataFrame) -> Bucket:
         """Lay a table of ``file_path`` and ``body`` out as real files in scratch space, for jobs to work on."""

@@ -1,44 +1,71 @@
-"""Parsing deliveries against the declared document schema: whole files, and one document per line."""
+"""Parsing deliveries against the declared document schema: whole files, and one document per line.
+
+Spark's parser does the work. Only the texts that it refuses, or might change, are read again in Python, which has
+the last word and says what is wrong.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from starboard.functions.strict_json import is_json, opening, parse_strictly
-from starboard.model import DOCUMENT
-from starboard.sources.files import LISTING_COLUMNS
+from starboard.functions.strict_json import may_be_rewritten, opening, parse_strictly
+from starboard.model import DOCUMENT, TEXT, record
+from starboard.sources import delivery_tasks
+from starboard.sources.exact_json import OK
+from starboard.sources.files import LISTING_COLUMNS, LISTING_SCHEMA, locate, map_files
+
+PART_BYTES = 16 * 2**20
+
+_STREAMED = "struct<verdict: string, reason: string, n_documents: bigint, n_earlier: bigint>"
+_EXACT_READING = record(verdict=TEXT, reason=TEXT, documents=ArrayType(DOCUMENT))
+
+
+def read_deliveries(listing: DataFrame, folder: str) -> DataFrame:
+    """``judge_files`` for the listed files of a folder, whatever their size.
+
+    A sound file beyond ``PART_BYTES`` gives several rows, each with some of its ``documents`` and the number
+    ``n_earlier`` of those before them. A refused one of that size has no ``content``.
+    """
+    task = partial(delivery_tasks.read_parts, locate(listing.sparkSession, folder), DOCUMENT, PART_BYTES)
+    parts = map_files(listing.select(*LISTING_COLUMNS), task, f"{LISTING_SCHEMA}, content binary, streamed {_STREAMED}")
+    return judge_files(parts)
+
 
-OK = "ok"
+def judge_listed_files(listing: DataFrame, folder: str) -> DataFrame:
+    """``file_receipts`` alone, for those who need no documents."""
+    return read_deliveries(listing, folder).filter("n_earlier = 0").drop("n_earlier", "documents")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Parse each file once, and take or refuse it whole.
+    """Parse each file's ``content``, and take or refuse it whole.
 
     The ``verdict`` is ``empty``, ``malformed`` (no JSON), ``misfit`` (not an object, or array of objects, that
-    fits the schema) or ``ok``. Sound files gain ``documents`` and ``n_documents``; only the others keep their
-    ``content``.
+    fits the schema), ``unreadable`` (a document beyond what can be held) or ``ok``. Sound files gain ``documents``
+    and ``n_documents``; only the others keep their ``content``, and gain a ``reason``.
     """
     text = F.col("content").cast("string")
     parsed = (
-        F.when(~F.is_valid_utf8(text), None)
+        F.when(~F.is_valid_utf8(text) | may_be_rewritten(text, DOCUMENT), None)
         .when(F.col("_opening") == "[", parse_strictly(text, ArrayType(DOCUMENT)))
         .when(F.col("_opening") == "{", F.array(parse_strictly(text, DOCUMENT)))
     )
-    is_sound = F.forall("_parsed", F.isnotnull)
-    verdict = (
-        F.when(is_sound, OK)
-        .when(F.col("_opening") == "", "empty")
-        .when(F.is_valid_utf8(text) & is_json(text), "misfit")
-        .otherwise("malformed")
-    )
-    return _computed_once(files.withColumn("_opening", opening(text)), "_parsed", parsed).select(
+    rows = _computed_once(files.withColumn("_opening", opening(text)), "_parsed", parsed)
+    doubtful = F.expr("if(forall(_parsed, document -> document IS NOT NULL), NULL, content)")
+    streamed = "streamed" if "streamed" in files.columns else f"cast(NULL AS {_STREAMED})"
+    return _computed_once(rows, "_exact", _read_exactly(doubtful)).selectExpr(
         *LISTING_COLUMNS,
-        verdict.alias("verdict"),
-        F.when(is_sound, F.size("_parsed").cast("long")).alias("n_documents"),
-        F.when(is_sound, None).otherwise(F.col("content")).alias("content"),
-        F.when(is_sound, F.col("_parsed")).alias("documents"),
+        f"coalesce({streamed}.verdict, _exact.verdict, '{OK}') AS verdict",
+        f"coalesce({streamed}.reason, _exact.reason) AS reason",
+        "if(_exact IS NULL, _parsed, _exact.documents) AS documents",
+        f"coalesce({streamed}.n_documents, array_size(documents)) AS n_documents",
+        f"coalesce({streamed}.n_earlier, 0) AS n_earlier",
+        "if(_exact.reason IS NULL, NULL, content) AS content",
     )
 
 
@@ -48,9 +75,9 @@ def split_files(judged: DataFrame) -> DataFrame:
     In this form a huge file is no longer one huge row. ``accepted_documents`` and ``file_receipts`` take
     the result apart.
     """
-    receipt = [column for column in judged.columns if column != "documents"]
-    exploded = judged.select(*receipt, F.posexplode_outer("documents").alias("_index", "_document"))
-    return exploded.select(*receipt, F.coalesce(F.col("_index") + 1, F.lit(0)).alias("doc_no"), "_document.*")
+    receipt = [column for column in judged.columns if column not in ("documents", "n_earlier")]
+    exploded = judged.selectExpr(*receipt, "n_earlier", "posexplode_outer(documents) AS (_index, _document)")
+    return exploded.selectExpr(*receipt, "coalesce(n_earlier + _index + 1, 0) AS doc_no", "_document.*")
 
 
 def accepted_documents(split: DataFrame) -> DataFrame:
@@ -59,7 +86,7 @@ def accepted_documents(split: DataFrame) -> DataFrame:
 
 
 def file_receipts(split: DataFrame) -> DataFrame:
-    """One row per file: its listing, ``verdict``, ``n_documents`` if sound, and ``content`` if not."""
+    """One row per file: its listing, ``verdict``, ``n_documents`` if sound, and ``reason`` and ``content`` if not."""
     return split.filter(F.col("doc_no") <= 1).drop("doc_no", *DOCUMENT.names)
 
 
@@ -69,9 +96,12 @@ def parse_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     Blank lines are dropped. A line that is not one object fitting the schema keeps its text in
     ``corrupt_record`` and has no values at all, never some of them.
     """
-    filled = lines.filter(opening(F.col(text)) != "")
-    parsed = _computed_once(filled, "_document", parse_strictly(F.col(text), DOCUMENT))
-    corrupt_record = F.when(F.isnull("_document"), F.col(text)).alias("corrupt_record")
+    line = F.col(text)
+    is_safe = F.is_valid_utf8(line) & ~may_be_rewritten(line, DOCUMENT)
+    parsed = _computed_once(lines.filter(opening(line) != ""), "_safe", F.when(is_safe, parse_strictly(line, DOCUMENT)))
+    exact = _read_exactly(F.when(F.isnull("_safe") & (opening(line) == "{"), line.cast("binary")))
+    parsed = _computed_once(parsed, "_document", F.coalesce("_safe", exact["documents"][0]))
+    corrupt_record = F.when(F.isnull("_document"), line).alias("corrupt_record")
     return parsed.select(*(column for column in lines.columns if column != text), "_document.*", corrupt_record)
 
 
@@ -80,6 +110,17 @@ def corrupt_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.isnotnull("corrupt_record")).select("load_id", "line_no", "corrupt_record")
 
 
+def _read_exactly(content: Column) -> Column:
+    """Null stays null, so the rows that need no second reading send next to nothing to Python."""
+
+    def read(contents: pa.Array) -> pa.Array:
+        texts = contents.to_pylist()
+        readings = [None if text is None else delivery_tasks.read_exactly(text, DOCUMENT) for text in texts]
+        return pa.array(readings, to_arrow_type(_EXACT_READING))
+
+    return F.arrow_udf(read, _EXACT_READING)(content)
+
+
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value. Catalyst copies projections into later filters, but not generators."""
     return rows.withColumn(name, F.explode(F.array(value)))

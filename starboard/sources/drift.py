@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from starboard.functions.columns import let
-from starboard.functions.strict_json import parse_untyped
+from starboard.functions.strict_json import may_exceed_limits, parse_untyped
+from starboard.sources.exact_json import UNKNOWN, WRONG_TYPE, as_object, departures, encodable, type_name
+from starboard.sources.file_tasks import Record
+from starboard.sources.files import map_records
 
 
 def schema_issues(text: Column, schema: StructType) -> Column:
@@ -16,12 +23,62 @@ def schema_issues(text: Column, schema: StructType) -> Column:
     An issue is ``unknown`` for a field that parsing would drop, and ``wrong_type`` for a value that would
     make it fail. The schema may hold structs, arrays, integers and strings, which take any value.
     """
-    return F.array_distinct(let(_as_object(parse_untyped(text)), lambda fields: _in_object(fields, schema, "")))
+
+    def exactly(texts: pa.Array) -> pa.Array:
+        issues = [None if line is None else _exact_issues(line, schema) for line in texts.to_pylist()]
+        return pa.array(issues, pa.list_(pa.struct({"field_path": pa.string(), "issue": pa.string()})))
+
+    is_extreme = may_exceed_limits(text)
+    exact = F.arrow_udf(exactly, "array<struct<field_path: string, issue: string>>")
+    return F.array_distinct(F.coalesce(exact(F.when(is_extreme, text.cast("binary"))), _native_issues(text, schema)))
+
+
+def undeclared_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per leaf at or beneath an undeclared field of each ``line_text`` that fits the schema.
+
+    ``field_path`` is a JSON Pointer, and ``value_text`` a string's content or a number or boolean as written.
+    Lines that plainly have no such field, or do not fit, never leave the JVM.
+    """
+    kinds = F.array_distinct(_native_issues(F.col("line_text"), schema)["issue"])
+    suspects = lines.filter(F.coalesce(kinds == F.array(F.lit(UNKNOWN)), F.lit(True)))
+    columns = "load_id string, line_no bigint, field_path string, value_type string, value_text string"
+    texts = suspects.selectExpr("load_id", "line_no", "binary(line_text) AS text")
+    return map_records(texts, partial(_undeclared_leaves, schema), columns)
+
+
+def _undeclared_leaves(schema: StructType, line: Record) -> Iterator[Record]:
+    found = list(departures(as_object(line["text"]), schema))
+    waiting = [(path, value) for path, _, value in found] if all(each.problem == UNKNOWN for each in found) else []
+    while waiting:
+        path, value = waiting.pop()
+        if value and isinstance(value, dict | list):
+            children = value.items() if isinstance(value, dict) else enumerate(value)
+            waiting += [((*path, step), child) for step, child in children]
+            continue
+        text = str(value).lower() if isinstance(value, bool) else encodable(value) if isinstance(value, str) else None
+        pointer = "".join(f"/{str(step).replace('~', '~0').replace('/', '~1')}" for step in path)
+        yield {"field_path": encodable(pointer), "value_type": type_name(value), "value_text": text}
+
+
+def _exact_issues(text: bytes, schema: StructType) -> list[tuple[str, str]] | None:
+    if (document := as_object(text)) is None:
+        return None
+    return [
+        (
+            encodable("".join("[]" if isinstance(step, int) else f".{step}" for step in path)[1:]),
+            problem if problem == UNKNOWN else WRONG_TYPE,
+        )
+        for path, problem, _ in departures(document, schema)
+    ]
+
+
+def _native_issues(text: Column, schema: StructType) -> Column:
+    return let(_as_object(parse_untyped(text)), lambda fields: _in_object(fields, schema, ""))
 
 
 def _in_object(fields: Column, schema: StructType, prefix: str) -> Column:
     undeclared = F.array_except(F.map_keys(fields), F.lit(schema.names))
-    unknown = F.transform(undeclared, lambda name: _issue(F.concat(F.lit(prefix), name), "unknown"))
+    unknown = F.transform(undeclared, lambda name: _issue(F.concat(F.lit(prefix), name), UNKNOWN))
     checked = [field for field in schema if not isinstance(field.dataType, StringType)]
     return F.concat(
         unknown, *(_in_value(fields[field.name], field.dataType, prefix + field.name) for field in checked)
@@ -39,7 +96,7 @@ def _in_value(value: Column, kind: DataType, path: str) -> Column:
         is_integer = F.schema_of_variant(value) == "BIGINT"
         beneath = F.when(is_integer & F.isnotnull(F.try_variant_get(value, "$", kind.simpleString())), F.array())
     is_absent = F.isnull(value) | F.is_variant_null(value)
-    return F.when(is_absent, F.array()).otherwise(F.coalesce(beneath, F.array(_issue(F.lit(path), "wrong_type"))))
+    return F.when(is_absent, F.array()).otherwise(F.coalesce(beneath, F.array(_issue(F.lit(path), WRONG_TYPE))))
 
 
 def _as_object(value: Column) -> Column:

@@ -1,88 +1,125 @@
 """The file operations that Spark has no source or sink for, written to run inside ``mapInArrow`` tasks.
 
-This module needs only Arrow and is sent along with each task, so executors need nothing installed.
-Every operation can be repeated by a retried task without changing its outcome.
+None holds a whole listing or a whole large file. Every one can be repeated by a retried task without changing its
+outcome.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import posixpath
-import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
+Record = dict[str, Any]
 
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_second": pa.int64()})
-_LISTING_ROWS = 10_000
-_CONTENT_BYTES = 32 * 2**20
-
-
-def list_folder(uri: str, recursive: bool, _: Batches) -> Batches:
-    store, folder = _open(uri)
-    entries = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-    files = [entry for entry in entries if entry.is_file]
-    for start in range(0, len(files), _LISTING_ROWS):
-        rows = [
-            (file.path[len(folder) + 1 :], file.size, _modified_second(file))
-            for file in files[start : start + _LISTING_ROWS]
-        ]
-        yield pa.record_batch(list(zip(*rows)), schema=LISTING)
-
-
-def add_content(uri: str, listings: Batches) -> Batches:
-    store, folder = _open(uri)
-    for listing in listings:
-        start, contents, size = 0, [], 0
-        for end, name in enumerate(listing["file_name"].to_pylist(), start=1):
-            with store.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= _CONTENT_BYTES or end == len(listing):
-                yield listing[start:end].append_column("content", pa.array(contents, pa.binary()))
-                start, contents, size = end, [], 0
-
-
-def write_files(uri: str, batches: Batches) -> Batches:
-    store, root = _open(uri)
-    folders: set[str] = set()
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path!r} would lie outside {uri}")
-            folder, name = posixpath.split(f"{root}/{path}")
-            if folder not in folders:
-                store.create_dir(folder)
-                folders.add(folder)
-            if name:
-                with store.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-        yield batch.select(["file_path"])
-
-
-def move_files(source_uri: str, target_uri: str, listings: Batches) -> Batches:
-    (store, source), (_, target) = _open(source_uri), _open(target_uri)
-    store.create_dir(target)
-    for listing in listings:
-        moved = []
-        for name, size, second in zip(*listing.select(LISTING.names).to_pydict().values()):
-            file = store.get_file_info(f"{source}/{name}")
-            if not file.is_file:
-                moved.append(store.get_file_info(f"{target}/{name}").size == size)
-            elif (file.size, _modified_second(file)) == (size, second):
-                store.move(file.path, f"{target}/{name}")
-                moved.append(True)
-            else:
-                moved.append(False)
-        yield listing.select(["file_name"]).append_column("moved", pa.array(moved, pa.bool_()))
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    store, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-    return store, path.rstrip("/")
-
-
-def _modified_second(file: fs.FileInfo) -> int:
-    return file.mtime_ns // 10**9
+
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 32 * 2**20
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder as tasks reach it: by its URI, or by ``bucket/key`` with the ``s3_options`` of the session."""
+
+    location: str
+    s3_options: Mapping[str, Any] | None = field(default=None, repr=False)
+
+    @property
+    def is_mounted(self) -> bool:
+        return self.location.startswith("file:")
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        if self.s3_options is None:
+            return fs.FileSystem.from_uri(self.location)
+        return fs.S3FileSystem(**self.s3_options), self.location
+
+    @property
+    def store(self) -> fs.FileSystem:
+        return self._opened[0]
+
+    def path(self, name: str = "") -> str:
+        return posixpath.join(self._opened[1], name.lstrip("/"))
+
+    def read(self, name: str, compression: str | None = None) -> BinaryIO:
+        return io.BufferedReader(self.store.open_input_stream(self.path(name), compression), 2**20)
+
+    def write(self, name: str) -> pa.NativeFile:
+        return self.store.open_output_stream(self.path(name), compression=None)
+
+    def describe(self, name: str) -> Record | None:
+        """The file's row of a listing, if there is such a file."""
+        file = self.store.get_file_info(self.path(name))
+        return dict(zip(LISTING.names, (name, file.size, file.mtime_ns // 10**9))) if file.is_file else None
+
+
+def for_each_record(action: Callable[[Record], Iterable[Record]], schema: pa.Schema, batches: Batches) -> Batches:
+    """The records that ``action`` gives for each input record, in batches of bounded size.
+
+    A column that a result lacks is taken from its input.
+    """
+    rows, n_bytes = [], 0
+    for record in (record for batch in batches for record in batch.to_pylist()):
+        for result in action(record):
+            rows.append(record | result)
+            n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes | str))
+            if len(rows) == _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def list_share(folder: Folder, recursive: bool, n_shares: int, share: Record) -> Iterator[Record]:
+    """The files of a mounted folder whose names hash to one share. Names stream by, and only these are looked up."""
+
+    def names(prefix: str) -> Iterator[str]:
+        with os.scandir(folder.path(prefix)) as entries:
+            for entry in entries:
+                if recursive and entry.is_dir():
+                    yield from names(f"{prefix}{entry.name}/")
+                elif zlib.crc32(os.fsencode(entry.name)) % n_shares == share["id"]:
+                    yield prefix + entry.name
+
+    return filter(None, map(folder.describe, names("") if os.path.isdir(folder.path()) else ()))
+
+
+def look_up(folder: Folder, file: Record) -> Iterator[Record]:
+    return filter(None, [folder.describe(file["file_name"])])
+
+
+def checksum(folder: Folder, file: Record) -> Iterator[Record]:
+    with folder.read(file["file_name"]) as stream:
+        yield {"sha256": hashlib.file_digest(stream, "sha256").hexdigest()}
+
+
+def write(root: Folder, file: Record) -> Iterator[Record]:
+    path = file["file_path"]
+    if ".." in path.split("/"):
+        raise ValueError(f"{path!r} would lie outside {root.location}")
+    folder, name = posixpath.split(root.path(path))
+    root.store.create_dir(folder)
+    if name:
+        with root.write(path) as stream:
+            stream.write(file["content"])
+    yield {}
+
+
+def move(source: Folder, target: Folder, file: Record) -> Iterator[Record]:
+    name = file["file_name"]
+    found = source.describe(name)
+    if found == file:
+        source.store.move(source.path(name), target.path(name))
+    was_moved_before = found is None and (target.describe(name) or {}).get("size_bytes") == file["size_bytes"]
+    yield {"moved": found == file or was_moved_before}

@@ -1,87 +1,119 @@
-"""Folders of files as DataFrames: listing, reading, writing and moving them on the executors.
+"""Folders of files as DataFrames: listing, writing and moving them on the executors.
 
-A *listing* has ``file_name`` (relative to the folder), ``size_bytes`` and ``modified_second``. Reading adds
-``content``. Spark's own file source does the reading, but it passes over some files without a word:
-empty ones, and those with names that Hadoop treats as hidden or cannot address. A delivery must never
-vanish like that, so those few are fetched through Arrow.
+A *listing* has ``file_name`` (relative to the folder), ``size_bytes`` and ``modified_second``. Spark's own file
+source passes over some files without a word: empty ones, and those with names that Hadoop treats as hidden or cannot
+address. A delivery must never vanish like that, so tasks reach files through Arrow, with the session's settings.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from functools import partial
+from itertools import islice
 from urllib.parse import urlsplit
+from uuid import uuid4
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starboard.session import with_defaults
 from starboard.sources import file_tasks
-from starboard.storage.paths import StorePath, escape_globs
-from starboard.storage.scratch import materialize
-
-cloudpickle.register_pickle_by_value(file_tasks)
+from starboard.sources.file_tasks import Folder, Record
+from starboard.storage.paths import StorePath, escape_globs, storage_settings
+from starboard.storage.scratch import materialize, new_folder
 
 LISTING_COLUMNS = tuple(file_tasks.LISTING.names)
-_LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_second bigint"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_AWKWARD_NAME = r"(^|/)[_.]|:|\._COPYING_(/|\z)"
+LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_second bigint"
+MAX_LISTING_TASKS = 64
+NAMES_PER_PAGE = 10_000
 
+_AWKWARD_NAME = r"^[_.]|[/:]|\._COPYING_\z"
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a block that reads landed files.
+# Hadoop's settings for S3, after ``fs.s3a.`` or ``fs.s3a.bucket.NAME.``, and what Arrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
-    Left alone, Spark gives a task only 32 of them however small they are, and in a stream it first spends a
-    whole task on looking up each one.
-    """
-    defaults = {
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    return with_defaults(spark, defaults)
 
+def locate(spark: SparkSession, path: str) -> Folder:
+    """How tasks reach a folder with the credentials, endpoint and mount table that Spark itself would use."""
+    scheme, _, location = path.partition("://")
+    if scheme not in ("s3", "s3a", "s3n"):
+        return Folder(StorePath(spark, path).physical_uri)
+    settings, bucket = storage_settings(spark), location.partition("/")[0]
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The listing of the files directly inside a folder, or of all below it. A missing folder has none."""
-    task = partial(file_tasks.list_folder, StorePath(spark, folder).uri, recursive)
-    return spark.range(1, numPartitions=1).mapInArrow(task, _LISTING_SCHEMA)
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
 
+    options = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
+    return Folder(location, options | {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"})
 
-def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Every file of the listing with its bytes, whatever it is called."""
-    scan = _binary_files(spark.read, StorePath(spark, folder), recursive)
-    is_passed_over = (F.col("size_bytes") == 0) | F.col("file_name").rlike(_AWKWARD_NAME)
-    return scan.unionByName(fetch_files(list_files(spark, folder, recursive).filter(is_passed_over), folder))
 
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The listing of the files directly inside a folder, or of all below it. A missing folder has none.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, folder or glob. Files are read in pieces, so ``line_no`` is not known."""
-    return spark.read.text(path).select(
-        _unescaped(F.col("_metadata.file_name")).alias("load_id"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("value").alias("line_text"),
+    Tasks share a mounted folder out by name. Any other store gives its names page by page to one caller, so those
+    are passed on through scratch space and looked up in parallel.
+    """
+    place = locate(spark, folder)
+    if place.is_mounted:
+        n_shares = min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
+        shares = spark.range(n_shares, numPartitions=n_shares)
+        return map_records(shares, partial(file_tasks.list_share, place, recursive, n_shares), LISTING_SCHEMA)
+
+    pages, names = new_folder(spark, "listing"), StorePath(spark, folder).file_names(recursive)
+    StorePath(spark, pages).make_folder()
+    while page := [json.dumps({"file_name": name}) for name in islice(names, NAMES_PER_PAGE)]:
+        StorePath(spark, f"{pages}/{uuid4().hex}.json").write_text("\n".join(page))
+    listed = spark.read.schema("file_name string").json(escape_globs(pages))
+    return map_files(listed, partial(file_tasks.look_up, place), LISTING_SCHEMA)
+
+
+def watching_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that streams files, where Spark would spend a whole task on looking up each one."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def stream_listing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files arriving directly inside a folder, as far as Spark's file source sees them. None is opened."""
+    root = str(StorePath(spark, folder))
+    # Recursive lookup stops Spark from taking a subfolder named like "a=b" for a partition.
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .load(escape_globs(root))
+    )
+    # In a path, unlike in a web form, a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+    return arrivals.filter(~name.rlike(_AWKWARD_NAME)).select(
+        name.alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.unix_seconds("modificationTime").alias("modified_second"),
     )
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files arriving directly inside a folder, as far as Spark's file source sees them."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _binary_files(reader, StorePath(spark, folder), recursive=False)
-
-
-def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The listed files with their bytes."""
-    task = partial(file_tasks.add_content, StorePath(listing.sparkSession, folder).uri)
-    return _dealt(listing).mapInArrow(task, f"{_LISTING_SCHEMA}, content binary")
+def checksum_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed files with the ``sha256`` of their content."""
+    task = partial(file_tasks.checksum, locate(listing.sparkSession, folder))
+    return map_files(listing, task, f"{LISTING_SCHEMA}, sha256 string")
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``body`` to ``<root>/<file_path>``. A path that ends in a slash makes only its folder."""
-    task = partial(file_tasks.write_files, StorePath(files.sparkSession, root).uri)
     contents = files.select("file_path", F.col("body").cast("binary").alias("content"))
-    contents.mapInArrow(task, "file_path string").count()
+    run_for_effect(map_records(contents, partial(file_tasks.write, locate(files.sparkSession, root)), "file_path string"))
 
 
 def move_files(listing: DataFrame, source: str, target: str) -> DataFrame:
@@ -90,38 +122,30 @@ def move_files(listing: DataFrame, source: str, target: str) -> DataFrame:
     Each move is the store's own rename, so a file leaves ``source`` only once it is in ``target``. A file
     that has changed since it was listed is a new delivery and stays. Returns ``file_name`` and ``moved``.
     """
-    uris = [StorePath(listing.sparkSession, folder).uri for folder in (source, target)]
-    if urlsplit(uris[0])[:2] != urlsplit(uris[1])[:2] or uris[0] == uris[1]:
+    task = partial(file_tasks.move, *source_and_target(listing.sparkSession, source, target))
+    return materialize(map_files(listing.select(*LISTING_COLUMNS), task, "file_name string, moved boolean"))
+
+
+def source_and_target(spark: SparkSession, source: str, target: str) -> tuple[Folder, Folder]:
+    """Two folders between which files can be renamed. The target is made if need be."""
+    paths = StorePath(spark, source), StorePath(spark, target)
+    if urlsplit(paths[0].uri)[:2] != urlsplit(paths[1].uri)[:2] or paths[0].uri == paths[1].uri:
         raise ValueError(f"{source} and {target} must be different folders of one store")
-    task = partial(file_tasks.move_files, *uris)
-    return materialize(_dealt(listing).mapInArrow(task, "file_name string, moved boolean"))
+    paths[1].make_folder()
+    return locate(spark, source), locate(spark, target)
 
 
-def _dealt(listing: DataFrame) -> DataFrame:
-    """Listings are small, but every row means a request to the store, so all cores get a share."""
+def map_files(listing: DataFrame, action: Callable[[Record], Iterable[Record]], columns: str) -> DataFrame:
+    """``map_records`` for a listing. It is small, but every row means work in the store, so all cores get a share."""
     tasks = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.select(*LISTING_COLUMNS).repartition(tasks, "file_name")
+    return map_records(listing.repartition(tasks, "file_name"), action, columns)
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader, folder: StorePath, recursive: bool) -> DataFrame:
-    # Recursive lookup also stops Spark from taking a subfolder named like "a=b" for a partition.
-    scan = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .load(escape_globs(str(folder)))
-    )
-    # A filter on the file metadata is applied to the list of files, before any of them is opened.
-    name = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(str(folder).rstrip("/")) + 2))
-    is_wanted = ~name.rlike(_AWKWARD_NAME if recursive else f"/|{_AWKWARD_NAME}")
-    return scan.filter(is_wanted & (F.col("_metadata.file_size") > 0)).select(
-        name.alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.unix_seconds("modificationTime").alias("modified_second"),
-        "content",
-    )
+def map_records(rows: DataFrame, action: Callable[[Record], Iterable[Record]], columns: str) -> DataFrame:
+    """The ``columns``, given as DDL, of the records that ``action`` gives for each row, filled up from that row."""
+    schema = StructType.fromDDL(columns)
+    return rows.mapInArrow(partial(file_tasks.for_each_record, action, to_arrow_schema(schema)), schema)
 
 
-def _unescaped(uri: Column) -> Column:
-    """In a path, unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def run_for_effect(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

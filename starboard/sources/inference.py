@@ -9,17 +9,15 @@ from __future__ import annotations
 
 import heapq
 import json
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starboard.sources.exact_json import UNREADABLE, encodable
 
 _RESULT_COLUMNS = ["file_name", "field_path", "inferred_type"]
 _UNIFORM_TYPES = {dict: "struct", list: "array", bool: "boolean"}
@@ -29,7 +27,7 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
     """One row per file and ``field_path`` with its ``inferred_type``, such as ``applicants[].age``, ``bigint``.
 
     Files that are not a JSON object or array of objects give no rows. Values of mixed kinds are ``string``,
-    and nothing is listed beneath them.
+    and nothing is listed beneath them. A file nested thousands of levels deep gives one row, of type ``unreadable``.
     """
     schema = ", ".join(f"{column} string" for column in _RESULT_COLUMNS)
     return files.select("file_name", "content").mapInArrow(_describe_files, schema)
@@ -40,20 +38,27 @@ def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows = [
             (name, *field)
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"])
-            for field in _describe(_documents(content.as_py()))
+            for field in _describe_file(content.as_py())
         ]
         if rows:
             yield pa.record_batch(list(zip(*rows)), names=_RESULT_COLUMNS)
 
 
-def _documents(content: bytes) -> list[dict]:
+def _describe_file(content: bytes) -> list[tuple[str, str]]:
     try:
         # int() refuses NaN and Infinity, which are not standard JSON.
-        value = json.loads(content.decode(), parse_constant=int)
-    except (ValueError, RecursionError):
+        value = json.loads(content.decode(), parse_int=_integer, parse_constant=int)
+    except ValueError:
         return []
+    except RecursionError:
+        return [("", UNREADABLE)]
     documents = value if isinstance(value, list) else [value]
-    return documents if all(isinstance(document, dict) for document in documents) else []
+    return list(_describe(documents)) if all(isinstance(document, dict) for document in documents) else []
+
+
+def _integer(digits: str) -> int | float:
+    """Python refuses integers of thousands of digits. Any beyond a bigint is a double anyway."""
+    return int(digits) if len(digits) <= 20 else float(digits)
 
 
 def _describe(documents: list[dict]) -> Iterator[tuple[str, str]]:
@@ -80,8 +85,7 @@ def _fields(objects: list[dict], prefix: str) -> defaultdict[str, list]:
             by_name[name].append(value)
     by_path = defaultdict(list)
     for name, values in by_name.items():
-        # An escaped half of a surrogate pair has no UTF-8 form.
-        by_path[prefix + name.encode(errors="replace").decode()] += values
+        by_path[prefix + encodable(name)] += values
     return by_path
 
 

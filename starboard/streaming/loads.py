@@ -10,14 +10,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.jobs.star import StarLoader, log_step
 from starboard.model import DIMENSIONS, QUARANTINED_LINES, STAGED_LINES, STAGING, Dimension
 from starboard.operators.flatten import flatten_documents
+from starboard.operators.ordering import with_position
 from starboard.session import side_by_side
 from starboard.sources.documents import corrupt_lines, parse_lines
-from starboard.sources.files import LISTING_COLUMNS, fetch_files, list_files, many_small_files, stream_files
+from starboard.sources.files import LISTING_COLUMNS, list_files, stream_listing, watching_files
+from starboard.storage.scratch import materialize_measuring
 from starboard.storage.table import Batch
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.runner import drain
@@ -30,24 +33,29 @@ def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch:
     """Load and archive the waiting files in batches of bounded size, until no new one is left.
 
     Each batch is a run of the file load, and is resumed like one. Spark's file source never offers a path
-    twice and overlooks some names, so a last run picks up whatever is still waiting and not known to be bad.
+    twice and overlooks some names, so last runs pick up whatever is still waiting and not known to be bad.
     """
     spark, settings = warehouse.spark, replace(settings, null_safe=True)
     if stopped := LoadRun.unfinished(warehouse, settings):
         stopped.complete()
 
-    def load(files: DataFrame, _: Batch | None = None) -> None:
-        LoadRun.start(warehouse, settings, files).complete()
+    def load(listing: DataFrame, _: Batch | None = None) -> None:
+        LoadRun.start(warehouse, settings, listing).complete()
 
-    with many_small_files(spark):
-        drain(stream_files(spark, settings.landing, files_per_batch), warehouse, "landing", load)
+    with watching_files(spark):
+        drain(stream_listing(spark, settings.landing, files_per_batch), warehouse, "landing", load)
 
     overlooked = list_files(spark, settings.landing)
     quarantine = warehouse.table(settings.quarantine_table)
     if not quarantine.is_new:
         overlooked = overlooked.join(quarantine.read(), list(LISTING_COLUMNS), "left_anti")
-    if not overlooked.isEmpty():
-        load(fetch_files(overlooked, settings.landing))
+    overlooked, n_files = materialize_measuring(overlooked, F.count("*"))
+    if n_files > files_per_batch:
+        numbered = with_position(overlooked, ["file_name"], "place")
+        for first in range(1, n_files + 1, files_per_batch):
+            load(numbered.filter(F.col("place").between(first, first + files_per_batch - 1)))
+    elif n_files:
+        load(overlooked)
 
 
 def load_posting_stream(

@@ -38,11 +38,11 @@ def test_load_then_look_after_and_query_a_warehouse(spark, tmp_path, capsys):
 def test_lines_loaded_twice_count_once_and_reach_the_database(spark, tmp_path):
     # The second line is cut off on purpose.
     (tmp_path / "feed 1+1.jsonl").write_text(json.dumps(posting(applicants=["Ada", "Bo"])) + '\n{"id"\n\n')
-    warehouse = f"--warehouse={tmp_path}/star"
+    warehouse, feed = f"--warehouse={tmp_path}/star", f"file:{tmp_path}/feed 1+1.jsonl"
     for _ in range(2):
-        main(["lines", f"{tmp_path}/*.jsonl", warehouse])
+        main(["lines", f"{tmp_path}/*.jsonl", warehouse, "--replace-loads"])
     quarantined = Warehouse(spark, f"{tmp_path}/star").read(QUARANTINED_LINES)
-    assert rows_of(quarantined) == [("feed 1+1.jsonl", None, '{"id"')]
+    assert rows_of(quarantined) == [(feed, 2, '{"id"')]
 
     main(["rollback", warehouse, f"--output={tmp_path}/removed"])
     assert spark.read.parquet(f"{tmp_path}/removed").isEmpty()
@@ -52,7 +52,26 @@ def test_lines_loaded_twice_count_once_and_reach_the_database(spark, tmp_path):
     facts = DatabaseTable.from_session(spark, "analytics.fact_job_applicant")
     with configured(spark, {"spark.starboard.jdbc.url": facts.url}):
         main(["publish", warehouse, "--schema=analytics"])
-    assert rows_of(facts.read(spark).select("load_id", "age")) == [("feed 1+1.jsonl", 30)] * 2
+    assert rows_of(facts.read(spark).select("load_id", "age")) == [(feed, 30)] * 2
+
+
+def test_feeds_with_one_base_name_keep_their_facts(spark, tmp_path):
+    for day in ("d1", "d2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "_feed.jsonl").write_text(json.dumps(posting(day)))
+        main(["lines", f"{tmp_path}/{day}", f"--warehouse={tmp_path}/star", "--replace-loads"])
+    main(["expire", "2999-01-01", f"--warehouse={tmp_path}/star"])
+    assert rows_of(Warehouse(spark, f"{tmp_path}/star").read("fact_job_applicant").select("age")) == [(None,)] * 2
+
+
+def test_a_refused_file_is_explained_and_salvaged(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    # The second document is a misfit on purpose.
+    (tmp_path / "in" / "a.json").write_text('[{}, {"adverts": 7}]')
+    main(["explain", f"--landing={tmp_path}/in"])
+    assert "wrong_type" in capsys.readouterr().out
+    main(["salvage", f"--landing={tmp_path}/in", f"--rejected={tmp_path}/aside"])
+    assert json.loads((tmp_path / "in" / "a.json").read_text()) == [{}]
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import json
 from dataclasses import replace
 from datetime import date, datetime
@@ -10,15 +12,20 @@ from pathlib import Path
 import pytest
 
 from starboard.jobs.landing import ARCHIVE_STEP, LoadRun, LoadSettings, load_landing
+from starboard.jobs.refusals import find_faults, refused_files, salvage_files
 from starboard.model import DIM_COMPANY, DIM_JOB, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
 from starboard.operators.facts import readable_facts
 from starboard.plans.ingest import list_landing_files
 from starboard.plans.rehearsal import PlannedStop, stop_before
+from starboard.session import configured
+from starboard.sources import documents
 from starboard.sources.database import DatabaseTable
-from starboard.sources.files import list_files, move_files, write_files
+from starboard.sources.file_tasks import Folder
+from starboard.sources.files import list_files, locate, move_files, write_files
+from starboard.sources.lines import read_lines
 from starboard.storage.scratch import materialize
 from starboard.streaming.loads import watch_landing
-from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
+from tests.support import assert_same_rows, frame, largest_partition_share, physical_plan, posting, rows_of
 
 
 @pytest.fixture
@@ -157,3 +164,111 @@ def test_a_repeated_move_reports_what_the_first_did(spark, settings):
 
 def test_a_listing_of_unknown_length_is_not_broadcast(spark, awkward_dir):
     assert "Broadcast" not in physical_plan(list_landing_files(spark, awkward_dir))
+
+
+def test_files_too_large_to_be_one_value_are_loaded_or_refused_like_any(spark, warehouse, settings, monkeypatch):
+    monkeypatch.setattr(documents, "PART_BYTES", 2000)
+    many = [posting(f"j{number}") for number in range(50)]
+    land(settings, "small.json", posting("small"))
+    land(settings, "large.json", *many)
+    land(settings, "misfit.json", *many, {"applicants": [{}, {"age": "30"}]})
+    for name, text in {"junk": "x" * 9000, "cut.json": json.dumps(many)[:-1], "none.json": f"[{' ' * 9000}]"}.items():
+        Path(settings.landing, name).write_text(text)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
+        watch_landing(warehouse, settings)
+
+    assert sizes(warehouse)[-1] == 51
+    logged = rows_of(warehouse.read(settings.log_table).filter("moved").select("file_name", "n_documents"))
+    assert sorted(logged) == [("large.json", 50), ("none.json", 0), ("small.json", 1)]
+    quarantined = rows_of(warehouse.read(settings.quarantine_table).select("file_name", "verdict", "reason"))
+    assert [row[:2] for row in sorted(quarantined)[:2]] == [("cut.json", "malformed"), ("junk", "malformed")]
+    assert max(quarantined) == ("misfit.json", "misfit", "applicants[2].age of document 51 is of the type string")
+
+
+def test_every_bad_file_is_logged_and_overlooked_ones_come_in_bounded_batches(warehouse, settings, caplog):
+    for number in range(150):
+        Path(settings.landing, f"_hidden-{number}").write_text("{")
+    watch_landing(warehouse, settings, files_per_batch=100)
+    assert caplog.text.count("skipping malformed file") == 150
+    assert sorted(row[1] for row in rows_of(warehouse.read(settings.log_table).groupBy("insert_date").count())) == [50, 100]
+
+
+def test_each_fault_of_a_refused_file_is_named(spark, settings):
+    land(settings, "sound", posting())
+    land(settings, "a", {"adverts": {"activeDays": 2**31, "id": []}}, None, {"applicants": [True, {"age": 1.5}]})
+    for name, text in {"b": "7", "c": '[{"adverts": 1}', "d": " "}.items():
+        Path(settings.landing, name).write_text(text)
+    faults = rows_of(find_faults(refused_files(spark, settings.landing), settings.landing))
+    assert all(row[-1] for row in faults)
+    assert_same_rows(
+        [row[:-1] for row in faults],
+        [
+            ("a", 1, "adverts.activeDays", "out_of_range", "number"),
+            ("a", 2, None, "not_object", "null"),
+            ("a", 3, "applicants[1]", "wrong_type", "boolean"),
+            ("a", 3, "applicants[2].age", "wrong_type", "number"),
+            ("b", 1, None, "not_object", "number"),
+            ("c", None, None, "malformed", None),
+            ("d", None, None, "empty", None),
+        ],
+    )
+
+
+def test_salvage_keeps_originals_aside_and_sound_documents_as_written(spark, settings):
+    kept = '{"id": 1.10,  "extra": "é", "applicants": [null, {}]}'
+    refused = {"cut": f'[{kept}, 5, {{"adverts": 7}}, {kept}, {{"id"', "glued": "{} {}", "junk": "<html>", "empty": ""}
+    for name, text in (refused | {"sound": kept}).items():
+        Path(settings.landing, name).write_text(text)
+    counts = {"cut": (3, 2, 4), "glued": (1, 1, 0), "junk": (0, 0, 0), "empty": (0, 0, 0)}
+    expected = [(name, *counts[name], hashlib.sha256(text.encode()).hexdigest()) for name, text in refused.items()]
+    for rows in (expected, []):
+        assert_same_rows(rows_of(salvage_files(spark, settings.landing, settings.history)), rows)
+        assert {path.name: path.read_text() for path in Path(settings.history).iterdir()} == refused
+        assert names_in(settings.landing) == ["cut", "glued", "sound"]
+        assert Path(settings.landing, "cut").read_text() == f"[\n{kept},\n{kept}\n]\n"
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["shared out", "paged"])
+def test_a_listing_is_spread_over_tasks(spark, settings, monkeypatch, is_mounted):
+    monkeypatch.setattr(Folder, "is_mounted", is_mounted)
+    names = sorted(f"_file {number}" for number in range(400))
+    Path(settings.landing, "held").mkdir()
+    for name in (*names, "held/deeper"):
+        Path(settings.landing, name).write_text("{}")
+    listing = list_files(spark, settings.landing)
+    assert sorted(row[:2] for row in rows_of(listing)) == [(name, 2) for name in names]
+    assert largest_partition_share(listing) < 2 / spark.sparkContext.defaultParallelism
+    assert sorted(row[0] for row in rows_of(list_files(spark, settings.landing, recursive=True))) == [*names, "held/deeper"]
+    assert list_files(spark, settings.history).isEmpty()
+
+
+def test_listing_and_moving_follow_the_sessions_mount_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text("{}")
+    with configured(spark, {"fs.viewfs.mounttable.deliveries.link./box": tmp_path.as_uri()}):
+        source, target = "viewfs://deliveries/box/in", "viewfs://deliveries/box/done"
+        assert rows_of(move_files(list_files(spark, source), source, target)) == [("a.json", True)]
+    assert names_in(tmp_path / "done") == ["a.json"]
+
+
+def test_tasks_reach_an_object_store_with_the_sessions_settings(spark):
+    # These keys and addresses are made up for the test, and nothing is contacted.
+    settings = {"access.key": "made-up", "secret.key": "hidden", "endpoint": "elsewhere.example"}
+    settings |= {"bucket.board.endpoint": "store.example", "endpoint.region": "eu-west-3"}
+    with configured(spark, {f"fs.s3a.{name}": value for name, value in settings.items()}):
+        folder = locate(spark, "s3a://board/landing")
+    _, (used,) = folder.store.__reduce__()
+    options = [used[name] for name in ("access_key", "secret_key", "endpoint_override", "region")]
+    assert options == ["made-up", "hidden", "store.example", "eu-west-3"]
+    assert folder.path("a.json") == "board/landing/a.json" and "hidden" not in repr(folder)
+
+
+def test_lines_are_numbered_across_pieces_in_hidden_and_compressed_files(spark, tmp_path):
+    lines = [f"é{'x' * (number * 7 % 90)}" * (number % 5 > 0) for number in range(1, 60)]
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "_a.jsonl").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    (tmp_path / "day" / "b.jsonl.gz").write_bytes(gzip.compress("\n".join([*lines, ""]).encode()))
+    (tmp_path / "day" / "other.txt").write_text("not asked for")
+    assert sorted(rows_of(read_lines(spark, f"{tmp_path}/d?y/*.jsonl*", piece_bytes=32))) == [
+        (f"file:{tmp_path}/day/{name}", *line) for name in ("_a.jsonl", "b.jsonl.gz") for line in enumerate(lines, 1)
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import random
 
@@ -9,16 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from starboard.model import DOCUMENT
+from starboard.sources import exact_json
 from starboard.sources.documents import judge_files, parse_lines
-from starboard.sources.drift import schema_issues
+from starboard.sources.drift import schema_issues, undeclared_values
 from starboard.sources.inference import infer_file_schemas
 from tests.awkward import BROKEN_TEXTS
 from tests.support import frame, physical_plan, posting, rows_of
 
 NOT_STANDARD = ['{"x": NaN}', '{"x": -Infinity}', '{"x": 1,}', '{"x": 01}', '{"x": "a\tb"}', '{"x": "\\q"}', "{x: 1}"]
 NOT_STANDARD += ["{} // note", "﻿{}", "{}\x0c", "{}}}", '{}}, "x": {"y": null', "[{}]]", "[{},]", "{}, {}"]
+NOT_STANDARD += ['{"id":"a"},"_end_of_value_":null}} junk', '{},"_end_of_value_"] junk']
 MALFORMED = object()
 
+# Values that a parser would be tempted to write differently.
+AS_WRITTEN = ["1.10", "1e2", "1E+999", "-0", "12345678901234567890.5", "9" * 5000, '{"a": [1.0,  "\\u00e9"]}', "true"]
+DEEP = "[" * 1100 + "]" * 1100
+
 
 def files_of(spark, contents):
     rows = [(str(number), len(content), 0, content) for number, content in enumerate(contents)]
@@ -92,6 +99,81 @@ def test_drift_finds_a_wrong_type_exactly_where_parsing_fails(spark, texts):
     }
 
 
+def test_parsed_values_agree_with_a_standard_parser(spark, texts):
+    def expected(value, kind):
+        if value is None or kind.typeName() in ("integer", "long"):
+            return value
+        if kind.typeName() == "struct":
+            return {field.name: expected(value.get(field.name), field.dataType) for field in kind}
+        return [expected(item, kind.elementType) for item in value] if kind.typeName() == "array" else value
+
+    def agrees(actual, wanted) -> bool:
+        if isinstance(actual, dict):
+            return all(agrees(actual[name], wanted[name]) for name in wanted)
+        if isinstance(actual, list):
+            return all(agrees(*pair) for pair in zip(actual, wanted, strict=True))
+        return actual == wanted or isinstance(actual, str) and not isinstance(wanted, str) and loads(actual) == wanted
+
+    judged = judge_files(files_of(spark, [text.encode() for text in texts])).filter("verdict = 'ok'")
+    for name, documents in rows_of(judged.select("file_name", "documents")):
+        value = loads(texts[int(name)])
+        assert agrees(documents, [expected(each, DOCUMENT) for each in (value if isinstance(value, list) else [value])])
+
+
+def test_other_values_in_string_fields_stay_as_written(spark):
+    shapes = ['{"id": %s}', '{"\\u0069d"\n:\t%s}', '{"adverts": {"status": %s}}', '{"applicants": [{"lastName": %s}]}']
+    cases = [(shape % value, value) for shape in shapes for value in (*AS_WRITTEN, DEEP)]
+    found = "coalesce(id, adverts.status, applicants[0].lastName)"
+    files = judge_files(files_of(spark, [f"[{text}]".encode() for text, _ in cases])).select(F.inline("documents"))
+    lines = parse_lines(frame(spark, [(text,) for text, _ in cases], "line_text string"))
+    for parsed in (files, lines):
+        assert rows_of(parsed.selectExpr(found)) == [(value,) for _, value in cases]
+
+
+def test_long_numbers_and_deep_nesting_are_valid_everywhere(spark):
+    texts = [f'{{"x": {"9" * 5000}}}', f'{{"x": {DEEP}}}']
+    files = files_of(spark, [text.encode() for text in texts])
+    assert rows_of(judge_files(files).select("verdict")) == [("ok",), ("ok",)]
+    assert [row[2] for row in rows_of(infer_file_schemas(files)) if row[1] == "x"] == ["double", "array"]
+    issues = files.select(schema_issues(F.col("content").cast("string"), DOCUMENT))
+    assert rows_of(issues) == [([{"field_path": "x", "issue": "unknown"}],)] * 2
+
+
+def test_nesting_beyond_any_parser_is_reported(spark):
+    files = files_of(spark, [b'{"x": ' + b"[" * 200_000 + b"]" * 200_000 + b"}"])
+    assert rows_of(judge_files(files).select("verdict")) == [("unreadable",)]
+    assert rows_of(infer_file_schemas(files)) == [("0", "", "unreadable")]
+
+
+def test_a_stream_is_judged_alike_however_it_is_cut(texts, monkeypatch):
+    def verdicts() -> list[tuple]:
+        return [exact_json.judge(io.BytesIO(text.encode()), DOCUMENT) for text in [*texts, '["é😀", 1.5e+10]']]
+
+    whole = verdicts()
+    monkeypatch.setattr(exact_json, "READ_BYTES", 3)
+    assert verdicts() == whole
+
+
+def test_undeclared_values_are_kept_leaf_by_leaf(spark):
+    texts = [
+        '{"pay": {"a/b~": 1.10, "": [[], {}, null]}, "title": {"x": 1}, "applicants": [null, {"Age": "\\u00e9"}]}',
+        '{"adverts": {"remote": false}}',
+        '{"lost": 1, "adverts": 7}',
+        '[{"lost": 1}]',
+        '{"lost": 1',
+        json.dumps(posting()),
+    ]
+    lines = frame(spark, [("a", *line) for line in enumerate(texts)], "load_id string, line_no long, line_text string")
+    assert sorted(row[1:] for row in rows_of(undeclared_values(lines, DOCUMENT))) == [
+        (0, "/applicants/1/Age", "string", "é"),
+        (0, "/pay//0", "array", None),
+        (0, "/pay//1", "object", None),
+        (0, "/pay//2", "null", None),
+        (0, "/pay/a~1b~0", "number", "1.10"),
+        (1, "/adverts/remote", "boolean", "false"),
+    ]
+
+
 def test_bytes_that_are_not_utf8_are_malformed(spark):
     content = '{"city": "Orléans"}'.encode("latin-1")
     assert rows_of(judge_files(files_of(spark, [content])).select("verdict", "content")) == [("malformed", content)]

@@ -38,9 +38,12 @@ NEW_MEMBERS = {
     "dim_applicant": loads_sql.NEW_APPLICANTS,
 }
 
+REREAD_DOUBTFUL_JSON = ("scan_postings", "scan_posting_lines", "schema_drift_report")
+
 # The queries that describe tables, columns or days rather than rows, and so have rows without any input.
 ROWS_WITHOUT_INPUT = {
     "star_load_resume": 8,
+    "star_to_database": 9,
     "staging_profile": 14,
     "surrogate_key_audit": 8,
     "unresolved_keys": 11,
@@ -60,7 +63,9 @@ def assert_new_keys(result, table, data_dir):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert ("ArrowEvalPython" in plan) == (name in REREAD_DOUBTFUL_JSON)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
