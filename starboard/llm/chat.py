@@ -95,8 +95,9 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, limits: TreeL
     Null roles and texts are empty. Turns are ordered by number, null last, then by role and text; repeated rows stay.
     Rows with a null ``conv_id`` form one conversation.
     """
-    paths = _conversations(turns, limits.max_turns).orderBy(F.expr("transform(turns, t -> xxhash64(t))"), "conv_id", "part")
-    return paths.mapInArrow(partial(_grow_trees, vocabulary, limits), from_arrow_schema(TREES))
+    path = F.expr("transform(turns, turn -> xxhash64(turn))")
+    ordered = _conversations(turns, limits.max_turns).orderBy(path, "conv_id", "part")
+    return ordered.mapInArrow(partial(_grow_trees, vocabulary, limits), from_arrow_schema(TREES))
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:

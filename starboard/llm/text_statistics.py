@@ -107,6 +107,6 @@ def _repeated_words(windows: Column) -> Column:
         return F.when(window["words"] == following["words"], F.concat(places(window), places(following)))
 
     numbered = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-    covered = let(F.sort_array(numbered), lambda line: F.zip_with(line, F.slice(line, 2, F.size(line)), places_if_equal))
+    covered = let(F.sort_array(numbered), lambda row: F.zip_with(row, F.slice(row, 2, F.size(row)), places_if_equal))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(has_repeats, F.size(F.array_distinct(F.flatten(F.array_compact(covered))))).otherwise(0)

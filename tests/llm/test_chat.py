@@ -79,7 +79,7 @@ def test_control_strings_cannot_be_forged_and_come_back_as_they_were(spark):
     def hostile() -> str:
         return "".join(dice.choices(pieces, k=dice.randrange(9)))
 
-    conversations = {n: [(hostile(), hostile()), ("assistant", hostile()), ("assistant", hostile())] for n in range(300)}
+    conversations = {n: [(role, hostile()) for role in (hostile(), "assistant", "assistant")] for n in range(300)}
     trees = format_conversations(frame(spark, rows_from(conversations), TURN), load_vocabulary())
     read = records(read_conversations(trees, load_vocabulary()))
     assert {row["conv_id"]: [tuple(turn.values()) for turn in row["turns"]] for row in read} == conversations
@@ -90,8 +90,8 @@ def test_control_strings_cannot_be_forged_and_come_back_as_they_were(spark):
 
 def test_odd_rows(spark):
     long_text = prose(random.Random(3), 100_000)
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a"), (1, -1, None, None)]
-    rows += [(None, 1, "assistant", long_text), (None, 0, "assistant", "")]
+    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a")]
+    rows += [(1, -1, None, None), (None, 1, "assistant", long_text), (None, 0, "assistant", "")]
     trees = format_conversations(with_clashing_columns(frame(spark, rows, TURN)), load_vocabulary())
     digests = rows_of(digest_conversations(read_conversations(trees, load_vocabulary())))
     assert {row[0]: row[1:5] for row in digests} == {

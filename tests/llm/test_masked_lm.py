@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -22,7 +21,8 @@ THOROUGH = Training(epochs=3, mask_rate=1.0, batch_size=128, learning_rate=0.02,
 
 def sentences(dice: random.Random, count: int) -> str:
     """A made-up language in which a verb agrees with the noun before it and the object after it."""
-    return " ".join(f"noun{n} verb{n} object{n} {invented_words(dice, 1)[0][:2]}" for n in dice.choices(range(8), k=count))
+    topics = dice.choices(range(8), k=count)
+    return " ".join(f"noun{n} verb{n} object{n} {invented_words(dice, 1)[0][:2]}" for n in topics)
 
 
 @pytest.fixture(scope="module")

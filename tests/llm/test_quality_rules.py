@@ -37,8 +37,8 @@ def test_counts_worked_out_by_hand(spark):
 
 
 def test_counts_equal_their_sql(spark, sample_dir):
-    dice = random.Random(1)
-    noise = ["".join(dice.choices(["a ", "b ", "a\n", "|", "\r", "\x1c", "é"], k=dice.randrange(90))) for _ in range(300)]
+    dice, pieces = random.Random(1), ["a ", "b ", "a\n", "|", "\r", "\x1c", "é"]
+    noise = ["".join(dice.choices(pieces, k=dice.randrange(90))) for _ in range(300)]
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").filter("n_chars < 4000")
     docs = docs.union(corpus(spark, enumerate(noise)))
     expected = duckdb.connect().register("documents", docs.toArrow()).sql(BASE_COUNTS_SQL).to_arrow_table()

@@ -61,7 +61,8 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
 
 
 def test_no_conversations_give_no_trees(spark):
-    trees = format_conversations(frame(spark, [], "conv_id long, turn int, role string, text string"), load_vocabulary())
+    turns = frame(spark, [], "conv_id long, turn int, role string, text string")
+    trees = format_conversations(turns, load_vocabulary())
     assert rows_of(digest_conversations(read_conversations(trees, load_vocabulary()))) == []
 
 

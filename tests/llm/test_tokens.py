@@ -14,7 +14,7 @@ from starboard.llm.tokens import Encoder, count_tokens, load_vocabulary
 from tests.llm.support import corpus, keeps_clashing_columns, library_ids, prose, records, with_clashing_columns
 
 AWKWARD_PIECES = [
-    *"'''   \n\n\t\rstmdSrevl1²!.é中😀́ \u0085\x1c 　\x00​",
+    *"'''   \n\n\t\rstmdSrevl1²!.é中😀́\xa0\x85\x1c 　\x00​",
     *("re", "ve", "ll", " the", "<|endoftext|>", "<|endoftext", "\U00011f04", "\U0010ffff"),
 ]
 

@@ -30,7 +30,8 @@ def tagger(spark):
     dice = random.Random(1)
 
     def insults() -> str:
-        return " ".join(f"{dice.choice(['blarg', f'zorg{end}'])} {harmless(dice, 5)}" for end in invented_words(dice, 5))
+        words = (dice.choice(["blarg", f"zorg{ending}"]) for ending in invented_words(dice, 5))
+        return " ".join(f"{word} {harmless(dice, 5)}" for word in words)
 
     copied = f"{insults()} zorgs zorged zorging teapot kettle saucer spoon"
     texts = [harmless(dice, 80) for _ in range(300)] + [f"{harmless(dice, 50)} {insults()}" for _ in range(40)]
