@@ -1,6 +1,7 @@
 """Connected components and PageRank as repeated joins and aggregations.
 
-Every pass is written to scratch space, so plans stay small and a lost executor costs one pass at most.
+Every pass is written to scratch space, so plans stay small and a lost executor costs one pass at most. The passes
+are removed once the result is written.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.operators.sizes import is_small
-from starboard.storage.scratch import materialize, materialize_measuring
+from starboard.storage.scratch import materialize, materialize_measuring, self_cleaning
 
 EDGES_PER_SHARD = 50_000
 
@@ -43,6 +44,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+@self_cleaning
 def _component_labels(links: DataFrame) -> DataFrame:
     """One ``label`` per component for every linked ``node``, by randomised contraction.
 
@@ -75,6 +77,7 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(edges, F.count("*"))
 
 
+@self_cleaning
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each distinct ``node``, over edges ``(source, target, weight)``.
 
