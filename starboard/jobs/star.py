@@ -101,9 +101,10 @@ def remove_loads(table: Table, named_in: DataFrame) -> None:
         return
     span = F.struct(F.min("load_id"), F.max("load_id"))
     loads, (first, last) = materialize_measuring(named_in.select("load_id").distinct(), span)
+    # Facts are clustered by load, so this lets Parquet skip most files by their statistics.
+    is_in_span = F.col("load_id").between(first, last)
     table.rewrite(
-        # Facts are clustered by load, so Parquet skips most files by their statistics.
-        where=lambda stored: lookup(stored.filter(F.col("load_id").between(first, last)), loads, ["load_id"], "left_semi"),
+        where=lambda stored: lookup(stored.filter(is_in_span), loads, ["load_id"], "left_semi"),
         change=lambda stored: lookup(stored, loads, ["load_id"], "left_anti"),
     )
 

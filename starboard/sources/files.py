@@ -113,7 +113,8 @@ def checksum_files(listing: DataFrame, folder: str) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``body`` to ``<root>/<file_path>``. A path that ends in a slash makes only its folder."""
     contents = files.select("file_path", F.col("body").cast("binary").alias("content"))
-    run_for_effect(map_records(contents, partial(file_tasks.write, locate(files.sparkSession, root)), "file_path string"))
+    task = partial(file_tasks.write, locate(files.sparkSession, root))
+    run_for_effect(map_records(contents, task, "file_path string"))
 
 
 def move_files(listing: DataFrame, source: str, target: str) -> DataFrame:

@@ -190,7 +190,8 @@ def test_every_bad_file_is_logged_and_overlooked_ones_come_in_bounded_batches(wa
         Path(settings.landing, f"_hidden-{number}").write_text("{")
     watch_landing(warehouse, settings, files_per_batch=100)
     assert caplog.text.count("skipping malformed file") == 150
-    assert sorted(row[1] for row in rows_of(warehouse.read(settings.log_table).groupBy("insert_date").count())) == [50, 100]
+    runs = warehouse.read(settings.log_table).groupBy("insert_date").count()
+    assert sorted(n_files for _, n_files in rows_of(runs)) == [50, 100]
 
 
 def test_each_fault_of_a_refused_file_is_named(spark, settings):
@@ -238,7 +239,8 @@ def test_a_listing_is_spread_over_tasks(spark, settings, monkeypatch, is_mounted
     listing = list_files(spark, settings.landing)
     assert sorted(row[:2] for row in rows_of(listing)) == [(name, 2) for name in names]
     assert largest_partition_share(listing) < 2 / spark.sparkContext.defaultParallelism
-    assert sorted(row[0] for row in rows_of(list_files(spark, settings.landing, recursive=True))) == [*names, "held/deeper"]
+    everything = list_files(spark, settings.landing, recursive=True)
+    assert sorted(row[0] for row in rows_of(everything)) == [*names, "held/deeper"]
     assert list_files(spark, settings.history).isEmpty()
 
 

@@ -74,7 +74,8 @@ def test_sector_posteriors_equal_plain_naive_bayes_even_for_very_long_titles(spa
 
 def test_a_rare_term_beyond_the_jointly_weighed_ones_still_counts(spark):
     common = [" ".join(f"w{word}" for word in range(start, start + 20)) for start in range(0, JOINT_TERMS + 40, 20)]
-    schema = "title string, n_applicants int, company string, sector string, city string, status string, active_days int"
+    schema = "title string, n_applicants int, active_days int"
+    schema += ", company string, sector string, city string, status string"
     model = DemandModel.train(frame(spark, [(title, 2) for title in common] * 5 + [("astronaut", 500)] * 4, schema))
     predicted = model.predict(frame(spark, [("astronaut",), ("unseen",)], schema))
     expectations = dict(rows_of(predicted.select("title", "predicted_applicants")))

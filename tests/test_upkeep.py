@@ -18,7 +18,16 @@ from starboard.jobs.repairs import (
 )
 from starboard.jobs.retention import erase_expired_applicants
 from starboard.jobs.star import StarLoader
-from starboard.model import DIM_APPLICANT, DIM_STATUS, DIMENSIONS, FACT_ADVERT, FACT_APPLICANT, FACTS, STAGING, STAR_TABLES
+from starboard.model import (
+    DIM_APPLICANT,
+    DIM_STATUS,
+    DIMENSIONS,
+    FACT_ADVERT,
+    FACT_APPLICANT,
+    FACTS,
+    STAGING,
+    STAR_TABLES,
+)
 from starboard.plans.reports import applicant_ages_by_sector
 from starboard.session import configured
 from starboard.sources.database import DatabaseTable
