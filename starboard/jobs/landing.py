@@ -20,11 +20,11 @@ from starboard.functions.dates import time_literal
 from starboard.jobs.star import StarLoader, log_step, utc_now
 from starboard.jobs.validation import stage_validated, with_rescaled_times
 from starboard.model import STAGING, STAR_TABLES, StarTable
-from starboard.operators.flatten import flatten_documents
+from starboard.operators.flatten import flatten_documents, nested_rows
 from starboard.session import side_by_side
 from starboard.sources.database import DatabaseTable
 from starboard.sources.documents import OK, accepted_documents, file_receipts, read_deliveries, split_files
-from starboard.sources.files import LISTING_COLUMNS, list_files, move_files
+from starboard.sources.files import LISTING_COLUMNS, list_files, with_moves
 from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 
@@ -134,12 +134,12 @@ class LoadRun:
             loader = StarLoader(
                 warehouse, self.load_time, self.batch, settings.null_safe, settings.replace_loads, before_step
             )
-            gained = loader.load(staged)
+            is_as_delivered = not settings.rescale_times and settings.overlong_table is None
+            gained = loader.load(nested_rows(accepted_documents(self.received)) if is_as_delivered else staged)
 
         before_step(ARCHIVE_STEP)
         receipts = file_receipts(self.received).drop("reason", "content")
-        moves = move_files(receipts.filter(F.col("verdict") == OK), settings.landing, settings.history)
-        entries = receipts.join(moves, "file_name", "left").fillna({"moved": False})
+        entries = with_moves(receipts, settings.landing, settings.history, F.col("verdict") == OK)
         entries = entries.withColumn("insert_date", time_literal(self.load_time))
         warehouse.table(settings.log_table).append(entries.hint("rebalance"), self.batch)
         return gained

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starboard.jobs.star import StarLoader, remove_loads
 from starboard.model import QUARANTINED_LINES, STAGING, StarTable
-from starboard.operators.flatten import flatten_documents
+from starboard.operators.flatten import flatten_documents, nested_rows
 from starboard.session import side_by_side
 from starboard.sources.documents import corrupt_lines, parse_lines
 from starboard.storage.scratch import materialize
@@ -34,5 +34,5 @@ def load_lines(lines: DataFrame, loader: StarLoader) -> dict[StarTable, DataFram
                 remove_loads(table, parsed)
             return table.append(corrupt_lines(parsed))
 
-    staged, _ = side_by_side(warehouse.spark, stage, set_corrupt_aside)
-    return loader.load(staged)
+    side_by_side(warehouse.spark, stage, set_corrupt_aside)
+    return loader.load(nested_rows(parsed))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
 from starboard.jobs.calendar import create_calendar, custom_calendar
-from starboard.model import DIMENSIONS, DOCUMENT_COLUMNS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
+from starboard.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.operators.facts import fact_rows
+from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.keys import clustered, with_unique_keys
 from starboard.operators.lookup import lookup
 from starboard.operators.members import new_members
@@ -60,7 +61,8 @@ class StarLoader:
     def load(self, staged: DataFrame, targets: Sequence[StarTable] = STAR_TABLES) -> dict[StarTable, DataFrame]:
         """Load ``targets``, and the dimensions that the facts among them refer to. Returns what each table gained.
 
-        The dimensions are written side by side, and the facts only once all of them have succeeded.
+        The dimensions are written side by side, and the facts only once all of them have succeeded. Where documents
+        are at hand, their ``nested_rows`` give the same result as staged rows for less work.
         """
         facts = [fact for fact in FACTS if fact in targets]
         wanted = {*targets, *(dimension for fact in facts for dimension in fact.dimensions)}
@@ -116,7 +118,9 @@ def _sources(staged: DataFrame, targets: Sequence[StarTable]) -> dict[StarTable,
     all the tables that say nothing about applicants, instead of being read again by each of them.
     """
     sources = dict.fromkeys(targets, staged)
-    per_document = [target for target in targets if set(target.staged) <= DOCUMENT_COLUMNS.keys()]
+    per_document = [target for target in targets if target.is_per_document]
+    if is_nested(staged):
+        return sources | {each: unnested(staged) for each in DIMENSIONS if not each.is_per_document}
     if len(per_document) > 1 and not is_small(staged):
         columns = dict.fromkeys(column for target in per_document for column in target.staged)
         sources |= dict.fromkeys(per_document, materialize(staged.select("load_id", *columns).distinct()))

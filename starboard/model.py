@@ -85,6 +85,11 @@ class Dimension:
     def key(self) -> str:
         return f"{self.name}_id"
 
+    @property
+    def is_per_document(self) -> bool:
+        """Whether it says nothing about applicants."""
+        return set(self.staged) <= DOCUMENT_COLUMNS.keys()
+
     @property
     def schema(self) -> StructType:
         """``load_id`` is the load that brought the member; it reads as null in files that lack it."""
@@ -119,6 +124,11 @@ class Fact:
         natural_keys = (column for dimension in self.dimensions for column in dimension.staged)
         return (*natural_keys, self.staged_epoch, self.staged_measure)
 
+    @property
+    def is_per_document(self) -> bool:
+        """Whether it says nothing about applicants."""
+        return set(self.staged) <= DOCUMENT_COLUMNS.keys()
+
     @property
     def labels(self) -> tuple[str, ...]:
         return tuple(label for dimension in self.dimensions for label in dimension.labels)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import renamed
-from starboard.model import Dimension, Fact
+from starboard.model import DOCUMENT_COLUMNS, Dimension, Fact
 from starboard.operators.calendar import with_date_key, with_fulldate
+from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup_all
 from starboard.operators.members import stack_members
@@ -34,13 +35,13 @@ READABLE_COLUMNS = (
 )
 
 
-def with_member_keys(staged: DataFrame, members: Members) -> DataFrame:
+def with_member_keys(staged: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
     """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member."""
     lookups = [
         Lookup(rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged)), dimension.staged)
         for dimension, rows in members.items()
     ]
-    return lookup_all(staged, lookups)
+    return lookup_all(staged, lookups, probe)
 
 
 def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
@@ -55,9 +56,18 @@ def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | Non
 def fact_rows(staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None = None) -> DataFrame:
     """Per load, the distinct combinations of a fact's keys and measure, with date keys from the calendar ``days``.
 
-    Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed.
+    Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed. Nested
+    rows get their document's keys before they are multiplied by its applicants.
     """
-    resolved = with_member_keys(staged.selectExpr("load_id", *fact.staged), _members_of(fact, members))
+    members = _members_of(fact, members)
+    if is_nested(staged) and not fact.is_per_document:
+        shared = (name for name in fact.staged if name in DOCUMENT_COLUMNS)
+        documents = staged.selectExpr("load_id", *shared, "applicants")
+        early = {dimension: rows for dimension, rows in members.items() if dimension.is_per_document}
+        late = {dimension: rows for dimension, rows in members.items() if dimension not in early}
+        resolved = with_member_keys(unnested(with_member_keys(documents, early)), late, probe=unnested(documents))
+    else:
+        resolved = with_member_keys(staged.selectExpr("load_id", *fact.staged), members)
     dated = with_date_key(resolved, fact.staged_epoch, fact.date_key, days)
     return dated.selectExpr(*fact.foreign_keys, f"{fact.staged_measure} AS {fact.measure}", "load_id").distinct()
 

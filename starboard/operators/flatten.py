@@ -27,6 +27,22 @@ def flatten_documents(
     )
 
 
+def nested_rows(documents: DataFrame) -> DataFrame:
+    """The rows of ``flatten_documents`` with each document's ``applicants`` still in one list."""
+    with_applicants = documents.filter("array_size(applicants) > 0")
+    return with_applicants.select("load_id", *JOB_FIELDS, *_fields("adverts", ADVERT), "applicants")
+
+
+def is_nested(rows: DataFrame) -> bool:
+    return "applicants" in rows.columns
+
+
+def unnested(rows: DataFrame) -> DataFrame:
+    """One row per applicant of ``nested_rows``, whatever other columns they have by now."""
+    exploded = rows.withColumn("applicants", F.explode("applicants"))
+    return exploded.select("*", *_fields("applicants", APPLICANT)).drop("applicants")
+
+
 def overview_columns() -> list[Column | str]:
     """A document on one row: its job and advert as staged columns, and the length of its applicant list."""
     return [*JOB_FIELDS, *_fields("adverts", ADVERT), F.array_size("applicants").alias("n_applicants")]

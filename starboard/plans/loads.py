@@ -35,7 +35,7 @@ from starboard.model import (
 )
 from starboard.operators.calendar import with_date_key
 from starboard.operators.facts import readable_facts, with_member_keys, with_member_names
-from starboard.operators.flatten import flatten_documents
+from starboard.operators.flatten import flatten_documents, nested_rows
 from starboard.operators.grouping import count_each, union_all
 from starboard.operators.keys import with_dense_keys
 from starboard.operators.members import stack_members
@@ -170,7 +170,7 @@ def star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     loader = StarLoader(warehouse, LOAD_TIME, null_safe=True)
     loader.create_star()
-    gained = loader.load(flatten_documents(Warehouse(spark, data_dir).read("postings")))
+    gained = loader.load(nested_rows(Warehouse(spark, data_dir).read("postings")))
     return _new_facts(warehouse, gained)
 
 

@@ -118,8 +118,12 @@ def write(root: Folder, file: Record) -> Iterator[Record]:
 
 def move(source: Folder, target: Folder, file: Record) -> Iterator[Record]:
     name = file["file_name"]
-    found = source.describe(name)
-    if found == file:
+    if not file["is_wanted"]:
+        yield {"moved": False}
+    elif (found := source.describe(name)) is None:
+        yield {"moved": (target.describe(name) or {}).get("size_bytes") == file["size_bytes"]}
+    elif found.items() <= file.items():
         source.store.move(source.path(name), target.path(name))
-    was_moved_before = found is None and (target.describe(name) or {}).get("size_bytes") == file["size_bytes"]
-    yield {"moved": found == file or was_moved_before}
+        yield {"moved": True}
+    else:
+        yield {"moved": False}

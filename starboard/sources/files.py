@@ -15,7 +15,7 @@ from itertools import islice
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -123,8 +123,14 @@ def move_files(listing: DataFrame, source: str, target: str) -> DataFrame:
     Each move is the store's own rename, so a file leaves ``source`` only once it is in ``target``. A file
     that has changed since it was listed is a new delivery and stays. Returns ``file_name`` and ``moved``.
     """
+    return materialize(with_moves(listing, source, target, F.lit(True)).select("file_name", "moved"))
+
+
+def with_moves(listing: DataFrame, source: str, target: str, is_wanted: Column) -> DataFrame:
+    """Add ``moved``. The wanted files move as in ``move_files``, but only when the result is computed."""
     task = partial(file_tasks.move, *source_and_target(listing.sparkSession, source, target))
-    return materialize(map_files(listing.select(*LISTING_COLUMNS), task, "file_name string, moved boolean"))
+    columns = f"{listing.schema.toNullable().toDDL()}, moved boolean"
+    return map_files(listing.withColumn("is_wanted", is_wanted), task, columns)
 
 
 def source_and_target(spark: SparkSession, source: str, target: str) -> tuple[Folder, Folder]:

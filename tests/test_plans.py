@@ -8,6 +8,7 @@ import pytest
 
 from starboard.model import DIM_JOB, FACT_APPLICANT, STAGING
 from starboard.operators.facts import fact_rows
+from starboard.operators.flatten import nested_rows
 from starboard.operators.keys import with_unique_keys
 from starboard.operators.members import new_members
 from starboard.plans.catalog import QUERIES
@@ -59,6 +60,13 @@ def test_facts_read_only_their_own_columns_and_lose_their_repeats_by_hashing(spa
     assert (count_steps(plan, "HashAggregate"), count_steps(plan, "SortAggregate")) == (2, 0)
 
 
+def test_a_documents_keys_are_resolved_before_it_is_multiplied_by_its_applicants(spark, awkward_dir, without_broadcast):
+    star = Warehouse(spark, awkward_dir)
+    plan = physical_plan(fact_rows(nested_rows(star.read("postings")), FACT_APPLICANT, star.members()))
+    before, after = plan.split("Arguments: explode(applicants")
+    assert (count_steps(before, "SortMergeJoin"), count_steps(after, "SortMergeJoin")) == (3, 1)
+
+
 def test_counting_applicants_does_not_read_their_names(spark, awkward_dir):
     [schema] = read_schemas(physical_plan(QUERIES["adverts_without_applicants"](spark, awkward_dir)))
     assert "applicants:array<struct<age:int>>" in schema
