@@ -11,6 +11,7 @@ the *strays* that this leaves outside the pivot's component are tried against th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 from random import Random
 
 from pyspark.sql import Column, DataFrame
@@ -111,9 +112,10 @@ def _suspects(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
     nodes = lines.selectExpr("hash AS node", "check", f"array({', '.join(lines.columns[3:])}) AS buckets")
     members = shared_buckets(nodes).selectExpr("node AS hash", "check", "struct(bucket, size) AS shared")
     return (
-        union_all([members, lines.filter("n_copies > 1").select(*_DIGEST)])
+        union_all([members, lines.filter("n_copies > 1").select(*_DIGEST, "n_copies")])
         .groupBy(*_DIGEST)
-        .agg(F.collect_list("shared").alias("buckets"), F.sum("shared.size").alias("company"))
+        .agg(F.collect_list("shared"), F.sum("shared.size"), F.max("n_copies"))
+        .toDF(*_DIGEST, "buckets", "company", "n_copies")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -165,11 +167,11 @@ def _components(suspects: DataFrame, texts: DataFrame, similarity: LineSimilarit
 
 
 def _pivot_pairs(suspects: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``pivot`` of each of its buckets: the member with most company, so the most central.
+    """Each ``node`` with the ``pivot`` of each of its buckets: the likeliest original, by company and copies.
 
     ``crowds`` are those of the buckets that have further members.
     """
-    members = suspects.select("node", F.struct("company", "hash", "node").alias("rank"), F.inline("buckets"))
+    members = suspects.selectExpr("node", "struct(company, n_copies, hash, node) AS rank", "inline(buckets)")
     pivots = members.groupBy("bucket").agg(F.max("rank")["node"].alias("pivot"))
     return (
         lookup(members.drop("rank"), pivots, ["bucket"], "inner")
@@ -186,7 +188,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     sides = lookup(sides, texts.toDF("side", "line"), ["side"], "inner")
     blocks = _shingle_blocks(sides.repartition(shuffle_width(pairs.sparkSession), *pair), similarity, "UTF-32")
     own, theirs = (f"flatten(collect_list(block) FILTER (WHERE side = {side}))" for side in ("node", "pivot"))
-    n_shared = F.expr("n_shingles - size(extra)")
+    n_both, n_different = F.expr("2 * n_shingles - size(extra) + size(lacking)"), F.expr("size(extra) + size(lacking)")
     return (
         blocks.withColumn("block", F.array(*_BLOCK))
         .groupBy(*pair)
@@ -201,31 +203,35 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
             "node",
             "pivot",
             "n_shingles",
-            (n_shared / F.expr("n_shingles + size(lacking)") >= similarity.threshold).alias("is_linked"),
+            _is_similar(n_both, n_different, similarity.threshold).alias("is_linked"),
             F.expr("if(in_crowd, concat(extra, lacking), NULL) AS difference"),
         )
     )
 
 
 def _sketched_members(pairs: DataFrame, compared: DataFrame, settled: DataFrame) -> DataFrame:
-    """The members of each crowd, with their ``root`` so far and a bitmap of their difference from the pivot."""
+    """The members of each crowd, with their ``root`` so far and a bitmap of their difference from the pivot.
+
+    ``n_hidden`` counts the shingles whose bit was set already.
+    """
     words = (
         F.expr(f"bit_or(if(shiftright(shingle, 6) & {SKETCH_WORDS - 1} = {word}, shiftleft(1L, bit), 0L)) AS {name}")
         for word, name in enumerate(_SKETCH)
     )
     sketches = (
         compared.filter("difference IS NOT NULL")
-        .selectExpr("node", "pivot", "n_shingles", "explode_outer(difference) AS shingle")
+        .selectExpr("node", "pivot", "n_shingles", "size(difference) AS n_set", "explode_outer(difference) AS shingle")
         .selectExpr("*", "int(shingle & 63) AS bit")
-        .groupBy("node", "pivot", "n_shingles")
+        .groupBy("node", "pivot", "n_shingles", "n_set")
         .agg(*words)
+        .withColumn("n_hidden", F.expr(" - ".join(["n_set", *(f"bit_count({name})" for name in _SKETCH)])))
     )
     roots = [Lookup(settled.toDF(end, f"{end}_root"), [end]) for end in ("node", "pivot")]
     return materialize(
         lookup_all(pairs.join(sketches, ["node", "pivot"]), roots, probe=pairs).selectExpr(
             "inline(crowds)",
             "coalesce(node_root, node) != coalesce(pivot_root, pivot) AS is_stray",
-            f"struct(node, pivot, coalesce(node_root, node) AS root, n_shingles, {', '.join(_SKETCH)}) AS line",
+            f"struct(node, pivot, coalesce(node_root, node) AS root, n_shingles, n_hidden, {', '.join(_SKETCH)}) AS line",
         )
     )
 
@@ -234,8 +240,8 @@ def _links_of_strays(members: DataFrame, compared: DataFrame, threshold: float)
     """Links ``(a, b)`` between the roots of strays and of the other members of their buckets.
 
     Two lines differ by exactly the shingles in which their differences from the pivot differ. Every bit in which
-    their bitmaps differ proves one of those, which rules out nearly all pairs without reading them. A large bucket
-    is cut into tiles with a bounded number of lines on each side.
+    their bitmaps differ proves one of those, as does every hidden shingle that one has more than the other. That
+    rules out nearly all pairs unread. A large bucket is cut into tiles with a bounded number of lines on each side.
     """
     sides = (F.ceil(count / LINES_PER_TILE_SIDE) for count in (F.count("*"), F.max("size")))
     grids = members.filter("is_stray").groupBy("bucket").agg(*sides).toDF("bucket", "height", "width")
@@ -247,11 +253,11 @@ def _links_of_strays(members: DataFrame, compared: DataFrame, threshold: float)
         "bucket", "explode(sequence(0, height - 1)) AS y", "pmod(hash(line.node), width) AS x", "line AS b", "is_stray"
     )
     n_both = F.expr("a.n_shingles + b.n_shingles")
-    at_least = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH))
+    at_least = F.expr(" + ".join(["abs(a.n_hidden - b.n_hidden)", *(f"bit_count(a.{n} ^ b.{n})" for n in _SKETCH)]))
     close = materialize(
         strays.join(others, ["bucket", "y", "x"])
         .filter("a.root != b.root AND (NOT is_stray OR a.node < b.node)")
-        .filter(_jaccard(n_both, at_least) >= threshold)
+        .filter(_is_similar(n_both, at_least, threshold))
         .select("a.pivot", "a.node", "b.node", "a.root", "b.root", n_both)
         .toDF("pivot", "node_a", "node_b", "a", "b", "n_both")
         .dropDuplicates(["node_a", "node_b"])
@@ -259,12 +265,13 @@ def _links_of_strays(members: DataFrame, compared: DataFrame, threshold: float)
     differences = compared.filter("difference IS NOT NULL").select("pivot", "node", "difference")
     ends = [Lookup(differences.toDF("pivot", f"node_{end}", f"of_{end}"), ["pivot", f"node_{end}"]) for end in "ab"]
     exactly = F.expr("size(of_a) + size(of_b) - 2 * size(array_intersect(of_a, of_b))")
-    return lookup_all(close, ends).filter(_jaccard(F.col("n_both"), exactly) >= threshold).select("a", "b")
+    return lookup_all(close, ends).filter(_is_similar(F.col("n_both"), exactly, threshold)).select("a", "b")
 
 
-def _jaccard(n_both: Column, n_different: Column) -> Column:
-    """From the sum of two sets' sizes and the size of their symmetric difference."""
-    return (n_both - n_different) / (n_both + n_different)
+def _is_similar(n_both: Column, n_different: Column, threshold: float) -> Column:
+    """The Jaccard test in whole numbers, from the sum of two sets' sizes and the size of their symmetric difference."""
+    part, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
+    return n_different.cast("long") * (whole + part) <= n_both.cast("long") * (whole - part)
 
 
 def _split(text: Column) -> Column:
