@@ -10,18 +10,20 @@ from starboard.storage.scratch import materialize
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Turn each ``node``'s ``buckets``, one per band, into rows of ``band``, ``bucket`` and ``size`` if shared.
+    """Turn each ``node``'s ``buckets``, up to 256 bands, into rows of ``band``, ``bucket`` and ``size`` if shared.
 
     Similar nodes meet in band after band, so of the buckets with the very same members only that of the earliest
     band is kept. No bucket is ever gathered in one place: they are counted before the shuffle, and large ones are
     salted.
     """
     entries = nodes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+    # With the band in its top bits, the least bucket is the earliest.
+    entries = entries.withColumn("bucket", F.expr("shiftleft(band - 128L, 56) | shiftrightunsigned(bucket, 8)"))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .filter("size > 1")
         .groupBy("members", "size")
-        .agg(F.min_by("bucket", "band").alias("bucket"))
+        .agg(F.min("bucket").alias("bucket"))
     )
     return lookup(entries, materialize(shared.drop("members")), ["bucket"], "inner")

@@ -22,10 +22,11 @@ from starboard.llm.documents import boxed, document_key, unboxed
 from starboard.llm.union_find import compressed, find_roots
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup, lookup_all
-from starboard.session import shuffle_width
+from starboard.session import shuffle_width, with_defaults
 from starboard.storage.scratch import materialize, self_cleaning
 
-SHINGLES_PER_BLOCK = 16
+# Much longer blocks would make a generated method too large for the JVM to compile.
+SHINGLES_PER_BLOCK = 24
 LINES_PER_TILE_SIDE = 256
 SKETCH_WORDS = 16
 
@@ -33,6 +34,9 @@ _DIGEST = ("hash", "check")
 _BLOCK = [f"shingle_{place}" for place in range(SHINGLES_PER_BLOCK)]
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 _UNIT_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Nearly all that is written on the way is hashes, which no dictionary shortens.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -70,9 +74,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
+    with with_defaults(docs.sparkSession, _PLAIN_PARQUET):
+        removals = _removals(docs.select(document_key(), "text"), similarity)
     return (
         boxed(docs)
-        .join(_removals(docs.select(document_key(), "text"), similarity), "doc_key", "left")
+        .join(removals, "doc_key", "left")
         .withColumn("lines", _split(F.col("row.text")))
         .withColumn("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("n_removed", F.coalesce(F.array_size("removed"), F.lit(0)))
@@ -193,12 +199,10 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
         blocks.withColumn("block", F.array(*_BLOCK))
         .groupBy(*pair)
         .agg(F.expr(own).alias("own"), F.expr(theirs).alias("theirs"))
-        .selectExpr(
-            *pair,
-            "size(array_distinct(own)) AS n_shingles",
-            "array_except(own, theirs) AS extra",
-            "array_except(theirs, own) AS lacking",
-        )
+        # A union keeps its order, so one hash set gives the line's own shingles and, after the 0, those it lacks.
+        .selectExpr(*pair, "array_except(own, theirs) AS extra", "array_union(own || array(0L), theirs) AS either")
+        .withColumn("n_shingles", F.expr("int(array_position(either, 0L)) - 1"))
+        .withColumn("lacking", F.expr("slice(either, n_shingles + 2, size(either))"))
         .select(
             "node",
             "pivot",
@@ -231,7 +235,7 @@ def _sketched_members(pairs: DataFrame, compared: DataFrame, settled: DataFrame)
         lookup_all(pairs.join(sketches, ["node", "pivot"]), roots, probe=pairs).selectExpr(
             "inline(crowds)",
             "coalesce(node_root, node) != coalesce(pivot_root, pivot) AS is_stray",
-            f"struct(node, pivot, coalesce(node_root, node) AS root, n_shingles, n_hidden, {', '.join(_SKETCH)}) AS line",
+            f"struct(node, pivot, coalesce(node_root, node) AS root, n_shingles, n_hidden, {', '.join(_SKETCH)}) line",
         )
     )
 
@@ -279,4 +283,4 @@ def _split(text: Column) -> Column:
 
 
 def _has_content(text: Column) -> Column:
-    return text.rlike(r"(?U)\S")
+    return F.ltrim(text, F.lit(_WHITE_SPACE)) != ""
