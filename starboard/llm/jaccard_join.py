@@ -62,6 +62,7 @@ class JaccardJoin:
         return sum(posterior < self.tolerance for posterior in accumulate(masses))
 
 
+@self_cleaning
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per input row, saying which documents it is connected to by links of similarity.
 
@@ -69,53 +70,63 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     other rows that are directly similar, copies included. ``representative_id`` is the least id among the copies,
     under which ``similar_pairs`` lists their links.
     """
-    ids = ("doc_key.doc_id", "first.doc_key.doc_id AS class_id")
-    return _classes(docs, join).selectExpr(*ids, "n_links", "class_size", "representative_id")
-
-
-def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """One row of each class: that with the least ``doc_id``, null coming last. A repeated row stays once."""
-    keepers = _classes(docs, join).filter("doc_key = first.doc_key").select("doc_key")
-    return unboxed(boxed(docs).dropDuplicates(["doc_key"]).join(keepers, "doc_key", "left_semi"))
-
-
-@self_cleaning
-def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Every link between different texts, once: ``doc_id_a``, ``doc_id_b`` of their representatives, ``jaccard``."""
-    texts = _distinct_texts(_signed(docs, join))
-    links = _verified(docs, texts, join).select("doc_id", F.inline("links"))
-    return links.selectExpr("least(doc_id, other) AS doc_id_a", "greatest(doc_id, other) AS doc_id_b", "jaccard")
-
-
-@self_cleaning
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     signed = _signed(docs, join)
     texts = _distinct_texts(signed)
+    verified = _verified(docs, texts, _tiled(_members(texts, join), join), join)
     # Each tile reports counts and a spanning forest, so the links of a large class are never written out.
-    tiles = materialize(_verified(docs, texts, join).select("node", "local_root", "n_links"))
-    roots = find_roots(tiles.selectExpr("node AS a", "local_root AS b"))
+    tiles = materialize(verified.select("node", "local_root", "n_links"))
     members = materialize(
-        texts.join(roots, "node", "left")
+        texts.join(find_roots(_spanning_links(tiles)), "node", "left")
         .join(tiles.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .selectExpr(
             "digest",
-            "least",
+            "least.doc_key.doc_id AS representative_id",
             "n_copies",
             "coalesce(root, node) AS root",
             "coalesce(n_links, 0) + n_copies - 1 AS n_links",
         )
     )
-    classes = members.groupBy("root").agg(F.min("least").alias("first"), F.sum("n_copies").alias("class_size"))
+    classes = members.groupBy("root").agg(F.min("representative_id").alias("class_id"), F.sum("n_copies").alias("n"))
     described = lookup(members, classes, ["root"], "inner")
-    return lookup(signed.select("doc_key", "digest"), described, ["digest"]).selectExpr(
-        "doc_key",
-        "struct(coalesce(first.doc_key, doc_key) AS doc_key) AS first",
-        "coalesce(least.doc_key, doc_key).doc_id AS representative_id",
+    return lookup(signed.select("doc_key.doc_id", "digest"), described, ["digest"]).selectExpr(
+        "doc_id",
+        "coalesce(class_id, doc_id) AS class_id",
         "coalesce(n_links, 0) AS n_links",
-        "coalesce(class_size, 1) AS class_size",
+        "coalesce(n, 1) AS class_size",
+        "coalesce(representative_id, doc_id) AS representative_id",
     )
 
 
+@self_cleaning
+def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Every link between different texts, once: ``doc_id_a``, ``doc_id_b`` of their representatives, ``jaccard``."""
+    texts = _distinct_texts(_signed(docs, join))
+    links = _verified(docs, texts, _tiled(_members(texts, join), join), join).select("doc_id", F.inline("links"))
+    return links.selectExpr("least(doc_id, other) AS doc_id_a", "greatest(doc_id, other) AS doc_id_b", "jaccard")
+
+
+def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """One row of each class: that with the least ``doc_id``, null coming last. A repeated row stays once.
+
+    No links are counted here, so a large bucket's blocks meet only their neighbours at first. Just the members that
+    this leaves outside its largest component are then compared with all the others.
+    """
+    return unboxed(boxed(docs).dropDuplicates(["doc_key"]).join(_keepers(docs, join), "doc_key", "left_semi"))
+
+
+@self_cleaning
+def _keepers(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    signed = _signed(docs, join)
+    texts = _distinct_texts(signed)
+    members = materialize(_members(texts, join))
+    roots = find_roots(_spanning_links(_verified(docs, texts, _tiled(members, join, reach=1), join)))
+    rest = materialize(_tiled_around_strays(members.filter(F.col("size") > 2 * join.block_size), roots, join))
+    if not rest.isEmpty():
+        roots = find_roots(_spanning_links(_verified(docs, texts, rest, join)).union(roots))
+    classes = texts.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("least").alias("least"))
+    return classes.select("least.doc_key").union(signed.filter("digest IS NULL").select("doc_key").distinct())
+
+
 def _signed(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     keyed = docs.select(document_key(), "text")
     schema = f"doc_key {dict(keyed.dtypes)['doc_key']}, digest binary, signature binary"
@@ -135,17 +146,51 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _verified(docs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One row per text and tile in which it has links. A tile is two blocks of one bucket, or one with itself."""
+def _members(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     width = join.band_size * _VALUE.itemsize
-    buckets = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(join.bands))
+    buckets = (f"xxhash64(substring(signature, {band * width + 1}, {width}))" for band in range(join.bands))
+    return shared_buckets(texts.selectExpr("node", f"array({', '.join(buckets)}) AS buckets"))
+
+
+def _tiled(members: DataFrame, join: JaccardJoin, reach: int | None = None) -> DataFrame:
+    """Deal each bucket into blocks, and set each ``block`` ``facing`` all of them, or those within ``reach``."""
+    span = reach or "n_blocks"
+    return (
+        members.selectExpr("*", f"ceil(size / {join.block_size}) AS n_blocks")
+        .selectExpr("*", "pmod(hash(node), n_blocks) AS block")
+        .selectExpr("*", f"explode(sequence(greatest(block - {span}, 0), least(block + {span}, n_blocks - 1))) facing")
+    )
+
+
+def _tiled_around_strays(members: DataFrame, roots: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Like ``_tiled``, but the blocks of a bucket's largest component face only those of its other members."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    shares = rooted.groupBy("bucket", "root").count()
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
+    return (
+        lookup(rooted, largest, ["bucket"], "inner", probe=members)
+        .filter("largest.count < size")
+        .selectExpr(
+            "*",
+            "root != largest.root AS is_stray",
+            f"ceil((size - largest.count) / {join.block_size}) AS n_stray",
+            f"ceil(largest.count / {join.block_size}) AS n_settled",
+        )
+        .selectExpr("*", "if(is_stray, pmod(hash(node), n_stray), n_stray + pmod(hash(node), n_settled)) AS block")
+        .selectExpr("*", "explode(sequence(0, n_stray + if(is_stray, n_settled, 0) - 1)) AS facing")
+    )
+
+
+def _spanning_links(verified: DataFrame) -> DataFrame:
+    return verified.selectExpr("node AS a", "local_root AS b")
+
+
+def _verified(docs: DataFrame, texts: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """One row per text and tile in which it has links. A tile is two blocks of one bucket, or one with itself."""
     tiled = (
-        shared_buckets(texts.selectExpr("node", f"array({', '.join(buckets)}) AS buckets"))
+        blocks.withColumn("tile", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
+        .select("tile", "node", "band", "block", "facing")
         .join(texts.select("node", "signature"), "node")
-        .selectExpr("*", f"ceil(size / {join.block_size}) AS n_blocks")
-        .selectExpr("*", "pmod(hash(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS facing")
-        .withColumn("tile", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
-        .select("tile", "node", "band", "block", "facing", "signature")
     )
     survivors = _by_tile(tiled).mapInArrow(partial(_prune, join), "tile long, node long, partners array<long>")
     wanted = survivors.join(texts.selectExpr("node", "n_copies", "least.doc_key"), "node")

@@ -51,6 +51,12 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, links, without_
     assert sorted(rows_of(result)) == [(doc, min(found), n_links[doc], len(found)) for doc, found in class_of.items()]
 
 
+def test_one_document_of_each_class_stays_although_few_blocks_meet_at_first(spark, texts, links):
+    kept = drop_near_duplicates(corpus(spark, enumerate(texts)), JaccardJoin(block_size=3))
+    firsts = {min(found) for found in components(range(len(texts)), links).values()}
+    assert sorted(rows_of(kept)) == [(doc, texts[doc]) for doc in sorted(firsts)]
+
+
 def test_every_link_between_different_texts_is_listed_once(spark, texts, links):
     words = [text.lower().split() for text in texts]
     representatives = {words.index(own) for own in words}
