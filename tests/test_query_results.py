@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starboard.model import DIM_APPLICANT, DIMENSIONS, FACT_ADVERT, FACT_APPLICANT
+from starboard.model import DIM_APPLICANT, DIMENSIONS, DOCUMENT, FACT_ADVERT, FACT_APPLICANT
 from starboard.plans import (
     audits_sql,
+    ingest,
     ingest_sql,
     loads,
     loads_sql,
@@ -20,7 +21,9 @@ from starboard.plans import (
     upkeep_sql,
 )
 from starboard.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
+from starboard.plans.shared_sql import FILE_DOCUMENTS
+from starboard.sources.drift import schema_issues
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, run_sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -101,3 +104,21 @@ def test_fact_gains_the_distinct_rows_of_each_load(spark, data_dir, fact, query,
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     assert len(rows_of(QUERIES[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_exactly_the_refused_files_are_explained_and_set_aside(spark, data_dir):
+    refused = f"WITH {FILE_DOCUMENTS} SELECT file_name, verdict, sha256(body) FROM verdicts WHERE verdict != 'ok'"
+    refused = rows_of(run_sql(refused, data_dir))
+    faults = ingest.explain_refused_files(spark, data_dir)
+    verdicts = faults.selectExpr("file_name", "if(doc_no IS NULL, problem, 'misfit')").distinct()
+    assert_same_rows(rows_of(verdicts), [(name, verdict) for name, verdict, _ in refused])
+    set_aside = ingest.salvage_refused_files(spark, data_dir).select("file_name", "sha256")
+    assert_same_rows(rows_of(set_aside), [(name, digest) for name, _, digest in refused])
+
+
+def test_values_are_rescued_from_exactly_the_sound_lines_with_undeclared_fields(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/posting_lines.parquet")
+    issues = F.array_distinct(schema_issues(F.col("line_text"), DOCUMENT)["issue"])
+    expected = {line[:2] for line in rows_of(lines.select("load_id", "line_no", issues)) if line[2] == ["unknown"]}
+    rescued = [leaf[:3] for leaf in rows_of(ingest.rescue_undeclared_fields(spark, data_dir))]
+    assert {leaf[:2] for leaf in rescued} == expected and len(set(rescued)) == len(rescued) > 0
