@@ -76,6 +76,12 @@ def narrowed(table: DataFrame, asked: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), [F.equal_null(name, f"_asked_{name}") for name in asked.columns], "left_semi")
 
 
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """True for the values of ``key`` that would swamp a task, or None without any. At most two a partition can."""
+    [fan_out] = _find_hot_keys(rows, [key])
+    return _ways(key, fan_out) > 1 if fan_out else None
+
+
 def _check_key_types(rows: DataFrame, step: Lookup) -> None:
     """Equal values of different types hash differently, so salting would lose their matches."""
     left, right = dict(rows.dtypes), dict(step.table.dtypes)
