@@ -64,6 +64,11 @@ class Crf:
         return self.bias + np.append(self.weights, 0)[features].sum(axis=1)
 
 
+def batch_bounds(bounds: np.ndarray) -> list[np.ndarray]:
+    """The bounds of a few whole sequences at a time."""
+    return [bounds[rows.start : rows.stop + 1] for rows in runs(bounds[:-1] // TOKENS_PER_STEP)]
+
+
 def fit_crf(
     features: np.ndarray, kinds: np.ndarray, tags: np.ndarray, bounds: np.ndarray, steps: int = 300, ridge: float = 0.05
 ) -> Crf:
@@ -72,7 +77,7 @@ def fit_crf(
     values = np.zeros(n_features + 2)
     values[-2] = np.log((tags.sum() + 1) / (len(tags) + 1 / _PRIOR_TAG_RATE))
     optimizer = Adam(values, rate=0.2)
-    batches = [bounds[rows.start : rows.stop + 1] for rows in runs(bounds[:-1] // TOKENS_PER_STEP)]
+    batches = batch_bounds(bounds)
     for batch in islice(cycle(batches), max(steps, 2 * len(batches))):
         tokens, wanted = kinds[batch[0] : batch[-1]], tags[batch[0] : batch[-1]]
         model, active = Crf(values[:-2], *values[-2:]), np.flatnonzero(has_features[tokens])

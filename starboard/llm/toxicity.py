@@ -10,14 +10,15 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.llm.arrays import Adam, bounds_of, lists_of, places_in, runs, text_slices
-from starboard.llm.crf import Chain, Crf, fit_crf
+from starboard.llm.arrays import Adam, bounds_of, lists_of, places_in, text_slices
+from starboard.llm.crf import Chain, Crf, batch_bounds, fit_crf
 from starboard.llm.documents import labelled_sample, unboxed, with_text_results
 from starboard.llm.words import Words, is_letter_or_digit
 
@@ -31,6 +32,8 @@ WORDS_TO_EXPLAIN = 3
 # Marginals up to this are no evidence. Added up, they would condemn any text that is long enough.
 NOISE = 0.05
 
+_TRAINING_SLICE_BYTES = 2**18
+_UNTRAINED_CALIBRATION = (-4.0, 1.0, 1.0)
 _RESULT = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
@@ -64,20 +67,7 @@ def train_tagger(
     sample = sample.filter(F.length("text") <= max_characters)
     so_far = F.sum(F.length("text")).over(Window.orderBy("draw"))
     sample = sample.withColumn("so_far", so_far).filter(F.col("so_far") <= max_characters).toArrow()
-
-    features, kinds, bounds = _tokens_of(sample["text"].combine_chunks())
-    text_of = np.repeat(np.arange(len(sample)), np.diff(bounds))
-    is_toxic = np.array([bool(label) for label in sample["label"].to_pylist()], bool)
-    if has_spans:
-        tags = _tags_from_spans(sample)
-    else:
-        tags = _cue_words(features, kinds, text_of, is_toxic)[kinds] & is_toxic[text_of]
-
-    known = np.setdiff1d(features[np.unique(kinds[tags])], np.uint64(0))
-    numbers = places_in(known, features)
-    crf = fit_crf(numbers, kinds, tags, bounds)
-    summaries = _summaries(Chain(crf.scores(numbers)[kinds], crf.coupling, bounds).marginals, bounds)
-    return ToxicityTagger(known, crf, _calibrate(summaries, is_toxic))
+    return _fit_tagger(sample, has_spans)
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
@@ -99,6 +89,24 @@ def drop_toxic(docs: DataFrame, tagger: ToxicityTagger, threshold: float = DEFAU
     return unboxed(scored.filter(F.col("score") < threshold))
 
 
+def _fit_tagger(sample: pa.Table, has_spans: bool) -> ToxicityTagger:
+    features, kinds, bounds = _tokens_of(sample["text"].combine_chunks())
+    is_toxic = np.array([bool(label) for label in sample["label"].to_pylist()], bool)
+    if has_spans:
+        tags = _tags_from_spans(sample)
+    else:
+        tags = _cue_words(features, kinds, bounds, is_toxic)[kinds] & np.repeat(is_toxic, np.diff(bounds))
+
+    known = np.setdiff1d(features[np.unique(kinds[tags])], np.uint64(0))
+    numbers = np.column_stack([places_in(known, column).astype(np.int32) for column in features.T])
+    crf = fit_crf(numbers, kinds, tags, bounds)
+    scores, summaries = crf.scores(numbers), [np.zeros((0, len(_UNTRAINED_CALIBRATION)))]
+    for batch in batch_bounds(bounds):
+        marginals = Chain(scores[kinds[batch[0] : batch[-1]]], crf.coupling, batch - batch[0]).marginals
+        summaries.append(_summaries(marginals, batch))
+    return ToxicityTagger(known, crf, _calibrate(np.concatenate(summaries), is_toxic))
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A row of hashes for each distinct word, its own first, and the row of each token."""
     hashes, firsts, kinds = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -107,16 +115,16 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``_features`` of more texts than should be taken apart at once, and the bounds of each text's tokens."""
+    row_of: dict[int, int] = {}
     tables, kinds, counts = [], [], []
-    for some in [[], *(some for _, some in text_slices(texts))]:
-        words = Words(some, is_letter_or_digit)
-        table, rows = _features(words)
-        kinds.append(rows + sum(map(len, tables)))
-        tables.append(table)
+    for some in chain([[]], (some for _, some in text_slices(texts, _TRAINING_SLICE_BYTES))):
+        words, n_known = Words(some, is_letter_or_digit), len(row_of)
+        table, own_kinds = _features(words)
+        rows = np.array([row_of.setdefault(word, len(row_of)) for word in table[:, 0].tolist()], np.int32)
+        tables.append(table[rows >= n_known])
+        kinds.append(rows[own_kinds])
         counts.append(words.counts)
-    features = np.concatenate(tables)
-    _, firsts, merged = np.unique(features[:, 0], return_index=True, return_inverse=True)
-    return features[firsts], merged[np.concatenate(kinds)], bounds_of(np.concatenate(counts))
+    return np.concatenate(tables), np.concatenate(kinds), bounds_of(np.concatenate(counts))
 
 
 def _tags_from_spans(sample: pa.Table) -> np.ndarray:
@@ -131,14 +139,15 @@ def _tags_from_spans(sample: pa.Table) -> np.ndarray:
     return np.concatenate(tags)
 
 
-def _cue_words(features: np.ndarray, kinds: np.ndarray, text_of: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _cue_words(features: np.ndarray, kinds: np.ndarray, bounds: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Which distinct words have a cue.
 
     Cues are taken greedily for as long as they account for more of the toxic documents. That leaves out the
     harmless words that merely keep an insult company, as in the copies of one toxic document.
     """
     is_marked = np.zeros(len(features), bool)
-    texts, words = np.divmod(np.unique(text_of * len(features) + kinds), max(len(features), 1))
+    distinct = [np.unique(own) for own in np.split(kinds, bounds[1:-1])]
+    texts, words = np.repeat(np.arange(len(distinct), dtype=np.int32), [*map(len, distinct)]), np.concatenate(distinct)
     lacking = WORDS_TO_EXPLAIN * is_toxic.astype(np.int64)
 
     def gain(uses: np.ndarray) -> np.ndarray:
@@ -167,21 +176,19 @@ def _telling_features(
     toxic_uses = np.flatnonzero(is_toxic[texts])
     if len(toxic_uses) in (0, len(texts)):
         return []
-    hashes, numbers = np.unique(features, return_inverse=True)
-    n_all, n_toxic = (
-        np.bincount(numbers.ravel(), np.repeat(np.bincount(some, minlength=len(features)), features.shape[1]))
-        for some in (words, words[toxic_uses])
-    )
-    share, prior = np.clip(n_toxic / n_all, 1e-9, 1 - 1e-9), len(toxic_uses) / len(texts)
-    # Chernoff's bound on the chance of such a lean, set against the number of features that are as frequent.
-    surprise = n_all * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
-    n_rivals = len(hashes) - np.searchsorted(np.sort(n_all), n_all)
-    is_telling = (hashes != 0) & (share >= max(CUE_PRECISION, prior)) & (surprise > np.log(n_rivals))
-
-    use, column = np.nonzero(is_telling[numbers[words[toxic_uses]]])
-    feature = numbers[words[toxic_uses[use]], column]
-    order = np.argsort(feature, kind="stable")
-    found = (toxic_uses[use[order[rows]]] for rows in runs(feature[order]))
+    word_uses, prior = np.bincount(words, minlength=len(features)), len(toxic_uses) / len(texts)
+    numbered = [np.unique(column, return_inverse=True)[1].astype(np.int32) for column in features.T]
+    frequencies = np.sort(np.concatenate([np.bincount(numbers, word_uses) for numbers in numbered]))
+    found = []
+    for column, numbers in zip(features.T, numbered):
+        uses, n_all = toxic_uses[column[words[toxic_uses]] != 0], np.bincount(numbers, word_uses)
+        feature = numbers[words[uses]]
+        share = np.clip(np.bincount(feature, minlength=len(n_all)) / n_all, 1e-9, 1 - 1e-9)
+        # Chernoff's bound on the chance of such a lean, set against the number of features that are as frequent.
+        surprise = n_all * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
+        n_rivals = len(frequencies) - np.searchsorted(frequencies, n_all)
+        telling = np.flatnonzero((share >= max(CUE_PRECISION, prior)) & (surprise > np.log(n_rivals)))
+        found += [uses[feature == number] for number in telling]
     return [uses for uses in found if texts[uses[0]] != texts[uses[-1]]]
 
 
@@ -194,7 +201,7 @@ def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, steps: int = 500, ridge: float = 0.1) -> np.ndarray:
     """A logistic regression under which more toxic tokens never lower a score."""
-    prior = np.array([-4.0, 1.0, 1.0])
+    prior = np.array(_UNTRAINED_CALIBRATION)
     weights = prior.copy()
     optimizer = Adam(weights, rate=0.1)
     for _ in range(steps):
