@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,7 @@ REMEMBERED_MERGES = 2**18
 
 # Endings that form a pre-token together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SURROGATES = range(0xD800, 0xE000)
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
 
@@ -180,8 +182,8 @@ def _character_classes(tokenizer: Tokenizer) -> np.ndarray:
 
     classes = np.full(0x110000, _OTHER, np.uint8)
     classes[:128] = [class_of(chr(code)) for code in range(128)]
-    for first, end in ((128, 0xD800), (0xE000, len(classes))):
-        for _, (start, stop) in cut("".join(map(chr, range(first, end)))):
+    for first, end in pairwise([128, *range(len(_SURROGATES), len(classes) + 1, len(_SURROGATES))]):
+        for _, (start, stop) in cut("".join(map(chr, range(first, end)))) if first not in _SURROGATES else ():
             classes[first + start : first + stop] = class_of(chr(first + start))
     return classes
 
