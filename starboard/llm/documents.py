@@ -16,7 +16,8 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated. It sorts by id, and within a struct null equals null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc_key")
+    # This is the type that Parquet gives back. A join would cast any other, and shuffle the documents once more for it.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("doc_key")
 
 
 def boxed(docs: DataFrame) -> DataFrame:
