@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.operators.lookup import lookup
-from starboard.storage.scratch import materialize
+from starboard.operators.lookup import hot_key_test
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """Turn each ``node``'s ``buckets``, up to 256 bands, into rows of ``band``, ``bucket`` and ``size`` if shared.
 
     Similar nodes meet in band after band, so of the buckets with the very same members only that of the earliest
-    band is kept. No bucket is ever gathered in one place: they are counted before the shuffle, and large ones are
-    salted.
+    band is kept. The few buckets that are too large for one task are counted where their members lie.
     """
-    entries = nodes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+    carried = [name for name in nodes.columns if name != "buckets"]
     # With the band in its top bits, the least bucket is the earliest.
-    entries = entries.withColumn("bucket", F.expr("shiftleft(band - 128L, 56) | shiftrightunsigned(bucket, 8)"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .filter("size > 1")
-        .groupBy("members", "size")
+    entries = nodes.select(*carried, F.posexplode("buckets").alias("band", "bucket")).selectExpr(
+        *carried, "shiftleft(band - 128L, 56) | shiftrightunsigned(bucket, 8) AS bucket"
+    )
+    totals = {"size": F.count("*"), "members": F.bit_xor(F.xxhash64("node"))}
+    in_bucket = {name: total.over(Window.partitionBy("bucket")) for name, total in totals.items()}
+    if (is_hot := hot_key_test(entries, ["bucket"])) is None:
+        counted = entries.withColumns(in_bucket)
+    else:
+        hot = entries.filter(is_hot)
+        hot_totals = hot.groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+        others = entries.filter(~is_hot).withColumns(in_bucket)
+        counted = others.unionByName(hot.join(F.broadcast(hot_totals), "bucket"))
+    return (
+        counted.filter("size > 1")
+        .groupBy(*carried, "members", "size")
         .agg(F.min("bucket").alias("bucket"))
+        .selectExpr(*carried, "int(shiftright(bucket, 56) + 128) AS band", "bucket", "size")
     )
-    return lookup(entries, materialize(shared.drop("members")), ["bucket"], "inner")

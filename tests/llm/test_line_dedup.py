@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from starboard.llm import line_dedup
+from starboard.llm.banding import shared_buckets
 from starboard.llm.line_dedup import LineSimilarity, dedupe_lines, drop_repeated_lines
 from starboard.llm.union_find import find_roots
 from tests.llm.support import (
@@ -86,6 +87,15 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_bucket_with_a_third_of_all_nodes_is_counted_without_a_window(spark):
+    crowd, couple = "if(id % 3 = 0, -1, id)", "if(id IN (1, 2), -1, id)"
+    nodes = spark.range(30_000).selectExpr("id AS node", f"array(xxhash64({couple}), xxhash64({crowd})) AS buckets")
+    members = shared_buckets(nodes.selectExpr("node", "buckets || buckets AS buckets"))
+    assert "BroadcastHashJoin" in physical_plan(members)
+    expected = [(1, 0, 2), (2, 0, 2), *((node, 1, 10_000) for node in range(0, 30_000, 3))]
+    assert_same_rows(rows_of(members.drop("bucket")), expected)
+
+
 def test_union_find_on_a_long_chain_a_star_and_a_random_graph(spark):
     dice = random.Random(4)
     chain = dice.sample(range(200), 200)
