@@ -26,12 +26,16 @@ from starboard.llm.banding import shared_buckets
 from starboard.llm.documents import boxed, document_key, unboxed
 from starboard.llm.union_find import find_roots
 from starboard.llm.words import Words, is_not_space, window_hashes
+from starboard.operators.grouping import union_all
 from starboard.operators.lookup import lookup
 from starboard.session import shuffle_width
 from starboard.storage.scratch import materialize, self_cleaning
 
 VALUES_PER_STEP = 16
+# A text in this many large buckets belongs to a crowd.
+CROWD_BUCKETS = 4
 
+_ANY_BAND = -1
 _VALUE = np.dtype(np.uint16)
 
 
@@ -72,7 +76,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     """
     signed = _signed(docs, join)
     texts = _distinct_texts(signed)
-    verified = _verified(docs, texts, _tiled(_members(texts, join), join), join)
+    verified = _verified(docs, texts, _tiled_completely(texts, join), join)
     # Each tile reports counts and a spanning forest, so the links of a large class are never written out.
     tiles = materialize(verified.select("node", "local_root", "n_links"))
     members = materialize(
@@ -101,7 +105,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Every link between different texts, once: ``doc_id_a``, ``doc_id_b`` of their representatives, ``jaccard``."""
     texts = _distinct_texts(_signed(docs, join))
-    links = _verified(docs, texts, _tiled(_members(texts, join), join), join).select("doc_id", F.inline("links"))
+    links = _verified(docs, texts, _tiled_completely(texts, join), join).select("doc_id", F.inline("links"))
     return links.selectExpr("least(doc_id, other) AS doc_id_a", "greatest(doc_id, other) AS doc_id_b", "jaccard")
 
 
@@ -118,10 +122,11 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 def _keepers(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     signed = _signed(docs, join)
     texts = _distinct_texts(signed)
-    members = materialize(_members(texts, join))
+    members = _members(texts, join)
     roots = find_roots(_spanning_links(_verified(docs, texts, _tiled(members, join, reach=1), join)))
-    rest = materialize(_tiled_around_strays(members.filter(F.col("size") > 2 * join.block_size), roots, join))
-    if not rest.isEmpty():
+    large = members.filter(F.col("size") > 2 * join.block_size)
+    if not large.isEmpty():
+        rest = _tiled_around_strays(materialize(large.join(roots, "node", "left")), "root", join)
         roots = find_roots(_spanning_links(_verified(docs, texts, rest, join)).union(roots))
     classes = texts.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("least").alias("least"))
     return classes.select("least.doc_key").union(signed.filter("digest IS NULL").select("doc_key").distinct())
@@ -149,7 +154,35 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 def _members(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     width = join.band_size * _VALUE.itemsize
     buckets = (f"xxhash64(substring(signature, {band * width + 1}, {width}))" for band in range(join.bands))
-    return shared_buckets(texts.selectExpr("node", f"array({', '.join(buckets)}) AS buckets"))
+    members = materialize(shared_buckets(texts.selectExpr("node", f"array({', '.join(buckets)}) AS buckets")))
+    return members.selectExpr("*", "bigint(NULL) AS crowd")
+
+
+def _tiled_completely(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Blocks in which every proposed pair meets.
+
+    A large group of near copies fills a bucket in every band. It is tiled just once instead, as a ``crowd``, and
+    its buckets are left with the pairs that reach outside it. How the crowds are drawn changes only the cost.
+    """
+    members, is_large = _members(texts, join), F.col("size") > join.block_size
+    large = members.filter(is_large)
+    if large.isEmpty():
+        return _tiled(members, join)
+    regulars = large.groupBy("node").agg(F.collect_list("bucket").alias("own")).filter(F.size("own") >= CROWD_BUCKETS)
+    regulars = regulars.selectExpr("node", "array_min(own) AS earliest", "explode(own) AS bucket")
+    labels = regulars.groupBy("bucket").agg(F.min("earliest").alias("crowd"))
+    labelled = lookup(regulars, labels, ["bucket"], "inner", probe=large)
+    crowds = materialize(labelled.groupBy("node").agg(F.min("crowd").alias("crowd")))
+
+    gathered = lookup(crowds, crowds.groupBy("crowd").agg(F.count("*").alias("size")), ["crowd"], "inner")
+    members = members.drop("crowd").join(crowds, "node", "left")
+    return union_all(
+        [
+            _tiled(gathered.selectExpr("*", "xxhash64(crowd) AS bucket", f"{_ANY_BAND} AS band"), join),
+            _tiled(members.filter(~is_large), join),
+            _tiled_around_strays(materialize(members.filter(is_large)), "crowd", join),
+        ]
+    )
 
 
 def _tiled(members: DataFrame, join: JaccardJoin, reach: int | None = None) -> DataFrame:
@@ -158,17 +191,17 @@ def _tiled(members: DataFrame, join: JaccardJoin, reach: int | None = None) -> D
     return (
         members.selectExpr("*", f"ceil(size / {join.block_size}) AS n_blocks")
         .selectExpr("*", "pmod(hash(node), n_blocks) AS block")
-        .selectExpr("*", f"explode(sequence(greatest(block - {span}, 0), least(block + {span}, n_blocks - 1))) facing")
+        .selectExpr("*", f"sequence(greatest(block - {span}, 0), least(block + {span}, n_blocks - 1)) AS facing")
     )
 
 
-def _tiled_around_strays(members: DataFrame, roots: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Like ``_tiled``, but the blocks of a bucket's largest component face only those of its other members."""
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    shares = rooted.groupBy("bucket", "root").count()
+def _tiled_around_strays(members: DataFrame, group: str, join: JaccardJoin) -> DataFrame:
+    """Like ``_tiled``, but the blocks of each bucket's largest ``group`` face only those of its other members."""
+    grouped = members.withColumn("root", F.coalesce(group, "node"))
+    shares = grouped.groupBy("bucket", "root").count()
     largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
     return (
-        lookup(rooted, largest, ["bucket"], "inner", probe=members)
+        lookup(grouped, largest, ["bucket"], "inner")
         .filter("largest.count < size")
         .selectExpr(
             "*",
@@ -177,7 +210,7 @@ def _tiled_around_strays(members: DataFrame, roots: DataFrame, join: JaccardJoin
             f"ceil(largest.count / {join.block_size}) AS n_settled",
         )
         .selectExpr("*", "if(is_stray, pmod(hash(node), n_stray), n_stray + pmod(hash(node), n_settled)) AS block")
-        .selectExpr("*", "explode(sequence(0, n_stray + if(is_stray, n_settled, 0) - 1)) AS facing")
+        .selectExpr("*", "sequence(0, n_stray + if(is_stray, n_settled, 0) - 1) AS facing")
     )
 
 
@@ -188,9 +221,10 @@ def _spanning_links(verified: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, texts: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFrame:
     """One row per text and tile in which it has links. A tile is two blocks of one bucket, or one with itself."""
     tiled = (
-        blocks.withColumn("tile", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
-        .select("tile", "node", "band", "block", "facing")
-        .join(texts.select("node", "signature"), "node")
+        blocks.join(texts.select("node", "signature"), "node")
+        .withColumn("facing", F.explode("facing"))
+        .withColumn("tile", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
+        .select("tile", "node", "band", "block", "facing", F.coalesce("crowd", "node").alias("crowd"), "signature")
     )
     survivors = _by_tile(tiled).mapInArrow(partial(_prune, join), "tile long, node long, partners array<long>")
     wanted = survivors.join(texts.selectExpr("node", "n_copies", "least.doc_key"), "node")
@@ -241,13 +275,14 @@ def _prune(join: JaccardJoin, batches: Batches) -> Batches:
     n_values = join.bands * join.band_size
     steps = [(end, join.least_matches(end)) for end in range(VALUES_PER_STEP, n_values + 1, VALUES_PER_STEP)]
     for tile in sorted_groups(batches, "tile"):
-        nodes, band, block, facing = (tile[name].to_numpy() for name in ("node", "band", "block", "facing"))
+        nodes, band, block, facing, crowd = (tile[c].to_numpy() for c in ("node", "band", "block", "facing", "crowd"))
         signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), _VALUE).reshape(len(tile), -1)
         a, b = np.nonzero(np.triu(block[:, None] == facing, 1))
-        # A pair belongs to the first band that it agrees in, so no other tile looks at it again.
+        # A pair belongs to its crowd, or else to the first band that it agrees in. No other tile looks at it.
         bands = signatures.view(f"S{join.band_size * _VALUE.itemsize}")
-        is_first_meeting = (bands[a] == bands[b]).argmax(axis=1) == band[a]
-        a, b = a[is_first_meeting], b[is_first_meeting]
+        agrees = bands[a] == bands[b]
+        belongs = agrees.any(axis=1) & (np.where(crowd[a] == crowd[b], _ANY_BAND, agrees.argmax(axis=1)) == band[a])
+        a, b = a[belongs], b[belongs]
         matches = np.zeros(len(a), np.int64)
         for end, least in steps:
             if not len(a):
