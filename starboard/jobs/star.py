@@ -18,7 +18,7 @@ from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.keys import clustered, with_unique_keys
 from starboard.operators.lookup import lookup
 from starboard.operators.members import new_members
-from starboard.operators.sizes import is_small
+from starboard.operators.sizes import looks_small
 from starboard.session import for_each
 from starboard.storage.scratch import materialize, materialize_measuring
 from starboard.storage.table import Batch, Table
@@ -121,7 +121,7 @@ def _sources(staged: DataFrame, targets: Sequence[StarTable]) -> dict[StarTable,
     per_document = [target for target in targets if target.is_per_document]
     if is_nested(staged):
         return sources | {each: unnested(staged) for each in DIMENSIONS if not each.is_per_document}
-    if len(per_document) > 1 and not is_small(staged):
+    if len(per_document) > 1 and not looks_small(staged):
         columns = dict.fromkeys(column for target in per_document for column in target.staged)
         sources |= dict.fromkeys(per_document, materialize(staged.select("load_id", *columns).distinct()))
     return sources

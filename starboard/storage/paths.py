@@ -10,6 +10,12 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# For a write into a new folder that is read only once the job has succeeded. Tasks then put their own files in place.
+UNSEEN_WRITE = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def escape_globs(path: str) -> str:
     """Make Spark's readers take a path literally."""

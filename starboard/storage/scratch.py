@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starboard.session import is_single_process, with_defaults
-from starboard.storage.paths import StorePath
+from starboard.storage.paths import UNSEEN_WRITE, StorePath
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**UNSEEN_WRITE).parquet(folder)
     _step_copies.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starboard.storage.paths import StorePath, escape_globs
+from starboard.storage.paths import UNSEEN_WRITE, StorePath, escape_globs
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -249,7 +249,7 @@ class Table:
         seen = Observation()
         if self.key:
             rows = rows.observe(seen, F.expr(f"greatest(max({self.key}), {self.highest_key()}L) AS key"))
-        rows.write.partitionBy(*partition_by).parquet(segment, compression="zstd")
+        rows.write.options(**UNSEEN_WRITE).partitionBy(*partition_by).parquet(segment, compression="zstd")
         return seen.get["key"] if self.key else None
 
     def _publish(self, version: Version) -> Version:
