@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from starboard.llm.arrays import Adam, bounds_of, lists_of, places_in, text_slices
+from starboard.llm.arrays import Adam, Batches, bounds_of, lists_of, places_in, text_slices
 from starboard.llm.crf import Chain, Crf, batch_bounds, fit_crf
 from starboard.llm.documents import labelled_sample, unboxed, with_text_results
 from starboard.llm.words import Words, is_letter_or_digit
@@ -34,6 +35,7 @@ NOISE = 0.05
 
 _TRAINING_SLICE_BYTES = 2**18
 _UNTRAINED_CALIBRATION = (-4.0, 1.0, 1.0)
+_FITTED = "features array<long>, weights array<double>, bias double, coupling double, calibration array<double>"
 _RESULT = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
@@ -57,7 +59,7 @@ class ToxicityTagger:
 def train_tagger(
     docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_characters: int = 16_000_000
 ) -> ToxicityTagger:
-    """Fit a tagger on a sample of the labelled documents, which both bounds limit.
+    """Fit a tagger on a sample of the labelled documents, which both bounds limit. Only the weights are collected.
 
     ``labels`` has a ``doc_id`` and either ``spans``, an array of the toxic stretches' ``start`` and ``end`` in code
     points, or just ``toxic``, 0 or 1. Without a toxic example, no text is found toxic.
@@ -66,8 +68,20 @@ def train_tagger(
     sample = labelled_sample(docs, labels, "spans" if has_spans else "toxic", max_documents)
     sample = sample.filter(F.length("text") <= max_characters)
     so_far = F.sum(F.length("text")).over(Window.orderBy("draw"))
-    sample = sample.withColumn("so_far", so_far).filter(F.col("so_far") <= max_characters).toArrow()
-    return _fit_tagger(sample, has_spans)
+    sample = sample.withColumn("so_far", so_far).filter(F.col("so_far") <= max_characters).select("text", "label")
+    schema = to_arrow_schema(sample.schema)
+
+    def fit(batches: Batches) -> Batches:
+        tagger = _fit_tagger(pa.Table.from_batches([batch.cast(schema) for batch in batches], schema), has_spans)
+        arrays = {"features": tagger.features.view(np.int64), **asdict(tagger.crf), "calibration": tagger.calibration}
+        yield pa.RecordBatch.from_pylist([arrays])
+
+    fitted = sample.coalesce(1).mapInArrow(fit, _FITTED).collect()
+    if not fitted:
+        return _fit_tagger(schema.empty_table(), has_spans)
+    [(features, weights, bias, coupling, calibration)] = fitted
+    crf = Crf(np.array(weights), bias, coupling)
+    return ToxicityTagger(np.array(features, np.int64).view(np.uint64), crf, np.array(calibration))
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
