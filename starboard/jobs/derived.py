@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
@@ -12,73 +13,93 @@ from starboard.jobs.calendar import custom_calendar
 from starboard.model import FACT_APPLICANT
 from starboard.operators.calendar import with_fulldate
 from starboard.operators.facts import with_member_names
-from starboard.operators.grouping import union_all
+from starboard.operators.lookup import lookup
+from starboard.storage.scratch import materialize, materialize_measuring
 from starboard.storage.table import Table
 from starboard.storage.warehouse import Warehouse
 
 SUMMARY_GROUP = ("dim_company_id", "application_date_id")
 
+# How a stored row of the summary and the row of its new facts add up.
+_SUMMED = """struct(
+    old.n_facts + new.n_facts AS n_facts,
+    old.n_aged + new.n_aged AS n_aged,
+    coalesce(old.age_sum + new.age_sum, old.age_sum, new.age_sum) AS age_sum,
+    greatest(old.last_insert_date, new.last_insert_date) AS last_insert_date)"""
 
-def upsert(table: Table, source: DataFrame, key: str) -> DataFrame:
+
+def upsert(table: Table, source: DataFrame, key: Sequence[str], merged: Column | None = None) -> DataFrame:
     """Replace the rows of ``table`` that ``source`` has a row for, nulls included, and add the others.
 
-    Both have one row per non-null ``key``. The stored ``outcome`` says what this merge did to a row:
-    ``inserted``, ``updated``, ``unchanged`` (delivered again as it was) or ``kept`` (not delivered).
+    Both have one row per ``key``, in which null equals null. ``merged`` can make the replacement out of the structs
+    ``old`` and ``new`` of their other columns. Only the files with a row that changes are rewritten, and rows are
+    stored in the order of the key, so that deliveries about neighbouring keys touch few.
+
+    Returns the table afterwards, with the ``outcome`` for each row: ``inserted``, ``updated``, ``unchanged``
+    (delivered again as it was) or ``kept`` (not delivered).
     """
-    values = F.struct(*(column for column in source.columns if column != key))
-    target = source.limit(0) if table.is_new else table.read()
-    paired = target.select(key, values.alias("old")).join(source.select(key, values.alias("new")), key, "full")
-    outcome = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "kept")
-        .when(F.equal_null("old", "new"), "unchanged")
-        .otherwise("updated")
+    if table.is_new:
+        return _filled(table, source, key)
+    values = F.struct(*(column for column in source.columns if column not in key))
+    whole_key = F.struct(*key).alias("_key")
+    delivered = source.select(whole_key, values.alias("new"))
+    stored = table.read().select(whole_key, values.alias("old"))
+    row = F.col("new") if merged is None else F.when(F.isnull("old"), F.col("new")).otherwise(merged)
+    outcome = F.when(F.isnull("old"), "inserted").when(F.equal_null("old", row), "unchanged").otherwise("updated")
+    changes, outcomes = materialize_measuring(
+        lookup(delivered, stored, ["_key"]).select("_key", row.alias("row"), outcome.alias("outcome")),
+        F.collect_set("outcome"),
     )
-    merged = paired.select(key, F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-    return table.replace(merged.select(key, "row.*", "outcome"))
+
+    def against_updates(rows: DataFrame, how: str) -> DataFrame:
+        updated = changes.filter("outcome = 'updated'").select("_key")
+        return lookup(rows.select("*", whole_key), updated, ["_key"], how).drop("_key")
+
+    with table.one_step():
+        if "updated" in outcomes:
+            table.rewrite(
+                where=lambda rows: against_updates(rows, "left_semi"),
+                change=lambda rows: against_updates(rows, "left_anti").orderBy(*key),
+            )
+        if {"inserted", "updated"} & set(outcomes):
+            table.append(changes.filter("outcome != 'unchanged'").select("_key.*", "row.*").orderBy(*key))
+    marked = lookup(table.read().select("*", whole_key), changes.drop("row"), ["_key"])
+    return marked.select(*source.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
 
 def refresh_summary(summary: Table, applications: Table, before: datetime | None = None) -> DataFrame:
     """Bring the company-by-day summary of application facts up to date, reading only the new facts.
 
-    Each row records the latest insert date and the highest key among its facts, so progress is saved in
-    the very write that uses it and no fact can be counted twice. A fact is new if it is beyond either
-    mark; both tests are pushed down to Parquet, which skips the old files by their statistics.
-    ``outcome`` says whether this refresh ``inserted``, ``updated`` or ``kept`` a row. If a replay or repair has
-    changed stored facts since the last refresh, the summary is built anew. ``before`` holds back later facts.
+    The latest insert date and the highest key among the counted facts are saved in the very step that counts them,
+    so no fact can be counted twice. A fact is new if it is beyond either mark; both tests are pushed down to Parquet,
+    which skips the old files by their statistics. The summary is stored by day, and the files of the days without new
+    facts stay as they are. If a replay or repair has changed stored facts since the last refresh, it is built anew.
+
+    ``outcome`` says whether this refresh ``inserted``, ``updated`` or ``kept`` a row. ``before`` holds back later
+    facts.
     """
-    facts, parts, seen = applications.read(), [], {"fact_generation": applications.version.generation}
+    facts, generation = applications.read(), applications.version.generation
+    counted = summary.version.notes.get("counted", {})
+    is_increment = counted.get("generation") == generation and counted["key"] is not None
+    latest, highest = F.max("last_insert_date"), F.max("last_key")
     if before:
         facts = facts.filter(F.col("insert_date") < time_literal(before))
-    if seen.items() <= summary.version.notes.items():
-        stored = summary.read()
-        parts.append(stored.withColumn("was_stored", F.lit(True)))
-        latest, highest = stored.agg(F.max("last_insert_date").cast("string"), F.max("last_fact_id")).first()
-        if highest is not None:
-            is_later = F.col("insert_date") > F.lit(latest).cast("timestamp_ntz")
-            facts = facts.filter(is_later | (F.col(FACT_APPLICANT.key) > highest))
-    parts.append(
-        facts.selectExpr(
-            *SUMMARY_GROUP,
-            "1L AS n_facts",
-            "bigint(age IS NOT NULL) AS n_aged",
-            "bigint(age) AS age_sum",
-            "insert_date AS last_insert_date",
-            f"{FACT_APPLICANT.key} AS last_fact_id",
-            "false AS was_stored",
-        )
-    )
-    outcome = F.when(F.bool_and("was_stored"), "kept").when(F.bool_or("was_stored"), "updated")
-    return summary.replace(
-        union_all(parts)
-        .groupBy(*SUMMARY_GROUP)
-        .agg(
-            *(F.sum(column).alias(column) for column in ("n_facts", "n_aged", "age_sum")),
-            *(F.max(column).alias(column) for column in ("last_insert_date", "last_fact_id")),
-            outcome.otherwise("inserted").alias("outcome"),
-        ),
-        notes=seen,
+    if is_increment:
+        time_mark, key_mark = F.lit(counted["time"]).cast("timestamp_ntz"), F.lit(counted["key"])
+        facts = facts.filter((F.col("insert_date") > time_mark) | (F.col(FACT_APPLICANT.key) > key_mark))
+        latest, highest = F.greatest(latest, time_mark), F.greatest(highest, key_mark)
+    groups = facts.groupBy(*SUMMARY_GROUP).agg(
+        F.count("*").alias("n_facts"),
+        F.count("age").alias("n_aged"),
+        F.sum("age").alias("age_sum"),
+        F.max("insert_date").alias("last_insert_date"),
+        F.max(FACT_APPLICANT.key).alias("last_key"),
     )
+    groups, marks = materialize_measuring(groups, F.struct(latest.cast("string").alias("time"), highest.alias("key")))
+    groups, by_day = groups.drop("last_key"), SUMMARY_GROUP[::-1]
+    with summary.one_step():
+        summary.note({"counted": {"generation": generation, **marks.asDict()}})
+        return upsert(summary, groups, by_day, F.expr(_SUMMED)) if is_increment else _filled(summary, groups, by_day)
 
 
 def export_wide_applications(export: Table, warehouse: Warehouse) -> DataFrame:
@@ -94,3 +115,7 @@ def export_wide_applications(export: Table, warehouse: Warehouse) -> DataFrame:
         .withColumns({"year": F.year("fulldate"), "month": F.month("fulldate")})
     )
     return export.replace(wide.hint("rebalance", "year", "month"), partition_by=["year", "month"])
+
+
+def _filled(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return table.replace(rows.orderBy(*key)).withColumn("outcome", F.lit("inserted"))

@@ -31,7 +31,7 @@ from starboard.model import (
 from starboard.plans.reports import applicant_ages_by_sector
 from starboard.session import configured
 from starboard.sources.database import DatabaseTable
-from starboard.storage.table import Batch
+from starboard.storage.table import Batch, Table
 from starboard.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -152,7 +152,7 @@ def test_replacing_loads_twice_keeps_other_loads_and_unique_keys(star):
 
 def test_upsert_replaces_rows_whole(spark, warehouse):
     def merge(*rows):
-        return sorted(rows_of(upsert(warehouse.table("t"), frame(spark, rows, "key string, value int"), "key")))
+        return sorted(rows_of(upsert(warehouse.table("t"), frame(spark, rows, "key string, value int"), ["key"])))
 
     merge(("a", 1), ("b", 2), ("c", None))
     delivery = [("b", None), ("c", None), ("d", 4)]
@@ -173,6 +173,38 @@ def test_a_refresh_counts_each_fact_once_even_if_loads_share_their_time(spark, w
     assert refresh(3) == [(3, 60, "updated")]
 
 
+def test_a_refresh_leaves_the_files_of_other_days_alone(spark, warehouse, uncoalesced):
+    def refresh(days: dict[int, int | None]) -> set[str]:
+        rows = [
+            {FACT_APPLICANT.key: key, "application_date_id": day, "insert_date": datetime(2024, 1, 1)}
+            for key, day in days.items()
+        ]
+        warehouse.table(FACT_APPLICANT).append(frame(spark, rows, FACT_APPLICANT.schema))
+        refresh_summary(warehouse.table("summary"), warehouse.table(FACT_APPLICANT))
+        return {path for (path,) in rows_of(warehouse.read("summary").selectExpr("input_file_name()"))}
+
+    first = refresh({day: day for day in range(1, 401)} | {401: None})
+    second = refresh({402: 400, 403: 401, 404: None})
+    assert len(first) == 8 and len(first - second) == 2
+    assert refresh({}) == second
+    expected = [*((day, 1) for day in range(1, 400)), (400, 2), (401, 1), (None, 2)]
+    assert_same_rows(rows_of(warehouse.read("summary").select("application_date_id", "n_facts")), expected)
+
+
+def test_a_merge_that_fails_halfway_changes_nothing(spark, warehouse, monkeypatch):
+    def merge(*rows):
+        upsert(warehouse.table("t"), frame(spark, rows, "key string, value int"), ["key"])
+
+    def fail(*_):
+        raise OSError("the store is full")
+
+    merge(("a", 1), ("b", 2))
+    monkeypatch.setattr(Table, "append", fail)
+    with pytest.raises(OSError):
+        merge(("a", 3))
+    assert sorted(rows_of(warehouse.read("t"))) == [("a", 1), ("b", 2)]
+
+
 def test_the_summary_equals_a_fresh_one_after_replay_repairs_and_rollback(star):
     def summary(name: str) -> list[tuple]:
         return rows_of(refresh_summary(star.table(name), star.table(FACT_APPLICANT)).drop("outcome"))
