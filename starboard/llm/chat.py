@@ -4,9 +4,10 @@ A turn is rendered as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`
 tokens of their own, numbered after the vocabulary. A text cannot forge one: wherever it has ``<`` and ``|`` with
 nothing but backslashes between them, one more backslash is put in. Roles are percent-encoded.
 
-Conversations are sorted by their turns, which brings those with a common beginning together in depth-first order,
-and which cuts right through a beginning that very many share. Each then adds to the growing tree only the turns
-that the one before it lacks.
+Conversations that open like another are sorted by their turns, which brings those with a common beginning together
+in depth-first order, and which cuts right through a beginning that very many share. Each then adds to the growing
+tree only the turns that the one before it lacks. Hashes tell beforehand which those are. All others are trees of a
+single branch wherever they lie, so their texts are shuffled just once.
 """
 
 from __future__ import annotations
@@ -22,18 +23,18 @@ from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from starboard.llm.arrays import Batches, runs, text_slices
 from starboard.llm.documents import text_or_empty
-from starboard.llm.tokens import BYTES_AT_ONCE, Encoder, Vocabulary
+from starboard.llm.tokens import BYTES_AT_ONCE, Decoder, Encoder, Vocabulary
+from starboard.operators.grouping import union_all
 from starboard.operators.lookup import lookup
 from starboard.operators.ordering import SlicedWindow
 from starboard.session import shuffle_width
-from starboard.storage.scratch import materialize_measuring
+from starboard.storage.scratch import materialize, self_cleaning
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
@@ -41,19 +42,19 @@ ROWS_PER_BATCH = 128
 
 _INTERVAL = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("weight", pa.int32()), ("ancestors", pa.list_(_INTERVAL))])
+_PART = {"conv_id": pa.int64(), "part": pa.int64(), "n_parts": pa.int64()}
 TREES = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(_NODE),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "part": pa.int64(), "node": pa.int32()})),
+        "conversations": pa.list_(pa.struct({**_PART, "node": pa.int32()})),
     }
 )
 CONVERSATIONS = pa.schema(
     {
-        "conv_id": pa.int64(),
-        "part": pa.int64(),
+        **_PART,
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
@@ -95,9 +96,17 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, limits: TreeL
     Null roles and texts are empty. Turns are ordered by number, null last, then by role and text; repeated rows stay.
     Rows with a null ``conv_id`` form one conversation.
     """
-    path = F.expr("transform(turns, turn -> xxhash64(turn))")
-    ordered = _conversations(turns, limits.max_turns).orderBy(path, "conv_id", "part")
-    return ordered.mapInArrow(partial(_grow_trees, vocabulary, limits), from_arrow_schema(TREES))
+    rows = _escaped_turns(turns)
+    to_sort = _conversations_to_sort(rows, limits.max_turns)
+    n_to_sort, most_parts = to_sort.agg(F.count("*"), F.max("n_parts")).first()
+    parts = _gathered(rows, to_sort.filter("n_parts > 1") if n_to_sort and most_parts > 1 else None, limits.max_turns)
+    if n_to_sort:
+        # With one row per part on either side, these joins have no hot key and keep the partitions of the gathering.
+        listed = to_sort.selectExpr("conversation", "explode(sequence(0, n_parts - 1)) AS part", "n_parts")
+        alone, together = (parts.join(listed.select(_part_key()), "key", how) for how in ("left_anti", "left_semi"))
+        parts = alone.union(together.orderBy(F.expr("transform(turns, turn -> xxhash64(turn))"), "key"))
+    grow = partial(_grow_trees, vocabulary, limits)
+    return parts.select("key.*", "turns").mapInArrow(grow, from_arrow_schema(TREES))
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,46 +117,69 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def digest_conversations(conversations: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what ``read_conversations`` gives, to audit an export against its source.
 
-    ``turns_sha256`` covers each turn's role and text, with a line feed after both. Parts stream through the digests.
+    ``turns_sha256`` covers each turn's role and text, with a line feed after both. A conversation of one part is
+    digested where it lies. Only the texts of the others are brought together, to stream through their digests.
     """
-    parts = conversations.selectExpr(
-        "conv_id",
-        "part",
+    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    parts = conversations.withColumn("transcript", F.expr(transcript)).selectExpr(
+        *_PART,
         "size(turns) AS n_turns",
-        r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript",
-        "loss_text",
+        "length(loss_text) AS loss_chars",
         "length(formatted) AS formatted_chars",
+        "if(n_parts = 1, sha2(transcript, 256), NULL) AS turns_sha256",
+        "if(n_parts = 1, sha2(loss_text, 256), NULL) AS loss_sha256",
+        "if(n_parts > 1, struct(transcript, loss_text), NULL) AS texts",
     )
     ordered = parts.repartition(shuffle_width(parts.sparkSession), "conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(lambda batches: _batched(_digests(batches), DIGESTS), from_arrow_schema(DIGESTS))
 
 
-def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
-    """``conv_id``, ``part`` and its ``turns`` in order, escaped."""
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+def _escaped_turns(turns: DataFrame) -> DataFrame:
+    """Each turn's ``conversation``, its ``place`` there and its ``content``. Within these structs null equals null."""
+    return turns.select(
+        F.struct("conv_id").cast("struct<conv_id: long>").alias("conversation"),
+        F.struct(F.isnull("turn").alias("lacks_number"), "turn").alias("place"),
         F.struct(
-            F.isnull("turn").alias("lacks_number"),
-            "turn",
             F.url_encode(F.coalesce("role", F.lit(""))).alias("role"),
             F.regexp_replace(text_or_empty(), r"<(\\*+)\|", r"<\\$1|").alias("text"),
-        ).alias("turn"),
+        ).alias("content"),
     )
-    overlong = rows.groupBy("conversation").count().filter(F.col("count") > max_turns).drop("count")
-    overlong, n_overlong = materialize_measuring(overlong, F.count("*"))
-    parted = rows.withColumn("part", F.lit(0).cast("long"))
-    if n_overlong:
-        long_rows = lookup(rows, overlong, ["conversation"], "left_semi")
-        numbered = SlicedWindow.over(long_rows, ["conversation"], ["turn"]).row_number("part").rows
-        numbered = numbered.withColumn("part", F.expr(f"(part - 1) div {max_turns}"))
-        parted = lookup(parted, overlong, ["conversation"], "left_anti").unionByName(numbered)
+
+
+@self_cleaning
+def _conversations_to_sort(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each ``conversation`` that may open like another or is too long for one part, with its ``n_parts``."""
+    hashed = materialize(rows.withColumn("content", F.xxhash64("content")))
+    outlines = materialize(
+        hashed.groupBy("conversation").agg(
+            F.min("place").alias("place"), F.ceil(F.count("*") / max_turns).alias("n_parts")
+        )
+    )
+    openings = materialize(lookup(hashed, outlines, ["conversation", "place"], "inner"))
+    shared = openings.groupBy("content").count().filter("count > 1")
     return (
-        parted.groupBy("conversation.conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("turns", F.expr("transform(turns, turn -> struct(turn.role AS role, turn.text AS text))"))
+        lookup(openings, shared, ["content"])
+        .filter("count IS NOT NULL OR n_parts > 1")
+        .select("conversation", "n_parts")
+        .distinct()
     )
 
 
+def _gathered(rows: DataFrame, overlong: DataFrame | None, max_turns: int) -> DataFrame:
+    """The ``key`` of each part and its ``turns`` in order. Only the ``overlong`` conversations have several parts."""
+    parted = rows.selectExpr("*", "0L AS part", "1L AS n_parts")
+    if overlong is not None:
+        long_rows = lookup(rows, overlong, ["conversation"], "inner")
+        numbered = SlicedWindow.over(long_rows, ["conversation"], ["place", "content"]).row_number("part").rows
+        numbered = numbered.withColumn("part", F.expr(f"(part - 1) div {max_turns}"))
+        parted = union_all([lookup(parted, overlong, ["conversation"], "left_anti"), numbered])
+    return parted.groupBy(_part_key()).agg(F.expr("sort_array(collect_list(struct(place, content))).content AS turns"))
+
+
+def _part_key() -> Column:
+    return F.struct("conversation.conv_id", "part", "n_parts").alias("key")
+
+
 @dataclass(frozen=True)
 class _Turn:
     content: tuple[str, str]
@@ -175,7 +207,7 @@ class _Tree:
         fits = n_new == 0 or self.n_tokens + n_new <= limits.max_tokens
         return n_shared > 0 and fits and len(self.conversations) < limits.max_conversations
 
-    def add(self, conv_id: int | None, part: int, turns: Sequence[_Turn]) -> None:
+    def add(self, part: dict, turns: Sequence[_Turn]) -> None:
         del self.path[self.n_shared(turns) :]
         for turn in turns[len(self.path) :]:
             parent = self.path[-1] if self.path else None
@@ -186,7 +218,7 @@ class _Tree:
             self.nodes.append(dict(start=start, end=self.n_tokens, parent=parent, weight=0, ancestors=ancestors))
         for node in self.path:
             self.nodes[node]["weight"] += 1
-        self.conversations.append({"conv_id": conv_id, "part": part, "node": self.path[-1]})
+        self.conversations.append({**part, "node": self.path[-1]})
 
     def as_row(self) -> dict:
         depths = [sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self.nodes]
@@ -211,18 +243,18 @@ def _visible(node: dict) -> list[dict]:
 def _grow_trees(vocabulary: Vocabulary, limits: TreeLimits, batches: Batches) -> Batches:
     def trees() -> Iterator[dict]:
         tree = _Tree()
-        for conv_id, part, turns in _tokenized(vocabulary, batches):
+        for part, turns in _tokenized(vocabulary, batches):
             if tree.nodes and not tree.has_room_for(turns, limits):
                 yield tree.as_row()
                 tree = _Tree()
-            tree.add(conv_id, part, turns)
+            tree.add(part, turns)
         if tree.nodes:
             yield tree.as_row()
 
     return _batched(trees(), TREES)
 
 
-def _tokenized(vocabulary: Vocabulary, batches: Batches) -> Iterator[tuple[int | None, int, list[_Turn]]]:
+def _tokenized(vocabulary: Vocabulary, batches: Batches) -> Iterator[tuple[dict, list[_Turn]]]:
     """Header and text are encoded apart, so that the loss mask starts and ends between two tokens."""
     encoder = Encoder(vocabulary)
     closing = np.append(vocabulary.size + 1, encoder.encode(["\n"])[0])
@@ -241,21 +273,19 @@ def _tokenized(vocabulary: Vocabulary, batches: Batches) -> Iterator[tuple[int |
     for batch in batches:
         flat = batch["turns"].flatten()
         turns = map(rendered, encoded(flat.field("role"), "\n"), encoded(flat.field("text"), ""))
-        columns = batch["conv_id"], batch["part"], batch["turns"].value_lengths()
-        for conv_id, part, n_turns in zip(*(column.to_pylist() for column in columns)):
-            yield conv_id, part, list(islice(turns, n_turns))
+        for part, n_turns in zip(batch.select(list(_PART)).to_pylist(), batch["turns"].value_lengths().to_pylist()):
+            yield part, list(islice(turns, n_turns))
 
 
 def _read_trees(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    decode = partial(Tokenizer.from_str(vocabulary.definition).decode, skip_special_tokens=False)
+    decode = Decoder(vocabulary, [TURN_START, TURN_END]).decode
 
     def read(ids: np.ndarray, loss_mask: np.ndarray) -> dict:
-        starts, ends = np.flatnonzero(ids == vocabulary.size), np.flatnonzero(ids == vocabulary.size + 1)
-        bodies = [decode(ids[start + 1 : end].tolist()) for start, end in zip(starts, ends)]
-        turns = (body.split("\n", 1) for body in bodies)
-        trained = (decode(ids[span].tolist()) for span in runs(loss_mask) if loss_mask[span.start])
+        formatted = decode(ids)
+        turns = (turn.removesuffix(f"{TURN_END}\n").split("\n", 1) for turn in formatted.split(TURN_START)[1:])
+        trained = (decode(ids[span]) for span in runs(loss_mask) if loss_mask[span.start])
         return {
-            "formatted": "".join(f"{TURN_START}{body}{TURN_END}\n" for body in bodies),
+            "formatted": formatted,
             "turns": [{"role": unquote_plus(role), "text": _unescaped(text)} for role, text in turns],
             "loss_text": "".join(map(_unescaped, trained)),
         }
@@ -276,17 +306,19 @@ def _unescaped(text: str) -> str:
 
 
 def _digests(batches: Batches) -> Iterator[dict]:
-    for conv_id, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
-        transcript, loss_text = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            transcript.update(part["transcript"].encode())
-            loss_text.update(part["loss_text"].encode())
-            n_turns += part["n_turns"]
-            loss_chars += len(part["loss_text"])
-            formatted_chars += part["formatted_chars"]
-        values = conv_id, n_turns, transcript.hexdigest(), loss_chars, loss_text.hexdigest(), formatted_chars
-        yield dict(zip(DIGESTS.names, values))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (conv_id, n_parts), parts in groupby(rows, itemgetter("conv_id", "n_parts")):
+        yield next(parts) if n_parts == 1 else {"conv_id": conv_id, **_digest_of_parts(parts)}
+
+
+def _digest_of_parts(parts: Iterator[dict]) -> dict:
+    transcript, loss_text = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for part in parts:
+        transcript.update(part["texts"]["transcript"].encode())
+        loss_text.update(part["texts"]["loss_text"].encode())
+        counts = {name: count + part[name] for name, count in counts.items()}
+    return {**counts, "turns_sha256": transcript.hexdigest(), "loss_sha256": loss_text.hexdigest()}
 
 
 def _batched(rows: Iterator[dict], schema: pa.Schema) -> Batches:

@@ -39,11 +39,15 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, with what was proven about it. Ids are stored as little-endian 32-bit numbers."""
+    """A tokenizer's definition, with what was proven about it. Ids are stored as little-endian 32-bit numbers.
+
+    ``spellings`` has the bytes of every token, in the order of their ids.
+    """
 
     definition: str
     size: int
     special_strings: tuple[str, ...]
+    spellings: pa.Array
     whole_tokens: pa.Array
     whole_token_ids: pa.Array
     character_classes: np.ndarray
@@ -57,15 +61,19 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     tokenizer, symbols = Tokenizer.from_str(definition), _byte_symbols()
     specials = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     as_bytes = {ord(symbol): byte for byte, symbol in enumerate(symbols)}
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    spellings = {number: entry.translate(as_bytes).encode("latin-1") for entry, number in entries.items()}
+    spellings |= {number: special.encode() for special, number in specials.items()}
     whole = {
-        entry.translate(as_bytes).encode("latin-1"): number
-        for entry, number in tokenizer.get_vocab(with_added_tokens=False).items()
-        if [token.id for token in tokenizer.model.tokenize(entry)] == [number]
-    } | {special.encode(): number for special, number in specials.items()}
+        spellings[number]: number
+        for entry, number in (entries | specials).items()
+        if entry in specials or [token.id for token in tokenizer.model.tokenize(entry)] == [number]
+    }
     return Vocabulary(
         definition,
         tokenizer.get_vocab_size(),
         tuple(sorted(specials, key=len, reverse=True)),
+        pa.array([spellings.get(number, b"") for number in range(tokenizer.get_vocab_size())], pa.large_binary()),
         pa.array(list(whole), pa.large_binary()),
         pa.array([struct.pack("<I", number) for number in whole.values()], pa.large_binary()),
         _character_classes(tokenizer),
@@ -141,6 +149,18 @@ class Encoder:
         return pretokens.dictionary_encode(), np.searchsorted(starts, bounds_of([len(text) for text in texts]))
 
 
+class Decoder:
+    """Turns ids back into text within a task. ``markers`` are further tokens, numbered after the vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary, markers: Sequence[str] = ()):
+        self._spellings = pa.concat_arrays([vocabulary.spellings, pa.array(markers, pa.large_binary())])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids that start and end between two characters."""
+        spelled = self._spellings.take(ids)
+        return str(spelled.buffers()[2][: spelled.total_values_length], "utf-8")
+
+
 def _pretoken_starts(codes: np.ndarray, classes: np.ndarray, is_border: np.ndarray) -> np.ndarray:
     """The byte-level splitting pattern as array operations. No rule looks across a border.
 

@@ -10,7 +10,7 @@ import pytest
 from starboard.llm.chat import TreeLimits, digest_conversations, format_conversations, read_conversations
 from starboard.llm.tokens import load_vocabulary
 from tests.llm.support import library_ids, prose, records, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -72,6 +72,22 @@ def test_limits_split_trees_and_long_conversations_without_losing_a_turn(spark,
     assert sorted(row[:5] for row in digests) == [(n, *digest(turns)) for n, turns in conversations.items()]
 
 
+def test_conversations_that_open_alike_meet_among_those_that_do_not(spark, without_broadcast):
+    conversations = {n: [("user", f"question {n}"), ("assistant", "the same answer")] for n in range(40)}
+    rows = rows_from(conversations)
+    assert "rangepartitioning" not in physical_plan(format_conversations(frame(spark, rows, TURN), load_vocabulary()))
+
+    # Neither another numbering nor a tie for the first place hides a common opening.
+    rows += [(None, 5, "user", "question 1"), (41, 0, "user", "question 2"), (41, 0, "user", "tie")]
+    conversations |= {None: [("user", "question 1")], 41: [("user", "question 2"), ("user", "tie")]}
+    trees = format_conversations(frame(spark, rows, TURN), load_vocabulary())
+    members = [frozenset(found["conv_id"] for found in tree["conversations"]) for tree in records(trees)]
+    assert {ids for ids in members if len(ids) > 1} == {frozenset({1, None}), frozenset({2, 41})}
+    digests = rows_of(digest_conversations(read_conversations(trees, load_vocabulary())))
+    assert len(digests) == len(conversations)
+    assert {row[0]: row[1:5] for row in digests} == {n: digest(turns) for n, turns in conversations.items()}
+
+
 def test_control_strings_cannot_be_forged_and_come_back_as_they_were(spark):
     dice = random.Random(2)
     pieces = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "assistant", *"<<\\\\||\n %+é😀\x00"]
