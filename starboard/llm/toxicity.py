@@ -28,10 +28,14 @@ DEFAULT_THRESHOLD = 0.3
 
 # A cue is a word or stem that this share of the documents with it, at least, are toxic.
 CUE_PRECISION = 0.8
+# A stem gives way to a longer one that has this share of its uses, since the rest may well be other words.
+STEM_COVERAGE = 0.8
 # A toxic document is accounted for once cues mark this many different words in it.
 WORDS_TO_EXPLAIN = 3
 # Marginals up to this are no evidence. Added up, they would condemn any text that is long enough.
 NOISE = 0.05
+# A text without any evidence scores no higher, however many of the labelled documents are toxic.
+MAX_BASE_SCORE = 0.05
 
 _TRAINING_SLICE_BYTES = 2**18
 _UNTRAINED_CALIBRATION = (-4.0, 1.0, 1.0)
@@ -62,7 +66,8 @@ def train_tagger(
     """Fit a tagger on a sample of the labelled documents, which both bounds limit. Only the weights are collected.
 
     ``labels`` has a ``doc_id`` and either ``spans``, an array of the toxic stretches' ``start`` and ``end`` in code
-    points, or just ``toxic``, 0 or 1. Without a toxic example, no text is found toxic.
+    points, or just ``toxic``, 0 or 1. Without a toxic example, no text is found toxic. Nor is a text without a
+    suspect token ever, even if nearly all labels are 1, as when only reported documents get labelled.
     """
     has_spans = "spans" in labels.columns
     sample = labelled_sample(docs, labels, "spans" if has_spans else "toxic", max_documents)
@@ -202,8 +207,17 @@ def _telling_features(
         surprise = n_all * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
         n_rivals = len(frequencies) - np.searchsorted(frequencies, n_all)
         telling = np.flatnonzero((share >= max(CUE_PRECISION, prior)) & (surprise > np.log(n_rivals)))
-        found += [uses[feature == number] for number in telling]
-    return [uses for uses in found if texts[uses[0]] != texts[uses[-1]]]
+        own_uses = (uses[feature == number] for number in telling)
+        found.append([own for own in own_uses if texts[own[0]] != texts[own[-1]]])
+    whole_words, *stems = found
+    return [*whole_words, *chain.from_iterable(map(_not_superseded, stems, [*stems[1:], []]))]
+
+
+def _not_superseded(stems: list[np.ndarray], longer: list[np.ndarray]) -> list[np.ndarray]:
+    """The stems, given by their uses, that none of the ``longer`` ones nearly covers."""
+    # All uses of a longer stem belong to the one that has its first.
+    sizes = {uses[0]: len(uses) for uses in longer}
+    return [uses for uses in stems if max(sizes.get(use, 0) for use in uses) < STEM_COVERAGE * len(uses)]
 
 
 def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -214,12 +228,13 @@ def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray, steps: int = 500, ridge: float = 0.1) -> np.ndarray:
-    """A logistic regression under which more toxic tokens never lower a score."""
+    """A logistic regression under which more toxic tokens never lower a score, and none give a low one."""
     prior = np.array(_UNTRAINED_CALIBRATION)
     weights = prior.copy()
     optimizer = Adam(weights, rate=0.1)
     for _ in range(steps):
         optimizer.step((_sigmoid(summaries @ weights) - is_toxic) @ summaries + ridge * (weights - prior))
+        weights[0] = min(weights[0], np.log(MAX_BASE_SCORE / (1 - MAX_BASE_SCORE)))
         weights[1:] = np.maximum(weights[1:], 0)
     return weights
 

@@ -89,6 +89,25 @@ def test_odd_rows(spark, tagger):
     assert keeps_clashing_columns(scored + kept)
 
 
+@pytest.mark.parametrize("n_clean", [0, 10])
+def test_labels_that_are_mostly_toxic_condemn_no_text_without_evidence(spark, n_clean):
+    dice = random.Random(6)
+    docs = corpus(spark, [*enumerate(harmless(dice, 50) for _ in range(60)), (60, None), (61, "")])
+    labels = frame(spark, [(doc, int(doc >= n_clean)) for doc in range(40)], "doc_id long, toxic int")
+    assert drop_toxic(docs, train_tagger(docs, labels)).count() == 62
+
+
+def test_a_word_that_only_begins_like_an_insult_is_left_alone(spark):
+    dice = random.Random(7)
+    insults = (" ".join(f"snorkel{ending}" for ending in invented_words(dice, 5)) for _ in range(20))
+    texts = [harmless(dice, 80) for _ in range(200)] + [f"{harmless(dice, 50)} {words}" for words in insults]
+    texts[-1] += " snow and snow"
+    labels = frame(spark, [(doc, int(doc >= 200)) for doc in range(220)], "doc_id long, toxic int")
+    tagger = train_tagger(corpus(spark, enumerate(texts)), labels)
+    toxic, clean = records(score_toxicity(corpus(spark, enumerate(["snorkelwx snorkelyz", "snow snow"])), tagger))
+    assert toxic["score"] > 0.7 and clean["score"] < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["no labels", "no toxic label"])
 def test_nothing_is_rejected_without_a_toxic_example(spark, labels):
     docs = corpus(spark, [(1, harmless(random.Random(5), 500)), (2, None), (3, "blarg")])
