@@ -25,8 +25,9 @@ from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.session import shuffle_width, with_defaults
 from starboard.storage.scratch import materialize, self_cleaning
 
-# Much longer blocks would make a generated method too large for the JVM to compile.
-SHINGLES_PER_BLOCK = 24
+# The longer a block, the more rarely its minimum changes, which the processor predicts better. But the longer too
+# is the generated method, and the more time and memory the JVM needs to compile it.
+SHINGLES_PER_BLOCK = 48
 LINES_PER_TILE_SIDE = 256
 SKETCH_WORDS = 16
 
@@ -35,8 +36,12 @@ _BLOCK = [f"shingle_{place}" for place in range(SHINGLES_PER_BLOCK)]
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 _UNIT_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-# Nearly all that is written on the way is hashes, which no dictionary shortens.
-_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
+_TUNING = {
+    # Nearly all that is written on the way is hashes, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
+    # The lines need no sorting for a join whose other side is measured to be this small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
-    with with_defaults(docs.sparkSession, _PLAIN_PARQUET):
+    with with_defaults(docs.sparkSession, _TUNING):
         removals = _removals(docs.select(document_key(), "text"), similarity)
     return (
         boxed(docs)

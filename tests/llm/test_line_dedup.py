@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 from starboard.llm import line_dedup
 from starboard.llm.banding import shared_buckets
 from starboard.llm.line_dedup import LineSimilarity, dedupe_lines, drop_repeated_lines
 from starboard.llm.union_find import find_roots
+from starboard.session import configured
 from tests.llm.support import (
     all_similar_pairs,
     components,
@@ -87,6 +89,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_the_generated_signing_code_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = spark.range(9).selectExpr("id AS hash", "id AS check", "nullif(string(id), '') AS line")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._signed_lines(lines, LineSimilarity()).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_bucket_with_a_third_of_all_nodes_is_counted_without_a_window(spark):
     crowd, couple = "if(id % 3 = 0, -1, id)", "if(id IN (1, 2), -1, id)"
     nodes = spark.range(30_000).selectExpr("id AS node", f"array(xxhash64({couple}), xxhash64({crowd})) AS buckets")
