@@ -2,7 +2,7 @@
 
 The sizes of the two sides decide how they meet, and never what comes out:
 
-* A small table is broadcast.
+* A small table is broadcast. A job of many batches sends only a tiny one, see ``repeated_lookups``.
 * A large table that few rows ask about, as in a daily load, is narrowed to their keys while it is scanned.
 * Otherwise both sides are shuffled, and the hot keys found in a sample are salted: their rows are dealt over
   several tasks and their table rows are copied to each. Null keys, which all hash alike, are among them.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import quoted, renamed
-from starboard.operators.sizes import is_small, looks_small
+from starboard.operators.sizes import is_small, is_worth_broadcasting, looks_small
 from starboard.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
@@ -56,7 +56,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | No
     for step in lookups:
         _check_key_types(rows, step)
         adds_text = any("string" in kind for name, kind in step.table.dtypes if name not in step.on)
-        (large if not is_small(step.table) else late if adds_text else early).append(step)
+        (large if not is_worth_broadcasting(step.table) else late if adds_text else early).append(step)
 
     joined = _join_small_tables(rows, early)
     if large:
@@ -68,12 +68,14 @@ def narrowed(table: DataFrame, asked: DataFrame) -> DataFrame:
     """At least the rows of ``table`` that equal a row of ``asked`` in its columns, nulls being equal.
 
     Spark shuffles the whole of a large table to outer-join or anti-join a few rows with it. If ``asked`` is
-    small enough to broadcast, this leaves only the matching rows to be shuffled.
+    small enough to broadcast, this leaves hardly more than the matching rows to be shuffled. Only a hash of each
+    key is sent, however long its text, so the columns must have the same types on both sides.
     """
-    if is_small(table) or not is_small(asked):
+    if is_worth_broadcasting(table) or not is_small(asked):
         return table
-    keys = asked.distinct().selectExpr(*renamed(asked.columns, [f"_asked_{name}" for name in asked.columns]))
-    return table.join(F.broadcast(keys), [F.equal_null(name, f"_asked_{name}") for name in asked.columns], "left_semi")
+    key = F.hash(*asked.columns)
+    keys = asked.select(key.alias("_asked_key")).distinct()
+    return table.join(F.broadcast(keys), key == F.col("_asked_key"), "left_semi")
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:

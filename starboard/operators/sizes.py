@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from starboard.session import with_defaults
 
 # Files up to this size are taken at their word. Larger ones can hide gigabytes of repetitive values.
 TRUSTED_BYTES = 2**20
 # How much larger than its files a table may be in memory and still count as small.
 USUAL_EXPANSION = 8
+# What a job may broadcast whole in every one of many batches. Each broadcast passes through the submitting process.
+REPEATED_BROADCAST_BYTES = 2**17
+
+_IS_REPEATED = "spark.starboard.repeatedLookups"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,6 +50,17 @@ def is_small(rows: DataFrame, pieces: int = 1) -> bool:
     return estimate <= limit and decoded_bytes(rows) <= USUAL_EXPANSION * limit
 
 
+def is_worth_broadcasting(table: DataFrame) -> bool:
+    """``is_small``, and within ``repeated_lookups`` small enough to be sent again for each batch."""
+    is_repeated = table.sparkSession.conf.get(_IS_REPEATED, "false") == "true"
+    return not (is_repeated and estimated_bytes(table) > REPEATED_BROADCAST_BYTES) and is_small(table)
+
+
+def repeated_lookups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that joins batch after batch with the same growing tables."""
+    return with_defaults(spark, {_IS_REPEATED: "true", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -17,6 +17,7 @@ from starboard.jobs.star import StarLoader, log_step
 from starboard.model import DIMENSIONS, QUARANTINED_LINES, STAGED_LINES, STAGING, Dimension
 from starboard.operators.flatten import flatten_documents
 from starboard.operators.ordering import with_position
+from starboard.operators.sizes import repeated_lookups
 from starboard.session import side_by_side
 from starboard.sources.documents import corrupt_lines, parse_lines
 from starboard.sources.files import LISTING_COLUMNS, list_files, stream_listing, watching_files
@@ -40,7 +41,8 @@ def watch_landing(warehouse: Warehouse, settings: LoadSettings, files_per_batch:
         stopped.complete()
 
     def load(listing: DataFrame, _: Batch | None = None) -> None:
-        LoadRun.start(warehouse, settings, listing).complete()
+        with repeated_lookups(spark):
+            LoadRun.start(warehouse, settings, listing).complete()
 
     with watching_files(spark):
         drain(stream_listing(spark, settings.landing, files_per_batch), warehouse, "landing", load)
