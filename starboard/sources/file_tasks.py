@@ -24,8 +24,9 @@ Record = dict[str, Any]
 
 LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_second": pa.int64()})
 
-_BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 * 2**20
+# As Python objects rows take several times their size, in every worker, and a worker keeps what it once took.
+_BATCH_ROWS = 1_000
+_BATCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,11 @@ def for_each_record(action: Callable[[Record], Iterable[Record]], schema: pa.Sch
 
     A column that a result lacks is taken from its input.
     """
-    rows, n_bytes = [], 0
-    for record in (record for batch in batches for record in batch.to_pylist()):
+    names, rows, n_bytes = schema.names, [], 0
+    for record in (record for batch in batches for piece in small_pieces(batch) for record in piece.to_pylist()):
         for result in action(record):
-            rows.append(record | result)
-            n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes | str))
+            rows.append({name: result.get(name, record.get(name)) for name in names})
+            n_bytes += sum(len(value) for value in rows[-1].values() if isinstance(value, bytes | str))
             if len(rows) == _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0
@@ -81,6 +82,15 @@ def for_each_record(action: Callable[[Record], Iterable[Record]], schema: pa.Sch
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def small_pieces(values: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The values in order, in slices that are each of bounded size or a single row. Nothing is copied."""
+    if len(values) <= 1 or (len(values) <= _BATCH_ROWS and values.nbytes <= _BATCH_BYTES):
+        yield values
+    else:
+        yield from small_pieces(values[: len(values) // 2])
+        yield from small_pieces(values[len(values) // 2 :])
+
+
 def list_share(folder: Folder, recursive: bool, n_shares: int, share: Record) -> Iterator[Record]:
     """The files of a mounted folder whose names hash to one share. Names stream by, and only these are looked up."""
 

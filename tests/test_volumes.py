@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.operators.lookup import lookup
+from starboard.sources import file_tasks
 from starboard.storage.scratch import materialize
 from starboard.streaming.loads import watch_landing
 from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
@@ -36,3 +40,23 @@ def test_a_watched_batch_broadcasts_hashes_of_its_keys_and_no_dimension(spark, w
     assert inputs_of("BroadcastExchange", plans[0]) == [{"_asked_key"}]
     assert re.search(r"hash\(name#\d+, 42\)", plans[0])
     assert inputs_of("BroadcastExchange", physical_plan(lookup(asked, members, ["name"]))) == [{"id", "name"}]
+
+
+def test_files_leave_a_task_in_small_batches():
+    schema = pa.schema({"number": pa.int64(), "content": pa.binary()})
+    listing = pa.record_batch({"number": range(400)})
+    batches = list(file_tasks.for_each_record(lambda _: [{"content": bytes(50_000)}], schema, iter([listing])))
+    assert [number for batch in batches for number in batch["number"].to_pylist()] == list(range(400))
+    assert max(batch.nbytes for batch in batches) < 2 * 2**20
+
+
+def test_a_task_holds_only_a_few_of_the_files_that_it_is_handed():
+    files = pa.record_batch({"number": range(400), "content": [bytes(50_000)] * 400})
+    tracemalloc.start()
+    try:
+        done = list(file_tasks.for_each_record(lambda _: [{}], pa.schema({"number": pa.int64()}), iter([files])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, done)) == 400
+    assert peak < 4 * 2**20
