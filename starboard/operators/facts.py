@@ -45,10 +45,13 @@ def with_member_keys(staged: DataFrame, members: Members, probe: DataFrame | Non
 
 
 def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
-    """Add each dimension's natural key under its labels: null where the key is null or has no member."""
+    """Add each dimension's natural key under its labels: null where the key is null or has no member.
+
+    A document's long texts come last. A later shuffle by applicant would scatter their repeats beyond compression.
+    """
     lookups = [
         Lookup(rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.labels)), [dimension.key])
-        for dimension, rows in members.items()
+        for dimension, rows in sorted(members.items(), key=lambda member: member[0].is_per_document)
     ]
     return lookup_all(facts, lookups, probe)
 

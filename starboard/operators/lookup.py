@@ -105,12 +105,16 @@ def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFram
         return rows
 
     fan_outs = _find_hot_keys(probe, [step.on for step in steps])
-    if any(fan_outs):
-        # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
-        rows = rows.withColumn("_deal", F.hash(*rows.columns).cast("long") + F.spark_partition_id())
-    for step, fan_out in zip(steps, fan_outs):
-        rows = _shuffled_join(rows, step, fan_out)
-    return rows.drop("_deal")
+    # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
+    deal = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    # The hash itself would weigh on every shuffle. A salt is 0 for all but the hot keys, which compresses to nothing.
+    salts = [f"_salt_{place}" for place in range(len(steps))]
+    for step, fan_out, salt in zip(steps, fan_outs, salts):
+        if fan_out:
+            rows = rows.withColumn(salt, F.pmod(deal, _ways(step.on, fan_out)).cast("int"))
+    for step, fan_out, salt in zip(steps, fan_outs, salts):
+        rows = _shuffled_join(rows, step, fan_out, salt)
+    return rows
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOut]:
@@ -136,16 +140,14 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
     return fan_outs
 
 
-def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut) -> DataFrame:
+def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut, salt: str) -> DataFrame:
     table, on = step.table, list(step.on)
     if fan_out:
-        ways = _ways(step.on, fan_out)
-        rows = rows.withColumn("_salt", F.pmod("_deal", ways).cast("int"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        on.append("_salt")
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), _ways(step.on, fan_out) - 1)))
+        on.append(salt)
     # Hashing spares sorting the many rows, but is safe only if a task's piece of the table fits in memory.
     fits = is_small(step.table, pieces=shuffle_width(rows.sparkSession))
-    return rows.join(table.hint("shuffle_hash") if fits else _never_broadcast(table), on, step.how).drop("_salt")
+    return rows.join(table.hint("shuffle_hash") if fits else _never_broadcast(table), on, step.how).drop(salt)
 
 
 def _never_broadcast(table: DataFrame) -> DataFrame:

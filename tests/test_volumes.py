@@ -9,9 +9,12 @@ import tracemalloc
 import pyarrow as pa
 
 from starboard.jobs.landing import LoadRun, LoadSettings
+from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
+from starboard.operators.facts import with_member_names
 from starboard.operators.lookup import lookup
 from starboard.sources import file_tasks
 from starboard.storage.scratch import materialize
+from starboard.storage.warehouse import Warehouse
 from starboard.streaming.loads import watch_landing
 from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
 
@@ -60,3 +63,11 @@ def test_a_task_holds_only_a_few_of_the_files_that_it_is_handed():
         tracemalloc.stop()
     assert sum(map(len, done)) == 400
     assert peak < 4 * 2**20
+
+
+def test_facts_are_not_shuffled_with_the_texts_of_their_jobs(spark, awkward_dir, without_broadcast):
+    star = Warehouse(spark, awkward_dir)
+    named = with_member_names(star.read(FACT_APPLICANT), star.members([DIM_JOB, DIM_APPLICANT]))
+    shuffles = [columns for columns in inputs_of("Exchange", physical_plan(named)) if FACT_APPLICANT.key in columns]
+    assert len(shuffles) == 2
+    assert not any("title" in columns for columns in shuffles)
