@@ -32,6 +32,8 @@ MAX_LISTING_TASKS = 64
 NAMES_PER_PAGE = 10_000
 
 _AWKWARD_NAME = r"^[_.]|[/:]|\._COPYING_\z"
+# Left alone, Spark hands each Python worker up to 10,000 rows at once, and here a row is a whole file.
+_FEW_FILES_AT_A_TIME = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 # Hadoop's settings for S3, after ``fs.s3a.`` or ``fs.s3a.bucket.NAME.``, and what Arrow calls them.
 _S3_OPTIONS = {
@@ -114,7 +116,8 @@ def write_files(files: DataFrame, root: str) -> None:
     """Write each ``body`` to ``<root>/<file_path>``. A path that ends in a slash makes only its folder."""
     contents = files.select("file_path", F.col("body").cast("binary").alias("content"))
     task = partial(file_tasks.write, locate(files.sparkSession, root))
-    run_for_effect(map_records(contents, task, "file_path string"))
+    with with_defaults(files.sparkSession, _FEW_FILES_AT_A_TIME):
+        run_for_effect(map_records(contents, task, "file_path string"))
 
 
 def move_files(listing: DataFrame, source: str, target: str) -> DataFrame:

@@ -13,6 +13,7 @@ from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
 from starboard.operators.facts import with_member_names
 from starboard.operators.lookup import lookup
 from starboard.sources import file_tasks
+from starboard.sources.files import write_files
 from starboard.storage.scratch import materialize
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.loads import watch_landing
@@ -71,3 +72,16 @@ def test_facts_are_not_shuffled_with_the_texts_of_their_jobs(spark, awkward_dir,
     shuffles = [columns for columns in inputs_of("Exchange", physical_plan(named)) if FACT_APPLICANT.key in columns]
     assert len(shuffles) == 2
     assert not any("title" in columns for columns in shuffles)
+
+
+def test_files_to_write_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def note_sizes(action, schema, batches):
+        (tmp_path / "sizes").write_text(json.dumps([(len(batch), batch.nbytes) for batch in batches]))
+        return iter(())
+
+    monkeypatch.setattr(file_tasks, "for_each_record", note_sizes)
+    files = spark.range(400, numPartitions=1).selectExpr("string(id) AS file_path", "repeat('x', 50000) AS body")
+    write_files(files, str(tmp_path))
+    lengths, sizes = zip(*json.loads((tmp_path / "sizes").read_text()))
+    assert sum(lengths) == 400
+    assert max(sizes) < 2 * 2**20
