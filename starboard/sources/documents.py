@@ -6,6 +6,7 @@ the last word and says what is wrong.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from starboard.functions.strict_json import may_be_rewritten, opening, parse_str
 from starboard.model import DOCUMENT, TEXT, record
 from starboard.sources import delivery_tasks
 from starboard.sources.exact_json import OK
+from starboard.sources.file_tasks import small_pieces
 from starboard.sources.files import LISTING_COLUMNS, LISTING_SCHEMA, locate, map_files
 
 PART_BYTES = 16 * 2**20
@@ -112,13 +114,14 @@ def corrupt_lines(parsed: DataFrame) -> DataFrame:
 
 def _read_exactly(content: Column) -> Column:
     """Null stays null, so the rows that need no second reading send next to nothing to Python."""
+    return F.arrow_udf(_exact_readings, _EXACT_READING)(content)
 
-    def read(contents: pa.Array) -> pa.Array:
-        texts = contents.to_pylist()
-        readings = [None if text is None else delivery_tasks.read_exactly(text, DOCUMENT) for text in texts]
-        return pa.array(readings, to_arrow_type(_EXACT_READING))
 
-    return F.arrow_udf(read, _EXACT_READING)(content)
+def _exact_readings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few texts at a time, since their documents are many times larger as Python objects."""
+    kind = to_arrow_type(_EXACT_READING)
+    for texts in (piece.to_pylist() for contents in batches for piece in small_pieces(contents)):
+        yield pa.array([None if text is None else delivery_tasks.read_exactly(text, DOCUMENT) for text in texts], kind)
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
 from starboard.operators.facts import with_member_names
 from starboard.operators.lookup import lookup
-from starboard.sources import file_tasks
+from starboard.sources import documents, file_tasks
 from starboard.sources.files import write_files
 from starboard.storage.scratch import materialize
 from starboard.storage.warehouse import Warehouse
@@ -85,3 +85,12 @@ def test_files_to_write_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatc
     lengths, sizes = zip(*json.loads((tmp_path / "sizes").read_text()))
     assert sum(lengths) == 400
     assert max(sizes) < 2 * 2**20
+
+
+def test_doubtful_texts_are_read_a_few_at_a_time():
+    texts = [json.dumps(posting(str(number), title="x" * 50_000)).encode() for number in range(100)]
+    batches = list(documents._exact_readings(iter([pa.array([None, *texts, b"{"])])))
+    first, *sound, last = pa.concat_arrays(batches).to_pylist()
+    assert (first, last["verdict"]) == (None, "malformed")
+    assert [reading["documents"][0]["id"] for reading in sound] == list(map(str, range(100)))
+    assert max(batch.nbytes for batch in batches) < 2 * 2**20
