@@ -35,10 +35,19 @@ READABLE_COLUMNS = (
 )
 
 
-def with_member_keys(staged: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
-    """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member."""
+def with_member_keys(
+    staged: DataFrame, members: Members, probe: DataFrame | None = None, may_lack_many: bool = False
+) -> DataFrame:
+    """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member.
+
+    ``may_lack_many`` suits dimensions that the rows have not been loaded into. It changes only the cost.
+    """
     lookups = [
-        Lookup(rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged)), dimension.staged)
+        Lookup(
+            rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged)),
+            dimension.staged,
+            may_lack_many=may_lack_many,
+        )
         for dimension, rows in members.items()
     ]
     return lookup_all(staged, lookups, probe)

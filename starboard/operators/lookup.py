@@ -6,6 +6,7 @@ The sizes of the two sides decide how they meet, and never what comes out:
 * A large table that few rows ask about, as in a daily load, is narrowed to their keys while it is scanned.
 * Otherwise both sides are shuffled, and the hot keys found in a sample are salted: their rows are dealt over
   several tasks and their table rows are copied to each. Null keys, which all hash alike, are among them.
+* Where a table may lack many of the keys and a sample bears that out, the rows without a match skip its shuffle.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import quoted, renamed
+from starboard.operators.grouping import union_all
+from starboard.operators.screening import KeyScreen
 from starboard.operators.sizes import is_small, is_worth_broadcasting, looks_small
 from starboard.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 8
+# Sparing rows a shuffle costs one more scan, which pays only if at most this share of them has a match.
+MAX_SCREENED_SHARE = 0.5
 
 # Number of tasks -> hashes of the keys to deal over that many.
 FanOut = dict[int, list[int]]
@@ -31,11 +36,15 @@ FanOut = dict[int, list[int]]
 
 @dataclass(frozen=True)
 class Lookup:
-    """A join to ``table`` on the columns ``on``, which have the same names and types on both sides."""
+    """A join to ``table`` on the columns ``on``, which have the same names and types on both sides.
+
+    ``may_lack_many`` tells a left join that it is worth checking how many of the rows have a match at all.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
+    may_lack_many: bool = False
 
 
 def lookup(
@@ -108,15 +117,39 @@ def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFram
     # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
     deal = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
     # The hash itself would weigh on every shuffle. A salt is 0 for all but the hot keys, which compresses to nothing.
-    salts = [f"_salt_{place}" for place in range(len(steps))]
-    for step, fan_out, salt in zip(steps, fan_outs, salts):
+    joins = {place: (step, fan_outs[place], f"_salt_{place}") for place, step in enumerate(steps)}
+    for step, fan_out, salt in joins.values():
         if fan_out:
             rows = rows.withColumn(salt, F.pmod(deal, _ways(step.on, fan_out)).cast("int"))
-    for step, fan_out, salt in zip(steps, fan_outs, salts):
-        rows = _shuffled_join(rows, step, fan_out, salt)
+
+    # A row enters the screened joins at the first in which it may have a match.
+    entered: list[DataFrame] = []
+    for place, screen in _useful_screens(steps, probe).items():
+        marked = screen.mark(rows, "_may_match")
+        entering, rows = (marked.filter(test).drop("_may_match") for test in ("_may_match", "NOT _may_match"))
+        entered = [_shuffled_join(union_all([*entered, entering]), *joins.pop(place))]
+    rows = union_all([*entered, rows])
+    for join in joins.values():
+        rows = _shuffled_join(rows, *join)
     return rows
 
 
+def _useful_screens(steps: Sequence[Lookup], probe: DataFrame) -> dict[int, KeyScreen]:
+    """By the place of their step, the screens that hold back most of a sample of the rows, strictest first."""
+    screens = {
+        place: screen
+        for place, step in enumerate(steps)
+        if step.may_lack_many and step.how == "left" and (screen := KeyScreen.of(step.table, step.on))
+    }
+    if not screens:
+        return {}
+    sample = probe.sample(SAMPLE_FRACTION, seed=0)
+    for place, screen in screens.items():
+        sample = screen.mark(sample, f"_passes_{place}")
+    shares = sample.selectExpr(*(f"coalesce(avg(int(_passes_{place})), 1)" for place in screens)).first()
+    return {place: screens[place] for share, place in sorted(zip(shares, screens)) if share <= MAX_SCREENED_SHARE}
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOut]:
     """For each key, the values that would fill more than half of an average shuffle partition."""
     # Each sampled row also counts towards a marker in front of the keys, which gives the sample's size.

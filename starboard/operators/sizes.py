@@ -61,6 +61,11 @@ def repeated_lookups(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, {_IS_REPEATED: "true", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
 
 
+def broadcast_room(rows: DataFrame) -> int:
+    """The bytes that a table broadcast to these rows may take in memory. Negative if broadcasts are turned off."""
+    return USUAL_EXPANSION * _broadcast_limit(rows)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

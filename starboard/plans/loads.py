@@ -237,9 +237,11 @@ def lookup_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     # Staged rows repeat. Their place in the file tells them apart, so that repeats are spread over tasks too.
     staged = warehouse.read(STAGING).withColumn("_place", F.col("_metadata.row_index"))
-    keyed, days = with_member_keys(staged, warehouse.members()), custom_calendar(warehouse)
+    dated, days = staged, custom_calendar(warehouse)
     for fact in FACTS:
-        keyed = with_date_key(keyed, fact.staged_epoch, fact.date_key, days)
+        dated = with_date_key(dated, fact.staged_epoch, fact.date_key, days).drop(fact.staged_epoch)
+    dated = dated.drop(*(fact.staged_measure for fact in FACTS))
+    keyed = with_member_keys(dated, warehouse.members(), probe=staged, may_lack_many=True)
     return keyed.select("load_id", *(dimension.key for dimension in DIMENSIONS), *(fact.date_key for fact in FACTS))
 
 

@@ -11,7 +11,8 @@ import pyarrow as pa
 from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
 from starboard.operators.facts import with_member_names
-from starboard.operators.lookup import lookup
+from starboard.operators.lookup import Lookup, lookup, lookup_all
+from starboard.session import configured
 from starboard.sources import documents, file_tasks
 from starboard.sources.files import write_files
 from starboard.storage.scratch import materialize
@@ -94,3 +95,17 @@ def test_doubtful_texts_are_read_a_few_at_a_time():
     assert (first, last["verdict"]) == (None, "malformed")
     assert [reading["documents"][0]["id"] for reading in sound] == list(map(str, range(100)))
     assert max(batch.nbytes for batch in batches) < 2 * 2**20
+
+
+def test_rows_that_cannot_match_skip_the_shuffle_and_no_match_is_lost(spark):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 9 = 0, 70, id) AS a", "string(nullif(id, 5)) AS b", "id AS c")
+    rare = spark.range(12_000).selectExpr("id div 2 * 10 AS a", "id AS x")
+    common = spark.range(15_000).selectExpr("string(nullif(4 * id, 8)) AS b", "id AS y")
+    whole = spark.range(60_000).selectExpr("id AS c", "id AS z")
+    steps = [Lookup(table, [key], may_lack_many=True) for table, key in ((whole, "c"), (common, "b"), (rare, "a"))]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "48k"}):
+        found = lookup_all(rows, steps).select("id", *"abcxyz")
+        plan = physical_plan(found)
+    assert len(re.findall(r"^\(\d+\) Union", plan, re.MULTILINE)) == 2
+    expected = rows.join(rare, "a", "left").join(common, "b", "left").join(whole, "c", "left")
+    assert_same_rows(rows_of(found), rows_of(expected.select("id", *"abcxyz")))
