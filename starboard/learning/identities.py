@@ -55,11 +55,17 @@ def resolve_people(facts: DataFrame, applicants: DataFrame, locations: DataFrame
     identified = materialize(_with_person(traces))
 
     trace = F.struct("name", "born", "month", "place").alias("trace")
-    exact = Lookup(identified.filter("born IS NOT NULL").select(trace, F.col("person").alias("by_age")), ["trace"])
+    exact = identified.filter("born IS NOT NULL").select(trace, F.col("person").alias("by_age"))
+    aged = sightings.filter("born IS NOT NULL").select("fact_id", "dim_applicant_id", trace)
     guesses = [Lookup(_likeliest(identified, shared, f"by_{hint}"), shared) for hint, shared in _HINTS.items()]
+    # An age always decides, so only the facts without one go through the joins for hints.
+    matched = [
+        lookup(aged, exact, ["trace"]).withColumn("name", F.col("trace.name")),
+        lookup_all(sightings.filter("born IS NULL"), guesses),
+    ]
     evidence = ["age", *_HINTS]
     person = F.coalesce(*(f"by_{kind}" for kind in evidence))
-    return lookup_all(sightings.select("*", trace), [exact, *guesses]).select(
+    return union_all(matched).select(
         F.col("fact_id").alias("fact_job_applicant_id"),
         "dim_applicant_id",
         person["id"].alias("person_id"),
@@ -89,10 +95,11 @@ def _sightings(facts: DataFrame, applicants: DataFrame, locations: DataFrame) ->
 def _with_person(traces: DataFrame) -> DataFrame:
     """Add ``person``, a struct of ``id`` and ``birth_year``, to the traces that have an age."""
     aged = traces.filter("born IS NOT NULL")
-    dated = materialize(lookup(traces, _birth_years(aged), ["name", "born"]))
-    spells = _spells_by_month(dated.filter("born IS NOT NULL"))
-    timed = materialize(lookup(dated, spells, ["name", "birth_year", "month"]).withColumn("site", F.struct("place")))
-    return lookup(timed, _people_by_site(timed.filter("born IS NOT NULL")), [*_SPELL, "site"])
+    dated = lookup(aged, _birth_years(aged), ["name", "born"])
+    timed = materialize(_with_spell(dated).withColumn("site", F.struct("place")).drop("place"))
+    settled = lookup(timed, _people_by_site(timed), [*_SPELL, "site"]).withColumn("place", F.col("site.place"))
+    kept = ("name", "born", "month", "quarter", "place", "n_facts", "first_fact", "person")
+    return union_all([settled, traces.filter("born IS NULL")]).select(*kept)
 
 
 def _birth_years(aged: DataFrame) -> DataFrame:
@@ -110,31 +117,27 @@ def _birth_years(aged: DataFrame) -> DataFrame:
     )
 
 
-def _spells_by_month(aged: DataFrame) -> DataFrame:
-    """The ``spell``, a stretch without a long silence, of each ``name``, ``birth_year`` and ``month``."""
+def _with_spell(aged: DataFrame) -> DataFrame:
+    """Add the ``spell``, a stretch without a long silence among the traces of one ``name`` and ``birth_year``.
+
+    Those are at most two for each month and place, however many facts they stand for.
+    """
     peers = ["name", "birth_year"]
-    stays = (
-        aged.filter("place IS NOT NULL")
-        .groupBy(*peers, "place")
-        .agg(F.min("month").alias("month"), F.max("month").alias("until"))
-    )
-    months = (
-        union_all([aged.withColumn("until", F.col("month")), stays])
-        .groupBy(*peers, "month")
-        .agg(F.max("until").alias("until"))
-    )
+    last_visit = F.max("month").over(Window.partitionBy(*peers, "place"))
     by_month = Window.partitionBy(*peers).orderBy("month")
     covered_until = F.max("until").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        months.withColumn("follows_silence", F.col("month") > F.add_months(covered_until, LONG_SILENCE_MONTHS))
-        .select(*peers, "month", F.count_if("follows_silence").over(by_month).alias("spell"))
+        aged.repartition(*peers)
+        .withColumn("until", F.when(F.isnull("place"), F.col("month")).otherwise(last_visit))
+        .withColumn("follows_silence", F.col("month") > F.add_months(covered_until, LONG_SILENCE_MONTHS))
+        .select(*aged.columns, F.count_if("follows_silence").over(by_month).alias("spell"))
     )
 
 
 def _people_by_site(aged: DataFrame) -> DataFrame:
     """The ``person`` at each place of a spell. Places that are nobody's home go to the first resident."""
     year = F.year("month") * 10_000
-    stays = aged.groupBy(*_SPELL, "site").agg(
+    stays = aged.repartition(*_SPELL).groupBy(*_SPELL, "site").agg(
         F.min(year + F.col("earliest_day")).alias("since"),
         F.max(year + F.col("latest_day")).alias("until"),
         F.sum("n_days").alias("n_days"),

@@ -12,6 +12,7 @@ from starboard.jobs.landing import LoadRun, LoadSettings
 from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
 from starboard.operators.facts import with_member_names
 from starboard.operators.lookup import Lookup, lookup, lookup_all
+from starboard.plans.predictions import resolve_applicant_identities
 from starboard.session import configured
 from starboard.sources import documents, file_tasks
 from starboard.sources.files import write_files
@@ -109,3 +110,9 @@ def test_rows_that_cannot_match_skip_the_shuffle_and_no_match_is_lost(spark):
     assert len(re.findall(r"^\(\d+\) Union", plan, re.MULTILINE)) == 2
     expected = rows.join(rare, "a", "left").join(common, "b", "left").join(whole, "c", "left")
     assert_same_rows(rows_of(found), rows_of(expected.select("id", *"abcxyz")))
+
+
+def test_facts_with_an_age_skip_the_joins_for_hints(spark, awkward_dir, without_broadcast):
+    shuffles = inputs_of("Exchange", physical_plan(resolve_applicant_identities(spark, awkward_dir)))
+    assert any("fact_id" in columns for columns in shuffles)
+    assert not any({"fact_id", "by_age"} <= columns for columns in shuffles)
