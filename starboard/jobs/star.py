@@ -15,7 +15,7 @@ from starboard.jobs.calendar import create_calendar, custom_calendar
 from starboard.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.operators.facts import fact_rows
 from starboard.operators.flatten import is_nested, unnested
-from starboard.operators.keys import clustered, with_unique_keys
+from starboard.operators.keys import with_unique_keys
 from starboard.operators.lookup import lookup
 from starboard.operators.members import new_members
 from starboard.operators.sizes import looks_small
@@ -84,8 +84,8 @@ class StarLoader:
         return table.append(self._keyed(rows, table), self.batch)
 
     def _append_facts(self, staged: DataFrame, fact: Fact, table: Table) -> DataFrame:
-        rows = fact_rows(staged, fact, self.warehouse.members(fact.dimensions), custom_calendar(self.warehouse))
-        rows = self._keyed(clustered(rows, "load_id"), table)
+        members, days = self.warehouse.members(fact.dimensions), custom_calendar(self.warehouse)
+        rows = self._keyed(fact_rows(staged, fact, members, days, by_load=True), table)
         # A reader sees either the old facts of a load or its new ones, never both or neither.
         with table.one_step():
             if self.replace_loads:

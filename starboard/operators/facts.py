@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.functions.columns import renamed
+from starboard.functions.columns import is_complete, renamed
 from starboard.model import DOCUMENT_COLUMNS, Dimension, Fact
 from starboard.operators.calendar import with_date_key, with_fulldate
 from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.grouping import union_all
-from starboard.operators.lookup import Lookup, lookup_all
+from starboard.operators.keys import clustered
+from starboard.operators.lookup import Lookup, hot_key_test, lookup_all
 from starboard.operators.members import stack_members
+from starboard.operators.sizes import looks_small
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -65,11 +67,14 @@ def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | Non
     return lookup_all(facts, lookups, probe)
 
 
-def fact_rows(staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None = None) -> DataFrame:
+def fact_rows(
+    staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None = None, by_load: bool = False
+) -> DataFrame:
     """Per load, the distinct combinations of a fact's keys and measure, with date keys from the calendar ``days``.
 
     Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed. Nested
-    rows get their document's keys before they are multiplied by its applicants.
+    rows get their document's keys before they are multiplied by its applicants. Flat rows, which go through every
+    join, first trade their time for its day. With ``by_load`` the result is ``clustered`` by ``load_id``.
     """
     members = _members_of(fact, members)
     if is_nested(staged) and not fact.is_per_document:
@@ -78,10 +83,14 @@ def fact_rows(staged: DataFrame, fact: Fact, members: Members, days: DataFrame |
         early = {dimension: rows for dimension, rows in members.items() if dimension.is_per_document}
         late = {dimension: rows for dimension, rows in members.items() if dimension not in early}
         resolved = with_member_keys(unnested(with_member_keys(documents, early)), late, probe=unnested(documents))
+        resolved = with_date_key(resolved, fact.staged_epoch, fact.date_key, days)
     else:
-        resolved = with_member_keys(staged.selectExpr("load_id", *fact.staged), members)
-    dated = with_date_key(resolved, fact.staged_epoch, fact.date_key, days)
-    return dated.selectExpr(*fact.foreign_keys, f"{fact.staged_measure} AS {fact.measure}", "load_id").distinct()
+        rows = staged.selectExpr("load_id", *fact.staged)
+        resolved = with_member_keys(with_date_key(rows, fact.staged_epoch, fact.date_key, days), members, probe=rows)
+    facts = resolved.selectExpr(*fact.foreign_keys, f"{fact.staged_measure} AS {fact.measure}", "load_id")
+    if by_load and _suits_one_shuffle(staged, fact, members, days):
+        return clustered(facts, "load_id", distinct=True)
+    return clustered(facts.distinct(), "load_id") if by_load else facts.distinct()
 
 
 def readable_facts(facts: Mapping[Fact, DataFrame], members: Members, days: DataFrame | None = None) -> DataFrame:
@@ -122,5 +131,19 @@ def member_usage(members: Members, facts: Mapping[Fact, DataFrame]) -> DataFrame
     )
 
 
+def _suits_one_shuffle(staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None) -> bool:
+    """Whether the facts can lose their repeats in the shuffle that clusters them, rather than in one before it.
+
+    Finding the ranges repeats all work since the last shuffle, so one of the joins must have been shuffled. And no
+    fact may be repeated so often that its copies would swamp a task.
+    """
+    if looks_small(staged) or all(map(looks_small, members.values())):
+        return False
+    rows = unnested(staged) if is_nested(staged) and not fact.is_per_document else staged
+    keys = {each.key: F.when(is_complete(each.staged), F.xxhash64(*each.staged)) for each in members}
+    stand_ins = with_date_key(rows.withColumns(keys), fact.staged_epoch, fact.date_key, days)
+    return hot_key_test(stand_ins, ["load_id", *fact.foreign_keys, fact.staged_measure]) is None
+
+
 def _members_of(fact: Fact, members: Members) -> Members:
     return {dimension: members[dimension] for dimension in fact.dimensions}

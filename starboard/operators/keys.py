@@ -24,11 +24,16 @@ def with_unique_keys(rows: DataFrame, name: str, above: int) -> DataFrame:
     return rows.selectExpr(f"{above}L + 1 + {lane} + {lanes} * ({earlier_in_lane}) AS {name}", "*")
 
 
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in even ranges of a column, so that each value lands in few files and a hot one is still split."""
-    return rows.repartitionByRange(column, F.expr(f"xxhash64({quoted(rows.columns)})")).sortWithinPartitions(
-        column, *rows.columns
-    )
+def clustered(rows: DataFrame, column: str, distinct: bool = False) -> DataFrame:
+    """The rows in even ranges of a column, so that each value lands in few files and a hot one is still split.
+
+    Equal rows meet in one range, so ``distinct`` removes repeats without a shuffle of its own.
+    """
+    spread = F.expr(f"xxhash64({quoted(rows.columns)})")
+    ranged = rows.repartitionByRange(column, spread)
+    if distinct:
+        ranged = ranged.withColumn("_spread", spread).distinct().drop("_spread")
+    return ranged.sortWithinPartitions(column, *rows.columns)
 
 
 def with_dense_keys(rows: DataFrame, name: str, above: int, order: Sequence[str]) -> DataFrame:

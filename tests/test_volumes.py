@@ -7,10 +7,11 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from starboard.jobs.landing import LoadRun, LoadSettings
-from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT
-from starboard.operators.facts import with_member_names
+from starboard.model import DIM_APPLICANT, DIM_JOB, FACT_APPLICANT, STAGING
+from starboard.operators.facts import fact_rows, with_member_names
 from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.plans.predictions import resolve_applicant_identities
 from starboard.session import configured
@@ -116,3 +117,13 @@ def test_facts_with_an_age_skip_the_joins_for_hints(spark, awkward_dir, without_
     shuffles = inputs_of("Exchange", physical_plan(resolve_applicant_identities(spark, awkward_dir)))
     assert any("fact_id" in columns for columns in shuffles)
     assert not any({"fact_id", "by_age"} <= columns for columns in shuffles)
+
+
+@pytest.mark.parametrize(("age", "n_shuffles"), [("id div 2", 1), ("if(id % 2 = 0, 30, id)", 2)])
+def test_facts_are_shuffled_once_unless_copies_swamp_a_task(spark, awkward_dir, without_broadcast, age, n_shuffles):
+    star = Warehouse(spark, awkward_dir)
+    row = star.read(STAGING).drop("applicants_age").limit(1)
+    staged = materialize(spark.range(20_000).selectExpr(f"int({age}) AS applicants_age").crossJoin(row))
+    facts = fact_rows(staged, FACT_APPLICANT, star.members(), by_load=True)
+    assert inputs_of("Exchange", physical_plan(facts)).count(set(facts.columns)) == n_shuffles
+    assert_same_rows(rows_of(facts), rows_of(fact_rows(staged, FACT_APPLICANT, star.members())))
