@@ -22,6 +22,7 @@ from starboard.llm.documents import boxed, document_key, unboxed
 from starboard.llm.union_find import compressed, find_roots
 from starboard.operators.grouping import union_all
 from starboard.operators.lookup import Lookup, lookup, lookup_all
+from starboard.operators.screening import KeyScreen
 from starboard.session import shuffle_width, with_defaults
 from starboard.storage.scratch import materialize, self_cleaning
 
@@ -99,6 +100,9 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumns({"hash": F.xxhash64("line"), "check": F.crc32("line")})
     )
     suspects = _suspects(occurrences, similarity)
+    # Most lines are no suspects, and need not take their text through a shuffle to find that out.
+    if screen := KeyScreen.of(suspects, ["hash"]):
+        occurrences = screen.mark(occurrences, "may_repeat").filter("may_repeat")
     # A line that is everywhere makes a skewed partition here, which adaptive execution splits.
     repeats = materialize(
         occurrences.join(suspects.selectExpr(*_DIGEST, "node", "company > 0 AS is_wanted"), list(_DIGEST)).selectExpr(

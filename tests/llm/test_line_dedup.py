@@ -113,3 +113,19 @@ def test_union_find_on_a_long_chain_a_star_and_a_random_graph(spark):
     expected = components({node for link in links for node in link}, links)
     roots = rows_of(find_roots(frame(spark, links, "a long, b long")))
     assert sorted(roots) == sorted((node, min(found)) for node, found in expected.items() if node != min(found))
+
+
+def test_lines_without_any_likeness_are_left_out_before_the_shuffle(spark, monkeypatch):
+    materialize, plans = line_dedup.materialize, []
+
+    def noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", noting_plan)
+    dice = random.Random(7)
+    footer = prose(dice, 20)
+    texts = [f"{prose(dice, 30)}\n{footer}" for _ in range(40)]
+    result = dedupe_lines(corpus(spark, enumerate(texts)))
+    assert sorted(rows_of(result.select("doc_id", "text"))) == list(enumerate(brute_force(texts, LineSimilarity())))
+    assert any(re.search(r"Condition : .*_bits#", plan) for plan in plans)
