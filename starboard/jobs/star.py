@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starboard.functions.dates import time_literal
 from starboard.jobs.calendar import create_calendar, custom_calendar
 from starboard.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
-from starboard.operators.facts import fact_rows
+from starboard.operators.facts import Members, fact_rows
+from starboard.operators.fingerprints import fingerprinted
 from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.keys import with_unique_keys
 from starboard.operators.lookup import lookup
@@ -68,14 +69,21 @@ class StarLoader:
         wanted = {*targets, *(dimension for fact in facts for dimension in fact.dimensions)}
         dimensions = [dimension for dimension in DIMENSIONS if dimension in wanted]
         sources = _sources(staged, [*dimensions, *facts])
+        # A small load asks about few members, which costs less than proving a whole dimension's fingerprints.
+        much_asked = {each for fact in facts if not looks_small(sources[fact]) for each in fact.dimensions}
+        loaded: dict[Dimension, DataFrame] = {}
 
         def step(target: StarTable) -> DataFrame:
             table = self.warehouse.table(target)
             if table.holds(self.batch):
                 return table.read_batch(self.batch)
             self.before_step(target.name)
-            append = self._append_facts if target in facts else self._append_members
-            return append(sources[target], target, table)
+            if target in facts:
+                return self._append_facts(sources[target], target, table, loaded)
+            gained = self._append_members(sources[target], target, table)
+            if target in much_asked:
+                loaded[target] = fingerprinted(table.read(), target)
+            return gained
 
         return for_each(self.warehouse.spark, dimensions, step) | for_each(self.warehouse.spark, facts, step)
 
@@ -83,8 +91,8 @@ class StarLoader:
         rows = new_members(staged, table.read(), dimension, self.null_safe)
         return table.append(self._keyed(rows, table), self.batch)
 
-    def _append_facts(self, staged: DataFrame, fact: Fact, table: Table) -> DataFrame:
-        members, days = self.warehouse.members(fact.dimensions), custom_calendar(self.warehouse)
+    def _append_facts(self, staged: DataFrame, fact: Fact, table: Table, loaded: Members) -> DataFrame:
+        members, days = {**self.warehouse.members(fact.dimensions), **loaded}, custom_calendar(self.warehouse)
         rows = self._keyed(fact_rows(staged, fact, members, days, by_load=True), table)
         # A reader sees either the old facts of a load or its new ones, never both or neither.
         with table.one_step():

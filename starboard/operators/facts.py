@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starboard.functions.columns import is_complete, renamed
 from starboard.model import DOCUMENT_COLUMNS, Dimension, Fact
 from starboard.operators.calendar import with_date_key, with_fulldate
+from starboard.operators.fingerprints import fingerprint, fingerprint_name
 from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.grouping import union_all
 from starboard.operators.keys import clustered
@@ -43,16 +44,18 @@ def with_member_keys(
     """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member.
 
     ``may_lack_many`` suits dimensions that the rows have not been loaded into. It changes only the cost.
+    Those that they have been loaded into may be ``fingerprinted``, which keeps their texts out of the shuffles.
     """
-    lookups = [
-        Lookup(
-            rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged)),
-            dimension.staged,
-            may_lack_many=may_lack_many,
-        )
-        for dimension, rows in members.items()
-    ]
-    return lookup_all(staged, lookups, probe)
+    lookups, stand_ins = [], {}
+    for dimension, rows in members.items():
+        if (name := fingerprint_name(dimension)) in rows.columns:
+            stand_ins[name] = fingerprint(dimension.staged)
+            lookups.append(Lookup(rows, [name]))
+        else:
+            table = rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged))
+            lookups.append(Lookup(table, dimension.staged, may_lack_many=may_lack_many))
+    probe = None if probe is None else probe.withColumns(stand_ins)
+    return lookup_all(staged.withColumns(stand_ins), lookups, probe).drop(*stand_ins)
 
 
 def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | None = None) -> DataFrame:
