@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import time_literal
 from starboard.jobs.calendar import create_calendar, custom_calendar
-from starboard.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
+from starboard.model import DIM_ADVERT, DIM_JOB, DIMENSIONS, FACTS, STAR_TABLES, Dimension, Fact, StarTable
 from starboard.operators.facts import Members, fact_rows
 from starboard.operators.fingerprints import fingerprinted
 from starboard.operators.flatten import is_nested, unnested
@@ -80,15 +80,17 @@ class StarLoader:
             self.before_step(target.name)
             if target in facts:
                 return self._append_facts(sources[target], target, table, loaded)
-            gained = self._append_members(sources[target], target, table)
+            gained = self._append_members(sources[target], target, table, is_condensed=sources[target] is not staged)
             if target in much_asked:
                 loaded[target] = fingerprinted(table.read(), target)
             return gained
 
         return for_each(self.warehouse.spark, dimensions, step) | for_each(self.warehouse.spark, facts, step)
 
-    def _append_members(self, staged: DataFrame, dimension: Dimension, table: Table) -> DataFrame:
-        rows = new_members(staged, table.read(), dimension, self.null_safe)
+    def _append_members(self, staged: DataFrame, dimension: Dimension, table: Table, is_condensed: bool) -> DataFrame:
+        # With one row per document, a load names a job or an advert about once.
+        few_repeats = dimension in (DIM_JOB, DIM_ADVERT) and (is_condensed or is_nested(staged))
+        rows = new_members(staged, table.read(), dimension, self.null_safe, few_repeats)
         return table.append(self._keyed(rows, table), self.batch)
 
     def _append_facts(self, staged: DataFrame, fact: Fact, table: Table, loaded: Members) -> DataFrame:
@@ -131,5 +133,6 @@ def _sources(staged: DataFrame, targets: Sequence[StarTable]) -> dict[StarTable,
         return sources | {each: unnested(staged) for each in DIMENSIONS if not each.is_per_document}
     if len(per_document) > 1 and not looks_small(staged):
         columns = dict.fromkeys(column for target in per_document for column in target.staged)
-        sources |= dict.fromkeys(per_document, materialize(staged.select("load_id", *columns).distinct()))
+        documents = materialize(staged.select("load_id", *columns).distinct(), compression="zstd")
+        sources |= dict.fromkeys(per_document, documents)
     return sources

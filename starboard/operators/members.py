@@ -13,7 +13,9 @@ from starboard.operators.grouping import union_all
 from starboard.operators.lookup import narrowed
 
 
-def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null_safe: bool = False) -> DataFrame:
+def new_members(
+    staged: DataFrame, stored: DataFrame, dimension: Dimension, null_safe: bool = False, few_repeats: bool = False
+) -> DataFrame:
     """The natural keys to append, each with the ``load_id`` that brings it.
 
     All loads are handled in one pass, with the result of taking them one by one in name order: a
@@ -22,13 +24,14 @@ def new_members(staged: DataFrame, stored: DataFrame, dimension: Dimension, null
 
     Staged and stored keys meet in one aggregation rather than a join, so frequent keys cost no more than rare
     ones. Finding the first load takes a sort, which is spared the staged rows' repeats by hashing them away first.
+    ``few_repeats`` saves the shuffle of that where a load seldom has a key twice. It changes only the cost.
     """
     keys = dimension.natural_key
     delivered = staged.selectExpr(*renamed(dimension.staged, keys), "load_id", "false AS is_stored")
     known = narrowed(stored, delivered.selectExpr(*keys)).selectExpr(*keys, "true AS is_stored")
     apart_per_load = [] if null_safe else [F.when(~is_complete(keys), F.col("load_id"))]
     return (
-        union_all([delivered.distinct(), known])
+        union_all([delivered if few_repeats else delivered.distinct(), known])
         .groupBy(*keys, *apart_per_load)
         .agg(F.expr("min(load_id) AS load_id"), F.expr("bool_or(is_stored) AS is_stored"))
         .filter("NOT is_stored")

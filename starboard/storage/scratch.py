@@ -28,15 +28,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     This cuts the lineage like ``checkpoint()``, and also tells the optimizer the true size of the data
-    and lets later steps read only the columns they need.
+    and lets later steps read only the columns they need. ``compression`` overrides the session's Parquet codec.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.options(**UNSEEN_WRITE).parquet(folder)
+    rows.write.options(**UNSEEN_WRITE).parquet(folder, compression=compression)
     _step_copies.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

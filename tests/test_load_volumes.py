@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 import pytest
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import is_complete
 from starboard.jobs.star import StarLoader
-from starboard.model import DIM_JOB, FACTS, STAGING, TEXT_LIMITS
+from starboard.model import DIM_ADVERT, DIM_JOB, FACTS, STAGING, TEXT_LIMITS
 from starboard.operators import facts, fingerprints
+from starboard.operators.members import new_members
 from starboard.storage.table import Table
 from starboard.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -18,10 +21,12 @@ from tests.test_volumes import inputs_of
 @pytest.fixture
 def shuffles(monkeypatch) -> dict[str, list[set[str]]]:
     """By a table's surrogate key, the columns of each shuffle that leads to its latest append."""
-    append, seen = Table.append, {}
+    append, seen, one_at_a_time = Table.append, {}, Lock()
 
     def noting_shuffles(table, rows, batch=None):
-        seen[table.key] = inputs_of("Exchange", physical_plan(rows))
+        # Tables are written side by side, and a plan is read from the standard output that they share.
+        with one_at_a_time:
+            seen[table.key] = inputs_of("Exchange", physical_plan(rows))
         return append(table, rows, batch)
 
     monkeypatch.setattr(Table, "append", noting_shuffles)
@@ -55,3 +60,12 @@ def test_only_different_members_with_one_fingerprint_are_joined_by_text(
         rows_of(facts.with_member_keys(staged, {DIM_JOB: members})),
         [("a", "Cook", 1), ("a", "Cook", 2), ("a", other_title, 3), ("a", None, None), (None, "a", None)],
     )
+
+
+def test_a_large_load_shuffles_its_jobs_and_adverts_once(spark, awkward_dir, without_broadcast, shuffles):
+    stored = Warehouse(spark, awkward_dir)
+    gained = StarLoader(stored.working_copy()).load(stored.read(STAGING), [DIM_JOB, DIM_ADVERT])
+    for dimension, rows in gained.items():
+        assert len(shuffles[dimension.key]) == 1
+        expected = new_members(stored.read(STAGING), stored.read(dimension), dimension)
+        assert_same_rows(rows_of(rows.select(expected.columns)), rows_of(expected))
