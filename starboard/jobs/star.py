Read each dimension once per batch in star_load_stream

Symptom: Every batch of star_load_stream scanned each large dimension four or five times: for new members, twice to prove its fingerprints, and once per fact table.
Evidence: At 10 times sf0.1 the load read 14,372,929 rows, 11.4 million of them from the four large dimensions.
Fix: A batch copies out the members that it names in one scan. New members, the fingerprint proof and both fact lookups work from that excerpt.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2096 -> 2029 s, shuffle 2.22 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 4.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 15848 -> 10625 s, shuffle 13.63 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 181.14 -> 91.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 2101 -> 1786 s, shuffle 2.21 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -18,8 +18,8 @@ from starboard.operators.fingerprints import fingerprinted
 from starboard.operators.flatten import is_nested, unnested
 from starboard.operators.keys import with_unique_keys
 from starboard.operators.lookup import lookup
-from starboard.operators.members import new_members
-from starboard.operators.sizes import looks_small
+from starboard.operators.members import named_members, new_members
+from starboard.operators.sizes import are_lookups_repeated, is_worth_broadcasting, looks_small
 from starboard.session import for_each
 from starboard.storage.scratch import materialize, materialize_measuring
 from starboard.storage.table import Batch, Table
@@ -64,6 +64,9 @@ class StarLoader:
 
         The dimensions are written side by side, and the facts only once all of them have succeeded. Where documents
         are at hand, their ``nested_rows`` give the same result as staged rows for less work.
+
+        Within ``repeated_lookups`` a large dimension is read once, for the members that the batch names. All later
+        steps work from that excerpt and the members gained.
         """
         facts = [fact for fact in FACTS if fact in targets]
         wanted = {*targets, *(dimension for fact in facts for dimension in fact.dimensions)}
@@ -72,6 +75,7 @@ class StarLoader:
         # A small load asks about few members, which costs less than proving a whole dimension's fingerprints.
         much_asked = {each for fact in facts if not looks_small(sources[fact]) for each in fact.dimensions}
         loaded: dict[Dimension, DataFrame] = {}
+        narrowed: dict[Dimension, DataFrame] = {}
 
         def step(target: StarTable) -> DataFrame:
             table = self.warehouse.table(target)
@@ -79,23 +83,32 @@ class StarLoader:
                 return table.read_batch(self.batch)
             self.before_step(target.name)
             if target in facts:
-                return self._append_facts(sources[target], target, table, loaded)
-            gained = self._append_members(sources[target], target, table, is_condensed=sources[target] is not staged)
+                return self._append_facts(sources[target], target, table, loaded, narrowed)
+            rows, excerpt = sources[target], _batch_excerpt(sources[target], target, table)
+            gained = self._append_members(rows, target, table, excerpt, is_condensed=rows is not staged)
+            if excerpt:
+                narrowed[target] = table.read([excerpt, table.version.segments[-1]])
             if target in much_asked:
-                loaded[target] = fingerprinted(table.read(), target)
+                loaded[target] = fingerprinted(narrowed[target] if excerpt else table.read(), target, bool(excerpt))
             return gained
 
         return for_each(self.warehouse.spark, dimensions, step) | for_each(self.warehouse.spark, facts, step)
 
-    def _append_members(self, staged: DataFrame, dimension: Dimension, table: Table, is_condensed: bool) -> DataFrame:
+    def _append_members(
+        self, staged: DataFrame, dimension: Dimension, table: Table, excerpt: str | None, is_condensed: bool
+    ) -> DataFrame:
         # With one row per document, a load names a job or an advert about once.
         few_repeats = dimension in (DIM_JOB, DIM_ADVERT) and (is_condensed or is_nested(staged))
-        rows = new_members(staged, table.read(), dimension, self.null_safe, few_repeats)
+        stored = table.read([excerpt]) if excerpt else table.read()
+        rows = new_members(staged, stored, dimension, self.null_safe, few_repeats, is_narrowed=bool(excerpt))
         return table.append(self._keyed(rows, table), self.batch)
 
-    def _append_facts(self, staged: DataFrame, fact: Fact, table: Table, loaded: Members) -> DataFrame:
-        members, days = {**self.warehouse.members(fact.dimensions), **loaded}, custom_calendar(self.warehouse)
-        rows = self._keyed(fact_rows(staged, fact, members, days, by_load=True), table)
+    def _append_facts(
+        self, staged: DataFrame, fact: Fact, table: Table, loaded: Members, narrowed: Members
+    ) -> DataFrame:
+        members = {**self.warehouse.members(fact.dimensions), **narrowed, **loaded}
+        days = custom_calendar(self.warehouse)
+        rows = self._keyed(fact_rows(staged, fact, members, days, by_load=True, narrowed=narrowed), table)
         # A reader sees either the old facts of a load or its new ones, never both or neither.
         with table.one_step():
             if self.replace_loads:
@@ -121,6 +134,13 @@ def remove_loads(table: Table, named_in: DataFrame) -> None:
     )
 
 
+def _batch_excerpt(staged: DataFrame, dimension: Dimension, table: Table) -> str | None:
+    """The folder of the stored members that one of many batches names. None for a single load or a tiny table."""
+    if not are_lookups_repeated(table.spark) or is_worth_broadcasting(table.read()):
+        return None
+    return table.excerpt(lambda stored: named_members(staged, stored, dimension))
+
+
 def _sources(staged: DataFrame, targets: Sequence[StarTable]) -> dict[StarTable, DataFrame]:
     """The rows that each table is loaded from.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,21 +40,28 @@ READABLE_COLUMNS = (
 
 
 def with_member_keys(
-    staged: DataFrame, members: Members, probe: DataFrame | None = None, may_lack_many: bool = False
+    staged: DataFrame,
+    members: Members,
+    probe: DataFrame | None = None,
+    may_lack_many: bool = False,
+    narrowed: Collection[Dimension] = (),
 ) -> DataFrame:
     """Add each dimension's surrogate key: null without a match, and one row per copy of a stored member.
 
     ``may_lack_many`` suits dimensions that the rows have not been loaded into. It changes only the cost.
     Those that they have been loaded into may be ``fingerprinted``, which keeps their texts out of the shuffles.
+    ``narrowed`` lists those that hold just the ``named_members`` of the rows, and so need no narrowing.
     """
     lookups, stand_ins = [], {}
     for dimension, rows in members.items():
         if (name := fingerprint_name(dimension)) in rows.columns:
             stand_ins[name] = fingerprint(dimension.staged)
-            lookups.append(Lookup(rows, [name]))
+            lookups.append(Lookup(rows, [name], is_narrowed=dimension in narrowed))
         else:
             table = rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged))
-            lookups.append(Lookup(table, dimension.staged, may_lack_many=may_lack_many))
+            lookups.append(
+                Lookup(table, dimension.staged, may_lack_many=may_lack_many, is_narrowed=dimension in narrowed)
+            )
     probe = None if probe is None else probe.withColumns(stand_ins)
     return lookup_all(staged.withColumns(stand_ins), lookups, probe).drop(*stand_ins)
 
@@ -71,25 +79,31 @@ def with_member_names(facts: DataFrame, members: Members, probe: DataFrame | Non
 
 
 def fact_rows(
-    staged: DataFrame, fact: Fact, members: Members, days: DataFrame | None = None, by_load: bool = False
+    staged: DataFrame,
+    fact: Fact,
+    members: Members,
+    days: DataFrame | None = None,
+    by_load: bool = False,
+    narrowed: Collection[Dimension] = (),
 ) -> DataFrame:
     """Per load, the distinct combinations of a fact's keys and measure, with date keys from the calendar ``days``.
 
     Each join trades texts for an integer, so the rows are at their narrowest when the repeats are removed. Nested
     rows get their document's keys before they are multiplied by its applicants. Flat rows, which go through every
     join, first trade their time for its day. With ``by_load`` the result is ``clustered`` by ``load_id``.
+    For ``narrowed`` see ``with_member_keys``.
     """
-    members = _members_of(fact, members)
+    members, with_keys = _members_of(fact, members), partial(with_member_keys, narrowed=narrowed)
     if is_nested(staged) and not fact.is_per_document:
         shared = (name for name in fact.staged if name in DOCUMENT_COLUMNS)
         documents = staged.selectExpr("load_id", *shared, "applicants")
         early = {dimension: rows for dimension, rows in members.items() if dimension.is_per_document}
         late = {dimension: rows for dimension, rows in members.items() if dimension not in early}
-        resolved = with_member_keys(unnested(with_member_keys(documents, early)), late, probe=unnested(documents))
+        resolved = with_keys(unnested(with_keys(documents, early)), late, probe=unnested(documents))
         resolved = with_date_key(resolved, fact.staged_epoch, fact.date_key, days)
     else:
         rows = staged.selectExpr("load_id", *fact.staged)
-        resolved = with_member_keys(with_date_key(rows, fact.staged_epoch, fact.date_key, days), members, probe=rows)
+        resolved = with_keys(with_date_key(rows, fact.staged_epoch, fact.date_key, days), members, probe=rows)
     facts = resolved.selectExpr(*fact.foreign_keys, f"{fact.staged_measure} AS {fact.measure}", "load_id")
     if by_load and _suits_one_shuffle(staged, fact, members, days):
         return clustered(facts, "load_id", distinct=True)

@@ -23,17 +23,21 @@ def fingerprint_name(dimension: Dimension) -> str:
     return f"_{dimension.name}_fingerprint"
 
 
-def fingerprinted(members: DataFrame, dimension: Dimension) -> DataFrame:
+def fingerprinted(members: DataFrame, dimension: Dimension, is_narrowed: bool = False) -> DataFrame:
     """The members with a fingerprint in place of their texts, for rows that have been loaded into the dimension.
 
     Every complete key of such rows is a member. So unless two different members share a fingerprint, equal
     fingerprints mean equal texts. If two do, or the dimension is small enough to broadcast, it is returned as it is.
+
+    A whole dimension shuffles only its fingerprints, and is read again for the texts behind those that repeat.
+    A large one that ``is_narrowed`` to a batch takes its texts along, so a member stored twice costs no second scan.
     """
     keys, name = dimension.natural_key, fingerprint_name(dimension)
-    if is_small(members.select(dimension.key, *keys)):
+    if not is_narrowed and is_small(members.select(dimension.key, *keys)):
         return members
     marked = members.filter(is_complete(keys)).withColumn(name, fingerprint(keys))
-    shared, n_shared = materialize_measuring(_repeated(marked, name), F.count("*"))
+    suspects = _ambiguous(marked, name, keys) if is_narrowed else _repeated(marked, name)
+    shared, n_shared = materialize_measuring(suspects, F.count("*"))
     if n_shared:
         texts = lookup(marked.select(name, *keys), shared, [name], "left_semi").distinct()
         if not _repeated(texts, name).isEmpty():
@@ -41,5 +45,10 @@ def fingerprinted(members: DataFrame, dimension: Dimension) -> DataFrame:
     return marked.select(dimension.key, name)
 
 
+def _ambiguous(rows: DataFrame, column: str, texts: Sequence[str]) -> DataFrame:
+    differ = F.expr(" OR ".join(f"min(`{text}`) != max(`{text}`)" for text in texts))
+    return rows.groupBy(column).agg(differ.alias("differ")).filter("differ").select(column)
+
+
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).count().filter("count > 1").select(column)

@@ -39,12 +39,14 @@ class Lookup:
     """A join to ``table`` on the columns ``on``, which have the same names and types on both sides.
 
     ``may_lack_many`` tells a left join that it is worth checking how many of the rows have a match at all.
+    ``is_narrowed`` says that a large table has been ``narrowed`` to the keys of the rows already. It is not broadcast.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     may_lack_many: bool = False
+    is_narrowed: bool = False
 
 
 def lookup(
@@ -65,7 +67,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | No
     for step in lookups:
         _check_key_types(rows, step)
         adds_text = any("string" in kind for name, kind in step.table.dtypes if name not in step.on)
-        (large if not is_worth_broadcasting(step.table) else late if adds_text else early).append(step)
+        is_large = step.is_narrowed or not is_worth_broadcasting(step.table)
+        (large if is_large else late if adds_text else early).append(step)
 
     joined = _join_small_tables(rows, early)
     if large:
@@ -73,18 +76,23 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | No
     return _join_small_tables(joined, late)
 
 
-def narrowed(table: DataFrame, asked: DataFrame) -> DataFrame:
+def narrowed(table: DataFrame, asked: DataFrame, may_shuffle: bool = False) -> DataFrame:
     """At least the rows of ``table`` that equal a row of ``asked`` in its columns, nulls being equal.
 
     Spark shuffles the whole of a large table to outer-join or anti-join a few rows with it. If ``asked`` is
     small enough to broadcast, this leaves hardly more than the matching rows to be shuffled. Only a hash of each
     key is sent, however long its text, so the columns must have the same types on both sides.
+
+    ``may_shuffle`` spends a shuffle on narrowing to more keys than that, which pays if the result is used often.
     """
-    if is_worth_broadcasting(table) or not is_small(asked):
+    if is_worth_broadcasting(table):
+        return table
+    are_few = is_small(asked)
+    if not (are_few or may_shuffle):
         return table
     key = F.hash(*asked.columns)
     keys = asked.select(key.alias("_asked_key")).distinct()
-    return table.join(F.broadcast(keys), key == F.col("_asked_key"), "left_semi")
+    return table.join(F.broadcast(keys) if are_few else _for_shuffle(keys), key == F.col("_asked_key"), "left_semi")
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -110,7 +118,8 @@ def _join_small_tables(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame:
 def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFrame) -> DataFrame:
     if is_small(probe):
         for step in steps:
-            rows = rows.join(_never_broadcast(narrowed(step.table, probe.select(*step.on))), list(step.on), step.how)
+            table = step.table if step.is_narrowed else narrowed(step.table, probe.select(*step.on))
+            rows = rows.join(_never_broadcast(table), list(step.on), step.how)
         return rows
 
     fan_outs = _find_hot_keys(probe, [step.on for step in steps])
@@ -178,9 +187,13 @@ def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut, salt: str) ->
     if fan_out:
         table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), _ways(step.on, fan_out) - 1)))
         on.append(salt)
-    # Hashing spares sorting the many rows, but is safe only if a task's piece of the table fits in memory.
-    fits = is_small(step.table, pieces=shuffle_width(rows.sparkSession))
-    return rows.join(table.hint("shuffle_hash") if fits else _never_broadcast(table), on, step.how).drop(salt)
+    return rows.join(_for_shuffle(table, sized_as=step.table), on, step.how).drop(salt)
+
+
+def _for_shuffle(table: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
+    """Hashing spares sorting the many rows, but is safe only if a task's piece of the table fits in memory."""
+    fits = is_small(table if sized_as is None else sized_as, pieces=shuffle_width(table.sparkSession))
+    return table.hint("shuffle_hash") if fits else _never_broadcast(table)
 
 
 def _never_broadcast(table: DataFrame) -> DataFrame:

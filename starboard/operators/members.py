@@ -13,8 +13,19 @@ from starboard.operators.grouping import union_all
 from starboard.operators.lookup import narrowed
 
 
+def named_members(staged: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every copy of the stored members that the staged rows name, nulls being equal, and hardly any others."""
+    asked = staged.selectExpr(*renamed(dimension.staged, dimension.natural_key))
+    return narrowed(stored, asked, may_shuffle=True).select(dimension.key, *dimension.natural_key)
+
+
 def new_members(
-    staged: DataFrame, stored: DataFrame, dimension: Dimension, null_safe: bool = False, few_repeats: bool = False
+    staged: DataFrame,
+    stored: DataFrame,
+    dimension: Dimension,
+    null_safe: bool = False,
+    few_repeats: bool = False,
+    is_narrowed: bool = False,
 ) -> DataFrame:
     """The natural keys to append, each with the ``load_id`` that brings it.
 
@@ -24,11 +35,13 @@ def new_members(
 
     Staged and stored keys meet in one aggregation rather than a join, so frequent keys cost no more than rare
     ones. Finding the first load takes a sort, which is spared the staged rows' repeats by hashing them away first.
-    ``few_repeats`` saves the shuffle of that where a load seldom has a key twice. It changes only the cost.
+    ``few_repeats`` saves the shuffle of that where a load seldom has a key twice, and ``is_narrowed`` says that
+    ``stored`` holds just the ``named_members``. Both change only the cost.
     """
     keys = dimension.natural_key
     delivered = staged.selectExpr(*renamed(dimension.staged, keys), "load_id", "false AS is_stored")
-    known = narrowed(stored, delivered.selectExpr(*keys)).selectExpr(*keys, "true AS is_stored")
+    named = stored if is_narrowed else narrowed(stored, delivered.selectExpr(*keys))
+    known = named.selectExpr(*keys, "true AS is_stored")
     apart_per_load = [] if null_safe else [F.when(~is_complete(keys), F.col("load_id"))]
     return (
         union_all([delivered if few_repeats else delivered.distinct(), known])

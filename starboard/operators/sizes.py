@@ -52,7 +52,7 @@ def is_small(rows: DataFrame, pieces: int = 1) -> bool:
 
 def is_worth_broadcasting(table: DataFrame) -> bool:
     """``is_small``, and within ``repeated_lookups`` small enough to be sent again for each batch."""
-    is_repeated = table.sparkSession.conf.get(_IS_REPEATED, "false") == "true"
+    is_repeated = are_lookups_repeated(table.sparkSession)
     return not (is_repeated and estimated_bytes(table) > REPEATED_BROADCAST_BYTES) and is_small(table)
 
 
@@ -61,6 +61,11 @@ def repeated_lookups(spark: SparkSession) -> AbstractContextManager[None]:
     return with_defaults(spark, {_IS_REPEATED: "true", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
 
 
+def are_lookups_repeated(spark: SparkSession) -> bool:
+    """Whether the session is within ``repeated_lookups``."""
+    return spark.conf.get(_IS_REPEATED, "false") == "true"
+
+
 def broadcast_room(rows: DataFrame) -> int:
     """The bytes that a table broadcast to these rows may take in memory. Negative if broadcasts are turned off."""
     return USUAL_EXPANSION * _broadcast_limit(rows)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starboard.storage.paths import UNSEEN_WRITE, StorePath, escape_globs
+from starboard.storage.scratch import new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -104,6 +105,12 @@ class Table:
             raise LookupError(f"{self.folder} is at batch {last['number']}, not at {batch}")
         return self.read([last["segment"]])
 
+    def excerpt(self, where: Transform) -> str:
+        """Copy what the filter ``where`` keeps to scratch space. ``read`` takes the returned folder like a segment."""
+        folder = new_folder(self.spark, "excerpt")
+        where(self.read()).write.options(**UNSEEN_WRITE).parquet(folder, compression="zstd")
+        return folder
+
     def next_batch(self, job: str) -> Batch:
         """The first batch of a job that the table has not taken yet."""
         return Batch(job, self.version.last_batches.get(job, {"number": -1})["number"] + 1)

@@ -1,20 +1,25 @@
-"""What a large star load sends through its shuffles. All rows are made up."""
+"""What a large star load reads and sends through its shuffles. All rows are made up."""
 
 from __future__ import annotations
 
+import json
 from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starboard.functions.columns import is_complete
+from starboard.jobs.landing import LoadSettings
 from starboard.jobs.star import StarLoader
-from starboard.model import DIM_ADVERT, DIM_JOB, FACTS, STAGING, TEXT_LIMITS
-from starboard.operators import facts, fingerprints
-from starboard.operators.members import new_members
+from starboard.model import DIM_ADVERT, DIM_JOB, DIMENSIONS, FACTS, STAGING, TEXT_LIMITS
+from starboard.operators import facts, fingerprints, sizes
+from starboard.operators.flatten import nested_rows
+from starboard.operators.members import new_members, stack_members
 from starboard.storage.table import Table
 from starboard.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from starboard.streaming.loads import watch_landing
+from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
 from tests.test_volumes import inputs_of
 
 
@@ -43,9 +48,10 @@ def test_facts_find_their_members_without_shuffling_any_text(spark, awkward_dir,
         assert_same_rows(rows_of(gained[fact].select(by_texts.columns)), rows_of(by_texts))
 
 
+@pytest.mark.parametrize("is_narrowed", [False, True])
 @pytest.mark.parametrize(("other_title", "keeps_texts"), [("Chef", True), ("Baker", False)])
 def test_only_different_members_with_one_fingerprint_are_joined_by_text(
-    spark, without_broadcast, monkeypatch, other_title, keeps_texts
+    spark, without_broadcast, monkeypatch, other_title, keeps_texts, is_narrowed
 ):
     def by_length(columns):
         return F.when(is_complete(columns), F.length(F.concat(*columns)))
@@ -53,7 +59,8 @@ def test_only_different_members_with_one_fingerprint_are_joined_by_text(
     monkeypatch.setattr(fingerprints, "fingerprint", by_length)
     monkeypatch.setattr(facts, "fingerprint", by_length)
     stored = [(1, "a", "Cook"), (2, "a", "Cook"), (3, "a", other_title), (4, "a", None), (5, None, "a")]
-    members = fingerprints.fingerprinted(frame(spark, stored, "dim_job_id long, id string, title string"), DIM_JOB)
+    jobs = frame(spark, stored, "dim_job_id long, id string, title string")
+    members = fingerprints.fingerprinted(jobs, DIM_JOB, is_narrowed)
     assert ("title" in members.columns) == keeps_texts
     staged = frame(spark, [row[1:] for row in stored[1:]], "id string, title string")
     assert_same_rows(
@@ -69,3 +76,35 @@ def test_a_large_load_shuffles_its_jobs_and_adverts_once(spark, awkward_dir, wit
         assert len(shuffles[dimension.key]) == 1
         expected = new_members(stored.read(STAGING), stored.read(dimension), dimension)
         assert_same_rows(rows_of(rows.select(expected.columns)), rows_of(expected))
+
+
+def test_a_watched_batch_copies_from_each_dimension_once(spark, awkward_dir, without_broadcast, tmp_path, monkeypatch):
+    write, files_behind_writes = DataFrameWriter.parquet, []
+
+    def noting_files(writer, *arguments, **options):
+        files_behind_writes.extend(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_files)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(json.dumps(posting()))
+    star = Warehouse(spark, awkward_dir).working_copy()
+    watch_landing(star, LoadSettings(str(tmp_path / "in"), str(tmp_path / "done")))
+    for dimension in DIMENSIONS:
+        assert sum(file.endswith(f"/{dimension.name}.parquet") for file in files_behind_writes) == 1
+
+
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_excerpts_keep_null_keys_and_members_stored_twice(spark, awkward_dir, monkeypatch, request, may_broadcast):
+    def load() -> list[tuple]:
+        star = Warehouse(spark, awkward_dir).working_copy()
+        gained = StarLoader(star, null_safe=True).load(nested_rows(star.read("postings")))
+        members = stack_members({each: gained[each] for each in DIMENSIONS}).select("dim_table", "value_1", "value_2")
+        return rows_of(members) + rows_of(facts.readable_facts({fact: gained[fact] for fact in FACTS}, star.members()))
+
+    from_whole_tables = load()
+    monkeypatch.setattr(sizes, "REPEATED_BROADCAST_BYTES", 0)
+    if not may_broadcast:
+        request.getfixturevalue("without_broadcast")
+    with sizes.repeated_lookups(spark):
+        assert_same_rows(load(), from_whole_tables)
