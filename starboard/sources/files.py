List a watched batch in one task per core

Symptom: star_load_stream ran a task for every four arriving files just to pass their names on, although that scan opens no file.
Evidence: At 10 times sf0.1 the three listing stages had 3,444 of the load's 4,577 tasks and took 21.4 raw JVM CPU seconds.
Fix: The listing is coalesced to the cluster's default parallelism, which is also the width of the step that reads the files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2096 -> 2029 s, shuffle 2.22 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 4.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 15848 -> 10625 s, shuffle 13.63 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 181.14 -> 91.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 2101 -> 1786 s, shuffle 2.21 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -99,11 +99,13 @@ def stream_listing(spark: SparkSession, folder: str, files_per_batch: int) -> Da
     # In a path, unlike in a web form, a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     name = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-    return arrivals.filter(~name.rlike(_AWKWARD_NAME)).select(
+    listing = arrivals.filter(~name.rlike(_AWKWARD_NAME)).select(
         name.alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.unix_seconds("modificationTime").alias("modified_second"),
     )
+    # Spark plans a task for every few files, as if their content were to be read.
+    return listing.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def checksum_files(listing: DataFrame, folder: str) -> DataFrame:

@@ -16,10 +16,11 @@ from starboard.operators.lookup import Lookup, lookup, lookup_all
 from starboard.plans.predictions import resolve_applicant_identities
 from starboard.session import configured
 from starboard.sources import documents, file_tasks
-from starboard.sources.files import write_files
+from starboard.sources.files import stream_listing, write_files
 from starboard.storage.scratch import materialize
 from starboard.storage.warehouse import Warehouse
 from starboard.streaming.loads import watch_landing
+from starboard.streaming.runner import drain
 from tests.support import assert_same_rows, frame, physical_plan, posting, rows_of
 
 
@@ -49,6 +50,22 @@ def test_a_watched_batch_broadcasts_hashes_of_its_keys_and_no_dimension(spark, w
     assert inputs_of("BroadcastExchange", physical_plan(lookup(asked, members, ["name"]))) == [{"id", "name"}]
 
 
+def test_a_batch_of_arrivals_is_listed_by_no_more_tasks_than_cores(spark, warehouse, tmp_path):
+    cores, batches = spark.sparkContext.defaultParallelism, []
+    names = [f"{number}.json" for number in range(40 * cores)]
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_text("[]")
+
+    def note_tasks(listing, _):
+        batches.append(dict(rows_of(listing.selectExpr("file_name", "spark_partition_id()"))))
+
+    drain(stream_listing(spark, str(tmp_path / "in"), len(names)), warehouse, "arrivals", note_tasks)
+    [task_of_file] = batches
+    assert sorted(task_of_file) == sorted(names)
+    assert len(set(task_of_file.values())) <= cores
+
+
 def test_files_leave_a_task_in_small_batches():
     schema = pa.schema({"number": pa.int64(), "content": pa.binary()})
     listing = pa.record_batch({"number": range(400)})
