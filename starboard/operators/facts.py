Screen rows before joining them in lookup_stored_keys

Symptom: Each dimension that outgrew a broadcast added a branch to lookup_stored_keys, and every branch joined, salted and hashed all staged rows before dropping most of them.
Evidence: From sf0.1 to 10 times that, CPU grew with the power 1.47 and shuffle with 1.90; the status join made 6,459,180 rows from 1,599,526 staged ones.
Fix: Rows are split first, on one hash per key. Only a branch's own rows are then joined and salted, and they get their document's keys before the shuffle by applicant scatters them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 781 -> 565 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 195 -> 195 MB; at 6 GB of input CPU 2638 -> 1882 s, shuffle 9.48 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 13.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 437 -> 405 MB; with hot keys, at 1 GB of input CPU 737 -> 555 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 195 -> 195 MB.

@@ -54,14 +54,14 @@ def with_member_keys(
     """
     lookups, stand_ins = [], {}
     for dimension, rows in members.items():
+        is_narrowed = dimension in narrowed
         if (name := fingerprint_name(dimension)) in rows.columns:
             stand_ins[name] = fingerprint(dimension.staged)
-            lookups.append(Lookup(rows, [name], is_narrowed=dimension in narrowed))
+            lookups.append(Lookup(rows, [name], is_narrowed=is_narrowed))
         else:
             table = rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged))
-            lookups.append(
-                Lookup(table, dimension.staged, may_lack_many=may_lack_many, is_narrowed=dimension in narrowed)
-            )
+            hints = {"may_lack_many": may_lack_many, "is_narrowed": is_narrowed, "is_parent": dimension.is_per_document}
+            lookups.append(Lookup(table, dimension.staged, **hints))
     probe = None if probe is None else probe.withColumns(stand_ins)
     return lookup_all(staged.withColumns(stand_ins), lookups, probe).drop(*stand_ins)
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ MIN_SIGHTINGS = 8
 # Sparing rows a shuffle costs one more scan, which pays only if at most this share of them has a match.
 MAX_SCREENED_SHARE = 0.5
 
+_KEY_HASH = "_key_hash"
+
 # Number of tasks -> hashes of the keys to deal over that many.
 FanOut = dict[int, list[int]]
 
@@ -40,6 +43,7 @@ class Lookup:
 
     ``may_lack_many`` tells a left join that it is worth checking how many of the rows have a match at all.
     ``is_narrowed`` says that a large table has been ``narrowed`` to the keys of the rows already. It is not broadcast.
+    ``is_parent`` says that the key belongs to a parent record, such as a document, which neighbouring rows repeat.
     """
 
     table: DataFrame
@@ -47,6 +51,19 @@ class Lookup:
     how: str = "left"
     may_lack_many: bool = False
     is_narrowed: bool = False
+    is_parent: bool = False
+
+
+class _Join(NamedTuple):
+    """A lookup by shuffle, with its hot keys and the name of the column that deals them out."""
+
+    step: Lookup
+    fan_out: FanOut
+    salt: str
+
+    @property
+    def on(self) -> list[str]:
+        return [*self.step.on, self.salt] if self.fan_out else list(self.step.on)
 
 
 def lookup(
@@ -70,10 +87,9 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], probe: DataFrame | No
         is_large = step.is_narrowed or not is_worth_broadcasting(step.table)
         (large if is_large else late if adds_text else early).append(step)
 
-    joined = _join_small_tables(rows, early)
-    if large:
-        joined = _join_large_tables(joined, large, rows if probe is None else probe)
-    return _join_small_tables(joined, late)
+    if not large:
+        return _join_small_tables(rows, early + late)
+    return _join_small_tables(_join_large_tables(rows, early, large, rows if probe is None else probe), late)
 
 
 def narrowed(table: DataFrame, asked: DataFrame, may_shuffle: bool = False) -> DataFrame:
@@ -115,32 +131,56 @@ def _join_small_tables(rows: DataFrame, steps: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
-def _join_large_tables(rows: DataFrame, steps: Sequence[Lookup], probe: DataFrame) -> DataFrame:
+def _join_large_tables(
+    rows: DataFrame, small: Sequence[Lookup], steps: Sequence[Lookup], probe: DataFrame
+) -> DataFrame:
+    """Join the large tables of ``steps``, and the ``small`` ones just before a row's first shuffle."""
     if is_small(probe):
+        rows = _join_small_tables(rows, small)
         for step in steps:
             table = step.table if step.is_narrowed else narrowed(step.table, probe.select(*step.on))
             rows = rows.join(_never_broadcast(table), list(step.on), step.how)
         return rows
 
+    screens = _useful_screens(steps, probe)
+    unscreened = [step for place, step in enumerate(steps) if place not in screens]
+    joins = _plan_joins([*(steps[place] for place in screens), *unscreened], probe)
+    # Each part is a scan of its own, so nothing is worked out for a row until its part is known.
+    *parts, rest = (_salted(_join_small_tables(part, small), joins) for part in _split(rows, steps, screens))
+    return _join_parts(parts, rest, joins) if parts else _shuffled_joins(rest, joins)
+
+
+def _plan_joins(steps: Sequence[Lookup], probe: DataFrame) -> list[_Join]:
     fan_outs = _find_hot_keys(probe, [step.on for step in steps])
-    # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
-    deal = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-    # The hash itself would weigh on every shuffle. A salt is 0 for all but the hot keys, which compresses to nothing.
-    joins = {place: (step, fan_outs[place], f"_salt_{place}") for place, step in enumerate(steps)}
-    for step, fan_out, salt in joins.values():
-        if fan_out:
-            rows = rows.withColumn(salt, F.pmod(deal, _ways(step.on, fan_out)).cast("int"))
-
-    # A row enters the screened joins at the first in which it may have a match.
-    entered: list[DataFrame] = []
-    for place, screen in _useful_screens(steps, probe).items():
-        marked = screen.mark(rows, "_may_match")
-        entering, rows = (marked.filter(test).drop("_may_match") for test in ("_may_match", "NOT _may_match"))
-        entered = [_shuffled_join(union_all([*entered, entering]), *joins.pop(place))]
-    rows = union_all([*entered, rows])
-    for join in joins.values():
-        rows = _shuffled_join(rows, *join)
-    return rows
+    return [_Join(step, fan_outs[place], f"_salt_{place}") for place, step in enumerate(steps)]
+
+
+def _join_parts(parts: Sequence[DataFrame], rest: DataFrame, joins: Sequence[_Join]) -> DataFrame:
+    """Each part enters the ``joins`` at its own place. The ``rest`` takes only those after the last part's."""
+    screened, unscreened = joins[: len(parts)], joins[len(parts) :]
+    entered, last = parts[0], screened[-1]
+    for join, part in zip(screened, parts[1:]):
+        entered = union_all([_shuffled_join(entered, join), part])
+
+    remaining = []
+    for join in unscreened:
+        # The rows of a parent compress well only until a shuffle by another key scatters them.
+        if join.step.is_parent and not last.step.is_parent:
+            entered = _shuffled_join(entered, join)
+            # Going by their compressed size, Spark would give a task too many of these narrow rows.
+            rest = _shuffled_join(rest.repartition(shuffle_width(rest.sparkSession), *join.on), join)
+        else:
+            remaining.append(join)
+    return _shuffled_joins(union_all([_shuffled_join(entered, last), rest]), remaining)
+
+
+def _split(rows: DataFrame, steps: Sequence[Lookup], screens: dict[int, KeyScreen]) -> Iterator[DataFrame]:
+    """The rows by the first screen that they pass, and last those that pass none."""
+    for place, screen in screens.items():
+        marked = screen.mark(_with_key_hash(rows, steps[place]), "_may_match").drop(_KEY_HASH)
+        passing, rows = (marked.filter(test).drop("_may_match") for test in ("_may_match", "NOT _may_match"))
+        yield passing
+    yield rows
 
 
 def _useful_screens(steps: Sequence[Lookup], probe: DataFrame) -> dict[int, KeyScreen]:
@@ -148,17 +188,23 @@ def _useful_screens(steps: Sequence[Lookup], probe: DataFrame) -> dict[int, KeyS
     screens = {
         place: screen
         for place, step in enumerate(steps)
-        if step.may_lack_many and step.how == "left" and (screen := KeyScreen.of(step.table, step.on))
+        if step.may_lack_many and step.how == "left"
+        if (screen := KeyScreen.of(_with_key_hash(step.table, step), [_KEY_HASH]))
     }
     if not screens:
         return {}
     sample = probe.sample(SAMPLE_FRACTION, seed=0)
     for place, screen in screens.items():
-        sample = screen.mark(sample, f"_passes_{place}")
+        sample = screen.mark(_with_key_hash(sample, steps[place]), f"_passes_{place}")
     shares = sample.selectExpr(*(f"coalesce(avg(int(_passes_{place})), 1)" for place in screens)).first()
     return {place: screens[place] for share, place in sorted(zip(shares, screens)) if share <= MAX_SCREENED_SHARE}
 
 
+def _with_key_hash(rows: DataFrame, step: Lookup) -> DataFrame:
+    """A screen hashes its key several times a row, so it is given a number instead of long texts."""
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*step.on))
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOut]:
     """For each key, the values that would fill more than half of an average shuffle partition."""
     # Each sampled row also counts towards a marker in front of the keys, which gives the sample's size.
@@ -182,12 +228,29 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[FanOu
     return fan_outs
 
 
-def _shuffled_join(rows: DataFrame, step: Lookup, fan_out: FanOut, salt: str) -> DataFrame:
-    table, on = step.table, list(step.on)
+def _salted(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
+    # Unlike a random number, this is the same in a retried task. The task's own number parts exact copies.
+    deal = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    # The hash itself would weigh on every shuffle. A salt is 0 for all but the hot keys, which compresses to nothing.
+    for step, fan_out, salt in joins:
+        if fan_out:
+            ways = _ways(step.on, fan_out)
+            rows = rows.withColumn(salt, F.when(ways > 1, F.pmod(deal, ways)).otherwise(0).cast("int"))
+    return rows
+
+
+def _shuffled_joins(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
+    for join in joins:
+        rows = _shuffled_join(rows, join)
+    return rows
+
+
+def _shuffled_join(rows: DataFrame, join: _Join) -> DataFrame:
+    step, fan_out, salt = join
+    table = step.table
     if fan_out:
         table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), _ways(step.on, fan_out) - 1)))
-        on.append(salt)
-    return rows.join(_for_shuffle(table, sized_as=step.table), on, step.how).drop(salt)
+    return rows.join(_for_shuffle(table, sized_as=step.table), join.on, step.how).drop(salt)
 
 
 def _for_shuffle(table: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
