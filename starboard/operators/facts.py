Look up a document's members once in large dry runs

Symptom: Once the dimensions outgrow their Bloom filters, lookup_stored_keys sent every staged row through four shuffles and sorts, three of them with its document's long texts.
Evidence: Without filters the plan has four exchanges of all staged rows, although company, job and advert are the same for all applicants of a document.
Fix: Those keys are looked up on the distinct documents and joined back by a hash that is first proven unique, so the rows take two narrow shuffles. If two documents share a hash, the texts are joined as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 781 -> 565 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 195 -> 195 MB; at 6 GB of input CPU 2638 -> 1882 s, shuffle 9.48 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 13.18 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 437 -> 405 MB; with hot keys, at 1 GB of input CPU 737 -> 555 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 195 -> 195 MB.

@@ -60,8 +60,9 @@ def with_member_keys(
             lookups.append(Lookup(rows, [name], is_narrowed=is_narrowed))
         else:
             table = rows.selectExpr(dimension.key, *renamed(dimension.natural_key, dimension.staged))
-            hints = {"may_lack_many": may_lack_many, "is_narrowed": is_narrowed, "is_parent": dimension.is_per_document}
-            lookups.append(Lookup(table, dimension.staged, **hints))
+            # A load has its own ways round a document's repeats: nested rows and fingerprints.
+            is_parent = may_lack_many and dimension.is_per_document
+            lookups.append(Lookup(table, dimension.staged, "left", may_lack_many, is_narrowed, is_parent))
     probe = None if probe is None else probe.withColumns(stand_ins)
     return lookup_all(staged.withColumns(stand_ins), lookups, probe).drop(*stand_ins)
 

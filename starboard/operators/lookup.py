@@ -7,6 +7,7 @@ The sizes of the two sides decide how they meet, and never what comes out:
 * Otherwise both sides are shuffled, and the hot keys found in a sample are salted: their rows are dealt over
   several tasks and their table rows are copied to each. Null keys, which all hash alike, are among them.
 * Where a table may lack many of the keys and a sample bears that out, the rows without a match skip its shuffle.
+* Where that fails for several keys of a parent record, they are looked up once per parent instead of once per row.
 """
 
 from __future__ import annotations
@@ -23,15 +24,16 @@ from pyspark.sql import functions as F
 from starboard.functions.columns import quoted, renamed
 from starboard.operators.grouping import union_all
 from starboard.operators.screening import KeyScreen
-from starboard.operators.sizes import is_small, is_worth_broadcasting, looks_small
+from starboard.operators.sizes import estimated_bytes, is_small, is_worth_broadcasting, looks_small
 from starboard.session import shuffle_width
+from starboard.storage.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 8
 # Sparing rows a shuffle costs one more scan, which pays only if at most this share of them has a match.
 MAX_SCREENED_SHARE = 0.5
 
-_KEY_HASH = "_key_hash"
+_KEY_HASH, _PARENT = "_key_hash", "_parent"
 
 # Number of tasks -> hashes of the keys to deal over that many.
 FanOut = dict[int, list[int]]
@@ -144,12 +146,43 @@ def _join_large_tables(
 
     screens = _useful_screens(steps, probe)
     unscreened = [step for place, step in enumerate(steps) if place not in screens]
+    rows, probe, unscreened = _resolve_parents(rows, probe, unscreened)
     joins = _plan_joins([*(steps[place] for place in screens), *unscreened], probe)
     # Each part is a scan of its own, so nothing is worked out for a row until its part is known.
     *parts, rest = (_salted(_join_small_tables(part, small), joins) for part in _split(rows, steps, screens))
     return _join_parts(parts, rest, joins) if parts else _shuffled_joins(rest, joins)
 
 
+def _resolve_parents(
+    rows: DataFrame, probe: DataFrame, steps: Sequence[Lookup]
+) -> tuple[DataFrame, DataFrame, Sequence[Lookup]]:
+    """Do the parent lookups on the distinct parents, so that the rows need one shuffle for them all, without texts.
+
+    Returns the rows and the probe with a hash of their parent, and the steps with one by that hash in the place of
+    those. Nothing changes if there is no shuffle to save, or if two different parents have the same hash.
+    """
+    shared, others = [], []
+    for step in steps:
+        (shared if step.is_parent and step.how == "left" else others).append(step)
+    if len(shared) < 2:
+        return rows, probe, steps
+
+    columns = list(dict.fromkeys(column for step in shared for column in step.on))
+    parent = _parent_hash(columns)
+    parents = materialize(rows.select(*columns).distinct().withColumn(_PARENT, parent), compression="zstd")
+    if not parents.groupBy(_PARENT).count().filter("count > 1").isEmpty():
+        return rows, probe, steps
+    # The largest table tends to have the longest texts, which then take no further shuffle.
+    shared.sort(key=lambda step: estimated_bytes(step.table), reverse=True)
+    found = lookup_all(parents, [Lookup(step.table, step.on) for step in shared]).drop(*columns)
+    return rows.withColumn(_PARENT, parent), probe.withColumn(_PARENT, parent), [Lookup(found, [_PARENT]), *others]
+
+
+def _parent_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash passes over nulls, so their places are hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _plan_joins(steps: Sequence[Lookup], probe: DataFrame) -> list[_Join]:
     fan_outs = _find_hot_keys(probe, [step.on for step in steps])
     return [_Join(step, fan_outs[place], f"_salt_{place}") for place, step in enumerate(steps)]

@@ -6,10 +6,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starboard.operators import lookup
 from starboard.operators.lookup import Lookup, lookup_all
+from starboard.plans.loads import lookup_stored_keys
+from starboard.plans.loads_sql import LOOKUP_STORED_KEYS
 from starboard.session import configured
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.test_volumes import inputs_of
 
 
@@ -47,3 +51,16 @@ def test_rows_are_screened_before_they_are_joined_or_salted(screened):
 def test_a_parents_texts_are_gone_before_its_rows_are_scattered(screened):
     _, plan, _ = screened
     assert not any({"firm", "person_key"} <= columns for columns in inputs_of("Exchange", plan))
+
+
+def test_unscreened_rows_take_two_shuffles_without_their_documents_texts(spark, awkward_dir, without_broadcast):
+    found = lookup_stored_keys(spark, awkward_dir)
+    shuffles = [columns for columns in inputs_of("Exchange", physical_plan(found)) if "load_id" in columns]
+    assert len(shuffles) == 2
+    assert not any(columns & {"company", "title", "adverts_applyurl"} for columns in shuffles)
+    assert_matches_sql(found, LOOKUP_STORED_KEYS, awkward_dir)
+
+
+def test_documents_with_one_hash_are_told_apart_by_their_texts(spark, awkward_dir, without_broadcast, monkeypatch):
+    monkeypatch.setattr(lookup, "_parent_hash", lambda columns: F.xxhash64(*columns) % 5)
+    assert_matches_sql(lookup_stored_keys(spark, awkward_dir), LOOKUP_STORED_KEYS, awkward_dir)
