Count distinct values before the subtotals in applications_rollup

Symptom: applications_rollup copied every application twelve times, for four depths and three counts, and its tasks kept each applicant and job once per depth, which spills on large facts.
Evidence: At 10 times sf0.1, 1,059,308 applications became 5,844,784 aggregation entries, with 174 MB in the largest task.
Fix: An applicant or job is kept once per sector and month, and a window no longer than the result marks the depth from which it is new. Only small sums are rolled up.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 342 -> 249 s, shuffle 0.92 -> 0.97 GB, spill 0.43 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 737 -> 368 MB; at 6 GB of input CPU 1560 -> 715 s, shuffle 5.70 -> 6.20 GB, spill 2.57 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 1514 -> 877 MB; with hot keys, at 1 GB of input CPU 434 -> 191 s, shuffle 0.97 -> 1.05 GB, spill 0.46 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 737 -> 368 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,13 +25,54 @@ def rollup_with_depth(rows: DataFrame, levels: Sequence[str], *counts: Column) -
 
     Spark's rollup of nothing is nothing; this one always has its grand total, with counts of 0.
     """
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = rows.rollup(*levels).agg(depth, *counts)
+    totals = rows.rollup(*levels).agg(_depth(levels).alias("depth"), *counts)
     names = totals.columns[-len(counts) :]
     zeros = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS depth", *(f"0L AS {n}" for n in names))
     return union_all([totals, zeros]).groupBy("depth", *levels).agg(*(F.sum(n).alias(n) for n in names))
 
 
+def rollup_distinct_counts(
+    rows: DataFrame, levels: Sequence[str], total: str, distinct: Mapping[str, str]
+) -> DataFrame:
+    """``rollup_with_depth`` with the number of rows as ``total``, then counts of distinct non-null values.
+
+    ``distinct`` maps each count's name to its column. These columns must have the same type.
+
+    Spark's own distinct rollup holds every value once per depth. Here a value is held once per finest group that has
+    it, and counts only for the first of those within each subtotal. However frequent it is, its window therefore has
+    no more rows than the result.
+    """
+    sightings = (
+        rows.unpivot(list(levels), [F.col(column).alias(name) for name, column in distinct.items()], "_count", "_value")
+        .groupBy("_count", "_value", *levels)
+        .agg(F.count("*").alias("_rows"))
+    )
+    # A value is new from the depth at which its group parts from its previous one.
+    in_order = Window.partitionBy("_value", "_count").orderBy(*levels)
+    new_from = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, level in enumerate(levels[:-1], start=1):
+        new_from = new_from.when(~F.col(level).eqNullSafe(F.lag(level).over(in_order)), depth)
+    groups = (
+        sightings.withColumn("_new_from", new_from.otherwise(len(levels)))
+        .groupBy("_count", "_new_from", *levels)
+        .agg(F.sum("_rows").alias("_rows"), F.count("_value").alias("_values"))
+    )
+
+    def sum_for(name: str, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_count") == name, amount)), F.lit(0))
+
+    def n_distinct(name: str) -> Column:
+        at_depths = (
+            F.when(_depth(levels) == depth, sum_for(name, F.when(F.col("_new_from") <= depth, F.col("_values"))))
+            for depth in range(len(levels) + 1)
+        )
+        return F.coalesce(*at_depths).alias(name)
+
+    # Every row is among the sightings of each column, so any one of them gives the total.
+    n_rows = sum_for(next(iter(distinct)), F.col("_rows")).alias(total)
+    return rollup_with_depth(groups, levels, n_rows, *map(n_distinct, distinct))
+
+
 def last_per_group(
     rows: DataFrame,
     group: Sequence[str],
@@ -49,3 +90,7 @@ def last_per_group(
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
     grouped = rows.groupBy(*group).agg(last, *aggregates)
     return grouped.select([("_last.*" if column == "_last" else column) for column in grouped.columns])
+
+
+def _depth(levels: Sequence[str]) -> Column:
+    return len(levels) - F.bit_count(F.grouping_id())

@@ -28,7 +28,7 @@ from starboard.operators.as_of import join_as_of
 from starboard.operators.calendar import calendar
 from starboard.operators.facts import with_member_names
 from starboard.operators.flatten import advert_deliveries
-from starboard.operators.grouping import count_each, last_per_group, rollup_with_depth
+from starboard.operators.grouping import count_each, last_per_group, rollup_distinct_counts
 from starboard.storage.warehouse import Warehouse
 
 
@@ -42,12 +42,8 @@ def applications_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = _applications(with_standard_dates(spark, data_dir), DIM_COMPANY).withColumns(
         {"year": F.year(day), "month": F.month(day)}
     )
-    return rollup_with_depth(
-        dated,
-        levels,
-        F.count("*").alias("n_applications"),
-        F.count_distinct("dim_applicant_id").alias("n_applicants"),
-        F.count_distinct("dim_job_id").alias("n_jobs"),
+    return rollup_distinct_counts(
+        dated, levels, total="n_applications", distinct={"n_applicants": "dim_applicant_id", "n_jobs": "dim_job_id"}
     )
 
 
